@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from ratemill.functions import ColumnOrName, as_column
 
-REPORT_DECIMALS = 2
-
 
 def diff_values(first: ColumnOrName, second: ColumnOrName | float = 0) -> Column:
     """``first - second``."""
@@ -33,9 +31,15 @@ def slope_label(difference: Column) -> Column:
     return F.when(difference > 0, "INCREASE").when(difference < 0, "DECREASE").otherwise("SAME")
 
 
-def round_measure(value: ColumnOrName) -> Column:
-    """Two decimals, with halves going away from zero."""
-    return F.round(value, REPORT_DECIMALS)
+def round_measure(column: str) -> Column:
+    """Two decimals, with halves going away from zero.
+
+    The result is that of Spark's ``round``. As that goes through decimal text, which is slow, it is only
+    called near a tie and for huge values, where plain arithmetic could come out differently.
+    """
+    hundredths = f"(`{column}` * 100)"
+    clear_cut = f"abs({hundredths}) < 1e11 AND abs({hundredths} - rint({hundredths})) < 0.499"
+    return F.expr(f"if({clear_cut}, bigint(rint({hundredths})) / 100, round(`{column}`, 2))")
 
 
 _SQL_FUNCTIONS = {

@@ -5,6 +5,12 @@ from pyspark.sql import functions as F
 
 from ratemill.functions import ColumnOrName, as_column
 
+# JSON types by the first letters of the Spark types that hold them.
+_JSON_TYPES = """map(
+    'DEC', 'number', 'DOU', 'number', 'BIG', 'number', 'STR', 'string',
+    'BOO', 'boolean', 'OBJ', 'object', 'ARR', 'array', 'VOI', 'null'
+)"""
+
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
@@ -41,19 +47,7 @@ def json_entries(value: ColumnOrName, path: str = "$") -> Column:
 
 def json_type(value: ColumnOrName) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    # JSON types by the first letters of the Spark types that hold them.
-    types = {
-        "DEC": "number",
-        "DOU": "number",
-        "BIG": "number",
-        "STR": "string",
-        "BOO": "boolean",
-        "OBJ": "object",
-        "ARR": "array",
-        "VOI": "null",
-    }
-    lookup = F.create_map(*[F.lit(text) for entry in types.items() for text in entry])
-    return lookup[F.substring(F.schema_of_variant(value), 1, 3)]
+    return F.try_element_at(F.expr(_JSON_TYPES), F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def json_number(value: ColumnOrName) -> Column:

@@ -1,17 +1,10 @@
-"""Converting between currencies: at the rate known at a moment, and through chains of pairs."""
-
-from functools import reduce
+"""Looking up the rate that was known at a given moment."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.currencies import DOLLAR
 from ratemill.functions.dates import time_slot
-from ratemill.operators.skew import first_per_group
 from ratemill.schemas import SERIES
-from ratemill.scratch import materialize
-
-_MARKET = ["provider", "rate_date"]
 
 
 def with_known_rate(rows: DataFrame, versions: DataFrame, moment: str, slot_seconds: int = 60) -> DataFrame:
@@ -51,48 +44,3 @@ def with_known_rate(rows: DataFrame, versions: DataFrame, moment: str, slot_seco
         .select(*SERIES, moment, "known.*")
     )
     return rows.join(answers, [*SERIES, moment], "left")
-
-
-def triangulate(rates: DataFrame, feeds: DataFrame, start: str = DOLLAR) -> DataFrame:
-    """Per provider and day, the rate of every currency that its feeds' pairs connect with ``start``.
-
-    Each rate is the product along the chain with the fewest conversions; among equals, the ``route`` with
-    the lowest text. All markets are searched breadth-first together, one stored level per step.
-    """
-    links = materialize(_links(rates, feeds))
-    origins = links.where(F.col("source") == start).select(
-        *_MARKET,
-        F.col("target").alias("currency"),
-        F.lit(1).alias("hops"),
-        F.concat_ws(">", "source", "target").alias("route"),
-        F.col("link_rate").alias("rate"),
-    )
-    onward = links.where((F.col("source") != start) & (F.col("target") != start))
-    levels = [origins]
-    while not levels[-1].isEmpty():
-        # Links run both ways, so a step can only lead back into the last two levels.
-        reached = reduce(DataFrame.unionByName, levels[-2:])
-        levels.append(materialize(_step(levels[-1], onward, reached)))
-    return reduce(DataFrame.unionByName, levels)
-
-
-def _links(rates: DataFrame, feeds: DataFrame) -> DataFrame:
-    """One link each way between two currencies, from the first feed that quotes them."""
-    quoted = rates.where("rate > 0 AND base != quote").join(feeds.select("process_name", "provider"), "process_name")
-    ends = {"low": F.least("base", "quote"), "high": F.greatest("base", "quote")}
-    chosen = first_per_group(quoted.withColumns(ends), [*_MARKET, *ends], ["process_name", "base"])
-    both_ways = F.stack(F.lit(2), "base", "quote", "rate", "quote", "base", 1 / F.col("rate"))
-    return chosen.select(*_MARKET, both_ways.alias("source", "target", "link_rate"))
-
-
-def _step(frontier: DataFrame, links: DataFrame, reached: DataFrame) -> DataFrame:
-    extended = frontier.withColumnRenamed("currency", "source").join(links, [*_MARKET, "source"])
-    candidates = extended.select(
-        *_MARKET,
-        F.col("target").alias("currency"),
-        (F.col("hops") + 1).alias("hops"),
-        F.concat_ws(">", "route", "target").alias("route"),
-        (F.col("rate") * F.col("link_rate")).alias("rate"),
-    )
-    place = [*_MARKET, "currency"]
-    return first_per_group(candidates.join(reached, place, "left_anti"), place, ["route"])

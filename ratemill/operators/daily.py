@@ -11,26 +11,36 @@ from ratemill.operators.sequences import equal_runs, with_previous
 from ratemill.schemas import RATE_KEY, SERIES
 
 
-def day_over_day(rates: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Rounded percent change against the previous calendar day; a day after a gap gives no row.
+def day_over_day(rates: DataFrame) -> DataFrame:
+    """Rounded percent change against the previous calendar day; a day after a gap gives no row."""
+    return daily_figures(with_previous_day(rates, SERIES, ["rate", "updated_at"]))
+
+
+def with_previous_day(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return with_previous(rows, keys, "rate_date", "rate_date - 1", columns)
+
+
+def daily_figures(paired: DataFrame) -> DataFrame:
+    """The rows of the day-over-day table, from rates that stand beside those of the day before.
 
     The change is null if either rate is null or the earlier is zero. ``last_update`` is when the later
     of the two rates arrived.
     """
-    return _with_previous_day(rates, keys).select(
-        *keys,
-        F.date_sub("rate_date", 1).alias("prev_date"),
+    changed = paired.withColumn("prc_change", percent_change("prev_rate", "rate"))
+    return changed.withColumn("prc_change", round_measure("prc_change")).selectExpr(
+        *SERIES,
+        "prev_rate_date AS prev_date",
         "rate_date",
         "prev_rate",
         "rate",
-        round_measure(percent_change("prev_rate", "rate")).alias("prc_change"),
-        F.greatest("prev_updated_at", "updated_at").alias("last_update"),
+        "prc_change",
+        "greatest(prev_updated_at, updated_at) AS last_update",
     )
 
 
 def daily_changes(rates: DataFrame) -> DataFrame:
     """Unrounded ``change_pct`` for each day on which the rate and the previous day's are both positive."""
-    paired = _with_previous_day(rates.where("rate > 0"), SERIES)
+    paired = with_previous_day(rates.where("rate > 0"), SERIES, ["rate"])
     return paired.select(*RATE_KEY, percent_change("prev_rate", "rate").alias("change_pct"))
 
 
@@ -70,8 +80,3 @@ def fill_calendar(rates: DataFrame) -> DataFrame:
     return with_each_day(spans, "rate_date", "source_date", "valid_until").select(
         *RATE_KEY, "rate", "source_date", F.datediff("rate_date", "source_date").alias("age_days")
     )
-
-
-def _with_previous_day(rates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    earlier = {"prev_rate": "rate", "prev_updated_at": "updated_at"}
-    return with_previous(rates, keys, "rate_date", F.date_sub("rate_date", 1), earlier)

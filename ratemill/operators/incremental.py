@@ -7,14 +7,15 @@ and of the next, and computing those takes three whole periods. The rows equal a
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import DAYS_PER_WEEK, instant, week_start
-from ratemill.operators.daily import day_over_day
+from ratemill.operators.daily import daily_figures, with_previous_day
+from ratemill.operators.merge import with_keys_of
 from ratemill.operators.periods import compare_weeks, weekly_stats
-from ratemill.operators.versions import latest_versions
-from ratemill.schemas import SERIES
+from ratemill.operators.versions import pack_weeks, unpack_weeks
+from ratemill.schemas import RATES, SERIES
 
 # The mark of a table that has no rows yet.
 FIRST_WATERMARK = datetime(1990, 1, 1, tzinfo=UTC)
@@ -39,41 +40,49 @@ def known_before(versions: DataFrame, moment: datetime) -> DataFrame:
 
 
 def changed_weeks(changes: DataFrame) -> DataFrame:
-    """Each series and Monday (``period``) that holds a change."""
-    return changes.select(*SERIES, week_start("rate_date").alias("period")).distinct()
+    """Each series and week that holds a change."""
+    return changes.select(*SERIES, week_start("rate_date").alias("first_week_day")).distinct()
 
 
-def nearby_dates(changes: DataFrame, days: int) -> DataFrame:
-    """The changes' dates and those ``days`` before and after, which say what months to read."""
-    shifted = [F.date_add("rate_date", shift) for shift in (-days, 0, days)]
-    return changes.select(F.explode(F.array(*shifted)).alias("rate_date"))
+def shifted(rows: DataFrame, column: str, days: Sequence[int], name: str) -> DataFrame:
+    """Each row's series, once with its date moved by each of ``days``, under ``name``."""
+    dates = ", ".join(f"date_add({column}, {shift})" for shift in days)
+    return rows.selectExpr(*SERIES, f"explode(array({dates})) AS {name}")
 
 
-def weekly_comparison(versions: DataFrame) -> DataFrame:
-    """The full build of the weekly comparison from all versions."""
-    return compare_weeks(weekly_stats(latest_versions(versions)))
+def neighbouring_days(changes: DataFrame) -> DataFrame:
+    """The series and date of each change, and the days before and after."""
+    return shifted(changes, "rate_date", [-1, 0, 1], "rate_date")
 
 
 def affected_weekly_stats(versions: DataFrame, weeks: DataFrame) -> DataFrame:
     """The stats of the changed ``weeks``, each from all its versions."""
-    return weekly_stats(latest_versions(_within(versions, week_start("rate_date"), weeks, [0])))
+    return weekly_stats(_near(pack_weeks(versions), "first_week_day", weeks, [0]))
 
 
 def affected_weekly_rows(versions: DataFrame, weeks: DataFrame) -> DataFrame:
-    """The weekly comparison's rows whose current or previous week is among the changed ``weeks``."""
-    needed = _within(versions, week_start("rate_date"), weeks, [-DAYS_PER_WEEK, 0, DAYS_PER_WEEK])
-    return _within(weekly_comparison(needed), F.col("curr_first_week_day"), weeks, [0, DAYS_PER_WEEK])
+    """The weekly comparison's rows whose current or previous week is among the changed ``weeks``.
 
+    Where the weeks are few enough to broadcast, Spark drops the other versions before packing them.
+    """
+    needed = _near(pack_weeks(versions), "first_week_day", weeks, [-DAYS_PER_WEEK, 0, DAYS_PER_WEEK])
+    return _near(compare_weeks(weekly_stats(needed)), "curr_first_week_day", weeks, [0, DAYS_PER_WEEK])
 
-def affected_daily_rows(versions: DataFrame, changes: DataFrame) -> DataFrame:
-    """The day-over-day rows whose own or previous day is among the ``changes``."""
-    days = changes.select(*SERIES, F.col("rate_date").alias("period"))
-    needed = _within(versions, F.col("rate_date"), days, [-1, 0, 1])
-    return _within(day_over_day(latest_versions(needed)), F.col("rate_date"), days, [0, 1])
 
+def affected_daily_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The day-over-day rows whose own or previous day takes its rate from the ``changes``.
 
-def _within(rows: DataFrame, period: Column, changed: DataFrame, shifts: Sequence[int]) -> DataFrame:
-    """The rows whose period lies one of ``shifts`` days from a changed period of their series."""
-    shifted = F.explode(F.array(*[F.date_add("period", days) for days in shifts]))
-    wanted = changed.select(*SERIES, shifted.alias("period"))
-    return rows.withColumn("period", period).join(wanted, [*SERIES, "period"], "left_semi").drop("period")
+    It makes no difference whether the ``stored`` versions include the changes already.
+    """
+    earlier = stored.selectExpr(*RATES.names, "false AS changed")
+    pooled = earlier.unionByName(changes.selectExpr(*RATES.names, "true AS changed"))
+    weeks = pack_weeks(pooled, carried=["changed"])
+    needed = with_keys_of(weeks, changed_weeks(neighbouring_days(changes)), [*SERIES, "first_week_day"])
+    rates = unpack_weeks(needed.repartition(*SERIES))
+    paired = with_previous_day(rates, SERIES, ["rate", "updated_at", "changed"])
+    return daily_figures(paired.where("changed OR prev_changed"))
+
+
+def _near(rows: DataFrame, week: str, changed: DataFrame, days: Sequence[int]) -> DataFrame:
+    """The rows whose ``week`` lies one of ``days`` from a changed week of their series."""
+    return with_keys_of(rows, shifted(changed, "first_week_day", days, week), [*SERIES, week])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.changes import diff_values, percent_change, percent_of
 from ratemill.operators.skew import MAX_GROUP_ROWS, aggregate_with_median, find_crowded
-from ratemill.operators.versions import latest_versions
+from ratemill.operators.versions import pack_weeks, unpack_weeks
 from ratemill.schemas import RATE_KEY
 
 _PAIR_DAY = ["base", "quote", "rate_date"]
@@ -13,7 +13,7 @@ _PAIR_DAY = ["base", "quote", "rate_date"]
 
 def consensus(versions: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Exact median, extremes and spread of the feeds' positive rates in force, per pair and day."""
-    votes = latest_versions(versions).where("rate > 0")
+    votes = unpack_weeks(pack_weeks(versions)).where("rate > 0")
     others = [F.count("*").alias("n_feeds"), F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate")]
     # A group has no more votes than versions, and versions are far cheaper to count.
     crowded = find_crowded(versions, _PAIR_DAY, max_group_rows)
@@ -32,7 +32,7 @@ def off_market(versions: DataFrame, limit_pct: float = 5.0, min_feeds: int = 3)
     medians = consensus(versions).where(F.col("n_feeds") >= min_feeds)
     deviation = percent_change("median_rate", "rate")
     return (
-        latest_versions(versions)
+        unpack_weeks(pack_weeks(versions))
         .join(medians, _PAIR_DAY)
         .where(F.abs(deviation) > limit_pct)
         .select(*RATE_KEY, "rate", "n_feeds", "median_rate", deviation.alias("deviation_pct"))

@@ -1,4 +1,4 @@
-"""Merging a batch of rows into a table's rows, by key."""
+"""Merging a batch of rows into a table's rows, by key. As in any join, a null in a key matches nothing."""
 
 from collections.abc import Sequence
 
@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 def has_null(columns: Sequence[str]) -> Column:
     """Whether any of the columns is null."""
-    return F.greatest(F.lit(False), *[F.col(name).isNull() for name in columns])
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
 
 
 def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``. Here a null equals a null."""
-    return _match(rows, others, key, "left_semi")
+    """The rows whose key occurs in ``others``."""
+    return rows.join(others, list(key), "left_semi").to(rows.schema)
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``. Here a null equals a null."""
-    return _match(rows, others, key, "left_anti")
+    """The rows whose key does not occur in ``others``."""
+    return rows.join(others, list(key), "left_anti").to(rows.schema)
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -30,20 +30,21 @@ def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     return without_keys_of(target, batch, key).unionByName(batch, allowMissingColumns=True)
 
 
-def missing_rows(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The batch's rows whose key the target lacks.
+def shared_keys(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that both have, each once.
 
-    The target is first cut down to the batch's keys, so a small batch never makes a large table shuffle.
+    Spark broadcasts a small batch and filters the target as it reads it. For a large batch it removes
+    repeats before the shuffle, so a hot key does no harm either way.
     """
-    return without_keys_of(batch, with_keys_of(target.select(*key).distinct(), batch, key), key)
+    return target.select(*key).distinct().join(batch, list(key), "left_semi")
+
+
+def missing_rows(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The batch's rows whose key the target lacks."""
+    return without_keys_of(batch, shared_keys(target, batch, key), key)
 
 
 def with_merge_action(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``action`` to a batch: ``updated`` if the target has the row's key, else ``inserted``."""
-    known = with_keys_of(target.select(*key).distinct(), batch, key).withColumn("action", F.lit("updated"))
+    known = shared_keys(target, batch, key).withColumn("action", F.lit("updated"))
     return batch.join(known, list(key), "left").fillna({"action": "inserted"})
-
-
-def _match(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = others.select(*[F.col(name).alias(f"other_{name}") for name in key])
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key], how)

@@ -15,29 +15,55 @@ from ratemill.functions.changes import (
     diff_values,
     percent_change,
     percent_diff_values,
+    percent_of,
     round_measure,
     slope_label,
 )
 from ratemill.functions.dates import DAYS_PER_WEEK, instant, month_start, utc_midnight, week_label, week_start
 from ratemill.operators.sequences import equal_runs, with_previous
-from ratemill.operators.skew import greatest_per_group
+from ratemill.operators.skew import first_per_group
+from ratemill.operators.versions import NEWEST_FIRST, WEEKDAYS, pack_weeks, unpack_weeks
 from ratemill.schemas import RATE_KEY, SERIES
 
 Direction = Literal["strength", "rate"]
 
-_MEASURES = ("last", "max", "avg")
-_FIGURES = ("curr", "prev", "diff", "percentage_diff")
-_CLOSING_ORDER = ("rate_date", "updated_at", "rate")
+_MEASURES = ("last_val", "max_val", "avg_val")
+_FIGURES = [f"{figure}_{name}" for name in _MEASURES for figure in ("curr", "prev", "diff", "percentage_diff")]
 
+# The greatest of these among a period's rows gives its close.
+_CLOSING_ORDER = "struct(rate_date, updated_at, rate)"
+_WEEKLY_CLOSE = f"coalesce({', '.join(reversed(WEEKDAYS))}).rate"
 
-def weekly_stats(rates: DataFrame, keys: Sequence[str] = SERIES, *, repeated_dates: bool = False) -> DataFrame:
-    """One row per series and week of the rates in force.
 
-    With ``repeated_dates`` a date may have several rows. All of them count towards the peak and the
-    average, and the newest gives the close.
+def weekly_stats(weeks: DataFrame) -> DataFrame:
+    """The measures of each packed week (see :func:`~ratemill.operators.versions.pack_weeks`).
+
+    Days are added up in calendar order, so a week's average is the same to the last bit in every run.
+    """
+    rates = [f"{day}.rate" for day in WEEKDAYS]
+
+    def count(values: Sequence[str]) -> str:
+        return " + ".join(f"bigint({value} IS NOT NULL)" for value in values)
+
+    return weeks.selectExpr(
+        *SERIES,
+        "first_week_day",
+        f"{_WEEKLY_CLOSE} AS last_val",
+        f"greatest({', '.join(rates)}) AS max_val",
+        f"try_divide({' + '.join(f'coalesce({rate}, 0)' for rate in rates)}, {count(rates)}) AS avg_val",
+        f"least({', '.join(rates)}) AS min_val",
+        f"{count(WEEKDAYS)} AS n_days",
+        f"greatest({', '.join(f'{day}.updated_at' for day in WEEKDAYS)}) AS max_updated_at",
+    )
+
+
+def weekly_stats_of_rows(rows: DataFrame, keys: Sequence[str], *, repeated_dates: bool = False) -> DataFrame:
+    """Weekly measures of any keyed table of rates, in which every row counts.
+
+    With ``repeated_dates`` a date may have several rows, and the newest of them gives the close.
     """
-    closing_order = F.struct(*_CLOSING_ORDER) if repeated_dates else F.col("rate_date")
-    return _period_stats(rates, keys, week_start("rate_date").alias("first_week_day"), closing_order)
+    closing_order = _CLOSING_ORDER if repeated_dates else "rate_date"
+    return _period_stats(rows, keys, week_start("rate_date").alias("first_week_day"), closing_order)
 
 
 def compare_weeks(stats: DataFrame, keys: Sequence[str] = SERIES, direction: Direction = "strength") -> DataFrame:
@@ -46,23 +72,32 @@ def compare_weeks(stats: DataFrame, keys: Sequence[str] = SERIES, direction: Dir
     By default differences follow the *strength* of the quoted currency: they are previous minus current,
     so fewer pesos per dollar is an ``INCREASE``. With ``direction="rate"`` they follow the rate instead.
     """
-    figures = []
-    for measure in _MEASURES:
-        previous, current = F.col(f"prev_{measure}_val"), F.col(f"{measure}_val")
-        values = (current, previous, *_movement(previous, current, direction))
-        figures += [value.alias(f"{name}_{measure}_val") for name, value in zip(_FIGURES, values, strict=True)]
-    closing_difference, _ = _movement(F.col("prev_last_val"), F.col("last_val"), direction)
-    return _with_previous_week(stats, keys, _MEASURES).select(
-        *keys,
-        week_label(_week_before(), "first_week_day").alias("week_comparison_text"),
-        _week_before().alias("prev_first_week_day"),
-        F.col("first_week_day").alias("curr_first_week_day"),
-        *figures,
-        slope_label(closing_difference).alias("slope"),
-        F.col("max_updated_at").alias("last_updated_run"),
+    derived = {"week_comparison_text": week_label("prev_first_week_day", "curr_first_week_day")}
+    for name in _MEASURES:
+        derived[f"diff_{name}"] = _difference(f"prev_{name}", f"curr_{name}", direction)
+        derived[f"percentage_diff_{name}"] = percent_of(derived[f"diff_{name}"], f"prev_{name}")
+    derived["slope"] = slope_label(derived["diff_last_val"])
+    return (
+        _with_previous_week(stats, keys, _MEASURES)
+        .withColumnsRenamed({name: f"curr_{name}" for name in ("first_week_day", *_MEASURES)})
+        .withColumns(derived)
+        .selectExpr(
+            *keys,
+            "week_comparison_text",
+            "prev_first_week_day",
+            "curr_first_week_day",
+            *_FIGURES,
+            "slope",
+            "max_updated_at AS last_updated_run",
+        )
     )
 
 
+def weekly_comparison(versions: DataFrame, direction: Direction = "strength") -> DataFrame:
+    """The full build of the weekly comparison from all versions."""
+    return compare_weeks(weekly_stats(pack_weeks(versions)), direction=direction)
+
+
 def with_run_time(comparison: DataFrame, run_time: datetime) -> DataFrame:
     """Add ``run_timestamp``, which tells when a stored row was last written."""
     return comparison.withColumn("run_timestamp", instant(run_time))
@@ -70,28 +105,25 @@ def with_run_time(comparison: DataFrame, run_time: datetime) -> DataFrame:
 
 def weekly_report(comparison: DataFrame) -> DataFrame:
     """The weekly comparison for readers: measures rounded, audit columns left out."""
-    measures = [f"{figure}_{measure}_val" for measure in _MEASURES for figure in _FIGURES]
-    rounded = comparison.withColumns({name: round_measure(name) for name in measures})
+    rounded = comparison.withColumns({name: round_measure(name) for name in _FIGURES})
     return rounded.drop("last_updated_run", "run_timestamp")
 
 
 def compare_months(rates: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Percent change of each measure against the calendar month before, positive when the rate rises."""
-    stats = _period_stats(rates, keys, month_start("rate_date").alias("curr_month"), F.col("rate_date"))
+    stats = _period_stats(rates, keys, month_start("rate_date").alias("curr_month"), "rate_date")
     figures = []
-    for measure in _MEASURES:
-        previous, current = f"prev_{measure}_val", f"{measure}_val"
-        change = percent_change(previous, current).alias(f"{measure}_change_pct")
-        figures += [F.col(current).alias(f"curr_{current}"), previous, change]
-    paired = with_previous(stats, keys, "curr_month", F.add_months("curr_month", -1), _earlier(_MEASURES))
+    for name in _MEASURES:
+        change = percent_change(f"prev_{name}", name).alias(name.replace("val", "change_pct"))
+        figures += [F.col(name).alias(f"curr_{name}"), f"prev_{name}", change]
+    paired = with_previous(stats, keys, "curr_month", "add_months(curr_month, -1)", _MEASURES)
     return paired.select(*keys, "curr_month", *figures)
 
 
-def with_weekly_close(rates: DataFrame) -> DataFrame:
-    """Each rate in force beside its week's Monday and closing rate."""
-    week = Window.partitionBy(*SERIES, "first_week_day")
-    daily = rates.select(*RATE_KEY, "rate", week_start("rate_date").alias("first_week_day"))
-    return daily.withColumn("last_weekly_value", F.max_by("rate", "rate_date").over(week))
+def with_weekly_close(weeks: DataFrame) -> DataFrame:
+    """Each rate of the packed weeks beside its week's Monday and closing rate."""
+    days = unpack_weeks(weeks.withColumn("last_weekly_value", F.expr(_WEEKLY_CLOSE)))
+    return days.select(*RATE_KEY, "rate", "first_week_day", "last_weekly_value")
 
 
 def consecutive_closes(versions: DataFrame) -> DataFrame:
@@ -100,9 +132,9 @@ def consecutive_closes(versions: DataFrame) -> DataFrame:
     A close can be picked straight from all versions, which saves finding every day's rate first.
     """
     weekly = versions.withColumn("first_week_day", week_start("rate_date"))
-    closes = greatest_per_group(weekly, [*SERIES, "first_week_day"], _CLOSING_ORDER)
+    closes = first_per_group(weekly, [*SERIES, "first_week_day"], f"rate_date DESC, {NEWEST_FIRST}")
     named = closes.select(*SERIES, "first_week_day", F.col("rate").alias("last_val"))
-    return _with_previous_week(named, SERIES, ["last"])
+    return _with_previous_week(named, SERIES, ["last_val"])
 
 
 def top_movers(closes: DataFrame, places: int = 5) -> DataFrame:
@@ -142,7 +174,7 @@ def restated_closes(versions: DataFrame, reported_at: datetime) -> DataFrame:
     The ``cause`` is a ``correction`` of the closing day, or a ``late_day`` that has since taken its place.
     """
     cutoff = instant(reported_at)
-    closing = F.struct(*_CLOSING_ORDER)
+    closing = F.expr(_CLOSING_ORDER)
     same_day = F.col("reported.rate_date") == F.col("current.rate_date")
     return (
         versions.withColumn("first_week_day", week_start("rate_date"))
@@ -165,33 +197,22 @@ def restated_closes(versions: DataFrame, reported_at: datetime) -> DataFrame:
     )
 
 
-def _period_stats(rates: DataFrame, keys: Sequence[str], period: Column, closing_order: Column) -> DataFrame:
+def _period_stats(rates: DataFrame, keys: Sequence[str], period: Column, closing_order: str) -> DataFrame:
     return rates.groupBy(*keys, period).agg(
-        F.max_by("rate", closing_order).alias("last_val"),
+        F.max_by("rate", F.expr(closing_order)).alias("last_val"),
         F.max("rate").alias("max_val"),
         F.avg("rate").alias("avg_val"),
-        F.min("rate").alias("min_val"),
-        F.count("*").alias("n_days"),
         F.max("updated_at").alias("max_updated_at"),
     )
 
 
-def _movement(previous: Column, current: Column, direction: Direction) -> tuple[Column, Column]:
-    """The difference, and the difference in percent of the previous value."""
+def _difference(previous: str, current: str, direction: Direction) -> Column:
     if direction == "strength":
-        return diff_values(previous, current), percent_diff_values(previous, current)
+        return diff_values(previous, current)
     if direction == "rate":
-        return diff_values(current, previous), percent_change(previous, current)
+        return diff_values(current, previous)
     raise ValueError(f"direction must be 'strength' or 'rate', not {direction!r}")
 
 
-def _week_before() -> Column:
-    return F.date_sub("first_week_day", DAYS_PER_WEEK)
-
-
-def _earlier(measures: Sequence[str]) -> dict[str, str]:
-    return {f"prev_{measure}_val": f"{measure}_val" for measure in measures}
-
-
 def _with_previous_week(weeks: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    return with_previous(weeks, keys, "first_week_day", _week_before(), _earlier(measures))
+    return with_previous(weeks, keys, "first_week_day", f"first_week_day - {DAYS_PER_WEEK}", measures)

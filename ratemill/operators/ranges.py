@@ -2,12 +2,13 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.changes import percent_change
-from ratemill.functions.dates import days_spanned, instant, with_each_day
+from ratemill.functions.dates import DAYS_PER_WEEK, days_spanned, instant, week_start, with_each_day
 from ratemill.operators.merge import has_null
+from ratemill.operators.versions import each_weekday, pack_weeks
 from ratemill.schemas import (
     COMPLETED,
     FAILED,
@@ -23,8 +24,8 @@ from ratemill.schemas import (
 _PAIR = ["process_name", "base_currency", "target_currency"]
 _AS_SERIES = {"base_currency": "base", "target_currency": "quote"}
 
-# Ranges meet rates in blocks of this many days, which spreads a popular series over many join keys.
-_BLOCK_DAYS = 16
+_BLOCK = "shiftright(unix_date(rate_date), 6)"
+_DAY_BIT = "shiftleft(1L, unix_date(rate_date) & 63)"
 
 
 def pending(requests: DataFrame) -> DataFrame:
@@ -58,41 +59,40 @@ def wanted_days(requests: DataFrame) -> DataFrame:
     return expand_days(requests).withColumnsRenamed(_AS_SERIES)
 
 
-def pair_rates(requests: DataFrame, rates: DataFrame) -> DataFrame:
+def pair_rates(requests: DataFrame, versions: DataFrame) -> DataFrame:
     """The rate in force for each requested day; ``found`` is false for days still missing."""
-    joined = wanted_days(requests).join(rates.withColumn("found", F.lit(True)), RATE_KEY, "left")
-    return joined.select(*TRACKING_KEY, "found", "rate", "updated_at").fillna({"found": False})
+    return _look_up(usable(requests).withColumnsRenamed(_AS_SERIES), versions).selectExpr(
+        *TRACKING_KEY, "winner IS NOT NULL AS found", "winner.rate", "winner.updated_at"
+    )
 
 
-def cross_rates(requests: DataFrame, feeds: DataFrame, rates: DataFrame) -> DataFrame:
+def cross_rates(requests: DataFrame, feeds: DataFrame, versions: DataFrame) -> DataFrame:
     """Any pair's rate for each requested day, as the ratio of its two legs against the feed's own base."""
     served = usable(requests).join(feeds.select("process_name", "base"), "process_name")
-    days = with_each_day(served, "rate_date", "start_date", "end_date")
-    quoted = rates.where("rate > 0").select(*RATE_KEY, "rate")
-    for side in ("base", "target"):
-        leg = F.when(F.col("quote") == F.col("base"), 1.0).otherwise(F.col("rate"))
-        joined = days.withColumn("quote", F.col(f"{side}_currency")).join(quoted, RATE_KEY, "left")
-        days = joined.withColumn(f"{side}_leg", leg).drop("rate")
-    return days.select(*TRACKING_KEY, "base_leg", "target_leg", F.try_divide("target_leg", "base_leg").alias("rate"))
+    legs = served.selectExpr("*", "stack(2, false, base_currency, true, target_currency) AS (is_target, quote)")
+    leg = F.expr("CASE WHEN quote = base THEN 1 WHEN winner.rate > 0 THEN winner.rate END")
+    return (
+        _look_up(legs, versions)
+        .groupBy(*TRACKING_KEY)
+        .agg(
+            F.max(F.when(~F.col("is_target"), leg)).alias("base_leg"),
+            F.max(F.when(F.col("is_target"), leg)).alias("target_leg"),
+        )
+        .withColumn("rate", F.try_divide("target_leg", "base_leg"))
+    )
 
 
-def summarize(requests: DataFrame, rates: DataFrame) -> DataFrame:
+def summarize(requests: DataFrame, versions: DataFrame) -> DataFrame:
     """Opening, closing, peak and average of the non-null rates in each request's range, and its coverage."""
-
-    def block(day: str) -> Column:
-        return F.floor(F.unix_date(day) / _BLOCK_DAYS)
-
-    asked = usable(requests).withColumnsRenamed(_AS_SERIES)
-    blocks = asked.withColumn("block", F.explode(F.sequence(block("start_date"), block("end_date")))).alias("asked")
-    rated = rates.where("rate IS NOT NULL").withColumn("block", block("rate_date")).alias("rated")
-    matches = [F.col(f"asked.{name}") == F.col(f"rated.{name}") for name in [*SERIES, "block"]]
+    rated_day = F.expr("if(rate IS NOT NULL, rate_date, NULL)")
     return (
-        blocks.join(rated, [*matches, F.col("rate_date").between(F.col("start_date"), F.col("end_date"))], "left")
-        .groupBy("request_id", days_spanned("start_date", "end_date").alias("days_wanted"))
+        pair_rates(requests, versions)
+        .groupBy("request_id")
         .agg(
+            F.count("*").alias("days_wanted"),
             F.count("rate").alias("days_rated"),
-            F.min_by("rate", "rate_date").alias("first_val"),
-            F.max_by("rate", "rate_date").alias("last_val"),
+            F.min_by("rate", rated_day).alias("first_val"),
+            F.max_by("rate", rated_day).alias("last_val"),
             F.max("rate").alias("max_val"),
             F.avg("rate").alias("avg_val"),
         )
@@ -100,6 +100,18 @@ def summarize(requests: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def _look_up(spans: DataFrame, versions: DataFrame) -> DataFrame:
+    """One row per day of each series' range, with the ``winner`` among its versions, or null.
+
+    Ranges meet rates week by week, and only then unfold into days. That keeps the join small, and spreads
+    a popular series over as many keys as it has weeks.
+    """
+    mondays = F.sequence(F.unix_date(week_start("start_date")), F.unix_date("end_date"), F.lit(DAYS_PER_WEEK))
+    weeks = spans.withColumn("monday", F.explode(mondays)).withColumn("first_week_day", F.date_from_unix_date("monday"))
+    matched = weeks.join(pack_weeks(versions).hint("merge"), [*SERIES, "first_week_day"], "left")
+    return each_weekday(matched).where("rate_date BETWEEN start_date AND end_date")
+
+
 def merge_overlaps(requests: DataFrame) -> DataFrame:
     """Combine each pair's overlapping, nested and touching ranges into the fewest that cover the same days.
 
@@ -130,7 +142,7 @@ def merge_overlaps(requests: DataFrame) -> DataFrame:
 def missing_ranges(feeds: DataFrame, versions: DataFrame, last_day: date) -> DataFrame:
     """The stretches of days that each configured pair lacks, from its feed's start up to ``last_day``.
 
-    Gaps are read off between the stored dates and two fence posts, without spelling out a calendar.
+    Gaps are read off between the edges of the stored stretches, without spelling out a calendar.
     ``new_pair`` marks series that have no rates at all.
     """
     configured = feeds.where(F.col("history_start") <= last_day).select(
@@ -139,24 +151,30 @@ def missing_ranges(feeds: DataFrame, versions: DataFrame, last_day: date) -> Dat
         F.explode(F.array_distinct(F.array_compact("quotes"))).alias("quote"),
         "history_start",
     )
-    stored = versions.groupBy(*SERIES).agg(F.sort_array(F.collect_set("rate_date")).alias("stored"))
-    inside = F.filter("stored", lambda day: day.between(F.col("history_start"), last_day))
-    posts = F.concat(
-        F.array(F.date_sub("history_start", 1)), F.coalesce(inside, F.array()), F.array(F.date_add(F.lit(last_day), 1))
-    )
-    stretches = F.transform(
-        "posts",
-        lambda day, index: F.struct(
-            F.date_add(day, 1).alias("start_date"), F.date_sub(F.get("posts", index + 1), 1).alias("end_date")
-        ),
-    )
-    return (
-        configured.join(stored, SERIES, "left")
-        .select(*SERIES, F.col("stored").isNull().alias("new_pair"), posts.alias("posts"))
-        .select(*SERIES, "new_pair", F.inline(stretches))
-        .where("start_date <= end_date")
-        .select(*SERIES, "start_date", "end_date", days_spanned("start_date", "end_date").alias("n_days"), "new_pair")
+    # A stretch begins at a set bit whose lower neighbour is clear, and ends at one whose upper neighbour is.
+    edges = [
+        F.expr(f"sort_array(flatten(collect_list({_days_of(f'day_bits & ~{shift}(day_bits, 1)')}))) AS {name}")
+        for name, shift in (("firsts", "shiftleft"), ("lasts", "shiftrightunsigned"))
+    ]
+    stretches = _stored_days(versions).groupBy(*SERIES).agg(*edges)
+    gaps = configured.join(stretches, SERIES, "left").selectExpr(
+        *SERIES,
+        "history_start",
+        "firsts IS NULL AS new_pair",
+        "inline_outer(arrays_zip(array_prepend(lasts, date(NULL)), firsts)) AS (stored_before, stored_after)",
     )
+    bounds = {
+        "start_date": F.greatest(F.date_add("stored_before", 1), "history_start"),
+        "end_date": F.least(F.date_sub("stored_after", 1), F.lit(last_day)),
+    }
+    n_days = days_spanned("start_date", "end_date").alias("n_days")
+    return gaps.withColumns(bounds).where("start_date <= end_date").select(*SERIES, *bounds, n_days, "new_pair")
+
+
+def _days_of(bits: str) -> str:
+    """SQL for the dates that the set bits of a block stand for."""
+    positions = f"filter(sequence(0, 63), position -> getbit({bits}, position) = 1)"
+    return f"transform({positions}, position -> date_from_unix_date(block * 64 + position))"
 
 
 def as_range_requests(gaps: DataFrame) -> DataFrame:
@@ -175,8 +193,14 @@ def as_range_requests(gaps: DataFrame) -> DataFrame:
 
 def with_stored_flag(days: DataFrame, versions: DataFrame) -> DataFrame:
     """Add ``is_stored``: whether the series has any row for the day, even one without a rate."""
-    stored = versions.select(*RATE_KEY).distinct().withColumn("is_stored", F.lit(True))
-    return days.join(stored, RATE_KEY, "left").fillna({"is_stored": False})
+    located = days.withColumn("block", F.expr(_BLOCK))
+    joined = located.join(_stored_days(versions).hint("merge"), [*SERIES, "block"], "left")
+    return joined.selectExpr(*days.columns, f"coalesce(day_bits & {_DAY_BIT} != 0, false) AS is_stored")
+
+
+def _stored_days(versions: DataFrame) -> DataFrame:
+    """The days that each series has, as one bit per day in blocks of 64, which makes the shuffle tiny."""
+    return versions.groupBy(*SERIES, F.expr(f"{_BLOCK} AS block")).agg(F.expr(f"bit_or({_DAY_BIT}) AS day_bits"))
 
 
 def calls_for(days: DataFrame) -> DataFrame:

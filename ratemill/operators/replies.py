@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.documents import json_number, quote_entries, reports_success, with_document
 from ratemill.functions.locations import landing_name
-from ratemill.operators.skew import greatest_per_group
 from ratemill.schemas import CALL_KEY, COMPLETED, FAILED
 
 _HTTP_OK = 200
@@ -22,20 +21,24 @@ def classify_with_quotes(replies: DataFrame) -> DataFrame:
     return _classified(replies).withColumn("quotes", F.when(F.col("status") == COMPLETED, numbers)).drop("document")
 
 
-def payload_files(classified: DataFrame) -> DataFrame:
-    """``filename`` and ``file_text`` of the latest completed reply for each process and date."""
-    latest = greatest_per_group(classified.where(F.col("status") == COMPLETED), CALL_KEY, ["response_id"])
-    return latest.select(landing_name(*CALL_KEY).alias("filename"), F.col("body").alias("file_text"))
+def latest_per_outcome(classified: DataFrame) -> DataFrame:
+    """Each date's latest completed and latest failed reply, with ``n_replies`` for how many there were."""
+    latest = F.max(F.struct("response_id", "http_status", "body", "error")).alias("latest")
+    grouped = classified.groupBy("extract_date", "process_name", "status").agg(latest, F.count("*").alias("n_replies"))
+    return grouped.select(*CALL_KEY, "status", "latest.*", "n_replies")
 
 
-def error_entries(classified: DataFrame) -> DataFrame:
-    """Per process and date, the number of failed replies and the whole text of the latest."""
-    kept = F.struct("response_id", "http_status", F.coalesce("body", "error", F.lit("")).alias("error_text"))
-    return (
-        classified.where(F.col("status") == FAILED)
-        .groupBy(*CALL_KEY)
-        .agg(F.count("*").alias("n_failures"), F.max(kept).alias("latest"))
-        .select(*CALL_KEY, "n_failures", "latest.*")
+def payload_files(replies: DataFrame) -> DataFrame:
+    """``filename`` and ``file_text`` of the completed replies, of which each date must have at most one."""
+    completed = replies.where(F.col("status") == COMPLETED)
+    return completed.select(landing_name(*CALL_KEY).alias("filename"), F.col("body").alias("file_text"))
+
+
+def error_entries(replies: DataFrame) -> DataFrame:
+    """The whole text of the failed replies, of which each date must have at most one."""
+    n_failures = "n_replies" if "n_replies" in replies.columns else "1L"
+    return replies.where(F.col("status") == FAILED).selectExpr(
+        *CALL_KEY, f"{n_failures} AS n_failures", "response_id", "http_status", "coalesce(body, error, '') AS error_text"
     )
 
 

@@ -1,22 +1,19 @@
 """Neighbours and runs in tables that have at most one row per series and day, week or month."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], period: str, expected: Column, columns: Mapping[str, str]
-) -> DataFrame:
-    """Keep the rows whose series has a row for the period ``expected`` just before, and add its values.
+def with_previous(rows: DataFrame, keys: Sequence[str], period: str, before: str, columns: Sequence[str]) -> DataFrame:
+    """Keep the rows whose series has a row for the period just ``before``, which is a SQL expression.
 
-    ``columns`` maps each new name to the earlier row's column. One window does the work of a self-join.
+    That row's ``columns`` are added with ``prev_`` in front. One window does the work of a self-join.
     """
-    in_order = Window.partitionBy(*keys).orderBy(period)
-    earlier = {name: F.lag(source).over(in_order) for name, source in columns.items()}
-    follows = F.lag(period).over(in_order) == expected
-    return rows.withColumns({**earlier, "follows": follows}).where("follows").drop("follows")
+    in_order = _over_series(keys, period)
+    earlier = [f"lag({name}) {in_order} AS prev_{name}" for name in (period, *columns)]
+    return rows.selectExpr("*", *earlier).where(f"prev_{period} = {before}")
 
 
 def equal_runs(
@@ -27,18 +24,23 @@ def equal_runs(
     Adds ``run_length`` and the struct ``run_start``, with the first row's ``day`` and ``opening`` columns.
     A null value equals nothing, so it forms a run of one.
     """
-    in_order = Window.partitionBy(*keys).orderBy(day)
+    in_order = _over_series(keys, day)
 
-    def continues(offset: int) -> Column:
-        adjacent = F.datediff(F.lead(day, offset).over(in_order), day) == offset * step_days
-        return F.coalesce(adjacent & (F.lead(value, offset).over(in_order) == F.col(value)), F.lit(False))
+    def breaks(neighbour: str, days: int) -> str:
+        adjacent = f"{neighbour}({day}) {in_order} = date_add({day}, {days})"
+        return f"({adjacent} AND {neighbour}({value}) {in_order} = {value}) IS NOT TRUE"
 
-    first = F.struct(day, *opening)
+    first = f"struct({', '.join([day, *opening])})"
     return (
-        rows.withColumns({"opens": ~continues(-1), "closes": ~continues(1)})
+        rows.selectExpr("*", f"{breaks('lag', -step_days)} AS opens", f"{breaks('lead', step_days)} AS closes")
         .where("opens OR closes")
-        .withColumn("run_start", F.when(F.col("opens"), first).otherwise(F.lag(first).over(in_order)))
+        .withColumn("run_start", F.expr(f"if(opens, {first}, lag({first}) {in_order})"))
         .where("closes")
-        .withColumn("run_length", F.floor(F.datediff(day, f"run_start.{day}") / step_days) + 1)
+        .withColumn("run_length", F.expr(f"datediff({day}, run_start.{day}) DIV {step_days} + 1"))
         .drop("opens", "closes")
     )
+
+
+def _over_series(keys: Sequence[str], period: str) -> str:
+    """The SQL window over each series in order of time."""
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {period})"

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A group with more rows than this is never handed to a single task.
@@ -14,17 +14,12 @@ MAX_GROUP_ROWS = 200_000
 MAX_BROADCAST_GROUPS = 50_000
 
 
-def greatest_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each group that ranks highest by ``order``, with nulls lowest."""
-    return first_per_group(rows, keys, [F.desc_nulls_last(name) for name in order])
-
-
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each group.
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The first row of each group, by a SQL sort order such as ``"updated_at DESC, rate"``.
 
     Spark applies the limit of one before the shuffle, so a hot group sends one row per input partition.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})")
     return rows.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
@@ -57,20 +52,23 @@ def aggregate_with_median(
 ) -> DataFrame:
     """Per group, the ``others`` aggregates and ``median``, the exact median of the non-null values.
 
-    Spark's median holds every distinct value of a group in memory. For a crowded group of n values, a
-    quantile sketch first finds two that surely enclose the middle, and the rest are clamped to them.
-    That leaves the median as it is, and only about 6 * sqrt(n) distinct values.
+    The values of ordinary groups are simply sorted. For a crowded group of n values, a quantile sketch
+    first finds two that surely enclose the middle, and the rest are clamped to them. That leaves the
+    median as it is, and only about 6 * sqrt(n) distinct values for Spark's median to count.
     """
-    narrowed = F.col(value)
-    if crowded:
-        accuracy = max(100, math.isqrt(crowded.largest))
-        margin = 3 / accuracy
-        limits = (
-            rows.join(crowded.for_join(crowded.keys), list(keys), "left_semi")
-            .groupBy(*keys)
-            .agg(F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("limits"))
-        )
-        rows = rows.join(crowded.for_join(limits), list(keys), "left")
-        low, high = F.col("limits")[0], F.col("limits")[1]
-        narrowed = F.when(narrowed < low, low).when(narrowed > high, high).otherwise(narrowed)
-    return rows.groupBy(*keys).agg(F.median(narrowed).alias("median"), *others)
+    if not crowded:
+        values = f"sort_array(collect_list({value}))"
+        middle = f"({values}[(count({value}) - 1) DIV 2] + {values}[count({value}) DIV 2]) / 2"
+        return rows.groupBy(*keys).agg(F.expr(f"if(count({value}) > 0, {middle}, NULL) AS median"), *others)
+
+    accuracy = max(100, math.isqrt(crowded.largest))
+    margin = 3 / accuracy
+    limits = (
+        rows.join(crowded.for_join(crowded.keys), list(keys), "left_semi")
+        .groupBy(*keys)
+        .agg(F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("limits"))
+    )
+    exact, low, high = F.col(value), F.col("limits")[0], F.col("limits")[1]
+    clamped = F.when(exact < low, low).when(exact > high, high).otherwise(exact)
+    limited = rows.join(crowded.for_join(limits), list(keys), "left")
+    return limited.groupBy(*keys).agg(F.median(clamped).alias("median"), *others)

@@ -8,17 +8,56 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.functions.dates import time_slot
-from ratemill.operators.merge import with_keys_of, without_keys_of
-from ratemill.operators.skew import MAX_GROUP_ROWS, find_crowded, greatest_per_group
+from ratemill.functions.dates import DAYS_PER_WEEK, time_slot, week_start
+from ratemill.operators.merge import missing_rows, with_keys_of, without_keys_of
+from ratemill.operators.skew import MAX_GROUP_ROWS, find_crowded, first_per_group
 from ratemill.schemas import RATE_KEY, SERIES
 
+NEWEST_FIRST = "updated_at DESC NULLS LAST, rate DESC NULLS LAST"
+
+# The columns of a packed week, from Monday to Sunday.
+WEEKDAYS = [f"day_{offset}" for offset in range(DAYS_PER_WEEK)]
+
 _REVISION_COLUMNS = [*RATE_KEY, "revision", "rate", "valid_from", "valid_to"]
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """The version in force for each series and date, with all its columns."""
-    return greatest_per_group(versions, RATE_KEY, ["updated_at", "rate"])
+    return first_per_group(versions, RATE_KEY, NEWEST_FIRST)
+
+
+def pack_weeks(versions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The rates in force as one row per series and week.
+
+    Each of the ``WEEKDAYS`` holds the winner's ``updated_at``, ``rate`` and ``carried`` columns, or is null
+    for a missing day. Versions are packed before the shuffle, which therefore moves a series' key once a
+    week, and a hot series no more than any other.
+    """
+    version = f"struct({', '.join(['updated_at', 'rate', *carried])})"
+    winners = [
+        F.expr(f"max({version}) FILTER (WHERE rate_date = first_week_day + {offset}) AS {name}")
+        for offset, name in enumerate(WEEKDAYS)
+    ]
+    weekly = versions.withColumn("first_week_day", week_start("rate_date"))
+    return weekly.groupBy(*SERIES, "first_week_day").agg(*winners)
+
+
+def each_weekday(weeks: DataFrame) -> DataFrame:
+    """Seven rows per packed week, each with its ``rate_date`` and its ``winner``, which may be null."""
+    kept = [name for name in weeks.columns if name not in WEEKDAYS]
+    days = weeks.selectExpr(*kept, f"posexplode(array({', '.join(WEEKDAYS)})) AS (weekday, winner)")
+    return days.selectExpr(*kept, "first_week_day + weekday AS rate_date", "winner")
+
+
+def unpack_weeks(weeks: DataFrame) -> DataFrame:
+    """The days that the packed weeks have, each with its ``rate_date`` and its winner's fields."""
+    days = each_weekday(weeks).where("winner IS NOT NULL")
+    return days.selectExpr("*", "winner.*").drop("winner")
+
+
+def rates_by_series(versions: DataFrame) -> DataFrame:
+    """The rates in force with each series in one partition, so work per series needs no further shuffle."""
+    return unpack_weeks(pack_weeks(versions).repartition(*SERIES)).drop("first_week_day")
 
 
 def latest_with_counts(versions: DataFrame) -> DataFrame:
@@ -30,6 +69,17 @@ def latest_with_counts(versions: DataFrame) -> DataFrame:
     )
 
 
+def unseen_versions(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's versions that are not stored yet, with the same time and rate.
+
+    Versions are stored roughly in order of arrival, so the scan skips most of those before the batch's.
+    """
+    since = batch.agg(F.min("updated_at")).scalar()
+    version = F.struct("updated_at", "rate")
+    candidates = stored.where(F.col("updated_at") >= since).withColumn("version", version)
+    return missing_rows(batch.withColumn("version", version), candidates, [*RATE_KEY, "version"]).drop("version")
+
+
 def merge_newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored rates with the winning version under each of the batch's keys; other keys pass through."""
     contested = with_keys_of(stored, batch, RATE_KEY).unionByName(batch, allowMissingColumns=True)

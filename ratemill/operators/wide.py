@@ -7,29 +7,24 @@ from pyspark.sql import functions as F
 
 from ratemill.currencies import DOLLAR, WIDE_CURRENCIES, wide_column
 from ratemill.functions.changes import percent_change, round_measure
-from ratemill.operators.periods import compare_weeks, weekly_stats
-from ratemill.operators.skew import greatest_per_group
+from ratemill.operators.daily import daily_figures, with_previous_day
+from ratemill.operators.periods import compare_weeks, weekly_stats_of_rows
+from ratemill.operators.skew import first_per_group
 from ratemill.operators.versions import latest_versions
+from ratemill.schemas import SERIES
 
 _DAY_KEY = ["process_name", "date_val"]
 
 
 def unpivot(wide: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) -> DataFrame:
-    """One long row for every cell, null cells too. Columns other than rates and the date pass through."""
-    leading = [name for name in ("id", "process_name") if name in wide.columns]
-    return _each_cell(wide, currencies, *leading, "date_val", "updated_at").select(
-        *leading,
-        F.lit(DOLLAR).alias("base"),
-        _texts(currencies)[F.col("position")].alias("quote"),
-        F.col("date_val").alias("rate_date"),
-        "rate",
-        "updated_at",
-    )
+    """One long row for every cell, null cells too. Nothing is filtered or deduplicated."""
+    cells = _each_currency(_packed(wide, currencies, "id", *_DAY_KEY, "updated_at"), currencies)
+    return cells.selectExpr("id", *SERIES, "date_val AS rate_date", "cells[position] AS rate", "updated_at")
 
 
 def pivot(rates: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) -> DataFrame:
     """The dollar rates in force as a wide table, with an ``id`` derived from the process and the date."""
-    listed = rates.where((F.col("base") == DOLLAR) & F.col("quote").isin(*currencies))
+    listed = rates.where(_has_column(currencies))
     days = listed.groupBy("process_name", F.col("rate_date").alias("date_val")).agg(
         F.map_from_entries(F.collect_list(F.struct("quote", "rate"))).alias("cells"),
         F.max("updated_at").alias("updated_at"),
@@ -38,15 +33,28 @@ def pivot(rates: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) -> Data
     return days.selectExpr("xxhash64(process_name, date_val) AS id", *_DAY_KEY, *cells, "updated_at")
 
 
-def latest_rows(wide: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) -> DataFrame:
-    """One row per process and date, holding every currency's winning cell. Undated rows are left out.
+def latest_days(wide: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) -> DataFrame:
+    """One row per process and ``rate_date``, with every currency's winning rate in the array ``cells``.
 
-    Settling this before unpivoting shuffles each key once, not once per currency.
+    The models stay in this form for as long as they can, so they shuffle and sort one row per day where
+    long rates would take one per currency. Undated rows are left out.
     """
-    highest = {wide_column(code): "max" for code in currencies}
-    per_time = wide.where("date_val IS NOT NULL").groupBy(*_DAY_KEY, "updated_at").agg(highest)
-    named = per_time.withColumnsRenamed({f"max({name})": name for name in highest})
-    return greatest_per_group(named, _DAY_KEY, ["updated_at"])
+    highest = ", ".join(f"max({wide_column(code)})" for code in currencies)
+    per_time = wide.where("date_val IS NOT NULL").groupBy(*_DAY_KEY, "updated_at").agg(F.expr(f"array({highest}) AS cells"))
+    latest = first_per_group(per_time, _DAY_KEY, "updated_at DESC NULLS LAST")
+    return latest.withColumnRenamed("date_val", "rate_date")
+
+
+def day_over_day(days: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) -> DataFrame:
+    """The day-over-day table of all currencies, from :func:`latest_days`."""
+    paired = _each_currency(with_previous_day(days, ["process_name"], ["cells", "updated_at"]), currencies)
+    return daily_figures(paired.selectExpr("*", "cells[position] AS rate", "prev_cells[position] AS prev_rate"))
+
+
+def weekly_comparison(days: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) -> DataFrame:
+    """The weekly comparison of all currencies, from :func:`latest_days`. A null cell is a null rate."""
+    rates = _each_currency(days, currencies).withColumn("rate", F.get("cells", "position"))
+    return compare_weeks(weekly_stats_of_rows(rates, SERIES))
 
 
 def currency_daily_change(wide: DataFrame, code: str) -> DataFrame:
@@ -54,8 +62,8 @@ def currency_daily_change(wide: DataFrame, code: str) -> DataFrame:
     rate, previous = wide_column(code), f"prev_{wide_column(code)}"
     later = wide.select(*_DAY_KEY, rate, F.date_sub("date_val", 1).alias("prev_date"))
     earlier = wide.select("process_name", F.col("date_val").alias("prev_date"), F.col(rate).alias(previous))
-    change = round_measure(percent_change(previous, rate)).alias("prc_change")
-    paired = later.join(earlier, ["process_name", "prev_date"])
+    paired = later.join(earlier, ["process_name", "prev_date"]).withColumn("change", percent_change(previous, rate))
+    change = round_measure("change").alias("prc_change")
     return paired.select("process_name", "prev_date", "date_val", previous, rate, change)
 
 
@@ -64,14 +72,15 @@ def currency_weekly_comparison(wide: DataFrame, code: str) -> DataFrame:
     rates = wide.where("date_val IS NOT NULL").select(
         "process_name", F.col("date_val").alias("rate_date"), F.col(wide_column(code)).alias("rate"), "updated_at"
     )
-    return compare_weeks(weekly_stats(rates, ["process_name"], repeated_dates=True), ["process_name"])
+    return compare_weeks(weekly_stats_of_rows(rates, ["process_name"], repeated_dates=True), ["process_name"])
 
 
 def profile_columns(wide: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) -> DataFrame:
     """Per rate column: how full it is, its extremes, and the dates between which it is filled."""
     filled_on = F.when(F.col("rate").isNotNull(), F.col("date_val"))
     profiles = (
-        _each_cell(wide, currencies, "date_val")
+        _packed(wide, currencies, "date_val")
+        .selectExpr("date_val", "posexplode_outer(cells) AS (position, rate)")
         .groupBy("position")
         .agg(
             F.count_if(F.col("rate").isNull()).alias("n_null"),
@@ -94,10 +103,8 @@ def disagreements(wide: DataFrame, versions: DataFrame, currencies: Sequence[str
 
     Each long rate looks up its cell in its day's row, so the wide table is never unpivoted.
     """
-    days = latest_rows(wide, currencies).select(
-        "process_name", F.col("date_val").alias("rate_date"), _cells(currencies).alias("cells")
-    )
-    dollar_versions = versions.where((F.col("base") == DOLLAR) & F.col("quote").isin(*currencies))
+    days = latest_days(wide, currencies).drop("updated_at").hint("merge")
+    dollar_versions = versions.where(_has_column(currencies))
     comparable = dollar_versions.join(wide.select("process_name").distinct(), "process_name", "left_semi")
     position = F.array_position(_texts(currencies), F.col("quote")).cast("int") - 1
     finding = (
@@ -114,14 +121,20 @@ def disagreements(wide: DataFrame, versions: DataFrame, currencies: Sequence[str
     )
 
 
-def _cells(currencies: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(map(wide_column, currencies))})")
+def _has_column(currencies: Sequence[str]) -> str:
+    return f"base = '{DOLLAR}' AND quote IN ({', '.join(map(repr, currencies))})"
 
 
 def _texts(words: Sequence[str]) -> Column:
-    return F.split(F.lit(" ".join(words)), " ")
+    return F.expr(f"array({', '.join(map(repr, words))})")
+
+
+def _packed(wide: DataFrame, currencies: Sequence[str], *kept: str) -> DataFrame:
+    """The ``kept`` columns, and the rate columns as the one array ``cells``."""
+    return wide.selectExpr(*kept, f"array({', '.join(map(wide_column, currencies))}) AS cells")
 
 
-def _each_cell(wide: DataFrame, currencies: Sequence[str], *kept: str) -> DataFrame:
-    packed = wide.select(*kept, _cells(currencies).alias("cells"))
-    return packed.select(*kept, F.posexplode_outer("cells").alias("position", "rate"))
+def _each_currency(rows: DataFrame, currencies: Sequence[str]) -> DataFrame:
+    """Repeat each row for every currency, adding its pair and its ``position`` among the cells."""
+    quotes = F.posexplode(_texts(currencies)).alias("position", "quote")
+    return rows.select("*", F.lit(DOLLAR).alias("base"), quotes)

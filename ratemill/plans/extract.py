@@ -99,14 +99,14 @@ def run_daily(warehouse: Warehouse, source_on: Callable[[int], Source], first_ru
     return days
 
 
-def land_payloads(warehouse: Warehouse, classified: DataFrame) -> None:
-    """Put each date's latest good payload in the landing folder, replacing only that date's file."""
-    warehouse.landing.write(payload_files(classified))
+def land_payloads(warehouse: Warehouse, replies: DataFrame) -> None:
+    """Put each date's good payload in the landing folder, replacing only that date's file."""
+    warehouse.landing.write(payload_files(replies))
 
 
-def keep_errors(warehouse: Warehouse, classified: DataFrame) -> None:
-    """Put each date's latest failed reply in the ``errors`` folder, replacing only that date's entry."""
-    warehouse.table("errors").upsert(error_entries(classified), CALL_KEY)
+def keep_errors(warehouse: Warehouse, replies: DataFrame) -> None:
+    """Put each date's failed reply in the ``errors`` folder, replacing only that date's entry."""
+    warehouse.table("errors").upsert(error_entries(replies), CALL_KEY)
 
 
 def validate_requests(warehouse: Warehouse, run_time: datetime) -> DataFrame:

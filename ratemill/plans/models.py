@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from ratemill.currencies import wide_column
 from ratemill.functions.changes import register_sql_functions
 from ratemill.operators import periods, quality, wide
-from ratemill.operators.daily import day_over_day
 from ratemill.plans.checks import SOURCE_RULES, WIDE_SOURCE_FRESHNESS, CheckReport, run_checks, weekly_rule
 from ratemill.schemas import SERIES
 from ratemill.scratch import staged
@@ -35,13 +34,13 @@ def run_models(warehouse: Warehouse, run_time: datetime) -> ModelRun:
     source = staging_view(warehouse)
     daily, weekly, freshness = map(warehouse.table, ["wide_daily_change", "wide_weekly_comparison", "freshness"])
 
-    with staged(wide.latest_rows(source)) as days:
-        # A process has one wide row per day. Shuffling those by process serves every later step.
-        rates = wide.unpivot(days.repartition(_shuffle_partitions(warehouse), "process_name"))
-        comparison = periods.with_run_time(periods.compare_weeks(periods.weekly_stats(rates)), run_time)
+    with staged(wide.latest_days(source)) as latest:
+        # A process has one row per day here, and this one shuffle by process serves every later step.
+        days = latest.repartition(_shuffle_partitions(warehouse), "process_name")
+        comparison = periods.with_run_time(wide.weekly_comparison(days), run_time)
         side_by_side(
             warehouse.spark,
-            lambda: daily.replace(day_over_day(rates)),
+            lambda: daily.replace(wide.day_over_day(days)),
             lambda: weekly.replace(comparison),
             lambda: freshness.replace(quality.freshness(source, run_time, WIDE_SOURCE_FRESHNESS)),
         )

@@ -11,11 +11,10 @@ function               a key that is stored already                earlier versi
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratemill.operators import versions as version_ops
 from ratemill.operators.merge import has_null, missing_rows, upsert, with_merge_action
-from ratemill.schemas import RATE_KEY, RATES
+from ratemill.schemas import RATE_KEY
 from ratemill.scratch import materialize
 from ratemill.sources.stored import StoredTable
 from ratemill.sources.warehouse import Warehouse
@@ -23,14 +22,16 @@ from ratemill.sources.warehouse import Warehouse
 
 def with_complete_keys(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Quarantine the updates that have a null in their key, and return the others."""
-    rejected = updates.where(has_null(RATE_KEY)).withColumn("reason", F.lit("null_key"))
-    warehouse.quarantine("rate_updates").insert_missing(rejected, updates.columns)
+    rejected = updates.where(has_null(RATE_KEY)).selectExpr(
+        "*", "'null_key' AS reason", "sha2(to_json(struct(*, unix_micros(updated_at))), 256) AS row_digest"
+    )
+    warehouse.quarantine("rate_updates").insert_missing(rejected, ["row_digest"])
     return updates.dropna(subset=RATE_KEY)
 
 
 def merge_versions(table: StoredTable, batch: DataFrame) -> None:
     """Merge a batch into a table that keeps every version. Only new versions are written."""
-    table.insert_missing(batch, RATES.names)
+    table.append(version_ops.unseen_versions(batch, table.read_around(batch)))
 
 
 def merge_newest(table: StoredTable, batch: DataFrame) -> None:

@@ -8,12 +8,11 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratemill.functions.dates import DAYS_PER_WEEK
 from ratemill.operators import incremental
-from ratemill.operators.periods import weekly_stats, with_run_time
-from ratemill.operators.versions import latest_versions
+from ratemill.operators.periods import weekly_comparison, weekly_stats, with_run_time
+from ratemill.operators.versions import pack_weeks
 from ratemill.plans.rates import merge_versions, with_complete_keys
 from ratemill.schemas import SERIES, WEEKLY_KEY
 from ratemill.scratch import staged
@@ -25,7 +24,7 @@ _STATS_KEY = [*SERIES, "first_week_day"]
 
 def rebuild_weekly(warehouse: Warehouse, run_time: datetime, until: datetime | None = None) -> None:
     """Build the weekly comparison in full, from the versions before ``until`` or from all."""
-    comparison = incremental.weekly_comparison(_before(warehouse.read("rates"), until))
+    comparison = weekly_comparison(_before(warehouse.read("rates"), until))
     warehouse.table("weekly_comparison").replace(with_run_time(comparison, run_time))
 
 
@@ -64,7 +63,7 @@ def refresh_weekly_stats(
     rates, table = warehouse.table("rates"), warehouse.table("weekly_stats")
     versions = _before(rates.read(), until)
     if since is None or not table.exists():
-        table.replace(weekly_stats(latest_versions(versions)).select(*_STATS_KEY, *measures))
+        table.replace(weekly_stats(pack_weeks(versions)).select(*_STATS_KEY, *measures))
         return
     with staged(incremental.changed_weeks(incremental.changed_since(versions, since))) as weeks:
         stats = incremental.affected_weekly_stats(_before(_around_weeks(rates, weeks), until), weeks)
@@ -83,8 +82,8 @@ def _refresh_weeks_of(
 
 def _around_weeks(rates: StoredTable, weeks: DataFrame) -> DataFrame:
     """The stored months that hold the weeks and their neighbours, which span two months at most."""
-    ends = F.array(F.date_sub("period", DAYS_PER_WEEK), F.date_add("period", 2 * DAYS_PER_WEEK - 1))
-    return rates.read_around(weeks.select(F.explode(ends).alias("rate_date")))
+    outer_days = [-DAYS_PER_WEEK, 2 * DAYS_PER_WEEK - 1]
+    return rates.read_around(incremental.shifted(weeks, "first_week_day", outer_days, "rate_date"))
 
 
 def _before(versions: DataFrame, until: datetime | None) -> DataFrame:

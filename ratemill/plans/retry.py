@@ -9,7 +9,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.operators.ledger import failed_dates, update_entries
 from ratemill.operators.replies import classify
+from ratemill.plans.extract import keep_errors, land_payloads
 from ratemill.schemas import CALL_KEY, COMPLETED
 from ratemill.sources.api import Source
 from ratemill.sources.warehouse import Warehouse
@@ -32,6 +34,9 @@ class RetryPolicy:
         return 0 if call == 1 else self.first_wait_seconds * self.backoff ** (call - 2)
 
 
+DEFAULT_POLICY = RetryPolicy()
+
+
 def fetch_with_retry(
     warehouse: Warehouse,
     dates: DataFrame,
@@ -63,3 +68,21 @@ def fetch_with_retry(
         if dates.isEmpty():
             break
     return reduce(DataFrame.unionByName, [*settled, dates])
+
+
+def retry_failed_dates(
+    warehouse: Warehouse, source: Source, run_time: datetime, policy: RetryPolicy = DEFAULT_POLICY
+) -> None:
+    """Fetch the ledger's failed dates again with backoff, land what comes back, and update the ledger.
+
+    The next extract finds those dates completed, and settles the requests that were waiting for them.
+    """
+    ledger = warehouse.table("extract_ledger")
+    replies = fetch_with_retry(warehouse, failed_dates(ledger.read()), source, policy, run_time)
+
+    def record() -> None:
+        land_payloads(warehouse, replies)
+        keep_errors(warehouse, replies)
+        ledger.rewrite(replies, lambda rows: update_entries(rows, replies, run_time))
+
+    warehouse.run("retry", run_time).once("record", record)

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemill.operators.versions import latest_versions
+from ratemill.operators.versions import rates_by_series
 from ratemill.sources.api import RecordedSource
 from ratemill.sources.tables import read_table
 
@@ -24,5 +24,6 @@ def recorded_source(spark: SparkSession, inputs: str) -> RecordedSource:
     return RecordedSource(read_table(spark, inputs, "api_responses"))
 
 
-def rates_in_force(spark: SparkSession, inputs: str) -> DataFrame:
-    return latest_versions(read_table(spark, inputs, "rates"))
+def series_rates(spark: SparkSession, inputs: str) -> DataFrame:
+    """The rates in force, partitioned for work on whole series."""
+    return rates_by_series(read_table(spark, inputs, "rates"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.locations import date_of, process_of
 from ratemill.operators.ledger import failed_dates
 from ratemill.operators.quotes import with_quote_summary
-from ratemill.operators.replies import classify
+from ratemill.operators.replies import classify, latest_per_outcome
 from ratemill.plans import extract, load, retry
 from ratemill.queries import RUN_TIME, recorded_source
 from ratemill.queries.extraction import unfinished_calls
@@ -24,14 +24,14 @@ def classify_responses(spark: SparkSession, inputs: str) -> DataFrame:
     return _classified_responses(spark, inputs).select("response_id", *CALL_KEY, "status", "reason")
 
 
-def fetch_with_retry(spark: SparkSession, inputs: str, policy: retry.RetryPolicy | None = None) -> DataFrame:
+def fetch_with_retry(spark: SparkSession, inputs: str, policy: retry.RetryPolicy = retry.DEFAULT_POLICY) -> DataFrame:
     """Fetch the ledger's failed dates again with backoff; the waits are reported, not slept."""
     dates = failed_dates(read_table(spark, inputs, "extract_ledger"))
     outcomes = retry.fetch_with_retry(
         Warehouse.temporary(spark),
         dates,
         recorded_source(spark, inputs),
-        policy or retry.RetryPolicy(),
+        policy,
         RUN_TIME,
         sleep=lambda seconds: None,
     )
@@ -49,7 +49,7 @@ def fetch_rate_limited(spark: SparkSession, inputs: str, run_time: datetime = RU
 def land_raw_json(spark: SparkSession, inputs: str) -> DataFrame:
     """Land every good payload as a file; returns the landing folder as the load reads it."""
     warehouse = Warehouse.temporary(spark)
-    extract.land_payloads(warehouse, _classified_responses(spark, inputs))
+    extract.land_payloads(warehouse, latest_per_outcome(_classified_responses(spark, inputs)))
     payloads = load.read_landed(warehouse).select(
         process_of("filename").alias("process_name"),
         date_of("filename").alias("extract_date"),
@@ -61,7 +61,7 @@ def land_raw_json(spark: SparkSession, inputs: str) -> DataFrame:
 def dead_letter_errors(spark: SparkSession, inputs: str) -> DataFrame:
     """Keep the latest failed reply of each process and date; returns the error folder."""
     warehouse = Warehouse.temporary(spark)
-    extract.keep_errors(warehouse, _classified_responses(spark, inputs))
+    extract.keep_errors(warehouse, latest_per_outcome(_classified_responses(spark, inputs)))
     return warehouse.read("errors")
 
 

@@ -10,7 +10,7 @@ from ratemill.operators.daily import daily_changes
 from ratemill.operators.failure_risk import predict_failures
 from ratemill.operators.periods import consecutive_closes
 from ratemill.operators.replies import classify
-from ratemill.queries import rates_in_force
+from ratemill.queries import series_rates
 from ratemill.sources.tables import read_table
 
 FIRST_FORECAST_WEEK = date(2025, 4, 7)
@@ -21,7 +21,7 @@ logger = logging.getLogger(__name__)
 
 def fit_rate_trends(spark: SparkSession, inputs: str) -> DataFrame:
     """Each series' daily growth, how well that explains it, and a projection one week ahead."""
-    return trends.fit_trends(rates_in_force(spark, inputs))
+    return trends.fit_trends(series_rates(spark, inputs))
 
 
 def forecast_weekly_close(spark: SparkSession, inputs: str, first_week: date = FIRST_FORECAST_WEEK) -> DataFrame:
@@ -42,4 +42,4 @@ def predict_fetch_failure(spark: SparkSession, inputs: str, first_call: datetime
 
 def cluster_rate_regimes(spark: SparkSession, inputs: str) -> DataFrame:
     """The series grouped by how they move, from pegged to floating, so each group can have its own limits."""
-    return trends.cluster_regimes(trends.movement_profiles(daily_changes(rates_in_force(spark, inputs))))
+    return trends.cluster_regimes(trends.movement_profiles(daily_changes(series_rates(spark, inputs))))

@@ -7,7 +7,8 @@ from ratemill.currencies import DOLLAR
 from ratemill.operators import conversion, market
 from ratemill.operators.correlations import correlate_series
 from ratemill.operators.daily import daily_changes
-from ratemill.queries import MAIN_CURRENCY, MAIN_FEED, rates_in_force
+from ratemill.operators.triangulation import triangulate
+from ratemill.queries import MAIN_CURRENCY, MAIN_FEED, series_rates
 from ratemill.sources.tables import read_table
 
 
@@ -23,17 +24,17 @@ def off_market_rates(spark: SparkSession, inputs: str) -> DataFrame:
 
 def approx_change_quantiles(spark: SparkSession, inputs: str) -> DataFrame:
     """Each pair's typical and extreme daily change, over all feeds and all history."""
-    return market.change_quantiles(daily_changes(rates_in_force(spark, inputs)))
+    return market.change_quantiles(daily_changes(series_rates(spark, inputs)))
 
 
 def currency_correlations(spark: SparkSession, inputs: str) -> DataFrame:
     """Which currencies of a feed move together from day to day."""
-    return correlate_series(daily_changes(rates_in_force(spark, inputs)))
+    return correlate_series(daily_changes(series_rates(spark, inputs)))
 
 
 def triangulate_usd_rates(spark: SparkSession, inputs: str) -> DataFrame:
     """A dollar rate for every currency that a provider's feeds can reach, by the shortest chain of pairs."""
-    chains = conversion.triangulate(rates_in_force(spark, inputs), read_table(spark, inputs, "feeds"), DOLLAR)
+    chains = triangulate(read_table(spark, inputs, "rates"), read_table(spark, inputs, "feeds"), DOLLAR)
     return chains.withColumnRenamed("rate", "usd_rate")
 
 

@@ -3,29 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.operators import daily, periods
-from ratemill.operators.incremental import weekly_comparison
-from ratemill.queries import rates_in_force
+from ratemill.operators.versions import pack_weeks
+from ratemill.queries import series_rates
 from ratemill.sources.tables import read_table
 
 
 def day_over_day(spark: SparkSession, inputs: str) -> DataFrame:
     """Every series' percent change against the previous calendar day."""
-    return daily.day_over_day(rates_in_force(spark, inputs)).drop("last_update")
+    return daily.day_over_day(series_rates(spark, inputs)).drop("last_update")
 
 
 def weekly_last_value(spark: SparkSession, inputs: str) -> DataFrame:
     """Every daily rate beside the closing rate of its week."""
-    return periods.with_weekly_close(rates_in_force(spark, inputs))
+    return periods.with_weekly_close(pack_weeks(read_table(spark, inputs, "rates")))
 
 
 def weekly_stats(spark: SparkSession, inputs: str) -> DataFrame:
     """Closing, peak and average rate of every series and week."""
-    return periods.weekly_stats(rates_in_force(spark, inputs)).drop("min_val")
+    return periods.weekly_stats(pack_weeks(read_table(spark, inputs, "rates"))).drop("min_val")
 
 
 def week_over_week(spark: SparkSession, inputs: str) -> DataFrame:
     """The unrounded weekly comparison of every series, with the time of each week's latest update."""
-    return weekly_comparison(read_table(spark, inputs, "rates"))
+    return periods.weekly_comparison(read_table(spark, inputs, "rates"))
 
 
 def weekly_report(spark: SparkSession, inputs: str) -> DataFrame:
@@ -35,7 +35,7 @@ def weekly_report(spark: SparkSession, inputs: str) -> DataFrame:
 
 def month_over_month(spark: SparkSession, inputs: str) -> DataFrame:
     """The same comparison by calendar month, with signs that follow the rate."""
-    return periods.compare_months(rates_in_force(spark, inputs))
+    return periods.compare_months(series_rates(spark, inputs))
 
 
 def top_weekly_movers(spark: SparkSession, inputs: str) -> DataFrame:
@@ -50,9 +50,9 @@ def slope_streaks(spark: SparkSession, inputs: str) -> DataFrame:
 
 def rolling_volatility(spark: SparkSession, inputs: str) -> DataFrame:
     """How unsettled each series was over the 30 days up to each date."""
-    return daily.rolling_volatility(daily.daily_changes(rates_in_force(spark, inputs)))
+    return daily.rolling_volatility(daily.daily_changes(series_rates(spark, inputs)))
 
 
 def fill_rate_calendar(spark: SparkSession, inputs: str) -> DataFrame:
     """A rate for every calendar day, with the last good one carried over weekends and gaps."""
-    return daily.fill_calendar(rates_in_force(spark, inputs))
+    return daily.fill_calendar(series_rates(spark, inputs))

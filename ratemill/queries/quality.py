@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratemill.currencies import WIDE_CURRENCIES, wide_column
 from ratemill.operators import daily, ledger, quality, quotes, wide
 from ratemill.plans import checks, models
-from ratemill.queries import MAIN_CURRENCY, RUN_TIME, rates_in_force
+from ratemill.queries import MAIN_CURRENCY, RUN_TIME, series_rates
 from ratemill.sources.tables import read_checked, read_table
 from ratemill.sources.warehouse import Warehouse
 
@@ -71,4 +71,4 @@ def reconcile_wide_long(spark: SparkSession, inputs: str) -> DataFrame:
 
 def stale_rate_runs(spark: SparkSession, inputs: str) -> DataFrame:
     """Stretches in which a feed kept delivering the very same rate, which freshness cannot see."""
-    return daily.stale_runs(rates_in_force(spark, inputs))
+    return daily.stale_runs(series_rates(spark, inputs))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.operators import ranges
 from ratemill.plans import ranges as jobs
-from ratemill.queries import RUN_TIME, rates_in_force, recorded_source
+from ratemill.queries import RUN_TIME, recorded_source
 from ratemill.sources.tables import read_table
 from ratemill.sources.warehouse import Warehouse
 
@@ -25,18 +25,18 @@ def merge_request_ranges(spark: SparkSession, inputs: str) -> DataFrame:
 
 def requested_pair_rates(spark: SparkSession, inputs: str) -> DataFrame:
     """The daily rates that each request asks for, and the days that are still missing."""
-    return ranges.pair_rates(_requests(spark, inputs), rates_in_force(spark, inputs))
+    return ranges.pair_rates(_requests(spark, inputs), read_table(spark, inputs, "rates"))
 
 
 def requested_cross_rates(spark: SparkSession, inputs: str) -> DataFrame:
     """The requested rates for any pair, inverse and cross pairs too, through the feed's base currency."""
     feeds = read_table(spark, inputs, "feeds")
-    return ranges.cross_rates(_requests(spark, inputs), feeds, rates_in_force(spark, inputs))
+    return ranges.cross_rates(_requests(spark, inputs), feeds, read_table(spark, inputs, "rates"))
 
 
 def requested_range_summary(spark: SparkSession, inputs: str) -> DataFrame:
     """Opening, closing, peak and average rate of each requested period, and how much of it is covered."""
-    return ranges.summarize(_requests(spark, inputs), rates_in_force(spark, inputs))
+    return ranges.summarize(_requests(spark, inputs), read_table(spark, inputs, "rates"))
 
 
 def run_range_requests(spark: SparkSession, inputs: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -1,7 +1,7 @@
 -- uses: unpivot_rates
-SELECT wide_column AS column_name, count(quote) - count(rate) AS n_null, count(rate) AS n_filled,
+SELECT 'usd' || lower(code) AS column_name, count(quote) - count(rate) AS n_null, count(rate) AS n_filled,
        count(*) FILTER (rate <= 0) AS n_not_positive, min(rate) AS min_rate, max(rate) AS max_rate,
        min(rate_date) FILTER (rate IS NOT NULL) AS first_date, max(rate_date) FILTER (rate IS NOT NULL) AS last_date
 FROM currencies LEFT JOIN unpivot_rates ON code = quote
-WHERE wide_column IS NOT NULL
+WHERE code <> 'USD'
 GROUP BY ALL

@@ -17,7 +17,7 @@ class _Scratch(Folder):
 
     def __init__(self, spark: SparkSession, shared_folder: str) -> None:
         super().__init__(spark, f"{shared_folder.rstrip('/')}/ratemill-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._root)
+        self.create()
         self._fs.deleteOnExit(self._root)
 
     def new_path(self) -> str:

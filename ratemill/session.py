@@ -12,6 +12,11 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keys repeat so much that Parquet files are far smaller than their rows, which misleads broadcasts.
+    "spark.sql.sources.fileCompressionFactor": "8",
+    # Jobs and stream batches build the same plans again and again: keep their code, and build them fast.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

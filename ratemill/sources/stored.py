@@ -20,8 +20,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
+from ratemill.functions.dates import utc_date
 from ratemill.operators.merge import missing_rows, upsert
 from ratemill.sources.tables import empty_table
 from ratemill.storage import Folder
@@ -166,37 +167,40 @@ class StoredTable:
             else:
                 unsplit[frozenset(by_month)].append(write.folder)
 
-        parts = [scan(folders).where(self._visible(wanted, gone)) for gone, folders in unsplit.items()]
+        parts = [self._visible(scan(folders), wanted, gone) for gone, folders in unsplit.items()]
         if folders := [folder for month, folder in by_month.items() if wanted is None or month in wanted]:
             parts.append(scan(folders))
         if self._origin is not None and all(write.kind != _FULL for write in writes):
-            parts.append(self._origin.where(self._visible(wanted, frozenset(by_month))))
+            parts.append(self._visible(self._origin, wanted, frozenset(by_month)))
         if not parts:
             return empty_table(self.spark, schema)
         return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
-    def _month(self) -> Column:
-        """A row's month as the number ``yyyyMM``."""
-        return F.coalesce(F.year(self.date_column) * 100 + F.month(self.date_column), F.lit(_UNDATED))
+    def _month_of(self, rows: DataFrame) -> Column:
+        """A row's UTC month as the number ``yyyyMM``."""
+        is_time = isinstance(rows.schema[self.date_column].dataType, TimestampType)
+        day = utc_date(self.date_column) if is_time else F.col(self.date_column)
+        return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(_UNDATED))
 
-    def _visible(self, wanted: Months | None, replaced: Months) -> Column:
-        """Picks the rows to read from a folder that is not split by month."""
+    def _visible(self, rows: DataFrame, wanted: Months | None, replaced: Months) -> DataFrame:
+        """The rows to take from a folder that is not split by month."""
         if wanted is None:
-            return ~self._month().isin(*replaced) if replaced else F.lit(True)
+            return rows.where(~self._month_of(rows).isin(*replaced)) if replaced else rows
         months = wanted - replaced
         if not months:
-            return F.lit(False)
-        if _UNDATED in months:
-            return self._month().isin(*months)
-        # The outer dates reach the Parquet scan, which skips whole row groups by them.
-        first, last = (F.make_date(F.lit(m // 100), F.lit(m % 100), F.lit(1)) for m in (min(months), max(months)))
-        return F.col(self.date_column).between(first, F.last_day(last)) & self._month().isin(*months)
+            return rows.limit(0)
+        if _UNDATED not in months:
+            # Plain bounds reach the Parquet scan, which skips row groups by them. They are a little wide,
+            # so that they hold in any time zone.
+            first, last = (F.expr(f"make_date({m // 100}, {m % 100}, 1)") for m in (min(months), max(months)))
+            rows = rows.where(F.col(self.date_column).between(F.date_sub(first, 1), F.date_add(last, 32)))
+        return rows.where(self._month_of(rows).isin(*months))
 
     def _narrowed_to(self, rows: DataFrame) -> tuple[DataFrame, Months | None]:
         stored = self.read()
         if self.date_column is None or _size_in_bytes(stored) < self._split_from_bytes:
             return stored, None
-        months = frozenset(month for (month,) in rows.select(self._month()).distinct().collect())
+        months = frozenset(month for (month,) in rows.select(self._month_of(rows)).distinct().collect())
         return self._read(months), months
 
     def _write(self, rows: DataFrame, kind: str, tag: str = "", months: Months = frozenset()) -> None:
@@ -204,12 +208,12 @@ class StoredTable:
         folder = "-".join(filter(None, [f"{number:06d}", kind, uuid.uuid4().hex[:8], tag]))
         if kind == _MONTHS:
             # Rebalancing gives evenly sized files, and spreads a heavy month over several tasks.
-            writer = rows.withColumn("month", self._month()).hint("rebalance", "month").write.partitionBy("month")
+            writer = rows.withColumn("month", self._month_of(rows)).hint("rebalance", "month").write.partitionBy("month")
         else:
             writer = rows.write
         writer.parquet(f"{self.path}/{folder}")
         for month in months:
-            self._folder.make_subfolder(f"{folder}/month={month}")
+            self._folder.create(f"{folder}/month={month}")
         self._folder.publish_text(f"{folder}/{_MARKER}", rows.schema.json())
 
 

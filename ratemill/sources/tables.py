@@ -58,7 +58,8 @@ def conform(rows: DataFrame, schema: T.StructType, name: str) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
 
 
 def _interchangeable(found: T.DataType, declared: T.DataType) -> bool:

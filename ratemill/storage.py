@@ -25,8 +25,9 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern)) or []
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
-    def make_subfolder(self, name: str) -> None:
-        self._fs.mkdirs(self._child(name))
+    def create(self, subfolder: str = ".") -> None:
+        """Make sure that the folder, or a subfolder of it, exists."""
+        self._fs.mkdirs(self._child(subfolder))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ratemill.operators.incremental import affected_daily_rows, nearby_dates
+from ratemill.operators.incremental import affected_daily_rows, neighbouring_days
 from ratemill.plans.rates import merge_versions, with_complete_keys
 from ratemill.plans.refresh import apply_changes
 from ratemill.schemas import RATE_KEY, SERIES
 from ratemill.scratch import staged
+from ratemill.session import side_by_side
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming.runner import for_each_batch
 
@@ -24,13 +25,16 @@ def refresh_weekly(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter
 
 def refresh_daily(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
     """Merge each batch into the rates, and its days and the days after them into ``daily_change``."""
+    rates, daily = warehouse.table("rates"), warehouse.table("daily_change")
+
+    def repair_days(stored: DataFrame, changes: DataFrame) -> None:
+        with staged(affected_daily_rows(stored, changes)) as rows:
+            daily.upsert(rows, RATE_KEY)
 
     def store(batch: DataFrame, _: int) -> None:
-        rates = warehouse.table("rates")
         changes = with_complete_keys(warehouse, batch)
-        merge_versions(rates, changes)
-        with staged(affected_daily_rows(rates.read_around(nearby_dates(changes, 1)), changes)) as rows:
-            warehouse.table("daily_change").upsert(rows, RATE_KEY)
+        stored = rates.read_around(neighbouring_days(changes))
+        side_by_side(warehouse.spark, lambda: merge_versions(rates, changes), lambda: repair_days(stored, changes))
 
     return for_each_batch(warehouse, "daily_refresh", updates, store)
 

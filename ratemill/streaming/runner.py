@@ -11,9 +11,11 @@ from ratemill.schemas import TABLES
 from ratemill.scratch import staged
 from ratemill.sources.landing import LandingFolder
 from ratemill.sources.warehouse import Warehouse
+from ratemill.storage import Folder
 
 # By default Spark skips files that are a week older than the newest it has seen.
 _WATCH_ALL_FILES = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
@@ -26,16 +28,14 @@ def document_stream(landing: LandingFolder, **options: str) -> DataFrame:
 
     Spark reads a name only once. A file that is replaced under its name is left to the batch load.
     """
-    files = landing.spark.readStream.options(**_WATCH_ALL_FILES, **options).text(
-        landing.path, wholetext=True, pathGlobFilter="*.json"
-    )
-    # The path is a URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    Folder(landing.spark, landing.path).create()
+    reader = landing.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+    files = reader.load(landing.path, pathGlobFilter="*.json", **_WATCH_ALL_FILES, **options)
     folder_depth = len([part for part in landing.uri.split("/") if part])
     named = files.select(
-        F.regexp_replace(path, rf"\A([^/]+/+){{{folder_depth}}}", "").alias("filename"),
-        F.col("_metadata.file_modification_time").alias("last_modified"),
-        F.col("value").alias("content"),
+        F.regexp_replace("path", rf"\A([^/]+/+){{{folder_depth}}}", "").alias("filename"),
+        F.col("modificationTime").alias("last_modified"),
+        "content",
     )
     return named.where(is_document_name("filename"))
 
