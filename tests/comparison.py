@@ -32,7 +32,7 @@ def assert_matches_sql(rows: DataFrame, folder: str | Path, sql: str) -> None:
             continue
         if name in doubles:
             assert got.is_null().equals(wanted.is_null()), f"{name} has nulls in other rows"
-            same = _close(name, got.to_numpy(), wanted.to_numpy())
+            same = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
         else:
             same = np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist(), strict=True)])
         wrong = np.flatnonzero(~same)
@@ -44,7 +44,3 @@ def assert_matches_sql(rows: DataFrame, folder: str | Path, sql: str) -> None:
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
-
-
-def _close(name: str, got: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return np.isclose(got, wanted, rtol=1e-9, atol=1e-9, equal_nan=True)
