@@ -16,6 +16,7 @@ from ratemill import queries
 from ratemill.plans import checks, daily_run, extract, load, models, ranges, refresh, retry
 from ratemill.session import build_session
 from ratemill.sources.api import HttpClient, HttpSource, RecordedSource, Source
+from ratemill.sources.tables import save_table
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming import files, monitoring, rates, runner
 
@@ -27,6 +28,7 @@ CHECKS_FAILED = 3
 # Each job takes whichever of warehouse, source, run_time and updates it names.
 JOBS: dict[str, Callable] = {
     "daily": daily_run.requests_to_report,
+    "take-in-requests": extract.take_in_requests,
     "extract": extract.run_extract,
     "retry": retry.retry_failed_dates,
     "load-raw": load.load_raw,
@@ -77,9 +79,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    rows = available_queries()[arguments.name](spark, arguments.inputs)
-    if arguments.output:
-        rows.write.parquet(arguments.output)
+    return _deliver(available_queries()[arguments.name](spark, arguments.inputs), arguments.output)
+
+
+def _read_table(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    return _deliver(_warehouse(spark, arguments).read(arguments.name), arguments.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> int:
+    if output:
+        save_table(rows, output)
     else:
         rows.show()
     return 0
@@ -131,30 +140,29 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, summary: str, action: Callable, choices: dict[str, Callable]) -> argparse.ArgumentParser:
-        listing = "\n".join(f"  {key:26}{choice.__doc__.splitlines()[0]}" for key, choice in choices.items())
-        added = commands.add_parser(
-            name, help=summary, epilog=f"names:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
-        )
-        added.add_argument("name", choices=choices, metavar="NAME", help="one of the names below")
+        added = commands.add_parser(name, help=summary, formatter_class=argparse.RawDescriptionHelpFormatter)
+        added.epilog = "\n".join(f"  {key:26}{choice.__doc__.splitlines()[0]}" for key, choice in choices.items())
+        added.add_argument("name", choices=choices or None, metavar="NAME", help=f"the {name} to take")
         added.add_argument("--inputs", required=name == "query", help="folder of input tables, or catalog:<namespace>")
         added.add_argument("--master", help="Spark master, unless spark-submit has set one")
         added.set_defaults(action=action)
         return added
 
     query = command("query", "show or save a report or a trial run", _run_query, available_queries())
-    query.add_argument("--output", help="new folder for the whole result; otherwise its first rows are shown")
-
     job = command("job", "run or resume a batch job", _run_job, JOBS)
+    stream = command("stream", "run a streaming job", _run_stream, {key: entry[0] for key, entry in STREAMS.items()})
+    table = command("table", "show or save a table of the warehouse", _read_table, {})
+
+    for reader in (query, table):
+        reader.add_argument("--output", help="new folder, or catalog:<table>; otherwise the first rows are shown")
+    for user in (job, stream, table):
+        user.add_argument("--warehouse", required=True, help="folder that holds everything the jobs write")
+        user.add_argument("--landing", help="default: <warehouse>/landing")
+        user.add_argument("--backup", help="default: <warehouse>/backup")
+
     midnight = datetime.combine(datetime.now(UTC), time.min, UTC)
     job.add_argument("--run-time", type=datetime.fromisoformat, default=midnight, help="default: last midnight UTC")
     job.add_argument("--recorded", action="store_true", help="answer calls from api_responses, not over HTTP")
-
-    stream = command("stream", "run a streaming job", _run_stream, {key: entry[0] for key, entry in STREAMS.items()})
     stream.add_argument("--watch", help="folder in which the stream's Parquet files arrive")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; otherwise catch up and stop")
-
-    for writer in (job, stream):
-        writer.add_argument("--warehouse", required=True, help="folder that holds everything the jobs write")
-        writer.add_argument("--landing", help="default: <warehouse>/landing")
-        writer.add_argument("--backup", help="default: <warehouse>/backup")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; default: catch up, stop")
     return parser

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions import ColumnOrName, as_column
+from ratemill.sizing import on_all_cores
 
 # JSON types by the first letters of the Spark types that hold them.
 _JSON_TYPES = """map(
@@ -32,7 +33,7 @@ def with_document(rows: DataFrame, text: ColumnOrName) -> DataFrame:
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
     intact = F.try_variant_get("document", "$[1]", "bigint") == checksum
     value = F.when(intact, F.try_variant_get("document", "$[0]", "variant"))
-    return with_computed(with_computed(rows, "document", sealed), "document", value)
+    return with_computed(with_computed(on_all_cores(rows), "document", sealed), "document", value)
 
 
 def json_field(document: ColumnOrName, name: str) -> Column:
@@ -58,7 +59,7 @@ def json_number(value: ColumnOrName) -> Column:
 def reports_success(document: ColumnOrName) -> Column:
     """Whether the document is an object whose top-level ``success`` is the boolean true. Never null."""
     flag = json_field(document, "success")
-    return F.when(F.schema_of_variant(flag) == "BOOLEAN", flag.cast("boolean")).otherwise(False)
+    return F.when(F.schema_of_variant(flag) == "BOOLEAN", flag.try_cast("boolean")).otherwise(False)
 
 
 def quote_entries(document: ColumnOrName) -> Column:

@@ -16,8 +16,9 @@ def with_known_rate(rows: DataFrame, versions: DataFrame, moment: str, slot_seco
     All rows may belong to one series, so its timeline is cut into slots. The running best is found within
     each slot, over distinct moments only, and is carried across slots by one summary row each.
     """
-    slot_key = [*SERIES, "slot"]
-    arrivals = versions.where("rate > 0").select(
+    slot_key = ["slot", *SERIES]
+    last_moment = rows.agg(F.max(moment)).scalar()
+    arrivals = versions.where((F.col("rate") > 0) & (F.col("updated_at") <= last_moment)).select(
         *SERIES, F.col("updated_at").alias(moment), F.struct("rate_date", "updated_at", "rate").alias("known")
     )
     questions = rows.select(*SERIES, moment, F.lit(True).alias("asked")).where(F.col(moment).isNotNull())

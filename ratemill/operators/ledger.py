@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.dates import instant
 from ratemill.functions.locations import date_of, process_of
+from ratemill.operators.skew import look_up
 from ratemill.schemas import CALL_KEY, COMPLETED, FAILED, UNTRACKED
 
 # Each fetch brings one document.
@@ -20,7 +21,7 @@ _RECORDS_PER_DATE = 1
 def with_ledger_status(dates: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add each process and date's ``initial_status``: completed, failed or untracked."""
     states = ledger.groupBy(*CALL_KEY).agg(_overall_status().alias("initial_status"))
-    return dates.join(states, CALL_KEY, "left").fillna({"initial_status": UNTRACKED})
+    return look_up(dates, states, CALL_KEY).fillna({"initial_status": UNTRACKED})
 
 
 def failed_dates(ledger: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def reconcile_with_raw(ledger: DataFrame, raw: DataFrame) -> DataFrame:
     documents = raw.select(
         process_of("filename").alias("process_name"), date_of("filename").alias("extract_date")
     ).where("extract_date IS NOT NULL")
-    entries = ledger.join(documents.select("process_name").distinct(), "process_name", "left_semi")
+    entries = look_up(ledger, documents.select("process_name").distinct(), ["process_name"], "left_semi")
     finding = (
         F.when(F.col("n_documents") == 0, "missing_document")
         .when(F.col("n_ledger_rows") == 0, "untracked")

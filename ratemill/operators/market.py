@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.changes import diff_values, percent_change, percent_of
-from ratemill.operators.skew import MAX_GROUP_ROWS, aggregate_with_median, find_crowded
+from ratemill.operators.skew import MAX_GROUP_ROWS, aggregate_with_median, find_crowded, look_up
 from ratemill.operators.versions import pack_weeks, unpack_weeks
 from ratemill.schemas import RATE_KEY
 
@@ -32,8 +32,7 @@ def off_market(versions: DataFrame, limit_pct: float = 5.0, min_feeds: int = 3)
     medians = consensus(versions).where(F.col("n_feeds") >= min_feeds)
     deviation = percent_change("median_rate", "rate")
     return (
-        unpack_weeks(pack_weeks(versions))
-        .join(medians, _PAIR_DAY)
+        look_up(unpack_weeks(pack_weeks(versions)), medians, _PAIR_DAY, "inner")
         .where(F.abs(deviation) > limit_pct)
         .select(*RATE_KEY, "rate", "n_feeds", "median_rate", deviation.alias("deviation_pct"))
     )

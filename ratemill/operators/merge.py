@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.operators.skew import look_up
+
 
 def has_null(columns: Sequence[str]) -> Column:
     """Whether any of the columns is null."""
@@ -36,12 +38,12 @@ def shared_keys(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
     Spark broadcasts a small batch and filters the target as it reads it. For a large batch it removes
     repeats before the shuffle, so a hot key does no harm either way.
     """
-    return target.select(*key).distinct().join(batch, list(key), "left_semi")
+    return target.select(*key).distinct().join(batch.select(*key).distinct(), list(key), "left_semi")
 
 
 def missing_rows(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The batch's rows whose key the target lacks."""
-    return without_keys_of(batch, shared_keys(target, batch, key), key)
+    """The batch's rows whose key the target lacks. Either side may repeat a key any number of times."""
+    return look_up(batch, shared_keys(target, batch, key), key, "left_anti").to(batch.schema)
 
 
 def with_merge_action(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import instant, seconds_between
+from ratemill.operators.skew import look_up
 
 UNIQUE = "unique"
 NOT_NULL = "not_null"
@@ -89,7 +90,7 @@ def with_violation_flags(rows: DataFrame, rules: Sequence[ColumnRule]) -> tuple[
         if UNIQUE in rule.checks:
             flags.append(rule.flag(UNIQUE))
             repeats = repeated_values(rows, rule).select(*rule.key, F.lit(True).alias(flags[-1]))
-            flagged = flagged.join(repeats, rule.key, "left")
+            flagged = look_up(flagged, repeats, rule.key)
     return flagged.select(*rows.columns, *[F.coalesce(flag, F.lit(False)).alias(flag) for flag in flags]), flags
 
 

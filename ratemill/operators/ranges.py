@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.changes import percent_change
 from ratemill.functions.dates import DAYS_PER_WEEK, days_spanned, instant, week_start, with_each_day
 from ratemill.operators.merge import has_null
+from ratemill.operators.skew import look_up
 from ratemill.operators.versions import each_weekday, pack_weeks
 from ratemill.schemas import (
     COMPLETED,
@@ -61,7 +62,7 @@ def wanted_days(requests: DataFrame) -> DataFrame:
 
 def pair_rates(requests: DataFrame, versions: DataFrame) -> DataFrame:
     """The rate in force for each requested day; ``found`` is false for days still missing."""
-    return _look_up(usable(requests).withColumnsRenamed(_AS_SERIES), versions).selectExpr(
+    return _daily_winners(usable(requests).withColumnsRenamed(_AS_SERIES), versions).selectExpr(
         *TRACKING_KEY, "winner IS NOT NULL AS found", "winner.rate", "winner.updated_at"
     )
 
@@ -72,7 +73,7 @@ def cross_rates(requests: DataFrame, feeds: DataFrame, versions: DataFrame) -> D
     legs = served.selectExpr("*", "stack(2, false, base_currency, true, target_currency) AS (is_target, quote)")
     leg = F.expr("CASE WHEN quote = base THEN 1 WHEN winner.rate > 0 THEN winner.rate END")
     return (
-        _look_up(legs, versions)
+        _daily_winners(legs, versions)
         .groupBy(*TRACKING_KEY)
         .agg(
             F.max(F.when(~F.col("is_target"), leg)).alias("base_leg"),
@@ -100,7 +101,7 @@ def summarize(requests: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def _look_up(spans: DataFrame, versions: DataFrame) -> DataFrame:
+def _daily_winners(spans: DataFrame, versions: DataFrame) -> DataFrame:
     """One row per day of each series' range, with the ``winner`` among its versions, or null.
 
     Ranges meet rates week by week, and only then unfold into days. That keeps the join small, and spreads
@@ -108,7 +109,7 @@ def _look_up(spans: DataFrame, versions: DataFrame) -> DataFrame:
     """
     mondays = F.sequence(F.unix_date(week_start("start_date")), F.unix_date("end_date"), F.lit(DAYS_PER_WEEK))
     weeks = spans.withColumn("monday", F.explode(mondays)).withColumn("first_week_day", F.date_from_unix_date("monday"))
-    matched = weeks.join(pack_weeks(versions).hint("merge"), [*SERIES, "first_week_day"], "left")
+    matched = look_up(weeks, pack_weeks(versions).hint("merge"), [*SERIES, "first_week_day"])
     return each_weekday(matched).where("rate_date BETWEEN start_date AND end_date")
 
 
@@ -194,7 +195,7 @@ def as_range_requests(gaps: DataFrame) -> DataFrame:
 def with_stored_flag(days: DataFrame, versions: DataFrame) -> DataFrame:
     """Add ``is_stored``: whether the series has any row for the day, even one without a rate."""
     located = days.withColumn("block", F.expr(_BLOCK))
-    joined = located.join(_stored_days(versions).hint("merge"), [*SERIES, "block"], "left")
+    joined = look_up(located, _stored_days(versions).hint("merge"), [*SERIES, "block"])
     return joined.selectExpr(*days.columns, f"coalesce(day_bits & {_DAY_BIT} != 0, false) AS is_stored")
 
 
@@ -269,20 +270,28 @@ def apply_statuses(requests: DataFrame, results: DataFrame) -> DataFrame:
 def progress(tracking: DataFrame, requests: DataFrame) -> DataFrame:
     """How far each request has come, by the tracked days within its range. Also works on a stream.
 
-    A day's success outweighs any failure. The two sets of days are no larger than the request's range.
+    A day's success outweighs any failure. Tries are first reduced to two sets of days per request, which
+    the calendar bounds however often a day is tried.
     """
-    ranges = usable(requests).select("request_id", "start_date", "end_date")
-    tried = F.size(F.collect_set("rate_date")).cast("long")
-    succeeded = F.size(F.collect_set(F.when(F.col("status") == SUCCESS, F.col("rate_date")))).cast("long")
+    tracked = tracking.groupBy("request_id").agg(
+        F.collect_set("rate_date").alias("tried"),
+        F.collect_set(F.when(F.col("status") == SUCCESS, F.col("rate_date"))).alias("succeeded"),
+    )
+    tried, succeeded = (
+        F.expr(f"bigint(size(filter({days}, day -> day >= start_date AND day <= end_date)))")
+        for days in ("tried", "succeeded")
+    )
+    counted = tracked.join(usable(requests), "request_id").select(
+        "request_id",
+        "start_date",
+        days_spanned("start_date", "end_date").alias("days_wanted"),
+        succeeded.alias("days_succeeded"),
+        (tried - succeeded).alias("days_failed"),
+    )
+    settled_days = F.col("days_succeeded") + F.col("days_failed")
     status = (
-        F.when(F.col("days_succeeded") + F.col("days_failed") < F.col("days_wanted"), REQUESTED)
+        F.when(settled_days < F.col("days_wanted"), REQUESTED)
         .when(F.col("days_failed") > 0, FAILED)
         .otherwise(COMPLETED)
     )
-    return (
-        tracking.join(ranges, "request_id")
-        .where("rate_date BETWEEN start_date AND end_date")
-        .groupBy("request_id", "start_date", days_spanned("start_date", "end_date").alias("days_wanted"))
-        .agg(succeeded.alias("days_succeeded"), (tried - succeeded).alias("days_failed"))
-        .withColumn("status", status)
-    )
+    return counted.where(settled_days > 0).withColumn("status", status)

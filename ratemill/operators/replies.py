@@ -38,7 +38,11 @@ def error_entries(replies: DataFrame) -> DataFrame:
     """The whole text of the failed replies, of which each date must have at most one."""
     n_failures = "n_replies" if "n_replies" in replies.columns else "1L"
     return replies.where(F.col("status") == FAILED).selectExpr(
-        *CALL_KEY, f"{n_failures} AS n_failures", "response_id", "http_status", "coalesce(body, error, '') AS error_text"
+        *CALL_KEY,
+        f"{n_failures} AS n_failures",
+        "response_id",
+        "http_status",
+        "coalesce(body, error, '') AS error_text",
     )
 
 

@@ -23,6 +23,16 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFra
     return rows.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
+def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows, any share of which may have one key, to an aggregate that has one row per key.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle,
+    and an aggregate on the join's keys does not. Passing a key through an expression that changes nothing
+    hides its partitioning, so that the aggregate, which is the small side, is shuffled afresh.
+    """
+    return rows.join(per_key.withColumn(keys[-1], F.coalesce(keys[-1], keys[-1])), list(keys), how)
+
+
 @dataclass(frozen=True)
 class CrowdedGroups:
     """The keys of the oversized groups of a table, their number, and the size of the largest."""
@@ -35,6 +45,12 @@ class CrowdedGroups:
         """Mark a table with one row per crowded group for broadcast, if there are few enough."""
         return F.broadcast(per_group) if self.count <= MAX_BROADCAST_GROUPS else per_group
 
+    def rows_of(self, rows: DataFrame) -> DataFrame:
+        return look_up(rows, self.for_join(self.keys), self.keys.columns, "left_semi")
+
+    def other_rows_of(self, rows: DataFrame) -> DataFrame:
+        return look_up(rows, self.for_join(self.keys), self.keys.columns, "left_anti")
+
 
 def find_crowded(rows: DataFrame, keys: Sequence[str], max_rows: int) -> CrowdedGroups | None:
     """Count the groups now, and return those above ``max_rows`` if there are any."""
@@ -64,11 +80,11 @@ def aggregate_with_median(
     accuracy = max(100, math.isqrt(crowded.largest))
     margin = 3 / accuracy
     limits = (
-        rows.join(crowded.for_join(crowded.keys), list(keys), "left_semi")
+        crowded.rows_of(rows)
         .groupBy(*keys)
         .agg(F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("limits"))
     )
     exact, low, high = F.col(value), F.col("limits")[0], F.col("limits")[1]
     clamped = F.when(exact < low, low).when(exact > high, high).otherwise(exact)
-    limited = rows.join(crowded.for_join(limits), list(keys), "left")
+    limited = look_up(rows, crowded.for_join(limits), keys)
     return limited.groupBy(*keys).agg(F.median(clamped).alias("median"), *others)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import DAYS_PER_WEEK, time_slot, week_start
-from ratemill.operators.merge import missing_rows, with_keys_of, without_keys_of
-from ratemill.operators.skew import MAX_GROUP_ROWS, find_crowded, first_per_group
+from ratemill.operators.merge import missing_rows
+from ratemill.operators.skew import MAX_GROUP_ROWS, find_crowded, first_per_group, look_up
 from ratemill.schemas import RATE_KEY, SERIES
 
 NEWEST_FIRST = "updated_at DESC NULLS LAST, rate DESC NULLS LAST"
@@ -82,8 +82,9 @@ def unseen_versions(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 def merge_newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored rates with the winning version under each of the batch's keys; other keys pass through."""
-    contested = with_keys_of(stored, batch, RATE_KEY).unionByName(batch, allowMissingColumns=True)
-    untouched = without_keys_of(stored, batch, RATE_KEY)
+    keys = batch.select(*RATE_KEY).distinct()
+    contested = look_up(stored, keys, RATE_KEY, "left_semi").unionByName(batch, allowMissingColumns=True)
+    untouched = look_up(stored, keys, RATE_KEY, "left_anti")
     return untouched.unionByName(latest_versions(contested), allowMissingColumns=True)
 
 
@@ -95,13 +96,13 @@ def revision_history(
     A version that repeats the value before it is no revision. A rate with more than ``max_group_rows``
     versions is worked through in slots of time, so that no task has to order all of them.
     """
-    busy_series = versions.groupBy(*SERIES).count().where(F.col("count") > max_group_rows)
-    crowded = None if busy_series.isEmpty() else find_crowded(versions, RATE_KEY, max_group_rows)
+    crowded = None
+    if busy := find_crowded(versions, SERIES, max_group_rows):
+        crowded = find_crowded(busy.rows_of(versions), RATE_KEY, max_group_rows)
     if not crowded:
         return _revisions(versions, RATE_KEY).select(*_REVISION_COLUMNS)
-    keys = crowded.for_join(crowded.keys)
-    plain = _revisions(versions.join(keys, RATE_KEY, "left_anti"), RATE_KEY)
-    sliced = _revisions_by_slot(versions.join(keys, RATE_KEY, "left_semi"), slot_seconds)
+    plain = _revisions(crowded.other_rows_of(versions), RATE_KEY)
+    sliced = _revisions_by_slot(crowded.rows_of(versions), slot_seconds)
     return plain.select(*_REVISION_COLUMNS).unionByName(sliced.select(*_REVISION_COLUMNS))
 
 
@@ -127,7 +128,8 @@ def _revisions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _revisions_by_slot(versions: DataFrame, slot_seconds: int) -> DataFrame:
     """Find the revisions within each slot, then stitch the slots together from one summary row each."""
     slot_key = [*RATE_KEY, "slot"]
-    local = _revisions(versions.withColumn("slot", time_slot("updated_at", slot_seconds)), slot_key)
+    moments = versions.groupBy(*RATE_KEY, "updated_at").agg(F.max("rate").alias("rate"))
+    local = _revisions(moments.withColumn("slot", time_slot("updated_at", slot_seconds)), slot_key)
 
     in_time = Window.partitionBy(*RATE_KEY).orderBy("slot")
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)

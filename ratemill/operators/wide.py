@@ -9,7 +9,7 @@ from ratemill.currencies import DOLLAR, WIDE_CURRENCIES, wide_column
 from ratemill.functions.changes import percent_change, round_measure
 from ratemill.operators.daily import daily_figures, with_previous_day
 from ratemill.operators.periods import compare_weeks, weekly_stats_of_rows
-from ratemill.operators.skew import first_per_group
+from ratemill.operators.skew import first_per_group, look_up
 from ratemill.operators.versions import latest_versions
 from ratemill.schemas import SERIES
 
@@ -40,7 +40,8 @@ def latest_days(wide: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) ->
     long rates would take one per currency. Undated rows are left out.
     """
     highest = ", ".join(f"max({wide_column(code)})" for code in currencies)
-    per_time = wide.where("date_val IS NOT NULL").groupBy(*_DAY_KEY, "updated_at").agg(F.expr(f"array({highest}) AS cells"))
+    dated = wide.where("date_val IS NOT NULL")
+    per_time = dated.groupBy(*_DAY_KEY, "updated_at").agg(F.expr(f"array({highest}) AS cells"))
     latest = first_per_group(per_time, _DAY_KEY, "updated_at DESC NULLS LAST")
     return latest.withColumnRenamed("date_val", "rate_date")
 
@@ -105,7 +106,7 @@ def disagreements(wide: DataFrame, versions: DataFrame, currencies: Sequence[str
     """
     days = latest_days(wide, currencies).drop("updated_at").hint("merge")
     dollar_versions = versions.where(_has_column(currencies))
-    comparable = dollar_versions.join(wide.select("process_name").distinct(), "process_name", "left_semi")
+    comparable = look_up(dollar_versions, wide.select("process_name").distinct(), ["process_name"], "left_semi")
     position = F.array_position(_texts(currencies), F.col("quote")).cast("int") - 1
     finding = (
         F.when(F.col("wide_rate").isNull(), "wide_null")

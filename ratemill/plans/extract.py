@@ -41,8 +41,8 @@ class Extract:
         """One classified reply for each process and date that was not completed yet."""
 
         def fetch() -> DataFrame:
-            calls = request_ops.unfinished_calls(self.requests, self.warehouse.read("extract_ledger"))
-            return classify(self.source.fetch(calls))
+            ledger = self.warehouse.table("extract_ledger").read_around(request_ops.request_dates(self.requests))
+            return classify(self.source.fetch(request_ops.unfinished_calls(self.requests, ledger)))
 
         return self._run.keep("replies", fetch)
 
@@ -109,6 +109,13 @@ def keep_errors(warehouse: Warehouse, replies: DataFrame) -> None:
     warehouse.table("errors").upsert(error_entries(replies), CALL_KEY)
 
 
+def take_in_requests(warehouse: Warehouse) -> None:
+    """Add the requests of both kinds that have been filed at the inputs since the warehouse took over."""
+    for name in ("requests", "range_requests"):
+        if (filed := warehouse.read_input(name)) is not None:
+            warehouse.table(name).insert_missing(filed, ["request_id"])
+
+
 def validate_requests(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Check every pending request's date list, and list the unusable ones in quarantine with their text."""
     pending = request_ops.feed_requests(warehouse.read("requests"), warehouse.read("feeds"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.locations import is_document_name
-from ratemill.operators.merge import missing_rows, with_keys_of
+from ratemill.operators.merge import missing_rows, shared_keys
 from ratemill.operators.quotes import accepted_quotes, inspect_files, rejected_quotes, split_quotes
 from ratemill.plans.rates import merge_newest
 from ratemill.schemas import FILE_KEY
@@ -72,7 +72,7 @@ def archive_loaded(warehouse: Warehouse) -> None:
     """
     with staged(_landed_documents(warehouse)) as landed:
         raw = warehouse.table("raw_rates").read_around(landed)
-        loaded = with_keys_of(raw.select(*FILE_KEY).distinct(), landed, FILE_KEY)
+        loaded = shared_keys(raw, landed, FILE_KEY)
         new_name = F.concat_ws("@", "filename", F.unix_millis("last_modified").cast("string"))
         warehouse.landing.move_to(warehouse.backup, loaded.withColumn("new_name", new_name))
 

@@ -48,7 +48,8 @@ def run_models(warehouse: Warehouse, run_time: datetime) -> ModelRun:
     stored_weekly = weekly.read()
     report = _as_view(periods.weekly_report(stored_weekly), "wide_weekly_report")
     rules = [*SOURCE_RULES, weekly_rule(SERIES)]
-    return ModelRun(report, run_checks(warehouse, {"rates_wide": source, "weekly": stored_weekly}, rules), freshness.read())
+    checks = run_checks(warehouse, {"rates_wide": source, "weekly": stored_weekly}, rules)
+    return ModelRun(report, checks, freshness.read())
 
 
 def staging_view(warehouse: Warehouse) -> DataFrame:

@@ -38,8 +38,8 @@ class RangeRun:
     @cached_property
     def days(self) -> DataFrame:
         """Every day of every usable request, and whether its rate was stored before the run."""
-        wanted = ranges.wanted_days(self.requests)
-        return self._run.keep("days", lambda: ranges.with_stored_flag(wanted, self.warehouse.read("rates")))
+        wanted, rates = ranges.wanted_days(self.requests), self.warehouse.table("rates")
+        return self._run.keep("days", lambda: ranges.with_stored_flag(wanted, rates.read_around(wanted)))
 
     @cached_property
     def replies(self) -> DataFrame:

@@ -61,7 +61,8 @@ def payload_field_drift(spark: SparkSession, inputs: str) -> DataFrame:
 
 def reconcile_ledger_raw(spark: SparkSession, inputs: str) -> DataFrame:
     """Dates on which the ledger and the raw table tell different stories."""
-    return ledger.reconcile_with_raw(read_table(spark, inputs, "extract_ledger"), read_table(spark, inputs, "raw_rates"))
+    raw = read_table(spark, inputs, "raw_rates")
+    return ledger.reconcile_with_raw(read_table(spark, inputs, "extract_ledger"), raw)
 
 
 def reconcile_wide_long(spark: SparkSession, inputs: str) -> DataFrame:

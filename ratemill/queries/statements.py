@@ -24,7 +24,7 @@ def statement(name: str, folder: Path = SQL_FOLDER) -> str:
         for line in _USES.findall(text):
             for used in line.split(", "):
                 define(*used.split(" as "))
-        definitions[alias or relation] = f"{alias or relation} AS (\n{text})"
+        definitions[alias or relation] = f"{alias or relation} AS MATERIALIZED (\n{text})"
 
     define(name)
     return "WITH " + ",\n".join(definitions.values()) + f"\nSELECT * FROM {name}"

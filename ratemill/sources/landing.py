@@ -15,6 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemill.functions.locations import is_document_name
 from ratemill.storage import Folder
 
 Batches = Iterable[pa.RecordBatch]
@@ -48,8 +49,13 @@ class LandingFolder:
         return _spread(files).mapInArrow(lambda batches: _read_files(uri, batches), schema)
 
     def write(self, files: DataFrame) -> None:
-        """Store each ``file_text`` under its ``filename``. A file appears whole, or not at all."""
-        self._for_each(files.select("filename", F.encode("file_text", "UTF-8")), _write_file)
+        """Store each ``file_text`` under its ``filename``. A file appears whole, or not at all.
+
+        A name that the load would never pick up is an error.
+        """
+        refusal = F.raise_error(F.concat("filename", F.lit(" is not a JSON file in a feed's folder")))
+        filename = F.when(is_document_name("filename"), F.col("filename")).otherwise(refusal)
+        self._for_each(files.select(filename.alias("filename"), F.encode("file_text", "UTF-8")), _write_file)
 
     def move_to(self, target: "LandingFolder", files: DataFrame) -> None:
         """Move each ``filename`` to its ``new_name`` in ``target``, which must be on the same storage."""

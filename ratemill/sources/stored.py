@@ -24,11 +24,12 @@ from pyspark.sql.types import StructType, TimestampType
 
 from ratemill.functions.dates import utc_date
 from ratemill.operators.merge import missing_rows, upsert
+from ratemill.sizing import MEGABYTE, size_in_bytes
 from ratemill.sources.tables import empty_table
 from ratemill.storage import Folder
 
 # A table below this size is rewritten whole, which is cheaper than keeping a small file for each month.
-SPLIT_FROM_BYTES = 128 * 1024 * 1024
+SPLIT_FROM_BYTES = 128 * MEGABYTE
 
 _FULL, _APPEND, _MONTHS = "full", "append", "months"
 _MARKER = "_schema.json"
@@ -37,6 +38,10 @@ _UNDATED = 0
 Months = frozenset[int]
 
 
+class ConcurrentWrite(RuntimeError):
+    """Two jobs wrote to one table at the same time. The later one can simply be run again."""
+
+
 @dataclass(frozen=True)
 class _Write:
     folder: str
@@ -198,25 +203,24 @@ class StoredTable:
 
     def _narrowed_to(self, rows: DataFrame) -> tuple[DataFrame, Months | None]:
         stored = self.read()
-        if self.date_column is None or _size_in_bytes(stored) < self._split_from_bytes:
+        if self.date_column is None or size_in_bytes(stored) < self._split_from_bytes:
             return stored, None
         months = frozenset(month for (month,) in rows.select(self._month_of(rows)).distinct().collect())
         return self._read(months), months
 
     def _write(self, rows: DataFrame, kind: str, tag: str = "", months: Months = frozenset()) -> None:
-        number = max((write.number for write in self._writes()), default=0) + 1
+        earlier = self._writes()
+        number = earlier[0].number + 1 if earlier else 1
         folder = "-".join(filter(None, [f"{number:06d}", kind, uuid.uuid4().hex[:8], tag]))
         if kind == _MONTHS:
             # Rebalancing gives evenly sized files, and spreads a heavy month over several tasks.
-            writer = rows.withColumn("month", self._month_of(rows)).hint("rebalance", "month").write.partitionBy("month")
+            by_month = rows.withColumn("month", self._month_of(rows)).hint("rebalance", "month")
+            writer = by_month.write.partitionBy("month")
         else:
             writer = rows.write
         writer.parquet(f"{self.path}/{folder}")
         for month in months:
             self._folder.create(f"{folder}/month={month}")
+        if self._writes()[:1] != earlier[:1]:
+            raise ConcurrentWrite(f"Another job wrote to {self.path} meanwhile; this write was not applied")
         self._folder.publish_text(f"{folder}/{_MARKER}", rows.schema.json())
-
-
-def _size_in_bytes(rows: DataFrame) -> int:
-    """Spark's own figure for the size of the files behind ``rows``."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -5,7 +5,6 @@ tables of a Spark catalog, which includes any SQL warehouse registered as a JDBC
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratemill.schemas import TABLES
@@ -43,6 +42,14 @@ def read_checked(spark: SparkSession, location: str, name: str) -> DataFrame:
     return conform(rows, TABLES[name], name)
 
 
+def save_table(rows: DataFrame, target: str) -> None:
+    """Save rows for other tools, to a new Parquet folder or as the new table ``catalog:<name>``."""
+    if target.startswith(_CATALOG):
+        rows.writeTo(target.removeprefix(_CATALOG)).create()
+    else:
+        rows.write.parquet(target)
+
+
 def conform(rows: DataFrame, schema: T.StructType, name: str) -> DataFrame:
     """Select the declared columns, in their order and types. Further columns are ignored."""
     found = {field.name.lower(): field.dataType for field in rows.schema}

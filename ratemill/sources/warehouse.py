@@ -72,11 +72,10 @@ class Warehouse:
 
     def table(self, name: str) -> StoredTable:
         if name not in self._tables:
-            is_input = self.inputs and name in TABLES and has_table(self.spark, self.inputs, name)
             self._tables[name] = StoredTable(
                 self.spark,
                 f"{self.root}/{name}",
-                origin=read_checked(self.spark, self.inputs, name) if is_input else None,
+                origin=self.read_input(name),
                 date_column=_DATE_COLUMNS.get(name),
                 schema=TABLES.get(name),
                 split_from_bytes=self._split_from_bytes,
@@ -86,6 +85,12 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def read_input(self, name: str) -> DataFrame | None:
+        """A table as it is now at the ``inputs`` location, if it is there."""
+        if self.inputs and name in TABLES and has_table(self.spark, self.inputs, name):
+            return read_checked(self.spark, self.inputs, name)
+        return None
+
     def quarantine(self, name: str) -> StoredTable:
         """A table of rows that a job set aside for someone to look at."""
         return self.table(f"quarantine/{name}")

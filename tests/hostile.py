@@ -20,7 +20,7 @@ TWISTS = [
     "[OBJECT]",
     "\r\n\t OBJECT \n",
     "/* note */ OBJECT",
-    "﻿OBJECT",
+    "\ufeffOBJECT",
     '{"result": OBJECT}',
     "",
     " ",
@@ -102,8 +102,9 @@ class HostileTables:
         return self.twisted({"success": True, "note": "再取得 \"x\"", "quotes": quotes})
 
     def feeds(self) -> list:
+        untidy_quotes = ["MXN", "MXN", None, "EUR", "usd", "NEW"]
         return [
-            ("usd_history", "one", "USD", ["MXN", "MXN", None, "EUR", "usd", "NEW"], "2025-05-20", "https://a.example", 2),
+            ("usd_history", "one", "USD", untidy_quotes, "2025-05-20", "https://a.example", 2),
             ("eur feed", "one", "EUR", ["JPY", "MXN"], "2025-07-15", "https://a.example", 0),
             ("año+%41", "one", "USD", [], "2025-01-01", "https://b.example/v1", None),
             ("a=b", "two", "USD", None, "2025-01-01", "https://b.example/v1", -5),
@@ -135,7 +136,8 @@ class HostileTables:
         return self.filename(), self.moment().replace(microsecond=0), self.body()
 
     def version(self) -> tuple:
-        series = self.pick("usd_history", *PROCESSES), self.pick("USD", "USD", "USD", "EUR", "JPY"), self.pick("MXN", *CODES)
+        process_name = self.pick("usd_history", *PROCESSES)
+        series = process_name, self.pick("USD", "USD", "USD", "EUR", "JPY"), self.pick("MXN", *CODES)
         return *series, self.day(), self.pick(*RATE_VALUES), self.moment()
 
     def update(self) -> tuple:
@@ -171,7 +173,8 @@ class HostileTables:
     def range_request(self, number: int) -> tuple:
         start = self.day()
         end = start + timedelta(days=self.pick(-1, 0, 0, 1, 2, 5, 40))
-        fields = self.pick("usd_history", *PROCESSES), self.pick("USD", "USD", *CODES), self.pick("MXN", *CODES), start, end
+        pair = self.pick("usd_history", *PROCESSES), self.pick("USD", "USD", *CODES), self.pick("MXN", *CODES)
+        fields = *pair, start, end
         return f"r{number}", *map(self.maybe, fields), self.status()
 
     def tracking_row(self) -> tuple:

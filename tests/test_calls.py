@@ -46,7 +46,8 @@ def test_each_date_is_called_once_and_the_key_is_stored_nowhere(warehouse_with,
     source = HttpSource(warehouse.read("feeds"), HttpClient({"seller": ACCESS_KEY}, transport))
     run_extract(warehouse, source, moment("2025-07-16"))
 
-    assert rows_of(warehouse.read("requests"), "request_id", "status") == [(1, "Failed"), (2, "Completed"), (3, "Completed")]
+    statuses = rows_of(warehouse.read("requests"), "request_id", "status")
+    assert statuses == [(1, "Failed"), (2, "Completed"), (3, "Completed")]
     assert sorted(call_log.read_text().split()) == [
         "https://free.example/daily?date=2025-01-06",
         "https://paid.example/daily?date=2025-01-06&access_key=not+a+real%2Fkey",

@@ -59,7 +59,8 @@ def test_the_model_run_leaves_tables_views_and_check_results(spark, hostile, tmp
     assert_same_rows(warehouse.read("wide_daily_change"), day_over_day(long_rates))
     assert rows_of(warehouse.read("wide_weekly_comparison").select("run_timestamp").distinct()) == [("2025-07-16",)]
     assert spark.table("wide_weekly_report").count() == run.report.count() > 0
-    assert rows_of(run.checks.results.select("table_name", "passed").distinct()) == [("rates_wide", False), ("weekly", True)]
+    outcomes = run.checks.results.select("table_name", "passed").distinct()
+    assert rows_of(outcomes) == [("rates_wide", False), ("weekly", True)]
     assert run.freshness.count() == 2
 
 

@@ -24,7 +24,8 @@ def assert_near_quantiles(estimates, ordered_values, shares, rank_error):
 
 def test_change_quantiles(spark, inputs):
     sql = f"SELECT base, quote, list(change_pct ORDER BY change_pct) FROM ({statement('daily_changes')}) GROUP BY ALL"
-    for row, (*pair, changes) in zip(rows_of(approx_change_quantiles(spark, inputs)), exact_rows(inputs, sql), strict=True):
+    estimated = rows_of(approx_change_quantiles(spark, inputs))
+    for row, (*pair, changes) in zip(estimated, exact_rows(inputs, sql), strict=True):
         assert row[:3] == (*pair, len(changes))
         assert_near_quantiles(row[3:], changes, [0.01, 0.5, 0.99], 0.001)
 
@@ -33,7 +34,8 @@ def test_arrival_delay(spark, inputs):
     sql = """
         SELECT coalesce(month, 'all'), list(hours ORDER BY hours)
         FROM (
-            SELECT strftime(rate_date, '%Y-%m') AS month, (epoch_us(updated_at) - epoch_us(rate_date)) / 1e6 / 3600 AS hours
+            SELECT strftime(rate_date, '%Y-%m') AS month,
+                   (epoch_us(updated_at) - epoch_us(rate_date)) / 1e6 / 3600 AS hours
             FROM rates
         )
         GROUP BY ROLLUP (month)

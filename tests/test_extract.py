@@ -3,10 +3,11 @@ from pathlib import Path
 import pytest
 
 from ratemill.plans.daily_run import requests_to_report
-from ratemill.plans.extract import Extract, compact_ledger, run_daily, run_extract, validate_requests
+from ratemill.plans.extract import Extract, compact_ledger, run_daily, run_extract, take_in_requests, validate_requests
 from ratemill.plans.retry import RetryPolicy, fetch_with_retry, retry_failed_dates
 from ratemill.sources.api import RecordedSource
-from tests.builders import Stopped, files_in, frame, moment, payload, rows_of, wanting
+from ratemill.sources.warehouse import Warehouse
+from tests.builders import Stopped, files_in, frame, moment, payload, rows_of, wanting, write_tables
 
 RUN_TIME = moment("2025-07-16")
 DONE, RETRIED, SHARED, REFUSED = "2025-01-06", "2025-01-07", "2025-02-03", "2025-02-04"
@@ -87,7 +88,10 @@ def test_a_run_serves_every_request_and_a_replay_changes_nothing(warehouse, sour
     before = files_in(warehouse.root)
     replay = Extract(warehouse, NoMoreCalls(), RUN_TIME)
     replay.run()
-    assert rows_of(replay.failure_digest) == [(3, "feed", 1, REFUSED, "http_503"), (4, "feed", 0, "", "invalid_request")]
+    assert rows_of(replay.failure_digest) == [
+        (3, "feed", 1, REFUSED, "http_503"),
+        (4, "feed", 0, "", "invalid_request"),
+    ]
     assert files_in(warehouse.root) == before
 
 
@@ -111,6 +115,18 @@ def test_a_request_filed_during_a_stop_waits_for_the_next_run(spark, warehouse,
     assert statuses(warehouse)[-1] == (7, "Requested", None)
 
 
+def test_requests_filed_at_the_inputs_are_taken_in_once(warehouse, source):
+    run_extract(warehouse, source, RUN_TIME)
+    settled = statuses(warehouse)
+    new = [(7, "feed", wanting(), "Requested", "2025-07-16"), (8, "feed", wanting(), "Requested", "2025-08-01")]
+    inputs = write_tables(Path(warehouse.inputs), requests=[*TABLES["requests"], *new])
+
+    next_day = Warehouse(warehouse.spark, warehouse.root, inputs, split_from_bytes=0)
+    for _ in range(2):
+        take_in_requests(next_day)
+    assert statuses(next_day) == [*settled, (7, "Requested", None), (8, "Requested", None)]
+
+
 def test_nothing_is_written_when_no_request_is_pending(warehouse_with):
     warehouse = warehouse_with(**{**TABLES, "requests": TABLES["requests"][-1:]})
     assert not run_extract(warehouse, NoMoreCalls(), RUN_TIME)

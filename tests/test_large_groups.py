@@ -39,6 +39,18 @@ def test_the_median_of_crowded_groups_is_exact(spark, monkeypatch, broadcast_lim
     assert rows_of(skew.aggregate_with_median(rows, ["name"], "x", [F.max("x")], crowded)) == expected
 
 
+def test_a_hot_key_of_a_lookup_is_split_over_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    rows = session.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS text")
+    counted = skew.look_up(rows, rows.groupBy("key").count(), ["key"])
+    assert sum(row["count"] for row in counted.collect()) == 30_000 * 30_000 + 60_000
+    assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_consensus_of_crowded_pairs(spark, inputs):
     consensus = market.consensus(read_table(spark, inputs, "rates"), max_group_rows=3)
     assert_matches_sql(consensus, inputs, statement("consensus_rates"))
@@ -59,7 +71,8 @@ def test_revisions_of_crowded_rates(spark, inputs, slot_seconds):
 def test_revisions_of_a_rate_that_keeps_returning_to_its_values(spark):
     draw = random.Random(5)
     times = [f"2025-01-06 00:{draw.randrange(60):02d}:{draw.randrange(0, 60, 10):02d}" for _ in range(200)]
-    versions = frame(spark, "rates", [("a", "USD", "MXN", "2025-01-06", draw.choice([None, 1.0, 1.0]), t) for t in times])
+    rows = [("a", "USD", "MXN", "2025-01-06", draw.choice([None, 1.0, 1.0]), time) for time in times]
+    versions = frame(spark, "rates", rows)
     assert rows_of(revision_history(versions, max_group_rows=10)) == rows_of(revision_history(versions))
 
 

@@ -42,7 +42,7 @@ def test_forecasts_are_about_as_good_as_the_last_close_or_better(spark, sample):
 def test_a_forecast_ignores_its_own_week_and_later_ones(spark, sample):
     monday = day("2025-05-05")
     versions = read_table(spark, sample, "rates")
-    moved = versions.withColumn("rate", F.when(versions.rate_date >= monday, versions.rate * 1.1).otherwise(versions.rate))
+    moved = versions.withColumn("rate", versions.rate * F.when(versions.rate_date >= monday, 1.1).otherwise(1.0))
     forecasts = [
         trends.forecast_closes(consecutive_closes(rates), learning.FIRST_FORECAST_WEEK)
         .where(F.col("first_week_day") <= monday)

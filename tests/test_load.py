@@ -130,7 +130,8 @@ def test_no_file_is_written_outside_the_landing_folder(spark, warehouse):
 def test_each_way_of_merging_rates_can_be_repeated(spark, warehouse_with, merge, expected):
     stored = [("feed", "USD", quote, "2025-01-06", rate, "2025-02-01") for quote, rate in (("EUR", 1.0), ("MXN", 2.0))]
     older, newer = ("feed", "USD", "EUR", "2025-01-06", 3.0, "2025-01-07"), (*stored[1][:4], 4.0, "2025-03-01")
-    new, keyless = ("feed", "USD", "MXN", "2025-02-03", None, "2025-03-01"), ("feed", None, "MXN", None, 5.0, "2025-03-01")
+    new = ("feed", "USD", "MXN", "2025-02-03", None, "2025-03-01")
+    keyless = ("feed", None, "MXN", None, 5.0, "2025-03-01")
     warehouse = warehouse_with(rates=stored)
     updates = frame(spark, "rate_updates", [older, newer, new, keyless, keyless])
     for _ in range(2):

@@ -55,8 +55,8 @@ def test_range_requests_are_served_once_whatever_stops(warehouse, source, stop_b
         ("short", "Completed", 1, 1, 0),
         ("undated", "Failed", 0, 0, 0),
     ]
-    new_statuses = [result[:2] for result in results]
-    assert rows_of(warehouse.read("range_requests"), "request_id", "status") == [*new_statuses, ("withdrawn", "Cancelled")]
+    statuses = [result[:2] for result in results] + [("withdrawn", "Cancelled")]
+    assert rows_of(warehouse.read("range_requests"), "request_id", "status") == statuses
     assert stored_rates(warehouse) == [("MXN", STORED, None), ("MXN", QUOTED, 19.0)]
     assert rows_of(warehouse.read("date_tracking")) == [
         ("euro", QUOTED, "failure", "no_quote"),

@@ -4,10 +4,11 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ratemill.schemas import TABLES, TRACKING_KEY
 from ratemill.scratch import materialize, shared_folder, staged
-from ratemill.sources.stored import StoredTable
+from ratemill.sources.stored import ConcurrentWrite, StoredTable
 from ratemill.sources.tables import SchemaMismatch, conform, has_table, read_table
 from tests.builders import Stopped, files_in, frame, rows_of, write_tables
 
@@ -68,6 +69,20 @@ def test_a_stopped_write_leaves_the_earlier_table(table, stop_before_commit):
     assert rows_of(earlier_reader, *TRACKING_KEY, "status") == FIRST_ROWS
 
 
+def test_a_write_that_was_overtaken_is_refused(table, monkeypatch):
+    write_files = DataFrameWriter.parquet
+
+    def overtaken(writer, path):
+        monkeypatch.setattr(DataFrameWriter, "parquet", write_files)
+        table.append(batch(table, ("c", JANUARY, "faster")))
+        write_files(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(ConcurrentWrite):
+        table.upsert(batch(table, ("a", JANUARY, "slower")), TRACKING_KEY)
+    assert content(table) == [*FIRST_ROWS, ("c", JANUARY, "faster")]
+
+
 def test_new_columns_go_to_the_end_and_stay(table):
     table.upsert(batch(table, ("a", JANUARY, "new")).selectExpr("7 AS tries", "*"), TRACKING_KEY)
     table.append(batch(table, ("c", MARCH, "new")))

@@ -77,7 +77,10 @@ def test_streamed_files_load_like_a_batch(spark, warehouse_with, run_batches, tm
         for filename, time, text in batch:
             put_file(warehouse.landing.path, filename, text, time.isoformat())
 
-    run_batches(dealt(documents), land, lambda: job(warehouse, document_stream(warehouse.landing)), warehouse.table(tables[0]))
+    def start():
+        return job(warehouse, document_stream(warehouse.landing))
+
+    run_batches(dealt(documents), land, start, warehouse.table(tables[0]))
 
     batch = Warehouse(spark, str(tmp_path / "batch"), landing_path=warehouse.landing.path)
     run_load(batch)
@@ -122,7 +125,8 @@ def test_the_board_keeps_the_newest_usable_rate_and_counts_each_row_once(warehou
 def test_progress_equals_that_of_all_rows_at_once(spark, warehouse_with, stream_rows):
     warehouse, tracking = warehouse_with(range_requests=TABLES["range_requests"]), TABLES["date_tracking"]
     progress = stream_rows(warehouse, monitoring.request_progress, "date_tracking", dealt(tracking), "request_progress")
-    assert_same_rows(progress, ranges.progress(frame(spark, "date_tracking", tracking), warehouse.read("range_requests")))
+    at_once = ranges.progress(frame(spark, "date_tracking", tracking), warehouse.read("range_requests"))
+    assert_same_rows(progress, at_once)
 
 
 def test_a_late_failure_joins_two_incidents_across_the_turn_of_a_month(warehouse_with, stream_rows):
