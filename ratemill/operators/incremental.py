@@ -21,6 +21,7 @@ from ratemill.schemas import RATES, SERIES
 FIRST_WATERMARK = datetime(1990, 1, 1, tzinfo=UTC)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_WITH_NEIGHBOURS = (-DAYS_PER_WEEK, 0, DAYS_PER_WEEK)
 
 
 def high_watermark(table: DataFrame, column: str = "last_updated_run") -> datetime:
@@ -44,15 +45,9 @@ def changed_weeks(changes: DataFrame) -> DataFrame:
     return changes.select(*SERIES, week_start("rate_date").alias("first_week_day")).distinct()
 
 
-def shifted(rows: DataFrame, column: str, days: Sequence[int], name: str) -> DataFrame:
-    """Each row's series, once with its date moved by each of ``days``, under ``name``."""
-    dates = ", ".join(f"date_add({column}, {shift})" for shift in days)
-    return rows.selectExpr(*SERIES, f"explode(array({dates})) AS {name}")
-
-
-def neighbouring_days(changes: DataFrame) -> DataFrame:
-    """The series and date of each change, and the days before and after."""
-    return shifted(changes, "rate_date", [-1, 0, 1], "rate_date")
+def dates_around(weeks: DataFrame) -> DataFrame:
+    """The first and last ``rate_date`` of the three weeks around each; no whole month lies in between."""
+    return _shifted(weeks, [-DAYS_PER_WEEK, 2 * DAYS_PER_WEEK - 1], "rate_date")
 
 
 def affected_weekly_stats(versions: DataFrame, weeks: DataFrame) -> DataFrame:
@@ -61,28 +56,29 @@ def affected_weekly_stats(versions: DataFrame, weeks: DataFrame) -> DataFrame:
 
 
 def affected_weekly_rows(versions: DataFrame, weeks: DataFrame) -> DataFrame:
-    """The weekly comparison's rows whose current or previous week is among the changed ``weeks``.
-
-    Where the weeks are few enough to broadcast, Spark drops the other versions before packing them.
-    """
-    needed = _near(pack_weeks(versions), "first_week_day", weeks, [-DAYS_PER_WEEK, 0, DAYS_PER_WEEK])
+    """The weekly comparison's rows whose current or previous week is among the changed ``weeks``."""
+    needed = _near(pack_weeks(versions), "first_week_day", weeks, _WITH_NEIGHBOURS)
     return _near(compare_weeks(weekly_stats(needed)), "curr_first_week_day", weeks, [0, DAYS_PER_WEEK])
 
 
-def affected_daily_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The day-over-day rows whose own or previous day takes its rate from the ``changes``.
+def affected_daily_rows(stored: DataFrame, changes: DataFrame, weeks: DataFrame) -> DataFrame:
+    """The day-over-day rows whose own or previous day takes its rate from the ``changes`` in ``weeks``.
 
     It makes no difference whether the ``stored`` versions include the changes already.
     """
     earlier = stored.selectExpr(*RATES.names, "false AS changed")
     pooled = earlier.unionByName(changes.selectExpr(*RATES.names, "true AS changed"))
-    weeks = pack_weeks(pooled, carried=["changed"])
-    needed = with_keys_of(weeks, changed_weeks(neighbouring_days(changes)), [*SERIES, "first_week_day"])
-    rates = unpack_weeks(needed.repartition(*SERIES))
-    paired = with_previous_day(rates, SERIES, ["rate", "updated_at", "changed"])
+    needed = _near(pack_weeks(pooled, carried=["changed"]), "first_week_day", weeks, _WITH_NEIGHBOURS)
+    paired = with_previous_day(unpack_weeks(needed.repartition(*SERIES)), SERIES, ["rate", "updated_at", "changed"])
     return daily_figures(paired.where("changed OR prev_changed"))
 
 
 def _near(rows: DataFrame, week: str, changed: DataFrame, days: Sequence[int]) -> DataFrame:
     """The rows whose ``week`` lies one of ``days`` from a changed week of their series."""
-    return with_keys_of(rows, shifted(changed, "first_week_day", days, week), [*SERIES, week])
+    return with_keys_of(rows, _shifted(changed, days, week), [*SERIES, week])
+
+
+def _shifted(weeks: DataFrame, days: Sequence[int], name: str) -> DataFrame:
+    """Each week's series, once with its Monday moved by each of ``days``, under ``name``."""
+    dates = ", ".join(f"date_add(first_week_day, {shift})" for shift in days)
+    return weeks.selectExpr(*SERIES, f"explode(array({dates})) AS {name}")

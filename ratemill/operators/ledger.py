@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.dates import instant
 from ratemill.functions.locations import date_of, process_of
-from ratemill.operators.skew import look_up
+from ratemill.operators.skew import look_up, look_up_in_large
 from ratemill.schemas import CALL_KEY, COMPLETED, FAILED, UNTRACKED
 
 # Each fetch brings one document.
 _RECORDS_PER_DATE = 1
 
 
-def with_ledger_status(dates: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add each process and date's ``initial_status``: completed, failed or untracked."""
+def with_ledger_status(dates: DataFrame, ledger: DataFrame, *, distinct: bool = False) -> DataFrame:
+    """Add each process and date's ``initial_status``: completed, failed or untracked.
+
+    Dates that are known to be ``distinct`` need no care for hot keys.
+    """
     states = ledger.groupBy(*CALL_KEY).agg(_overall_status().alias("initial_status"))
-    return look_up(dates, states, CALL_KEY).fillna({"initial_status": UNTRACKED})
+    joined = dates.join(states, CALL_KEY, "left") if distinct else look_up_in_large(dates, states, CALL_KEY)
+    return joined.fillna({"initial_status": UNTRACKED})
 
 
 def failed_dates(ledger: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.changes import diff_values, percent_change, percent_of
 from ratemill.operators.skew import MAX_GROUP_ROWS, aggregate_with_median, find_crowded, look_up
 from ratemill.operators.versions import pack_weeks, unpack_weeks
-from ratemill.schemas import RATE_KEY
+from ratemill.schemas import RATE_KEY, SERIES
 
 _PAIR_DAY = ["base", "quote", "rate_date"]
 
@@ -15,8 +15,9 @@ def consensus(versions: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> Data
     """Exact median, extremes and spread of the feeds' positive rates in force, per pair and day."""
     votes = unpack_weeks(pack_weeks(versions)).where("rate > 0")
     others = [F.count("*").alias("n_feeds"), F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate")]
-    # A group has no more votes than versions, and versions are far cheaper to count.
-    crowded = find_crowded(versions, _PAIR_DAY, max_group_rows)
+    # A day has no more votes than its pair has feeds, or than it has versions. Both are cheaper to count.
+    popular_pairs = find_crowded(versions.select(*SERIES).distinct(), ["base", "quote"], max_group_rows)
+    crowded = find_crowded(popular_pairs.rows_of(versions), _PAIR_DAY, max_group_rows) if popular_pairs else None
     return aggregate_with_median(votes, _PAIR_DAY, "rate", others, crowded).select(
         *_PAIR_DAY,
         "n_feeds",

@@ -1,4 +1,7 @@
-"""Merging a batch of rows into a table's rows, by key. As in any join, a null in a key matches nothing."""
+"""Merging a batch of rows into a table's rows, by key. As in any join, a null in a key matches nothing.
+
+The batch is counted to choose the kind of join, and read more than once, so it should be cheap to read.
+"""
 
 from collections.abc import Sequence
 
@@ -6,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.operators.skew import look_up
+from ratemill.sizing import fits_broadcast
 
 
 def has_null(columns: Sequence[str]) -> Column:
@@ -13,14 +17,24 @@ def has_null(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
 
 
-def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``."""
-    return rows.join(others, list(key), "left_semi").to(rows.schema)
+def with_keys_of(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in the batch.
+
+    A small batch is broadcast, and Spark filters at the scan, even below an aggregate. A large one is
+    joined only after ``rows`` have been aggregated, so a hot key does no harm either way.
+    """
+    keys = batch.select(*key)
+    if fits_broadcast(keys.count()):
+        return rows.join(F.broadcast(keys), list(key), "left_semi").to(rows.schema)
+    return look_up(rows, keys.distinct().hint("merge"), key, "inner").to(rows.schema)
 
 
-def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``."""
-    return rows.join(others, list(key), "left_anti").to(rows.schema)
+def without_keys_of(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in the batch. If the batch is small, they are not shuffled."""
+    keys = batch.select(*key)
+    if fits_broadcast(keys.count()):
+        return rows.join(F.broadcast(keys), list(key), "left_anti").to(rows.schema)
+    return look_up(rows, keys.distinct().hint("merge"), key, "left_anti").to(rows.schema)
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -33,12 +47,8 @@ def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
 
 
 def shared_keys(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that both have, each once.
-
-    Spark broadcasts a small batch and filters the target as it reads it. For a large batch it removes
-    repeats before the shuffle, so a hot key does no harm either way.
-    """
-    return target.select(*key).distinct().join(batch.select(*key).distinct(), list(key), "left_semi")
+    """The keys that both have, each once."""
+    return with_keys_of(target.select(*key).distinct(), batch, key)
 
 
 def missing_rows(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.changes import percent_change
 from ratemill.functions.dates import DAYS_PER_WEEK, days_spanned, instant, week_start, with_each_day
 from ratemill.operators.merge import has_null
-from ratemill.operators.skew import look_up
+from ratemill.operators.skew import look_up_in_large
 from ratemill.operators.versions import each_weekday, pack_weeks
 from ratemill.schemas import (
     COMPLETED,
@@ -109,7 +109,7 @@ def _daily_winners(spans: DataFrame, versions: DataFrame) -> DataFrame:
     """
     mondays = F.sequence(F.unix_date(week_start("start_date")), F.unix_date("end_date"), F.lit(DAYS_PER_WEEK))
     weeks = spans.withColumn("monday", F.explode(mondays)).withColumn("first_week_day", F.date_from_unix_date("monday"))
-    matched = look_up(weeks, pack_weeks(versions).hint("merge"), [*SERIES, "first_week_day"])
+    matched = look_up_in_large(weeks, pack_weeks(versions), [*SERIES, "first_week_day"])
     return each_weekday(matched).where("rate_date BETWEEN start_date AND end_date")
 
 
@@ -195,7 +195,7 @@ def as_range_requests(gaps: DataFrame) -> DataFrame:
 def with_stored_flag(days: DataFrame, versions: DataFrame) -> DataFrame:
     """Add ``is_stored``: whether the series has any row for the day, even one without a rate."""
     located = days.withColumn("block", F.expr(_BLOCK))
-    joined = look_up(located, _stored_days(versions).hint("merge"), [*SERIES, "block"])
+    joined = look_up_in_large(located, _stored_days(versions), [*SERIES, "block"])
     return joined.selectExpr(*days.columns, f"coalesce(day_bits & {_DAY_BIT} != 0, false) AS is_stored")
 
 

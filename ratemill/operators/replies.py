@@ -1,4 +1,4 @@
-"""Judging the replies of a source, and sorting them into payloads and errors."""
+"""Classifying the replies of a source, and sorting them into payloads and errors."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,5 +55,5 @@ def _classified(replies: DataFrame) -> DataFrame:
         .when(reports_success("document"), "ok")
         .otherwise("refused")
     )
-    judged = with_document(replies, F.when(http_status == _HTTP_OK, F.col("body"))).withColumn("reason", reason)
-    return judged.withColumn("status", F.when(F.col("reason") == "ok", COMPLETED).otherwise(FAILED))
+    reasoned = with_document(replies, F.when(http_status == _HTTP_OK, F.col("body"))).withColumn("reason", reason)
+    return reasoned.withColumn("status", F.when(F.col("reason") == "ok", COMPLETED).otherwise(FAILED))

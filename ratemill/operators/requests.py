@@ -85,7 +85,7 @@ def unfinished_calls(checked: DataFrame, ledger: DataFrame) -> DataFrame:
         F.min("request_id").alias("owner_request_id"),
         F.min_by("ts_requested", "request_id").alias("ts_requested"),
     )
-    return with_ledger_status(wanted, ledger).where(F.col("initial_status") != COMPLETED)
+    return with_ledger_status(wanted, ledger, distinct=True).where(F.col("initial_status") != COMPLETED)
 
 
 def schedule_calls(calls: DataFrame, feeds: DataFrame) -> DataFrame:

@@ -7,12 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.sizing import fits_broadcast, fits_one_task
+
 # A group with more rows than this is never handed to a single task.
 MAX_GROUP_ROWS = 200_000
 
-# Up to this many crowded groups are broadcast; any more are joined by a shuffle.
-MAX_BROADCAST_GROUPS = 50_000
-
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The first row of each group, by a SQL sort order such as ``"updated_at DESC, rate"``.
@@ -24,13 +23,20 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFra
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows, any share of which may have one key, to an aggregate that has one row per key.
+    """Join rows, any share of which may have one key, to a modest aggregate that has one row per key.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle,
     and an aggregate on the join's keys does not. Passing a key through an expression that changes nothing
-    hides its partitioning, so that the aggregate, which is the small side, is shuffled afresh.
+    hides its partitioning, so that the aggregate is shuffled afresh.
     """
-    return rows.join(per_key.withColumn(keys[-1], F.coalesce(keys[-1], keys[-1])), list(keys), how)
+    return rows.join(per_key.withColumn(keys[-1], F.greatest(keys[-1], keys[-1])), list(keys), how)
+
+
+def look_up_in_large(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`look_up` in an aggregate that is too large to shuffle afresh unless a key really is hot."""
+    if not fits_one_task(rows) and find_crowded(rows, keys, MAX_GROUP_ROWS):
+        return look_up(rows, per_key.hint("merge"), keys)
+    return rows.join(per_key.hint("merge"), list(keys), "left")
 
 
 @dataclass(frozen=True)
@@ -43,7 +49,7 @@ class CrowdedGroups:
 
     def for_join(self, per_group: DataFrame) -> DataFrame:
         """Mark a table with one row per crowded group for broadcast, if there are few enough."""
-        return F.broadcast(per_group) if self.count <= MAX_BROADCAST_GROUPS else per_group
+        return F.broadcast(per_group) if fits_broadcast(self.count) else per_group
 
     def rows_of(self, rows: DataFrame) -> DataFrame:
         return look_up(rows, self.for_join(self.keys), self.keys.columns, "left_semi")

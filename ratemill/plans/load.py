@@ -47,7 +47,10 @@ def store_documents(warehouse: Warehouse, files: DataFrame) -> None:
 
 
 def set_malformed_aside(warehouse: Warehouse, files: DataFrame) -> None:
-    warehouse.quarantine("files").insert_missing(files.where("NOT is_json").drop("is_json"), FILE_KEY)
+    """Keep the text of the files that are not JSON, with the reason. The files stay where they are."""
+    reason = F.when(F.col("data") == "", "empty").otherwise("bad_json")
+    malformed = files.where("NOT is_json").select(*FILE_KEY, reason.alias("reason"), "data")
+    warehouse.quarantine("files").insert_missing(malformed, FILE_KEY)
 
 
 def store_quotes(warehouse: Warehouse, documents: DataFrame, merge: RateMerge = merge_newest) -> None:

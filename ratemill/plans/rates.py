@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from ratemill.operators import versions as version_ops
 from ratemill.operators.merge import has_null, missing_rows, upsert, with_merge_action
 from ratemill.schemas import RATE_KEY
-from ratemill.scratch import materialize
+from ratemill.scratch import materialize, staged
 from ratemill.sources.stored import StoredTable
 from ratemill.sources.warehouse import Warehouse
 
@@ -41,7 +41,8 @@ def merge_newest(table: StoredTable, batch: DataFrame) -> None:
 
 def replace_rates(table: StoredTable, batch: DataFrame) -> None:
     """Put the batch's latest version in place of whatever is stored under its key."""
-    table.upsert(version_ops.latest_versions(batch), RATE_KEY)
+    with staged(version_ops.latest_versions(batch)) as latest:
+        table.upsert(latest, RATE_KEY)
 
 
 def insert_new_rates(table: StoredTable, batch: DataFrame) -> DataFrame:

@@ -9,14 +9,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from ratemill.functions.dates import DAYS_PER_WEEK
 from ratemill.operators import incremental
 from ratemill.operators.periods import weekly_comparison, weekly_stats, with_run_time
 from ratemill.operators.versions import pack_weeks
 from ratemill.plans.rates import merge_versions, with_complete_keys
 from ratemill.schemas import SERIES, WEEKLY_KEY
 from ratemill.scratch import staged
-from ratemill.sources.stored import StoredTable
 from ratemill.sources.warehouse import Warehouse
 
 _STATS_KEY = [*SERIES, "first_week_day"]
@@ -66,7 +64,8 @@ def refresh_weekly_stats(
         table.replace(weekly_stats(pack_weeks(versions)).select(*_STATS_KEY, *measures))
         return
     with staged(incremental.changed_weeks(incremental.changed_since(versions, since))) as weeks:
-        stats = incremental.affected_weekly_stats(_before(_around_weeks(rates, weeks), until), weeks)
+        nearby = _before(rates.read_around(incremental.dates_around(weeks)), until)
+        stats = incremental.affected_weekly_stats(nearby, weeks)
         with staged(stats.select(*_STATS_KEY, *measures)) as rows:
             table.upsert(rows, _STATS_KEY)
 
@@ -75,16 +74,10 @@ def _refresh_weeks_of(
     warehouse: Warehouse, changes: DataFrame, run_time: datetime, until: datetime | None = None
 ) -> None:
     with staged(incremental.changed_weeks(changes)) as weeks:
-        versions = _before(_around_weeks(warehouse.table("rates"), weeks), until)
+        versions = _before(warehouse.table("rates").read_around(incremental.dates_around(weeks)), until)
         with staged(with_run_time(incremental.affected_weekly_rows(versions, weeks), run_time)) as rows:
             warehouse.table("weekly_comparison").upsert(rows, WEEKLY_KEY)
 
 
-def _around_weeks(rates: StoredTable, weeks: DataFrame) -> DataFrame:
-    """The stored months that hold the weeks and their neighbours, which span two months at most."""
-    outer_days = [-DAYS_PER_WEEK, 2 * DAYS_PER_WEEK - 1]
-    return rates.read_around(incremental.shifted(weeks, "first_week_day", outer_days, "rate_date"))
-
-
 def _before(versions: DataFrame, until: datetime | None) -> DataFrame:
     return versions if until is None else incremental.known_before(versions, until)

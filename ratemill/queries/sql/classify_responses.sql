@@ -1,3 +1,3 @@
--- uses: judged_replies
+-- uses: classified_replies
 SELECT response_id, process_name, extract_date, if(reason = 'ok', 'Completed', 'Failed') AS status, reason
-FROM judged_replies
+FROM classified_replies

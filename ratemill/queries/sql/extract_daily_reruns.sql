@@ -1,6 +1,6 @@
--- uses: requested_dates, judged_replies
+-- uses: requested_dates, classified_replies
 WITH first_success AS (
-    SELECT process_name, extract_date, min(turn) AS turn FROM judged_replies WHERE reason = 'ok' GROUP BY ALL
+    SELECT process_name, extract_date, min(turn) AS turn FROM classified_replies WHERE reason = 'ok' GROUP BY ALL
 ), needed AS (
     SELECT request_id, max(coalesce(turn, 8)) AS turn
     FROM requested_dates LEFT JOIN first_success USING (process_name, extract_date)

@@ -1,7 +1,7 @@
--- uses: judged_replies, quote_entries
+-- uses: classified_replies, quote_entries
 WITH landed AS (
     SELECT process_name, extract_date, arg_max(body, response_id) AS payload
-    FROM judged_replies
+    FROM classified_replies
     WHERE reason = 'ok'
     GROUP BY ALL
 )

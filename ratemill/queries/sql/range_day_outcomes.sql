@@ -6,4 +6,4 @@ SELECT request_id, rate_date,
 FROM (SELECT *, base || quote AS pair_key, rate_date AS extract_date, 1 AS turn FROM range_days WHERE is_pending)
 LEFT JOIN rates_in_force USING (process_name, base, quote, rate_date)
 LEFT JOIN first_quotes q USING (process_name, rate_date, pair_key)
-LEFT JOIN judged_replies USING (process_name, extract_date, turn)
+LEFT JOIN classified_replies USING (process_name, extract_date, turn)

@@ -4,6 +4,12 @@ from pyspark.sql import DataFrame
 
 MEGABYTE = 1024 * 1024
 
+# The most keys that are ever broadcast, which takes some 50 MB. Any more are joined by a shuffle.
+MAX_BROADCAST_ROWS = 500_000
+
+# Well below what one task reads, which leaves room for rows that unfold into many.
+ONE_TASK_BYTES = 8 * MEGABYTE
+
 _NOT_WORTH_A_SHUFFLE = 2 * MEGABYTE
 _ROW_GROUP = 128 * MEGABYTE
 
@@ -13,6 +19,16 @@ def size_in_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(n_rows: int) -> bool:
+    """Decide by counted rows: keys compress so well that the size of their files says little."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows come from so little data that it does not matter how their keys are spread."""
+    return size_in_bytes(rows) < ONE_TASK_BYTES
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread rows before costly work on each, if they lie in too few Parquet row groups to use every core.
 

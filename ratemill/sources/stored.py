@@ -32,7 +32,7 @@ from ratemill.storage import Folder
 SPLIT_FROM_BYTES = 128 * MEGABYTE
 
 _FULL, _APPEND, _MONTHS = "full", "append", "months"
-_MARKER = "_schema.json"
+_MARKER = "_written.json"
 _UNDATED = 0
 
 Months = frozenset[int]
@@ -102,7 +102,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns that the table lacks are added at its end."""
-        schema = self._schema(self._writes()) or rows.schema
+        schema = self._state(self._writes())[0] or rows.schema
         self._write(empty_table(self.spark, schema).unionByName(rows, allowMissingColumns=True), _APPEND)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -150,16 +150,20 @@ class StoredTable:
         folders = self._folder.glob(f"{write.folder}/month=*") if write.kind == _MONTHS else []
         return {int(folder.rpartition("=")[2]): folder for folder in folders}
 
-    def _schema(self, writes: list[_Write]) -> StructType | None:
+    def _state(self, writes: list[_Write]) -> tuple[StructType | None, bool]:
+        """The schema after the writes, and whether some rows still lie in the origin."""
         if not writes:
-            return self._first_schema
-        return StructType.fromJson(json.loads(self._folder.read_text(f"{writes[0].folder}/{_MARKER}")))
+            return self._first_schema, self._origin is not None
+        marker = json.loads(self._folder.read_text(f"{writes[0].folder}/{_MARKER}"))
+        return StructType.fromJson(marker["schema"]), marker["needs_origin"]
 
     def _read(self, wanted: Months | None) -> DataFrame:
         writes = self._live(self._writes())
-        schema = self._schema(writes)
+        schema, needs_origin = self._state(writes)
         if schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
+        if needs_origin and self._origin is None:
+            raise FileNotFoundError(f"{self.path} continues an input table, so it needs the same inputs")
 
         def scan(folders: list[str]) -> DataFrame:
             return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
@@ -175,7 +179,7 @@ class StoredTable:
         parts = [self._visible(scan(folders), wanted, gone) for gone, folders in unsplit.items()]
         if folders := [folder for month, folder in by_month.items() if wanted is None or month in wanted]:
             parts.append(scan(folders))
-        if self._origin is not None and all(write.kind != _FULL for write in writes):
+        if needs_origin:
             parts.append(self._visible(self._origin, wanted, frozenset(by_month)))
         if not parts:
             return empty_table(self.spark, schema)
@@ -223,4 +227,5 @@ class StoredTable:
             self._folder.create(f"{folder}/month={month}")
         if self._writes()[:1] != earlier[:1]:
             raise ConcurrentWrite(f"Another job wrote to {self.path} meanwhile; this write was not applied")
-        self._folder.publish_text(f"{folder}/{_MARKER}", rows.schema.json())
+        marker = {"schema": rows.schema.jsonValue(), "needs_origin": kind != _FULL and self._state(earlier)[1]}
+        self._folder.publish_text(f"{folder}/{_MARKER}", json.dumps(marker))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ratemill.operators.incremental import affected_daily_rows, neighbouring_days
+from ratemill.operators.incremental import affected_daily_rows, changed_weeks, dates_around
 from ratemill.plans.rates import merge_versions, with_complete_keys
 from ratemill.plans.refresh import apply_changes
 from ratemill.schemas import RATE_KEY, SERIES
@@ -27,14 +27,15 @@ def refresh_daily(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
     """Merge each batch into the rates, and its days and the days after them into ``daily_change``."""
     rates, daily = warehouse.table("rates"), warehouse.table("daily_change")
 
-    def repair_days(stored: DataFrame, changes: DataFrame) -> None:
-        with staged(affected_daily_rows(stored, changes)) as rows:
-            daily.upsert(rows, RATE_KEY)
+    def repair_days(changes: DataFrame) -> None:
+        with staged(changed_weeks(changes)) as weeks:
+            stored = rates.read_around(dates_around(weeks))
+            with staged(affected_daily_rows(stored, changes, weeks)) as rows:
+                daily.upsert(rows, RATE_KEY)
 
     def store(batch: DataFrame, _: int) -> None:
         changes = with_complete_keys(warehouse, batch)
-        stored = rates.read_around(neighbouring_days(changes))
-        side_by_side(warehouse.spark, lambda: merge_versions(rates, changes), lambda: repair_days(stored, changes))
+        side_by_side(warehouse.spark, lambda: merge_versions(rates, changes), lambda: repair_days(changes))
 
     return for_each_batch(warehouse, "daily_refresh", updates, store)
 

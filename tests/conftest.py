@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from ratemill import sizing
 from ratemill.session import build_session
 from ratemill.sources.stored import SPLIT_FROM_BYTES, StoredTable
 from ratemill.sources.warehouse import Warehouse
@@ -48,6 +49,12 @@ def split_from_bytes(request) -> int:
     return request.param
 
 
+@pytest.fixture(params=[sizing.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
+def either_join(request, monkeypatch) -> None:
+    """Runs a test with batches that are small enough to broadcast, and as if they were too large."""
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", request.param)
+
+
 @pytest.fixture
 def warehouse_with(spark, tmp_path):
     """Makes a warehouse that starts from the given rows, and treats its tables as large ones."""

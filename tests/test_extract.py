@@ -2,8 +2,17 @@ from pathlib import Path
 
 import pytest
 
+from ratemill.operators.replies import classify
 from ratemill.plans.daily_run import requests_to_report
-from ratemill.plans.extract import Extract, compact_ledger, run_daily, run_extract, take_in_requests, validate_requests
+from ratemill.plans.extract import (
+    Extract,
+    compact_ledger,
+    keep_errors,
+    run_daily,
+    run_extract,
+    take_in_requests,
+    validate_requests,
+)
 from ratemill.plans.retry import RetryPolicy, fetch_with_retry, retry_failed_dates
 from ratemill.sources.api import RecordedSource
 from ratemill.sources.warehouse import Warehouse
@@ -141,6 +150,13 @@ def test_daily_runs_fetch_only_open_dates_and_stop_when_all_are_done(warehouse_w
     assert rows_of(Extract(warehouse, NoMoreCalls(), moment("2025-07-17")).replies, "extract_date") == [(REFUSED,)]
 
 
+def test_a_new_failure_replaces_only_its_own_error_entry(spark, warehouse):
+    first = [(1, "feed", SHARED, None, 500, "first"), (2, "feed", REFUSED, None, 500, "first")]
+    for replies in (first, [(3, "feed", REFUSED, None, None, None, "second")]):
+        keep_errors(warehouse, classify(frame(spark, "api_responses", replies)))
+    assert rows_of(warehouse.read("errors"), "extract_date", "error_text") == [(SHARED, "first"), (REFUSED, "second")]
+
+
 def test_invalid_requests_are_quarantined_with_their_text(warehouse):
     validate_requests(warehouse, RUN_TIME)
     quarantined = rows_of(warehouse.quarantine("requests").read(), "request_id", "additional_info", "verdict")

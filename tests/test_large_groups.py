@@ -6,6 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from ratemill import sizing
 from ratemill.operators import market, monitoring, skew
 from ratemill.operators.conversion import with_known_rate
 from ratemill.operators.correlations import correlate_series
@@ -19,9 +20,8 @@ from tests.builders import frame, rows_of
 from tests.comparison import assert_matches_sql
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, skew.MAX_BROADCAST_GROUPS])
-def test_the_median_of_crowded_groups_is_exact(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", broadcast_limit)
+@pytest.mark.usefixtures("either_join")
+def test_the_median_of_crowded_groups_is_exact(spark):
     draw = random.Random(3)
     groups = {
         "even": [draw.lognormvariate(0, 5) for _ in range(30_000)],
@@ -39,14 +39,17 @@ def test_the_median_of_crowded_groups_is_exact(spark, monkeypatch, broadcast_lim
     assert rows_of(skew.aggregate_with_median(rows, ["name"], "x", [F.max("x")], crowded)) == expected
 
 
-def test_a_hot_key_of_a_lookup_is_split_over_several_tasks(spark):
+@pytest.mark.parametrize("look_up", [skew.look_up, skew.look_up_in_large])
+def test_a_hot_key_of_a_lookup_is_split_over_several_tasks(spark, monkeypatch, look_up):
+    monkeypatch.setattr(sizing, "ONE_TASK_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 10_000)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.shuffle.partitions", "64")
     rows = session.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS text")
-    counted = skew.look_up(rows, rows.groupBy("key").count(), ["key"])
+    counted = look_up(rows, rows.groupBy("key").count(), ["key"])
     assert sum(row["count"] for row in counted.collect()) == 30_000 * 30_000 + 60_000
     assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
 

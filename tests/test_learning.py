@@ -1,4 +1,4 @@
-"""The learned models are judged on held-out rows, and never see what they are to predict."""
+"""The learned models are scored on held-out rows, and never see what they are to predict."""
 
 import math
 
@@ -60,7 +60,7 @@ def test_without_training_weeks_the_forecast_is_the_last_close(spark, hostile):
 def test_every_later_call_gets_a_probability(spark, inputs):
     predictions = learning.predict_fetch_failure(spark, inputs)
     calls = f"""
-        SELECT response_id, reason <> 'ok' AS failed FROM ({statement("judged_replies")})
+        SELECT response_id, reason <> 'ok' AS failed FROM ({statement("classified_replies")})
         WHERE called_at >= TIMESTAMPTZ '2025-05-01 00:00:00+00'
     """
     assert_matches_sql(predictions.drop("p_failure"), inputs, calls)

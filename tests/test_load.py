@@ -39,7 +39,11 @@ def assert_load_is_complete(warehouse):
     assert rows_of(warehouse.read("raw_rates").where("data != '{}'")) == sorted(
         (filename, "2025-07-15", text) for filename, text in DOCUMENTS.items()
     )
-    assert rows_of(warehouse.quarantine("files").read(), "filename") == [(name,) for name in sorted(MALFORMED)]
+    assert rows_of(warehouse.quarantine("files").read(), "filename", "reason") == [
+        ("feed/cut.json", "bad_json"),
+        ("feed/empty.json", "empty"),
+        ("feed/latin.json", "bad_json"),
+    ]
     assert rows_of(warehouse.quarantine("quotes").read(), "reason", "pair_key", "data") == [
         ("bad_filename", None, DOCUMENTS["feed/notes.json"]),
         ("bad_pair", "usdgbp", DOCUMENTS["feed/2025-01-07.json"]),
@@ -127,6 +131,7 @@ def test_no_file_is_written_outside_the_landing_folder(spark, warehouse):
         (rates.insert_new_rates, [None, 1.0, 2.0]),
     ],
 )
+@pytest.mark.usefixtures("either_join")
 def test_each_way_of_merging_rates_can_be_repeated(spark, warehouse_with, merge, expected):
     stored = [("feed", "USD", quote, "2025-01-06", rate, "2025-02-01") for quote, rate in (("EUR", 1.0), ("MXN", 2.0))]
     older, newer = ("feed", "USD", "EUR", "2025-01-06", 3.0, "2025-01-07"), (*stored[1][:4], 4.0, "2025-03-01")

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ratemill import sizing
 from ratemill.cli import available_queries
 
 QUERIES = available_queries()
@@ -47,7 +48,8 @@ def plan_of(spark, sample):
 
 
 @pytest.mark.parametrize(("name", "budget"), SHUFFLE_BUDGETS.items())
-def test_a_report_is_distributed_and_stays_in_the_jvm(plan_of, name, budget):
+def test_a_report_is_distributed_and_stays_in_the_jvm(plan_of, monkeypatch, name, budget):
+    monkeypatch.setattr(sizing, "ONE_TASK_BYTES", 0)
     plan = plan_of(name)
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Broadcast|Python|InArrow", plan)
     assert plan.count("Exchange ") <= budget

@@ -53,6 +53,7 @@ def test_an_empty_table_has_the_first_mark(warehouse):
     assert high_watermark(warehouse.read("weekly_comparison").where("false")) == FIRST_WATERMARK
 
 
+@pytest.mark.usefixtures("either_join")
 def test_refreshes_and_batches_of_any_age_add_up_to_a_rebuild(spark, hostile, tmp_path, split_from_bytes):
     warehouse = Warehouse(spark, str(tmp_path), hostile, split_from_bytes=split_from_bytes)
     versions, updates = warehouse.read("rates"), warehouse.read("rate_updates")

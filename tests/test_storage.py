@@ -83,6 +83,15 @@ def test_a_write_that_was_overtaken_is_refused(table, monkeypatch):
     assert content(table) == [*FIRST_ROWS, ("c", JANUARY, "faster")]
 
 
+def test_a_table_is_never_read_without_the_origin_that_it_continues(spark, table):
+    table.append(batch(table, ("c", MARCH, "new")))
+    without_origin = StoredTable(spark, table.path)
+    with pytest.raises(FileNotFoundError, match="same inputs"):
+        without_origin.read()
+    table.replace(table.read())
+    assert content(without_origin) == [*FIRST_ROWS, ("c", MARCH, "new")]
+
+
 def test_new_columns_go_to_the_end_and_stay(table):
     table.upsert(batch(table, ("a", JANUARY, "new")).selectExpr("7 AS tries", "*"), TRACKING_KEY)
     table.append(batch(table, ("c", MARCH, "new")))
