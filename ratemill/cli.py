@@ -142,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, summary: str, action: Callable, choices: dict[str, Callable]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, formatter_class=argparse.RawDescriptionHelpFormatter)
         added.epilog = "\n".join(f"  {key:26}{choice.__doc__.splitlines()[0]}" for key, choice in choices.items())
-        added.add_argument("name", choices=choices or None, metavar="NAME", help=f"the {name} to take")
+        added.add_argument("name", choices=choices or None, metavar="NAME", help=f"which {name}")
         added.add_argument("--inputs", required=name == "query", help="folder of input tables, or catalog:<namespace>")
         added.add_argument("--master", help="Spark master, unless spark-submit has set one")
         added.set_defaults(action=action)

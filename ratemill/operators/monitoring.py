@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import (
@@ -94,12 +94,13 @@ def load_coverage(versions: DataFrame, precision: int = 14) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64(*SERIES), precision).alias("series"),
         F.hll_sketch_agg(F.xxhash64(*RATE_KEY), precision).alias("daily_rates"),
     )
-    periods = weekly.withColumn("period", F.explode(F.array(iso_date("week"), F.lit(_WHOLE_TABLE))))
-    return periods.groupBy("period").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("series")).alias("n_series"),
-        F.hll_sketch_estimate(F.hll_union_agg("daily_rates")).alias("n_daily_rates"),
-    )
+
+    def distinct(sketch: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(f"n_{sketch}")
+
+    figures = [F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), distinct("series"), distinct("daily_rates")]
+    overall = weekly.agg(F.lit(_WHOLE_TABLE).alias("period"), *figures)
+    return weekly.groupBy(iso_date("week").alias("period")).agg(*figures).unionByName(overall)
 
 
 def failure_bursts(failures: DataFrame, gap_seconds: int = INCIDENT_GAP_SECONDS) -> DataFrame:
@@ -123,11 +124,10 @@ def merge_incidents(parts: DataFrame, gap_seconds: int = INCIDENT_GAP_SECONDS) -
     """Join each feed's partial incidents that overlap or lie at most ``gap_seconds`` apart."""
     in_order = Window.partitionBy("process_name").orderBy("first_failure")
     failing_until = F.max("last_failure").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = parts.withColumn("after_lull", seconds_between(failing_until, "first_failure") > gap_seconds).withColumn(
-        "incident", F.count_if("after_lull").over(in_order)
-    )
     return (
-        numbered.select("*", F.posexplode("dates").alias("position", "extract_date"))
+        parts.withColumn("after_lull", seconds_between(failing_until, "first_failure") > gap_seconds)
+        .withColumn("incident", F.count_if("after_lull").over(in_order))
+        .select("*", F.posexplode("dates").alias("position", "extract_date"))
         .groupBy("process_name", "incident")
         .agg(
             F.min("first_failure").alias("first_failure"),
@@ -137,3 +137,8 @@ def merge_incidents(parts: DataFrame, gap_seconds: int = INCIDENT_GAP_SECONDS) -
         )
         .drop("incident")
     )
+
+
+def incident_alerts(incidents: DataFrame) -> DataFrame:
+    """The incidents as they are reported, with the number of dates that each affected."""
+    return incidents.withColumn("n_dates", F.size("dates").cast("long")).drop("dates")

@@ -17,6 +17,7 @@ from ratemill.functions.documents import (
     with_document,
 )
 from ratemill.functions.locations import date_of, process_of
+from ratemill.operators.skew import look_up
 from ratemill.schemas import FILE_KEY
 
 # A base and a quoted currency, three capitals each.
@@ -92,6 +93,12 @@ def with_quote_summary(documents: DataFrame, text: str) -> DataFrame:
     )
 
 
+def with_new_flag(raw: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add ``is_new``: whether a row's file was absent from an ``earlier`` state of the raw table."""
+    known = earlier.select(*FILE_KEY).distinct().withColumn("is_new", F.lit(False))
+    return look_up(raw, known, FILE_KEY).fillna({"is_new": True})
+
+
 def with_success_flag(raw: DataFrame) -> DataFrame:
     """Add ``success``: whether the document says that the source delivered."""
     return with_document(raw, "data").select(*raw.columns, reports_success("document").alias("success"))

@@ -13,7 +13,10 @@ from ratemill.scratch import materialize
 
 # A weekly log return beyond this is far likelier a slipped decimal or an inverted quote than a move.
 _PLAUSIBLE_RETURN = 0.25
-_FORECAST_FEATURES = ["last_return", "recent_return", "usual_return"]
+_FORECAST_FEATURES = ["last_return", "return_before", "drift"]
+
+# A young series is taken to move by 1% a week, and to have gone nowhere for the last quarter.
+_PRIOR_MOVE, _PRIOR_WEEKS = 0.01, 12
 
 _REGIME_FEATURES = ["flat_share", "move_size"]
 _KMEANS_STARTS = 20
@@ -38,15 +41,16 @@ def fit_trends(rates: DataFrame, min_days: int = 3, horizon_days: int = 7) -> Da
 def forecast_closes(closes: DataFrame, first_test_week: date) -> DataFrame:
     """Forecast each positive close from ``first_test_week`` on, with a model of the weeks before.
 
-    One linear model for all series predicts a week's log return from the series' earlier returns. It has
-    no intercept, so a pegged rate stays where it is. It is used only if, on the training weeks, it beats
-    repeating the last close.
+    One linear model for all series predicts a week's log return from the series' earlier returns. Errors
+    count relative to a series' usual move, so that wild series do not dictate the fit, and there is no
+    intercept, so that a pegged rate stays where it is. The model is used only if, on the training weeks,
+    it beats repeating the last close.
     """
     cases = materialize(_forecast_cases(closes))
     training = cases.where(F.col("first_week_day") < first_test_week)
     predicted = F.col("prev_close")
-    if not training.where("usual_return != 0 AND log_return != 0").isEmpty():
-        learner = LinearRegression(labelCol="log_return", fitIntercept=False, regParam=1e-6, solver="normal")
+    if not training.where("drift != 0 AND log_return != 0").isEmpty():
+        learner = LinearRegression(labelCol="log_return", weightCol="weight", fitIntercept=False, regParam=1e-8)
         model = learner.fit(training.withColumn("features", array_to_vector(F.array(*_FORECAST_FEATURES))))
         weights = zip(_FORECAST_FEATURES, model.coefficients.toArray().tolist(), strict=True)
         expected_return = sum(F.col(name) * weight for name, weight in weights)
@@ -96,16 +100,25 @@ def cluster_regimes(profiles: DataFrame, regimes: int = 4) -> DataFrame:
 
 def _forecast_cases(closes: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*SERIES).orderBy("first_week_day")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    n_earlier = F.count("*").over(earlier)
 
-    def mean_return(first: int) -> Column:
-        return F.coalesce(F.avg("log_return").over(in_order.rowsBetween(first, -1)), F.lit(0.0))
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0.0))
 
-    spans = zip(_FORECAST_FEATURES, (-1, -4, Window.unboundedPreceding), strict=True)
+    usual_move = (total(F.abs("log_return")) + _PRIOR_MOVE) / (n_earlier + 1)
     return (
         closes.where("last_val > 0 AND prev_last_val > 0")
         .withColumnsRenamed({"prev_last_val": "prev_close", "last_val": "actual_close"})
         .withColumn("log_return", _plausible(F.log("actual_close") - F.log("prev_close")))
-        .withColumns({name: mean_return(first) for name, first in spans})
+        .withColumns(
+            {
+                "last_return": F.lag("log_return", 1, 0.0).over(in_order),
+                "return_before": F.lag("log_return", 2, 0.0).over(in_order),
+                "drift": total(F.col("log_return")) / (n_earlier + _PRIOR_WEEKS),
+                "weight": F.pow(usual_move, -2.0),
+            }
+        )
     )
 
 

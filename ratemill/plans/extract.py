@@ -1,5 +1,6 @@
 """The daily extract: fetch the unfinished dates of pending requests, and record what happened."""
 
+import logging
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import cached_property
@@ -17,6 +18,8 @@ from ratemill.sources.warehouse import Warehouse
 # What a run stores, in order. Nothing is marked as completed before its payload is safe.
 STAGES = ("payloads", "ledger", "requests")
 
+logger = logging.getLogger(__name__)
+
 
 class Extract:
     """One run of the extract, identified by its run time.
@@ -55,8 +58,10 @@ class Extract:
         """Do the stages that are left, up to ``stop_after``. False means that nothing was pending."""
         stages = STAGES[: STAGES.index(stop_after) + 1]
         if not self._run.has_kept("requests") and self._pending().isEmpty():
+            logger.info("No request is pending")
             return False
-        for stage, step in zip(stages, (self._store_replies, self._update_ledger, self._settle_requests)):
+        steps = (self._store_replies, self._update_ledger, self._settle_requests)
+        for stage, step in zip(stages, steps, strict=False):
             self._run.once(stage, step)
         return True
 
@@ -83,7 +88,10 @@ class Extract:
 
 
 def run_extract(warehouse: Warehouse, source: Source, run_time: datetime) -> bool:
-    """Start or resume the extract of ``run_time``. With no request pending it writes nothing: False."""
+    """Fetch the unfinished dates of all pending requests, and record a status per date and request.
+
+    The same ``run_time`` resumes a run. With no request pending, nothing is written and False is returned.
+    """
     return Extract(warehouse, source, run_time).run()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.dates import in_utc, instant, with_each_day
 from ratemill.operators import ranges
 from ratemill.operators.replies import classify_with_quotes
+from ratemill.plans.refresh import refresh_weeks_of
 from ratemill.schemas import CALL_KEY, COMPLETED, RATE_KEY, TRACKING_KEY
 from ratemill.scratch import materialize
 from ratemill.session import side_by_side
@@ -58,14 +59,15 @@ class RangeRun:
     def run(self, stop_after: str = STAGES[-1]) -> None:
         """Do the stages that are left, up to ``stop_after``."""
         stages = STAGES[: STAGES.index(stop_after) + 1]
-        for stage, step in zip(stages, (self._store_rates, self._track_days, self._settle_requests)):
+        steps = (self._store_rates, self._track_days, self._settle_requests)
+        for stage, step in zip(stages, steps, strict=False):
             self._run.once(stage, step)
 
     def _store_rates(self) -> None:
         rates = ranges.fetched_rates(self.outcomes, self.run_time)
         side_by_side(
             self.warehouse.spark,
-            lambda: self.warehouse.table("rates").insert_missing(rates, RATE_KEY),
+            lambda: _insert_rates(self.warehouse, rates, self.run_time),
             lambda: _keep_payloads(self.warehouse, self.replies, self.run_time),
             lambda: quarantine_unusable(self.warehouse, self.requests),
         )
@@ -79,7 +81,7 @@ class RangeRun:
 
 
 def run_range_requests(warehouse: Warehouse, source: Source, run_time: datetime) -> DataFrame:
-    """Start or resume the run of ``run_time``, and return its result for each request."""
+    """Fetch and insert the days that pending range requests lack, and return each request's result."""
     job = RangeRun(warehouse, source, run_time)
     job.run()
     return job.results
@@ -112,7 +114,7 @@ def run_backfill(warehouse: Warehouse, source: Source, run_time: datetime) -> Da
     def store() -> None:
         side_by_side(
             warehouse.spark,
-            lambda: warehouse.table("rates").insert_missing(rates, RATE_KEY),
+            lambda: _insert_rates(warehouse, rates, run_time),
             lambda: warehouse.table("missing_days").replace(outcomes.where("rate IS NULL").drop("rate")),
             lambda: _keep_payloads(warehouse, replies, run_time),
         )
@@ -130,6 +132,13 @@ def _fetch(source: Source, days: DataFrame) -> DataFrame:
     return classify_with_quotes(source.fetch(ranges.calls_for(days)))
 
 
+def _insert_rates(warehouse: Warehouse, rates: DataFrame, run_time: datetime) -> None:
+    """Insert fetched rates. Their time may lie before the weekly table's mark, so it is told of them."""
+    warehouse.table("rates").insert_missing(rates, RATE_KEY)
+    if warehouse.table("weekly_comparison").exists():
+        refresh_weeks_of(warehouse, rates, run_time)
+
+
 def _keep_payloads(warehouse: Warehouse, replies: DataFrame, run_time: datetime) -> None:
     """Keep good payloads for tracing. They are not landed, since a load would take all their pairs."""
     good = replies.where(F.col("status") == COMPLETED)

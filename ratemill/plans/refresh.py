@@ -37,7 +37,7 @@ def refresh_weekly(warehouse: Warehouse, run_time: datetime, until: datetime | N
         return
     mark = incremental.high_watermark(weekly.read())
     changes = incremental.changed_since(_before(warehouse.read("rates"), until), mark)
-    _refresh_weeks_of(warehouse, changes, run_time, until)
+    refresh_weeks_of(warehouse, changes, run_time, until)
 
 
 def apply_changes(warehouse: Warehouse, updates: DataFrame, run_time: datetime) -> None:
@@ -45,7 +45,7 @@ def apply_changes(warehouse: Warehouse, updates: DataFrame, run_time: datetime)
     changes = with_complete_keys(warehouse, updates)
     merge_versions(warehouse.table("rates"), changes)
     if warehouse.table("weekly_comparison").exists():
-        _refresh_weeks_of(warehouse, changes, run_time)
+        refresh_weeks_of(warehouse, changes, run_time)
     else:
         rebuild_weekly(warehouse, run_time)
 
@@ -70,9 +70,10 @@ def refresh_weekly_stats(
             table.upsert(rows, _STATS_KEY)
 
 
-def _refresh_weeks_of(
+def refresh_weeks_of(
     warehouse: Warehouse, changes: DataFrame, run_time: datetime, until: datetime | None = None
 ) -> None:
+    """Rewrite the stored weekly rows that are affected by ``changes``, which the rates table holds already."""
     with staged(incremental.changed_weeks(changes)) as weeks:
         versions = _before(warehouse.table("rates").read_around(incremental.dates_around(weeks)), until)
         with staged(with_run_time(incremental.affected_weekly_rows(versions, weeks), run_time)) as rows:

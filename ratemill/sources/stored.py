@@ -12,6 +12,7 @@ table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -37,6 +38,8 @@ _UNDATED = 0
 
 Months = frozenset[int]
 
+logger = logging.getLogger(__name__)
+
 
 class ConcurrentWrite(RuntimeError):
     """Two jobs wrote to one table at the same time. The later one can simply be run again."""
@@ -229,3 +232,4 @@ class StoredTable:
             raise ConcurrentWrite(f"Another job wrote to {self.path} meanwhile; this write was not applied")
         marker = {"schema": rows.schema.jsonValue(), "needs_origin": kind != _FULL and self._state(earlier)[1]}
         self._folder.publish_text(f"{folder}/{_MARKER}", json.dumps(marker))
+        logger.info("Wrote %s/%s", self.path, folder)

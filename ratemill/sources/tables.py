@@ -21,9 +21,13 @@ class SchemaMismatch(ValueError):
 
 
 def has_table(spark: SparkSession, location: str, name: str) -> bool:
+    """Whether a table is at the location. A folder that does not exist is an error, not an empty one."""
     if location.startswith(_CATALOG):
         return spark.catalog.tableExists(_catalog_name(location, name))
-    return Folder(spark, location).has(f"{name}.parquet")
+    folder = Folder(spark, location)
+    if not folder.has("."):
+        raise FileNotFoundError(f"The input folder {location} does not exist")
+    return folder.has(f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:

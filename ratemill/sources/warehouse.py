@@ -1,5 +1,6 @@
 """The locations that jobs work on: tables, the landing folder, and each run's saved progress."""
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
 from functools import cached_property
@@ -31,6 +32,8 @@ _DATE_COLUMNS = {
     "failure_incidents": "last_failure",
 }
 
+logger = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Everything that jobs write, under one ``root``.
@@ -123,9 +126,11 @@ class Run:
     def once(self, name: str, step: Callable[[], object]) -> None:
         """Do a step unless it has finished before. A step cut short is done again, so it must bear that."""
         marker = f"{name}.done"
-        if not self._folder.has(marker):
-            step()
-            self._folder.publish_text(marker)
+        if self._folder.has(marker):
+            logger.info("Step %s of %s is done already", name, self._folder.path)
+            return
+        step()
+        self._folder.publish_text(marker)
 
     def _table(self, name: str) -> StoredTable:
         return StoredTable(self._spark, f"{self._folder.path}/{name}")

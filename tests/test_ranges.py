@@ -1,6 +1,7 @@
 import pytest
 
 from ratemill.plans.ranges import plan_backfill, run_backfill, run_range_requests
+from ratemill.plans.refresh import rebuild_weekly
 from ratemill.sources.api import RecordedSource
 from tests.builders import Stopped, moment, payload, rows_of
 
@@ -95,3 +96,9 @@ def test_a_backfill_inserts_what_comes_back_and_lists_the_rest(warehouse, source
     run_backfill(warehouse, source, RUN_TIME)
     assert run_backfill(warehouse, source, moment("2025-07-03 12:00")).isEmpty()
     assert stored_rates(warehouse) == [("MXN", STORED, None), ("MXN", QUOTED, 19.0)]
+
+
+def test_backfilled_rates_reach_the_weekly_table(warehouse, source):
+    rebuild_weekly(warehouse, RUN_TIME)
+    run_backfill(warehouse, source, RUN_TIME)
+    assert rows_of(warehouse.read("weekly_comparison"), "curr_first_week_day", "curr_last_val") == [(QUOTED, 19.0)]

@@ -146,6 +146,12 @@ def test_tables_can_come_from_a_catalog(spark):
     assert not has_table(spark, "catalog:global_temp", "feeds")
 
 
+def test_a_mistyped_input_folder_is_an_error(spark, tmp_path):
+    assert not has_table(spark, str(tmp_path), "rates")
+    with pytest.raises(FileNotFoundError, match="does not exist"):
+        has_table(spark, str(tmp_path / "mistyped"), "rates")
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
