@@ -25,7 +25,7 @@ ACCESS_KEYS_VARIABLE = "RATEMILL_ACCESS_KEYS"
 
 CHECKS_FAILED = 3
 
-# Each job takes whichever of warehouse, source, run_time and updates it names.
+# Each job takes whichever of warehouse, source, run_time, updates and rebuild it names.
 JOBS: dict[str, Callable] = {
     "daily": daily_run.requests_to_report,
     "take-in-requests": extract.take_in_requests,
@@ -100,6 +100,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
         "warehouse": lambda: warehouse,
         "source": lambda: _source(warehouse, arguments.recorded),
         "run_time": lambda: arguments.run_time,
+        "rebuild": lambda: arguments.rebuild,
         "updates": lambda: warehouse.read("rate_updates"),
     }
     job = JOBS[arguments.name]
@@ -163,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     midnight = datetime.combine(datetime.now(UTC), time.min, UTC)
     job.add_argument("--run-time", type=datetime.fromisoformat, default=midnight, help="default: last midnight UTC")
     job.add_argument("--recorded", action="store_true", help="answer calls from api_responses, not over HTTP")
+    job.add_argument("--rebuild", action="store_true", help="for models: build the weekly table afresh")
     stream.add_argument("--watch", help="folder in which the stream's Parquet files arrive")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; default: catch up, stop")
     return parser

@@ -4,7 +4,7 @@ A comparison row depends on its own period and the one before. So a change alter
 and of the next, and computing those takes three whole periods. The rows equal a full rebuild's.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -22,6 +22,7 @@ FIRST_WATERMARK = datetime(1990, 1, 1, tzinfo=UTC)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _WITH_NEIGHBOURS = (-DAYS_PER_WEEK, 0, DAYS_PER_WEEK)
+_WITH_NEXT = (0, DAYS_PER_WEEK)
 
 
 def high_watermark(table: DataFrame, column: str = "last_updated_run") -> datetime:
@@ -35,14 +36,16 @@ def changed_since(versions: DataFrame, mark: datetime) -> DataFrame:
     return versions.where(F.col("updated_at") >= instant(mark))
 
 
-def known_before(versions: DataFrame, moment: datetime) -> DataFrame:
-    """The versions as they stood just before a moment."""
-    return versions.where(F.col("updated_at") < instant(moment))
+def known_before(versions: DataFrame, moment: datetime | None) -> DataFrame:
+    """The versions as they stood just before a moment, or all of them. One without a time counts as old."""
+    if moment is None:
+        return versions
+    return versions.where(F.isnull("updated_at") | (F.col("updated_at") < instant(moment)))
 
 
-def changed_weeks(changes: DataFrame) -> DataFrame:
+def changed_weeks(changes: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Each series and week that holds a change."""
-    return changes.select(*SERIES, week_start("rate_date").alias("first_week_day")).distinct()
+    return changes.select(*keys, week_start("rate_date").alias("first_week_day")).distinct()
 
 
 def dates_around(weeks: DataFrame) -> DataFrame:
@@ -58,7 +61,14 @@ def affected_weekly_stats(versions: DataFrame, weeks: DataFrame) -> DataFrame:
 def affected_weekly_rows(versions: DataFrame, weeks: DataFrame) -> DataFrame:
     """The weekly comparison's rows whose current or previous week is among the changed ``weeks``."""
     needed = _near(pack_weeks(versions), "first_week_day", weeks, _WITH_NEIGHBOURS)
-    return _near(compare_weeks(weekly_stats(needed)), "curr_first_week_day", weeks, [0, DAYS_PER_WEEK])
+    return _near(compare_weeks(weekly_stats(needed)), "curr_first_week_day", weeks, _WITH_NEXT)
+
+
+def recompare_weeks(days: DataFrame, weeks: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Like :func:`affected_weekly_rows`, for any dated rows and the function that compares their weeks."""
+    dated = days.withColumn("first_week_day", week_start("rate_date"))
+    needed = _near(dated, "first_week_day", weeks, _WITH_NEIGHBOURS).drop("first_week_day")
+    return _near(compare(needed), "curr_first_week_day", weeks, _WITH_NEXT)
 
 
 def affected_daily_rows(stored: DataFrame, changes: DataFrame, weeks: DataFrame) -> DataFrame:
@@ -75,10 +85,12 @@ def affected_daily_rows(stored: DataFrame, changes: DataFrame, weeks: DataFrame)
 
 def _near(rows: DataFrame, week: str, changed: DataFrame, days: Sequence[int]) -> DataFrame:
     """The rows whose ``week`` lies one of ``days`` from a changed week of their series."""
-    return with_keys_of(rows, _shifted(changed, days, week), [*SERIES, week])
+    wanted = _shifted(changed, days, week)
+    return with_keys_of(rows, wanted, wanted.columns)
 
 
 def _shifted(weeks: DataFrame, days: Sequence[int], name: str) -> DataFrame:
     """Each week's series, once with its Monday moved by each of ``days``, under ``name``."""
     dates = ", ".join(f"date_add(first_week_day, {shift})" for shift in days)
-    return weeks.selectExpr(*SERIES, f"explode(array({dates})) AS {name}")
+    series = [column for column in weeks.columns if column != "first_week_day"]
+    return weeks.selectExpr(*series, f"explode(array({dates})) AS {name}")

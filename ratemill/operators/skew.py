@@ -70,7 +70,7 @@ def aggregate_with_median(
     keys: Sequence[str],
     value: str,
     others: Sequence[Column],
-    crowded: CrowdedGroups | None,
+    crowded: CrowdedGroups | None = None,
 ) -> DataFrame:
     """Per group, the ``others`` aggregates and ``median``, the exact median of the non-null values.
 

@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.operators.skew import aggregate_with_median
 from ratemill.schemas import SERIES
 from ratemill.scratch import materialize
 
@@ -78,12 +79,10 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 def movement_profiles(changes: DataFrame, min_changes: int = 10) -> DataFrame:
     """Per series, the share of days without a move and the size of its typical move, on a log scale."""
-    profiles = changes.groupBy(*SERIES).agg(
-        F.count("*").alias("n_changes"),
-        (F.count_if(F.col("change_pct") == 0) / F.count("*")).alias("flat_share"),
-        F.log1p(F.median(F.abs("change_pct"))).alias("move_size"),
-    )
-    return profiles.where(F.col("n_changes") >= min_changes)
+    moves = changes.withColumn("move", F.abs("change_pct"))
+    counts = [F.count("*").alias("n_changes"), (F.count_if(F.col("move") == 0) / F.count("*")).alias("flat_share")]
+    profiles = aggregate_with_median(moves, SERIES, "move", counts).where(F.col("n_changes") >= min_changes)
+    return profiles.select(*SERIES, "n_changes", "flat_share", F.log1p("median").alias("move_size"))
 
 
 def cluster_regimes(profiles: DataFrame, regimes: int = 4) -> DataFrame:

@@ -68,12 +68,10 @@ def currency_daily_change(wide: DataFrame, code: str) -> DataFrame:
     return paired.select("process_name", "prev_date", "date_val", previous, rate, change)
 
 
-def currency_weekly_comparison(wide: DataFrame, code: str) -> DataFrame:
-    """One currency's weekly comparison per process. Every dated row counts, repeated dates too."""
-    rates = wide.where("date_val IS NOT NULL").select(
-        "process_name", F.col("date_val").alias("rate_date"), F.col(wide_column(code)).alias("rate"), "updated_at"
-    )
-    return compare_weeks(weekly_stats_of_rows(rates, ["process_name"], repeated_dates=True), ["process_name"])
+def currency_rates(wide: DataFrame, code: str) -> DataFrame:
+    """One currency's column as ``rate`` by ``rate_date``, for every dated row."""
+    dated = wide.where("date_val IS NOT NULL")
+    return dated.selectExpr("process_name", "date_val AS rate_date", f"{wide_column(code)} AS rate", "updated_at")
 
 
 def profile_columns(wide: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) -> DataFrame:

@@ -1,9 +1,14 @@
-"""The models over the wide source. Staging and the report are views; the models between them are tables.
+"""The models over the wide source::
 
     rates_wide -> staged_rates_wide -+-> wide_daily_change
                                      +-> wide_weekly_comparison -> wide_weekly_report
+
+Staging and the report are views. Daily tables are rebuilt in every run. Weekly tables are built once and
+then kept current from their high-water mark; rows that were deleted, back-dated or given no time at all
+reach them only through a ``rebuild``.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,13 +16,19 @@ from pyspark.sql import DataFrame
 
 from ratemill.currencies import wide_column
 from ratemill.functions.changes import register_sql_functions
-from ratemill.operators import periods, quality, wide
+from ratemill.operators import incremental, periods, quality, wide
 from ratemill.plans.checks import SOURCE_RULES, WIDE_SOURCE_FRESHNESS, CheckReport, run_checks, weekly_rule
 from ratemill.schemas import SERIES
 from ratemill.scratch import staged
 from ratemill.session import side_by_side
+from ratemill.sizing import MEGABYTE, size_in_bytes
+from ratemill.sources.stored import StoredTable
 from ratemill.sources.warehouse import Warehouse
 
+_PROCESS = ["process_name"]
+_WEEK = "curr_first_week_day"
+_PARTITION_BYTES = 32 * MEGABYTE
+
 
 @dataclass(frozen=True)
 class ModelRun:
@@ -28,28 +39,33 @@ class ModelRun:
     freshness: DataFrame
 
 
-def run_models(warehouse: Warehouse, run_time: datetime) -> ModelRun:
+def run_models(warehouse: Warehouse, run_time: datetime, rebuild: bool = False) -> ModelRun:
     """Build every model for all currencies in dependency order, then run the checks."""
     register_sql_functions(warehouse.spark)
     source = staging_view(warehouse)
-    daily, weekly, freshness = map(warehouse.table, ["wide_daily_change", "wide_weekly_comparison", "freshness"])
+    weekly = warehouse.table("wide_weekly_comparison", date_column=_WEEK)
+
+    with staged(wide.latest_days(source)) as days:
+        # A process has one row per day here, so this one shuffle is even and serves a whole model.
+        partitions = _partitions_for(days)
 
-    with staged(wide.latest_days(source)) as latest:
-        # A process has one row per day here, and this one shuffle by process serves every later step.
-        days = latest.repartition(_shuffle_partitions(warehouse), "process_name")
-        comparison = periods.with_run_time(wide.weekly_comparison(days), run_time)
+        def compare(rows: DataFrame) -> DataFrame:
+            return periods.with_run_time(wide.weekly_comparison(rows.repartition(partitions, *_PROCESS)), run_time)
+
+        daily = wide.day_over_day(days.repartition(partitions, *_PROCESS))
         side_by_side(
             warehouse.spark,
-            lambda: daily.replace(wide.day_over_day(days)),
-            lambda: weekly.replace(comparison),
-            lambda: freshness.replace(quality.freshness(source, run_time, WIDE_SOURCE_FRESHNESS)),
+            lambda: warehouse.table("wide_daily_change").replace(daily),
+            lambda: _keep_weekly(weekly, SERIES, days, compare, rebuild),
+            lambda: warehouse.table("freshness").replace(quality.freshness(source, run_time, WIDE_SOURCE_FRESHNESS)),
         )
 
-    stored_weekly = weekly.read()
-    report = _as_view(periods.weekly_report(stored_weekly), "wide_weekly_report")
-    rules = [*SOURCE_RULES, weekly_rule(SERIES)]
-    checks = run_checks(warehouse, {"rates_wide": source, "weekly": stored_weekly}, rules)
-    return ModelRun(report, checks, freshness.read())
+    tables = {"rates_wide": source, "weekly": weekly.read()}
+    return ModelRun(
+        report=_as_view(periods.weekly_report(tables["weekly"]), "wide_weekly_report"),
+        checks=run_checks(warehouse, tables, [*SOURCE_RULES, weekly_rule(SERIES)]),
+        freshness=warehouse.read("freshness"),
+    )
 
 
 def staging_view(warehouse: Warehouse) -> DataFrame:
@@ -64,18 +80,43 @@ def build_currency_daily(warehouse: Warehouse, code: str) -> DataFrame:
     return table.read()
 
 
-def build_currency_weekly(warehouse: Warehouse, code: str, run_time: datetime) -> DataFrame:
-    """Rebuild and return one currency's weekly comparison, stored in order of week."""
-    comparison = periods.with_run_time(wide.currency_weekly_comparison(staging_view(warehouse), code), run_time)
-    table = warehouse.table(f"weekly_comparison_{wide_column(code)}")
-    table.replace(comparison.orderBy("prev_first_week_day", "process_name"))
+def build_currency_weekly(
+    warehouse: Warehouse, code: str, run_time: datetime, rebuild: bool = False, until: datetime | None = None
+) -> DataFrame:
+    """Build or refresh one currency's weekly comparison, in order of week, and return it.
+
+    With ``until``, source rows that were updated from then on are left for a later run.
+    """
+
+    def compare(rates: DataFrame) -> DataFrame:
+        stats = periods.weekly_stats_of_rows(rates, _PROCESS, repeated_dates=True)
+        comparison = periods.with_run_time(periods.compare_weeks(stats, _PROCESS), run_time)
+        return comparison.orderBy("prev_first_week_day", "process_name")
+
+    table = warehouse.table(f"weekly_comparison_{wide_column(code)}", date_column=_WEEK)
+    rates = incremental.known_before(wide.currency_rates(staging_view(warehouse), code), until)
+    _keep_weekly(table, _PROCESS, rates, compare, rebuild)
     return table.read()
 
 
 def check_currency_models(warehouse: Warehouse, code: str, run_time: datetime) -> CheckReport:
     """Build one currency's weekly comparison, and check it as stored together with the source."""
     tables = {"rates_wide": warehouse.read("rates_wide"), "weekly": build_currency_weekly(warehouse, code, run_time)}
-    return run_checks(warehouse, tables, [*SOURCE_RULES, weekly_rule(["process_name"])])
+    return run_checks(warehouse, tables, [*SOURCE_RULES, weekly_rule(_PROCESS)])
+
+
+def _keep_weekly(
+    table: StoredTable, series: Sequence[str], days: DataFrame, compare: Callable[[DataFrame], DataFrame], rebuild: bool
+) -> None:
+    if rebuild or not table.exists():
+        table.replace(compare(days))
+        return
+    changes = incremental.changed_since(days, incremental.high_watermark(table.read()))
+    with (
+        staged(incremental.changed_weeks(changes, _PROCESS)) as weeks,
+        staged(incremental.recompare_weeks(days, weeks, compare)) as rows,
+    ):
+        table.upsert(rows, [*series, _WEEK])
 
 
 def _as_view(rows: DataFrame, name: str) -> DataFrame:
@@ -83,6 +124,6 @@ def _as_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def _shuffle_partitions(warehouse: Warehouse) -> int:
-    """A fixed number, because Spark would size partitions by the wide rows and not by what they unfold to."""
-    return int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+def _partitions_for(days: DataFrame) -> int:
+    """More than Spark would choose, because it does not see that each row unfolds into one per currency."""
+    return max(days.sparkSession.sparkContext.defaultParallelism, size_in_bytes(days) // _PARTITION_BYTES)

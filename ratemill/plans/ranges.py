@@ -70,6 +70,7 @@ class RangeRun:
             lambda: _insert_rates(self.warehouse, rates, self.run_time),
             lambda: _keep_payloads(self.warehouse, self.replies, self.run_time),
             lambda: quarantine_unusable(self.warehouse, self.requests),
+            lambda: self.results,
         )
 
     def _track_days(self) -> None:

@@ -9,7 +9,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from ratemill.operators import incremental
+from ratemill.operators.incremental import (
+    affected_weekly_rows,
+    affected_weekly_stats,
+    changed_since,
+    changed_weeks,
+    dates_around,
+    high_watermark,
+    known_before,
+)
 from ratemill.operators.periods import weekly_comparison, weekly_stats, with_run_time
 from ratemill.operators.versions import pack_weeks
 from ratemill.plans.rates import merge_versions, with_complete_keys
@@ -22,7 +30,7 @@ _STATS_KEY = [*SERIES, "first_week_day"]
 
 def rebuild_weekly(warehouse: Warehouse, run_time: datetime, until: datetime | None = None) -> None:
     """Build the weekly comparison in full, from the versions before ``until`` or from all."""
-    comparison = weekly_comparison(_before(warehouse.read("rates"), until))
+    comparison = weekly_comparison(known_before(warehouse.read("rates"), until))
     warehouse.table("weekly_comparison").replace(with_run_time(comparison, run_time))
 
 
@@ -35,8 +43,8 @@ def refresh_weekly(warehouse: Warehouse, run_time: datetime, until: datetime | N
     if not weekly.exists():
         rebuild_weekly(warehouse, run_time, until)
         return
-    mark = incremental.high_watermark(weekly.read())
-    changes = incremental.changed_since(_before(warehouse.read("rates"), until), mark)
+    mark = high_watermark(weekly.read())
+    changes = changed_since(known_before(warehouse.read("rates"), until), mark)
     refresh_weeks_of(warehouse, changes, run_time, until)
 
 
@@ -59,13 +67,13 @@ def refresh_weekly_stats(
     the table is then null in all other rows.
     """
     rates, table = warehouse.table("rates"), warehouse.table("weekly_stats")
-    versions = _before(rates.read(), until)
+    versions = known_before(rates.read(), until)
     if since is None or not table.exists():
         table.replace(weekly_stats(pack_weeks(versions)).select(*_STATS_KEY, *measures))
         return
-    with staged(incremental.changed_weeks(incremental.changed_since(versions, since))) as weeks:
-        nearby = _before(rates.read_around(incremental.dates_around(weeks)), until)
-        stats = incremental.affected_weekly_stats(nearby, weeks)
+    with staged(changed_weeks(changed_since(versions, since))) as weeks:
+        nearby = known_before(rates.read_around(dates_around(weeks)), until)
+        stats = affected_weekly_stats(nearby, weeks)
         with staged(stats.select(*_STATS_KEY, *measures)) as rows:
             table.upsert(rows, _STATS_KEY)
 
@@ -74,11 +82,7 @@ def refresh_weeks_of(
     warehouse: Warehouse, changes: DataFrame, run_time: datetime, until: datetime | None = None
 ) -> None:
     """Rewrite the stored weekly rows that are affected by ``changes``, which the rates table holds already."""
-    with staged(incremental.changed_weeks(changes)) as weeks:
-        versions = _before(warehouse.table("rates").read_around(incremental.dates_around(weeks)), until)
-        with staged(with_run_time(incremental.affected_weekly_rows(versions, weeks), run_time)) as rows:
+    with staged(changed_weeks(changes)) as weeks:
+        versions = known_before(warehouse.table("rates").read_around(dates_around(weeks)), until)
+        with staged(with_run_time(affected_weekly_rows(versions, weeks), run_time)) as rows:
             warehouse.table("weekly_comparison").upsert(rows, WEEKLY_KEY)
-
-
-def _before(versions: DataFrame, until: datetime | None) -> DataFrame:
-    return versions if until is None else incremental.known_before(versions, until)

@@ -45,6 +45,15 @@ def weekly_comparison_usdmxn(spark: SparkSession, inputs: str, run_time: datetim
     return models.build_currency_weekly(Warehouse.temporary(spark, inputs), MAIN_CURRENCY, run_time)
 
 
+def refresh_weekly_usdmxn(
+    spark: SparkSession, inputs: str, first_build: datetime = FIRST_BUILD, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Build the peso's weekly comparison as of ``first_build``, refresh it incrementally, and return it."""
+    warehouse = Warehouse.temporary(spark, inputs)
+    models.build_currency_weekly(warehouse, MAIN_CURRENCY, first_build, until=first_build)
+    return models.build_currency_weekly(warehouse, MAIN_CURRENCY, run_time)
+
+
 def changed_since_watermark(spark: SparkSession, inputs: str, first_build: datetime = FIRST_BUILD) -> DataFrame:
     """Build the weekly table as of ``first_build``; returns the versions its next refresh would pick up."""
     warehouse = Warehouse.temporary(spark, inputs)

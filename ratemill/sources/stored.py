@@ -110,7 +110,10 @@ class StoredTable:
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, so that a repeated call adds nothing."""
-        self.append(missing_rows(rows, self.read_around(rows), key) if self.exists() else rows)
+        if not self.exists():
+            self.append(rows)
+        elif not rows.isEmpty():
+            self.append(missing_rows(rows, self.read_around(rows), key))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows that share a key with ``rows``, and insert the rest."""

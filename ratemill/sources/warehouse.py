@@ -73,13 +73,14 @@ class Warehouse:
     def backup(self) -> LandingFolder:
         return LandingFolder(self.spark, self._backup_path)
 
-    def table(self, name: str) -> StoredTable:
+    def table(self, name: str, date_column: str | None = None) -> StoredTable:
+        """The table of that name. Give the ``date_column`` to merge by, unless it is a standard table."""
         if name not in self._tables:
             self._tables[name] = StoredTable(
                 self.spark,
                 f"{self.root}/{name}",
                 origin=self.read_input(name),
-                date_column=_DATE_COLUMNS.get(name),
+                date_column=date_column or _DATE_COLUMNS.get(name),
                 schema=TABLES.get(name),
                 split_from_bytes=self._split_from_bytes,
             )

@@ -64,6 +64,27 @@ def test_the_model_run_leaves_tables_views_and_check_results(spark, hostile, tmp
     assert run.freshness.count() == 2
 
 
+def test_a_second_model_run_merges_only_the_changed_weeks(spark, warehouse_with):
+    def row(day, rate, updated_at):
+        return {"process_name": "feed", "date_val": day, "usdmxn": rate, "updated_at": updated_at}
+
+    mondays = ["2025-01-20", "2025-01-27", "2025-02-03", "2025-02-10", "2025-02-17"]
+    warehouse = warehouse_with(rates_wide=[row(day, 20.0, day) for day in mondays])
+    run_models(warehouse, moment("2025-03-01"))
+    warehouse.table("rates_wide").append(frame(spark, "rates_wide", [row("2025-01-27", 22.0, "2025-07-01")]))
+    run_models(warehouse, NOW)
+
+    merged = warehouse.read("wide_weekly_comparison")
+    assert rows_of(merged.where("quote = 'MXN'"), "curr_first_week_day", "diff_last_val", "run_timestamp") == [
+        ("2025-01-27", -2.0, "2025-07-16"),
+        ("2025-02-03", 2.0, "2025-07-16"),
+        ("2025-02-10", 0.0, "2025-03-01"),
+        ("2025-02-17", 0.0, "2025-07-16"),
+    ]
+    run_models(warehouse, NOW, rebuild=True)
+    assert_same_rows(merged, warehouse.read("wide_weekly_comparison").drop("run_timestamp"))
+
+
 def test_the_model_run_refuses_a_source_that_lacks_a_currency(spark, tmp_path):
     frame(spark, "rates_wide", []).drop("usdmxn").write.parquet(str(tmp_path / "rates_wide.parquet"))
     with pytest.raises(SchemaMismatch, match="usdmxn is missing"):
