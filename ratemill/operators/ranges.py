@@ -1,33 +1,18 @@
 """Requests for one currency pair over a range of days, both ends included. Codes must match exactly."""
 
-from datetime import date, datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.changes import percent_change
-from ratemill.functions.dates import DAYS_PER_WEEK, days_spanned, instant, week_start, with_each_day
+from ratemill.functions.dates import DAYS_PER_WEEK, days_spanned, week_start, with_each_day
 from ratemill.operators.merge import has_null
 from ratemill.operators.skew import look_up_in_large
 from ratemill.operators.versions import each_weekday, pack_weeks
-from ratemill.schemas import (
-    COMPLETED,
-    FAILED,
-    FAILURE,
-    PENDING,
-    RATE_KEY,
-    REQUESTED,
-    SERIES,
-    SUCCESS,
-    TRACKING_KEY,
-)
+from ratemill.schemas import PENDING, SERIES, TRACKING_KEY
 
 _PAIR = ["process_name", "base_currency", "target_currency"]
 _AS_SERIES = {"base_currency": "base", "target_currency": "quote"}
 
-_BLOCK = "shiftright(unix_date(rate_date), 6)"
-_DAY_BIT = "shiftleft(1L, unix_date(rate_date) & 63)"
-
 
 def pending(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("status").isin(*PENDING))
@@ -138,160 +123,3 @@ def merge_overlaps(requests: DataFrame) -> DataFrame:
         )
         .drop("run")
     )
-
-
-def missing_ranges(feeds: DataFrame, versions: DataFrame, last_day: date) -> DataFrame:
-    """The stretches of days that each configured pair lacks, from its feed's start up to ``last_day``.
-
-    Gaps are read off between the edges of the stored stretches, without spelling out a calendar.
-    ``new_pair`` marks series that have no rates at all.
-    """
-    configured = feeds.where(F.col("history_start") <= last_day).select(
-        "process_name",
-        "base",
-        F.explode(F.array_distinct(F.array_compact("quotes"))).alias("quote"),
-        "history_start",
-    )
-    # A stretch begins at a set bit whose lower neighbour is clear, and ends at one whose upper neighbour is.
-    edges = [
-        F.expr(f"sort_array(flatten(collect_list({_days_of(f'day_bits & ~{shift}(day_bits, 1)')}))) AS {name}")
-        for name, shift in (("firsts", "shiftleft"), ("lasts", "shiftrightunsigned"))
-    ]
-    stretches = _stored_days(versions).groupBy(*SERIES).agg(*edges)
-    gaps = configured.join(stretches, SERIES, "left").selectExpr(
-        *SERIES,
-        "history_start",
-        "firsts IS NULL AS new_pair",
-        "inline_outer(arrays_zip(array_prepend(lasts, date(NULL)), firsts)) AS (stored_before, stored_after)",
-    )
-    bounds = {
-        "start_date": F.greatest(F.date_add("stored_before", 1), "history_start"),
-        "end_date": F.least(F.date_sub("stored_after", 1), F.lit(last_day)),
-    }
-    n_days = days_spanned("start_date", "end_date").alias("n_days")
-    return gaps.withColumns(bounds).where("start_date <= end_date").select(*SERIES, *bounds, n_days, "new_pair")
-
-
-def _days_of(bits: str) -> str:
-    """SQL for the dates that the set bits of a block stand for."""
-    positions = f"filter(sequence(0, 63), position -> getbit({bits}, position) = 1)"
-    return f"transform({positions}, position -> date_from_unix_date(block * 64 + position))"
-
-
-def as_range_requests(gaps: DataFrame) -> DataFrame:
-    """A request for each missing stretch. The id is a digest of the stretch, so replanning repeats it."""
-    digest = F.sha2(F.to_json(F.struct(*SERIES, "start_date", "end_date")), 256)
-    return gaps.select(
-        F.concat(F.lit("backfill-"), digest).alias("request_id"),
-        "process_name",
-        F.col("base").alias("base_currency"),
-        F.col("quote").alias("target_currency"),
-        "start_date",
-        "end_date",
-        F.lit(REQUESTED).alias("status"),
-    )
-
-
-def with_stored_flag(days: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add ``is_stored``: whether the series has any row for the day, even one without a rate."""
-    located = days.withColumn("block", F.expr(_BLOCK))
-    joined = look_up_in_large(located, _stored_days(versions), [*SERIES, "block"])
-    return joined.selectExpr(*days.columns, f"coalesce(day_bits & {_DAY_BIT} != 0, false) AS is_stored")
-
-
-def _stored_days(versions: DataFrame) -> DataFrame:
-    """The days that each series has, as one bit per day in blocks of 64, which makes the shuffle tiny."""
-    return versions.groupBy(*SERIES, F.expr(f"{_BLOCK} AS block")).agg(F.expr(f"bit_or({_DAY_BIT}) AS day_bits"))
-
-
-def calls_for(days: DataFrame) -> DataFrame:
-    """One call per process and day, since one document serves all of a feed's pairs."""
-    return days.select("process_name", F.col("rate_date").alias("extract_date")).distinct()
-
-
-def with_fetched_rate(days: DataFrame, replies: DataFrame) -> DataFrame:
-    """Add the ``rate`` that each day's reply quotes for its pair, or else an ``error_message``."""
-    answers = replies.select(
-        "process_name",
-        F.col("extract_date").alias("rate_date"),
-        "response_id",
-        (F.col("status") == COMPLETED).alias("completed"),
-        "quotes",
-    )
-    error = (
-        F.when(F.col("response_id").isNull(), "no_reply")
-        .when(~F.col("completed"), "bad_reply")
-        .when(F.col("rate").isNull(), "no_quote")
-    )
-    return (
-        days.join(answers, ["process_name", "rate_date"], "left")
-        .withColumn("rate", F.try_element_at("quotes", F.concat("base", "quote")))
-        .select(*days.columns, "rate", error.alias("error_message"))
-    )
-
-
-def day_outcomes(days: DataFrame, replies: DataFrame) -> DataFrame:
-    """:func:`with_fetched_rate` for the days not yet stored; stored days have neither rate nor error."""
-    fetched = with_fetched_rate(days.where("NOT is_stored"), replies)
-    return fetched.unionByName(days.where("is_stored"), allowMissingColumns=True)
-
-
-def fetched_rates(outcomes: DataFrame, run_time: datetime) -> DataFrame:
-    """The rates that came back, each once, as rows of the rates table."""
-    rates = outcomes.where("rate IS NOT NULL").select(*RATE_KEY, "rate").distinct()
-    return rates.withColumn("updated_at", instant(run_time))
-
-
-def tracking_rows(outcomes: DataFrame) -> DataFrame:
-    """Success or failure, with the error text, for each request and day."""
-    status = F.when(F.col("error_message").isNull(), SUCCESS).otherwise(FAILURE)
-    return outcomes.select(*TRACKING_KEY, status.alias("status"), "error_message")
-
-
-def request_results(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Each request's new status and its days by outcome. An unusable request fails with no days."""
-    n_failed = F.count("error_message")
-    served = outcomes.groupBy("request_id").agg(
-        F.when(n_failed == 0, COMPLETED).otherwise(FAILED).alias("status"),
-        F.count_if("is_stored").alias("n_stored"),
-        F.count("rate").alias("n_fetched"),
-        n_failed.alias("n_failed"),
-    )
-    refused = unusable(requests).select("request_id", F.lit(FAILED).alias("status"))
-    return served.unionByName(refused, allowMissingColumns=True).fillna(0)
-
-
-def apply_statuses(requests: DataFrame, results: DataFrame) -> DataFrame:
-    """The request table with the results' statuses; other requests are unchanged."""
-    joined = requests.join(results.select("request_id", F.col("status").alias("outcome")), "request_id", "left")
-    return joined.withColumn("status", F.coalesce("outcome", "status")).select(*requests.columns)
-
-
-def progress(tracking: DataFrame, requests: DataFrame) -> DataFrame:
-    """How far each request has come, by the tracked days within its range. Also works on a stream.
-
-    A day's success outweighs any failure. Tries are first reduced to two sets of days per request, which
-    the calendar bounds however often a day is tried.
-    """
-    tracked = tracking.groupBy("request_id").agg(
-        F.collect_set("rate_date").alias("tried"),
-        F.collect_set(F.when(F.col("status") == SUCCESS, F.col("rate_date"))).alias("succeeded"),
-    )
-    tried, succeeded = (
-        F.expr(f"bigint(size(filter({days}, day -> day >= start_date AND day <= end_date)))")
-        for days in ("tried", "succeeded")
-    )
-    counted = tracked.join(usable(requests), "request_id").select(
-        "request_id",
-        "start_date",
-        days_spanned("start_date", "end_date").alias("days_wanted"),
-        succeeded.alias("days_succeeded"),
-        (tried - succeeded).alias("days_failed"),
-    )
-    settled_days = F.col("days_succeeded") + F.col("days_failed")
-    status = (
-        F.when(settled_days < F.col("days_wanted"), REQUESTED)
-        .when(F.col("days_failed") > 0, FAILED)
-        .otherwise(COMPLETED)
-    )
-    return counted.where(settled_days > 0).withColumn("status", status)

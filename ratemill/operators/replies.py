@@ -35,7 +35,10 @@ def payload_files(replies: DataFrame) -> DataFrame:
 
 
 def error_entries(replies: DataFrame) -> DataFrame:
-    """The whole text of the failed replies, of which each date must have at most one."""
+    """The whole text of the failed replies, of which each date must have at most one.
+
+    A reply counts as one failure, unless :func:`latest_per_outcome` has let it stand for several.
+    """
     n_failures = "n_replies" if "n_replies" in replies.columns else "1L"
     return replies.where(F.col("status") == FAILED).selectExpr(
         *CALL_KEY,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import in_utc, instant, with_each_day
-from ratemill.operators import ranges
+from ratemill.operators import gaps, ranges, tracking
 from ratemill.operators.replies import classify_with_quotes
 from ratemill.plans.refresh import refresh_weeks_of
 from ratemill.schemas import CALL_KEY, COMPLETED, RATE_KEY, TRACKING_KEY
@@ -40,7 +40,7 @@ class RangeRun:
     def days(self) -> DataFrame:
         """Every day of every usable request, and whether its rate was stored before the run."""
         wanted, rates = ranges.wanted_days(self.requests), self.warehouse.table("rates")
-        return self._run.keep("days", lambda: ranges.with_stored_flag(wanted, rates.read_around(wanted)))
+        return self._run.keep("days", lambda: gaps.with_stored_flag(wanted, rates.read_around(wanted)))
 
     @cached_property
     def replies(self) -> DataFrame:
@@ -49,12 +49,12 @@ class RangeRun:
     @cached_property
     def outcomes(self) -> DataFrame:
         """Each day with the rate that was fetched for it, or the reason why none was."""
-        return self._run.keep("outcomes", lambda: ranges.day_outcomes(self.days, self.replies))
+        return self._run.keep("outcomes", lambda: tracking.day_outcomes(self.days, self.replies))
 
     @cached_property
     def results(self) -> DataFrame:
         """Each request's new status, and its numbers of stored, fetched and failed days."""
-        return self._run.keep("results", lambda: ranges.request_results(self.requests, self.outcomes))
+        return self._run.keep("results", lambda: tracking.request_results(self.requests, self.outcomes))
 
     def run(self, stop_after: str = STAGES[-1]) -> None:
         """Do the stages that are left, up to ``stop_after``."""
@@ -64,7 +64,7 @@ class RangeRun:
             self._run.once(stage, step)
 
     def _store_rates(self) -> None:
-        rates = ranges.fetched_rates(self.outcomes, self.run_time)
+        rates = tracking.fetched_rates(self.outcomes, self.run_time)
         side_by_side(
             self.warehouse.spark,
             lambda: _insert_rates(self.warehouse, rates, self.run_time),
@@ -74,11 +74,11 @@ class RangeRun:
         )
 
     def _track_days(self) -> None:
-        self.warehouse.table("date_tracking").upsert(ranges.tracking_rows(self.outcomes), TRACKING_KEY)
+        self.warehouse.table("date_tracking").upsert(tracking.tracking_rows(self.outcomes), TRACKING_KEY)
 
     def _settle_requests(self) -> None:
         table = self.warehouse.table("range_requests")
-        table.rewrite(self.requests, lambda rows: ranges.apply_statuses(rows, self.results))
+        table.rewrite(self.requests, lambda rows: tracking.apply_statuses(rows, self.results))
 
 
 def run_range_requests(warehouse: Warehouse, source: Source, run_time: datetime) -> DataFrame:
@@ -95,9 +95,9 @@ def quarantine_unusable(warehouse: Warehouse, requests: DataFrame) -> None:
 
 def plan_backfill(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """File a range request for each stretch that a configured pair lacks, and return the stretches."""
-    gaps = materialize(_missing_ranges(warehouse, run_time))
-    warehouse.table("range_requests").insert_missing(ranges.as_range_requests(gaps), ["request_id"])
-    return gaps
+    stretches = materialize(_missing_ranges(warehouse, run_time))
+    warehouse.table("range_requests").insert_missing(gaps.as_range_requests(stretches), ["request_id"])
+    return stretches
 
 
 def run_backfill(warehouse: Warehouse, source: Source, run_time: datetime) -> DataFrame:
@@ -106,11 +106,11 @@ def run_backfill(warehouse: Warehouse, source: Source, run_time: datetime) -> Da
     The days that stay missing are listed in ``missing_days``, with the reason.
     """
     run = warehouse.run("backfill", run_time)
-    gaps = run.keep("gaps", lambda: _missing_ranges(warehouse, run_time))
-    days = with_each_day(gaps, "rate_date", "start_date", "end_date").select(*RATE_KEY)
+    stretches = run.keep("gaps", lambda: _missing_ranges(warehouse, run_time))
+    days = with_each_day(stretches, "rate_date", "start_date", "end_date").select(*RATE_KEY)
     replies = run.keep("replies", lambda: _fetch(source, days))
-    outcomes = run.keep("outcomes", lambda: ranges.with_fetched_rate(days, replies))
-    rates = ranges.fetched_rates(outcomes, run_time)
+    outcomes = run.keep("outcomes", lambda: tracking.with_fetched_rate(days, replies))
+    rates = tracking.fetched_rates(outcomes, run_time)
 
     def store() -> None:
         side_by_side(
@@ -126,11 +126,11 @@ def run_backfill(warehouse: Warehouse, source: Source, run_time: datetime) -> Da
 
 def _missing_ranges(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     yesterday = in_utc(run_time).date() - timedelta(days=1)
-    return ranges.missing_ranges(warehouse.read("feeds"), warehouse.read("rates"), yesterday)
+    return gaps.missing_ranges(warehouse.read("feeds"), warehouse.read("rates"), yesterday)
 
 
 def _fetch(source: Source, days: DataFrame) -> DataFrame:
-    return classify_with_quotes(source.fetch(ranges.calls_for(days)))
+    return classify_with_quotes(source.fetch(tracking.calls_for(days)))
 
 
 def _insert_rates(warehouse: Warehouse, rates: DataFrame, run_time: datetime) -> None:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratemill.sizing import PARQUET_OPTIONS
 from ratemill.storage import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -79,5 +80,5 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
 
 
 def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

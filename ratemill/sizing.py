@@ -10,8 +10,11 @@ MAX_BROADCAST_ROWS = 500_000
 # Well below what one task reads, which leaves room for rows that unfold into many.
 ONE_TASK_BYTES = 8 * MEGABYTE
 
+# Rates compress so well that a default row group would hold millions, all for one task to read.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "250000"}
+
 _NOT_WORTH_A_SHUFFLE = 2 * MEGABYTE
-_ROW_GROUP = 128 * MEGABYTE
+_DEFAULT_ROW_GROUP = 128 * MEGABYTE
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -35,6 +38,6 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     Large tables, which have row groups enough, are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not rows.isStreaming and _NOT_WORTH_A_SHUFFLE < size_in_bytes(rows) < cores * _ROW_GROUP:
+    if not rows.isStreaming and _NOT_WORTH_A_SHUFFLE < size_in_bytes(rows) < cores * _DEFAULT_ROW_GROUP:
         return rows.repartition(cores)
     return rows

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from ratemill.functions.dates import utc_date
 from ratemill.operators.merge import missing_rows, upsert
-from ratemill.sizing import MEGABYTE, size_in_bytes
+from ratemill.sizing import MEGABYTE, PARQUET_OPTIONS, size_in_bytes
 from ratemill.sources.tables import empty_table
 from ratemill.storage import Folder
 
@@ -228,7 +228,7 @@ class StoredTable:
             writer = by_month.write.partitionBy("month")
         else:
             writer = rows.write
-        writer.parquet(f"{self.path}/{folder}")
+        writer.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{folder}")
         for month in months:
             self._folder.create(f"{folder}/month={month}")
         if self._writes()[:1] != earlier[:1]:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ratemill.operators import ranges
 from ratemill.operators.monitoring import INCIDENT_GAP_SECONDS, failure_bursts, merge_incidents
 from ratemill.operators.replies import classify
+from ratemill.operators.tracking import progress
 from ratemill.schemas import CALL_KEY, FAILED
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming.runner import for_each_batch
@@ -15,8 +15,8 @@ from ratemill.streaming.runner import for_each_batch
 def request_progress(warehouse: Warehouse, tracking: DataFrame) -> DataStreamWriter:
     """Keep ``request_progress``: each range request's days by outcome, settled once all have one."""
     table = warehouse.table("request_progress")
-    progress = ranges.progress(tracking, warehouse.read("range_requests"))
-    writer = for_each_batch(warehouse, "request_progress", progress, lambda rows, _: table.upsert(rows, ["request_id"]))
+    totals = progress(tracking, warehouse.read("range_requests"))
+    writer = for_each_batch(warehouse, "request_progress", totals, lambda rows, _: table.upsert(rows, ["request_id"]))
     return writer.outputMode("update")
 
 

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ratemill.operators import ranges
 from ratemill.operators.daily import day_over_day
 from ratemill.operators.periods import weekly_comparison
+from ratemill.operators.tracking import progress
 from ratemill.operators.versions import latest_versions
 from ratemill.plans.load import run_load
 from ratemill.schemas import RATE_KEY
@@ -124,9 +124,9 @@ def test_the_board_keeps_the_newest_usable_rate_and_counts_each_row_once(warehou
 
 def test_progress_equals_that_of_all_rows_at_once(spark, warehouse_with, stream_rows):
     warehouse, tracking = warehouse_with(range_requests=TABLES["range_requests"]), TABLES["date_tracking"]
-    progress = stream_rows(warehouse, monitoring.request_progress, "date_tracking", dealt(tracking), "request_progress")
-    at_once = ranges.progress(frame(spark, "date_tracking", tracking), warehouse.read("range_requests"))
-    assert_same_rows(progress, at_once)
+    streamed = stream_rows(warehouse, monitoring.request_progress, "date_tracking", dealt(tracking), "request_progress")
+    at_once = progress(frame(spark, "date_tracking", tracking), warehouse.read("range_requests"))
+    assert_same_rows(streamed, at_once)
 
 
 def test_a_late_failure_joins_two_incidents_across_the_turn_of_a_month(warehouse_with, stream_rows):
