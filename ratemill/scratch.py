@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,8 +42,12 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratemill-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="ratemill-")
 
 
 _scratch_by_folder: dict[str, _Scratch] = {}
@@ -60,25 +65,27 @@ def scratch_path(spark: SparkSession) -> str:
     return _scratch(spark).new_path()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] = PARQUET_OPTIONS) -> DataFrame:
     """Compute ``rows`` once and read them back.
 
     Besides cutting the lineage, this tells Spark their true size, so it broadcasts them only if small.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession), rows.sparkSession)
+    return _write_and_read(rows, scratch_path(rows.sparkSession), rows.sparkSession, options)
 
 
 @contextmanager
-def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+def staged(
+    rows: DataFrame, reader: SparkSession | None = None, options: Mapping[str, str] = PARQUET_OPTIONS
+) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but only for the length of a block, so long-running jobs leave nothing.
 
     ``reader`` is the session to read the rows back in, if not their own.
     """
     spark = reader or rows.sparkSession
     with _scratch(spark).borrowed_path() as path:
-        yield _write_and_read(rows, path, spark)
+        yield _write_and_read(rows, path, spark, options)
 
 
-def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+def _write_and_read(rows: DataFrame, path: str, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
