@@ -6,7 +6,6 @@ and would have to open every file before a join could tell which are new.
 """
 
 import posixpath
-import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.functions.locations import is_document_name
-from ratemill.storage import Folder
+from ratemill.storage import Folder, connect
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -59,7 +58,7 @@ class LandingFolder:
 
     def move_to(self, target: "LandingFolder", files: DataFrame) -> None:
         """Move each ``filename`` to its ``new_name`` in ``target``, which must be on the same storage."""
-        (storage, _), (target_storage, target_root) = _connect(self.uri), _connect(target.uri)
+        (storage, _), (target_storage, target_root) = connect(self.uri), connect(target.uri)
         if not storage.equals(target_storage):
             raise ValueError(f"{target.path} is not on the same storage as {self.path}")
         self._for_each(files.select("filename", F.concat(F.lit(f"{target_root}/"), "new_name")), _move_file)
@@ -69,7 +68,7 @@ class LandingFolder:
         uri = self.uri
 
         def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-            storage, root = _connect(uri)
+            storage, root = connect(uri)
             for batch in batches:
                 for filename, value in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
                     action(storage, _inside(root, filename), value)
@@ -83,11 +82,6 @@ def _spread(files: DataFrame) -> DataFrame:
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "filename")
 
 
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
-    storage, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    return storage, root.rstrip("/")
-
-
 def _inside(root: str, filename: str) -> str:
     if {"", ".", ".."} & set(filename.split("/")):
         raise ValueError(f"{filename!r} does not name a file inside the folder")
@@ -111,12 +105,12 @@ def _list(storage: fs.FileSystem, root: str, folders: list[str], recursive: bool
 
 
 def _list_top_level(uri: str) -> Iterator[pa.RecordBatch]:
-    storage, root = _connect(uri)
+    storage, root = connect(uri)
     yield _list(storage, root, [root], recursive=False)
 
 
 def _list_below(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    storage, root = _connect(uri)
+    storage, root = connect(uri)
     for batch in _in_slices(batches):
         yield batch
         folders = batch.filter(batch["is_folder"])["filename"].to_pylist()
@@ -124,7 +118,7 @@ def _list_below(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _read_files(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    storage, root = _connect(uri)
+    storage, root = connect(uri)
     for batch in _in_slices(batches):
         contents = [_read_file(storage, _inside(root, name)) for name in batch["filename"].to_pylist()]
         yield batch.append_column("content", pa.array(contents, pa.binary()))

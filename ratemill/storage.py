@@ -1,8 +1,17 @@
 """Folder listings and marker files, on whichever file system Spark itself reads and writes."""
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def connect(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system for an address, and the path in it. This is how tasks reach files."""
+    storage, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return storage, path.rstrip("/")
+
+
 class Folder:
     """A folder reached through the session's Hadoop settings, so any Spark path works."""
 
