@@ -7,13 +7,13 @@ import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, time
+from datetime import UTC, datetime, time, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill import queries
-from ratemill.plans import checks, daily_run, extract, load, models, ranges, refresh, retry
+from ratemill.plans import checks, daily_run, extract, load, models, publishing, ranges, refresh, retention, retry
 from ratemill.session import build_session
 from ratemill.sources.api import HttpClient, HttpSource, RecordedSource, Source
 from ratemill.sources.tables import save_table
@@ -25,7 +25,7 @@ ACCESS_KEYS_VARIABLE = "RATEMILL_ACCESS_KEYS"
 
 CHECKS_FAILED = 3
 
-# Each job takes whichever of warehouse, source, run_time, updates and rebuild it names.
+# Each job is given those settings of the command line that its parameters name.
 JOBS: dict[str, Callable] = {
     "daily": daily_run.requests_to_report,
     "take-in-requests": extract.take_in_requests,
@@ -38,12 +38,15 @@ JOBS: dict[str, Callable] = {
     "rebuild-weekly": refresh.rebuild_weekly,
     "apply-changes": refresh.apply_changes,
     "models": models.run_models,
+    "load-to-models": models.load_to_models,
+    "publish-models": publishing.publish_fresh_models,
     "quarantine-source": checks.quarantine_source_rows,
     "range-requests": ranges.run_range_requests,
     "plan-backfill": ranges.plan_backfill,
     "backfill": ranges.run_backfill,
     "validate-requests": extract.validate_requests,
     "compact-ledger": extract.compact_ledger,
+    "archive-versions": retention.archive_old_versions,
 }
 
 # Each stream with the table whose rows it reads; None stands for the landing folder's documents.
@@ -79,16 +82,21 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    return _deliver(available_queries()[arguments.name](spark, arguments.inputs), arguments.output)
+    if not (arguments.inputs or arguments.warehouse):
+        raise SystemExit("A query needs --inputs, --warehouse or both")
+    tables = _warehouse(spark, arguments) if arguments.warehouse else arguments.inputs
+    return _deliver(available_queries()[arguments.name](spark, tables), arguments)
 
 
 def _read_table(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    return _deliver(_warehouse(spark, arguments).read(arguments.name), arguments.output)
+    return _deliver(_warehouse(spark, arguments).read(arguments.name), arguments)
 
 
-def _deliver(rows: DataFrame, output: str | None) -> int:
-    if output:
-        save_table(rows, output)
+def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> int:
+    if arguments.output:
+        save_table(rows, arguments.output)
+    elif arguments.publish:
+        publishing.publish(rows, arguments.publish)
     else:
         rows.show()
     return 0
@@ -98,17 +106,24 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     warehouse = _warehouse(spark, arguments)
     suppliers = {
         "warehouse": lambda: warehouse,
-        "source": lambda: _source(warehouse, arguments.recorded),
+        "source": lambda: _source(warehouse, arguments),
+        "policy": lambda: retry.RetryPolicy(arguments.max_calls) if arguments.max_calls else retry.DEFAULT_POLICY,
         "run_time": lambda: arguments.run_time,
-        "rebuild": lambda: arguments.rebuild,
+        "incremental": lambda: arguments.incremental,
+        "target": lambda: arguments.target,
+        "retention": lambda: timedelta(days=arguments.keep_days),
         "updates": lambda: warehouse.read("rate_updates"),
     }
     job = JOBS[arguments.name]
     outcome = job(**{name: suppliers[name]() for name in inspect.signature(job).parameters if name in suppliers})
     if isinstance(outcome, models.ModelRun):
         outcome.checks.results.show()
-        return 0 if outcome.checks.passed else CHECKS_FAILED
-    return 0
+        outcome.freshness.groupBy("status").count().show()
+    elif isinstance(outcome, publishing.Publication):
+        outcome.summary.orderBy("freshness").show()
+    else:
+        return 0
+    return 0 if outcome.passed else CHECKS_FAILED
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -130,10 +145,15 @@ def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     )
 
 
-def _source(warehouse: Warehouse, recorded: bool) -> Source:
-    if recorded:
-        return RecordedSource(warehouse.read("api_responses"))
-    return HttpSource(warehouse.read("feeds"), HttpClient(json.loads(os.environ.get(ACCESS_KEYS_VARIABLE, "{}"))))
+def _source(warehouse: Warehouse, arguments: argparse.Namespace) -> Source:
+    if arguments.recorded:
+        source = RecordedSource(warehouse.read("api_responses"))
+    else:
+        source = HttpSource(warehouse.read("feeds"), HttpClient(json.loads(os.environ.get(ACCESS_KEYS_VARIABLE, "{}"))))
+    if not arguments.max_calls or JOBS[arguments.name] is retry.retry_failed_dates:
+        return source
+    policy = retry.RetryPolicy(arguments.max_calls)
+    return retry.RetryingSource(warehouse, source, arguments.name, arguments.run_time, policy)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -144,7 +164,10 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, formatter_class=argparse.RawDescriptionHelpFormatter)
         added.epilog = "\n".join(f"  {key:26}{choice.__doc__.splitlines()[0]}" for key, choice in choices.items())
         added.add_argument("name", choices=choices or None, metavar="NAME", help=f"which {name}")
-        added.add_argument("--inputs", required=name == "query", help="folder of input tables, or catalog:<namespace>")
+        added.add_argument("--inputs", help="folder of input tables, or catalog:<namespace>")
+        added.add_argument("--warehouse", required=name != "query", help="folder that holds everything the jobs write")
+        added.add_argument("--landing", help="default: <warehouse>/landing")
+        added.add_argument("--backup", help="default: <warehouse>/backup")
         added.add_argument("--master", help="Spark master, unless spark-submit has set one")
         added.set_defaults(action=action)
         return added
@@ -155,16 +178,17 @@ def _parser() -> argparse.ArgumentParser:
     table = command("table", "show or save a table of the warehouse", _read_table, {})
 
     for reader in (query, table):
-        reader.add_argument("--output", help="new folder, or catalog:<table>; otherwise the first rows are shown")
-    for user in (job, stream, table):
-        user.add_argument("--warehouse", required=True, help="folder that holds everything the jobs write")
-        user.add_argument("--landing", help="default: <warehouse>/landing")
-        user.add_argument("--backup", help="default: <warehouse>/backup")
+        delivery = reader.add_mutually_exclusive_group()
+        delivery.add_argument("--output", help="new folder, or catalog:<table>; otherwise the first rows are shown")
+        delivery.add_argument("--publish", help="folder whose published contents the rows become, as often as needed")
 
     midnight = datetime.combine(datetime.now(UTC), time.min, UTC)
     job.add_argument("--run-time", type=datetime.fromisoformat, default=midnight, help="default: last midnight UTC")
     job.add_argument("--recorded", action="store_true", help="answer calls from api_responses, not over HTTP")
-    job.add_argument("--rebuild", action="store_true", help="for models: build the weekly table afresh")
+    job.add_argument("--max-calls", type=int, help="call a failing date up to so many times, with backoff")
+    job.add_argument("--incremental", action="store_true", help="for models: refresh the weekly table from its mark")
+    job.add_argument("--target", help="where daily and publish-models publish, and archive-versions archives")
+    job.add_argument("--keep-days", type=int, default=retention.DEFAULT_RETENTION.days, help="for archive-versions")
     stream.add_argument("--watch", help="folder in which the stream's Parquet files arrive")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; default: catch up, stop")
     return parser

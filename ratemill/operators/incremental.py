@@ -48,27 +48,20 @@ def changed_weeks(changes: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame
     return changes.select(*keys, week_start("rate_date").alias("first_week_day")).distinct()
 
 
-def dates_around(weeks: DataFrame) -> DataFrame:
-    """The first and last ``rate_date`` of the three weeks around each; no whole month lies in between."""
-    return _shifted(weeks, [-DAYS_PER_WEEK, 2 * DAYS_PER_WEEK - 1], "rate_date")
-
-
 def affected_weekly_stats(versions: DataFrame, weeks: DataFrame) -> DataFrame:
     """The stats of the changed ``weeks``, each from all its versions."""
-    return weekly_stats(_near(pack_weeks(versions), "first_week_day", weeks, [0]))
+    return weekly_stats(pack_weeks(_dated_near(versions, weeks, [0])))
 
 
 def affected_weekly_rows(versions: DataFrame, weeks: DataFrame) -> DataFrame:
     """The weekly comparison's rows whose current or previous week is among the changed ``weeks``."""
-    needed = _near(pack_weeks(versions), "first_week_day", weeks, _WITH_NEIGHBOURS)
+    needed = pack_weeks(_dated_near(versions, weeks, _WITH_NEIGHBOURS))
     return _near(compare_weeks(weekly_stats(needed)), "curr_first_week_day", weeks, _WITH_NEXT)
 
 
 def recompare_weeks(days: DataFrame, weeks: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Like :func:`affected_weekly_rows`, for any dated rows and the function that compares their weeks."""
-    dated = days.withColumn("first_week_day", week_start("rate_date"))
-    needed = _near(dated, "first_week_day", weeks, _WITH_NEIGHBOURS).drop("first_week_day")
-    return _near(compare(needed), "curr_first_week_day", weeks, _WITH_NEXT)
+    return _near(compare(_dated_near(days, weeks, _WITH_NEIGHBOURS)), "curr_first_week_day", weeks, _WITH_NEXT)
 
 
 def affected_daily_rows(stored: DataFrame, changes: DataFrame, weeks: DataFrame) -> DataFrame:
@@ -78,11 +71,17 @@ def affected_daily_rows(stored: DataFrame, changes: DataFrame, weeks: DataFrame)
     """
     earlier = stored.selectExpr(*RATES.names, "false AS changed")
     pooled = earlier.unionByName(changes.selectExpr(*RATES.names, "true AS changed"))
-    needed = _near(pack_weeks(pooled, carried=["changed"]), "first_week_day", weeks, _WITH_NEIGHBOURS)
+    needed = pack_weeks(_dated_near(pooled, weeks, _WITH_NEIGHBOURS), carried=["changed"])
     paired = with_previous_day(unpack_weeks(needed.repartition(*SERIES)), SERIES, ["rate", "updated_at", "changed"])
     return daily_figures(paired.where("changed OR prev_changed"))
 
 
+def _dated_near(rows: DataFrame, changed: DataFrame, days: Sequence[int]) -> DataFrame:
+    """:func:`_near` for rows with a ``rate_date``, so that only these go into an aggregate."""
+    dated = rows.withColumn("first_week_day", week_start("rate_date"))
+    return _near(dated, "first_week_day", changed, days).drop("first_week_day")
+
+
 def _near(rows: DataFrame, week: str, changed: DataFrame, days: Sequence[int]) -> DataFrame:
     """The rows whose ``week`` lies one of ``days`` from a changed week of their series."""
     wanted = _shifted(changed, days, week)

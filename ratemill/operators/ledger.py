@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.dates import instant
 from ratemill.functions.locations import date_of, process_of
+from ratemill.operators.merge import with_keys_of
 from ratemill.operators.skew import look_up, look_up_in_large
 from ratemill.schemas import CALL_KEY, COMPLETED, FAILED, UNTRACKED
 
@@ -46,18 +47,20 @@ def new_entries(ledger: DataFrame, replies: DataFrame, run_time: datetime) -> Da
     )
 
 
-def update_entries(ledger: DataFrame, replies: DataFrame, run_time: datetime) -> DataFrame:
-    """The ledger with the new status on every row of each fetched date. Only success sets the time."""
-    joined = ledger.join(replies.select(*CALL_KEY, F.col("status").alias("outcome")), CALL_KEY, "left")
+def updated_entries(ledger: DataFrame, replies: DataFrame, run_time: datetime) -> DataFrame:
+    """All rows of each fetched date on which the outcome changes any, with the new status. Success sets the time."""
+    joined = ledger.join(replies.select(*CALL_KEY, F.col("status").alias("outcome")), CALL_KEY)
+    changing = joined.where("NOT status <=> outcome").select(*CALL_KEY).distinct()
     completed_at = F.when(F.col("outcome") == COMPLETED, instant(run_time)).otherwise(F.col("ts_completed"))
-    changes = {"status": F.coalesce("outcome", "status"), "ts_completed": completed_at}
-    return joined.withColumns(changes).select(*ledger.columns)
+    changes = {"status": F.col("outcome"), "ts_completed": completed_at}
+    return look_up(joined, changing, CALL_KEY, "inner").withColumns(changes).select(*ledger.columns)
 
 
-def record_fetches(ledger: DataFrame, replies: DataFrame, run_time: datetime) -> DataFrame:
-    """The ledger after a run. Recording the same replies again changes nothing."""
-    updated = update_entries(ledger, replies, run_time)
-    return updated.unionByName(new_entries(ledger, replies, run_time), allowMissingColumns=True)
+def changed_entries(ledger: DataFrame, replies: DataFrame, run_time: datetime) -> DataFrame:
+    """The rows to merge into the ledger, by process and date, to record a run. Once they are in, there are none."""
+    fetched = with_keys_of(ledger, replies, CALL_KEY)
+    updated = updated_entries(fetched, replies, run_time)
+    return updated.unionByName(new_entries(fetched, replies, run_time), allowMissingColumns=True)
 
 
 def compact(ledger: DataFrame) -> DataFrame:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.changes import diff_values, percent_change, percent_of
-from ratemill.operators.skew import MAX_GROUP_ROWS, aggregate_with_median, find_crowded, look_up
+from ratemill.operators.skew import aggregate_with_median, find_crowded, look_up
 from ratemill.operators.versions import pack_weeks, unpack_weeks
 from ratemill.schemas import RATE_KEY, SERIES
 
 _PAIR_DAY = ["base", "quote", "rate_date"]
 
 
-def consensus(versions: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def consensus(versions: DataFrame, max_group_rows: int | None = None) -> DataFrame:
     """Exact median, extremes and spread of the feeds' positive rates in force, per pair and day."""
     votes = unpack_weeks(pack_weeks(versions)).where("rate > 0")
     others = [F.count("*").alias("n_feeds"), F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate")]

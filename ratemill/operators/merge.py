@@ -7,34 +7,54 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampType
 
 from ratemill.operators.skew import look_up
 from ratemill.sizing import fits_broadcast
 
+# The rows of 64 bits in the bitmap that stands in for keys that are too many to broadcast.
+SIEVE_ROWS = 500_000
+
+# Conversions of days and times to whole numbers and back, which no time zone can disturb.
+_AS_NUMBERS = {DateType(): (F.unix_date, F.date_from_unix_date), TimestampType(): (F.unix_micros, F.timestamp_micros)}
+
 
 def has_null(columns: Sequence[str]) -> Column:
     """Whether any of the columns is null."""
     return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
 
 
+def sift(rows: DataFrame, wanted: DataFrame, hashed: Column) -> DataFrame:
+    """Drop, without a shuffle, most rows whose 64-bit ``hashed`` does not occur in ``wanted``, and no others.
+
+    The filter is a bitmap of at most ``SIEVE_ROWS`` rows, so it can be broadcast however much is wanted.
+    """
+    row = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_ROWS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    sieve = wanted.groupBy(row.alias("sieve_row")).agg(F.bit_or(bit).alias("sieve_bits"))
+    is_set = (row == F.col("sieve_row")) & (F.col("sieve_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(sieve), is_set, "left_semi")
+
+
 def with_keys_of(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in the batch.
 
-    A small batch is broadcast, and Spark filters at the scan, even below an aggregate. A large one is
-    joined only after ``rows`` have been aggregated, so a hot key does no harm either way.
+    The scan skips what lies outside the batch's span of days or times. Few keys are broadcast. For many, the rows
+    are sifted first, so that little more than the matches is shuffled, and Spark splits the join for a hot key.
     """
-    keys = batch.select(*key)
-    if fits_broadcast(keys.count()):
-        return rows.join(F.broadcast(keys), list(key), "left_semi").to(rows.schema)
-    return look_up(rows, keys.distinct().hint("merge"), key, "inner").to(rows.schema)
+    keys, are_few, in_span = _survey(batch, key)
+    if are_few:
+        return rows.where(in_span).join(F.broadcast(keys), list(key), "left_semi").select(*rows.columns)
+    hashed = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in key])
+    return look_up(sift(rows.where(in_span), keys, hashed), keys.hint("merge"), key, "inner").select(*rows.columns)
 
 
 def without_keys_of(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in the batch. If the batch is small, they are not shuffled."""
-    keys = batch.select(*key)
-    if fits_broadcast(keys.count()):
-        return rows.join(F.broadcast(keys), list(key), "left_anti").to(rows.schema)
-    return look_up(rows, keys.distinct().hint("merge"), key, "left_anti").to(rows.schema)
+    """The rows whose key does not occur in the batch. If it has few keys, they are not shuffled."""
+    keys, are_few, _ = _survey(batch, key)
+    if are_few:
+        return rows.join(F.broadcast(keys), list(key), "left_anti").select(*rows.columns)
+    return look_up(rows, keys.hint("merge"), key, "left_anti").select(*rows.columns)
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -48,7 +68,7 @@ def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
 
 def shared_keys(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that both have, each once."""
-    return with_keys_of(target.select(*key).distinct(), batch, key)
+    return with_keys_of(target.select(*key), batch, key).distinct()
 
 
 def missing_rows(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -56,7 +76,18 @@ def missing_rows(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> Dat
     return look_up(batch, shared_keys(target, batch, key), key, "left_anti").to(batch.schema)
 
 
-def with_merge_action(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``action`` to a batch: ``updated`` if the target has the row's key, else ``inserted``."""
-    known = shared_keys(target, batch, key).withColumn("action", F.lit("updated"))
-    return batch.join(known, list(key), "left").fillna({"action": "inserted"})
+def _survey(batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, bool, Column]:
+    """A batch's keys, whether they are few enough to broadcast, and the bounds of their days and times.
+
+    Keys that are too many are distinct.
+    """
+    keys = batch.select(*key)
+    timed = {field.name: _AS_NUMBERS[field.dataType] for field in keys.schema if field.dataType in _AS_NUMBERS}
+    spans = [F.array(to_number(F.min(name)), to_number(F.max(name))) for name, (to_number, _) in timed.items()]
+    n_rows, *bounds = keys.agg(F.count("*"), *spans).first()
+    in_span = F.lit(n_rows > 0)
+    for (name, (_, from_number)), span in zip(timed.items(), bounds, strict=True):
+        in_span &= F.col(name).between(*[from_number(F.lit(bound)) for bound in span])
+    if fits_broadcast(n_rows):
+        return keys, True, in_span
+    return keys.distinct(), fits_broadcast(keys.distinct().count()), in_span

@@ -14,7 +14,7 @@ from ratemill.functions.dates import (
     utc_midnight,
     week_start,
 )
-from ratemill.operators.skew import MAX_GROUP_ROWS, aggregate_with_median, find_crowded
+from ratemill.operators.skew import aggregate_with_median, find_crowded
 from ratemill.schemas import COMPLETED, FAILED, FAILURE, PENDING, RATE_KEY, REQUESTED, SERIES, SUCCESS, TRACKING_KEY
 
 # Failures of one feed that are at most this far apart belong to one incident.
@@ -24,7 +24,7 @@ _SECONDS_PER_HOUR = 3600
 _WHOLE_TABLE = "all"
 
 
-def request_turnaround(requests: DataFrame, feeds: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def request_turnaround(requests: DataFrame, feeds: DataFrame, max_group_rows: int | None = None) -> DataFrame:
     """Per feed and month of request: requests by status, seconds to completion, and the oldest open one."""
     keys = ["process_name", "request_month"]
     status = F.col("status")

@@ -14,6 +14,9 @@ from ratemill.operators.skew import look_up
 UNIQUE = "unique"
 NOT_NULL = "not_null"
 
+# The grade of freshness that fails a run.
+STALE = "error"
+
 
 @dataclass(frozen=True)
 class ColumnRule:
@@ -106,7 +109,7 @@ def freshness(
         updates = updates.unionByName(expected.select("process_name"), allowMissingColumns=True)
     age = F.col("age_seconds")
     status = (
-        F.when(age.isNull() | (age > limits.error_after.total_seconds()), "error")
+        F.when(age.isNull() | (age > limits.error_after.total_seconds()), STALE)
         .when(age > limits.warn_after.total_seconds(), "warn")
         .otherwise("pass")
     )
@@ -118,6 +121,11 @@ def freshness(
     )
 
 
+def all_fresh(grades: DataFrame) -> bool:
+    """Whether :func:`freshness` found nothing worse than a warning."""
+    return grades.where(F.col("status") == STALE).isEmpty()
+
+
 def unlisted_codes(rows: DataFrame, columns: Sequence[str], currencies: DataFrame) -> DataFrame:
     """The values of the columns that are not exactly a listed currency, and how widely they are used."""
     combinations = rows.groupBy("process_name", *columns).count()

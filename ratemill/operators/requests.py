@@ -154,18 +154,28 @@ def failure_digest(checked: DataFrame, replies: DataFrame) -> DataFrame:
     return failed.unionByName(invalid)
 
 
-def request_outcomes(checked: DataFrame, digest: DataFrame) -> DataFrame:
-    """The ``status`` that each request of a run has earned: it fails exactly if the digest names it."""
-    failed = digest.select("request_id", F.lit(FAILED).alias("status"))
-    return checked.select("request_id").join(failed, "request_id", "left").fillna({"status": COMPLETED})
+def finalized_requests(requests: DataFrame, digest: DataFrame, run_time: datetime) -> DataFrame:
+    """Those of a run's requests whose status changes. One fails exactly if the digest names it.
 
-
-def finalize_requests(requests: DataFrame, outcomes: DataFrame, run_time: datetime) -> DataFrame:
-    """The control table with the outcomes applied. Only a request that completes gets a new time."""
-    joined = requests.join(outcomes.withColumnRenamed("status", "outcome"), "request_id", "left")
+    Only a request that completes gets a new time.
+    """
+    failed = digest.select("request_id", F.lit(FAILED).alias("outcome"))
+    judged = requests.join(failed, "request_id", "left").fillna({"outcome": COMPLETED})
     completed_at = F.when(F.col("outcome") == COMPLETED, instant(run_time)).otherwise(F.col("ts_completed"))
-    changes = {"status": F.coalesce("outcome", "status"), "ts_completed": completed_at}
-    return joined.withColumns(changes).select(*requests.columns)
+    changes = {"status": F.col("outcome"), "ts_completed": completed_at}
+    return judged.where("status != outcome").withColumns(changes).select(*requests.columns)
+
+
+def new_or_edited(filed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The filed requests, of either kind, that are not stored, ask for something else now, or have been withdrawn.
+
+    A request is withdrawn by giving it a status that is not pending while it is still being served.
+    """
+    content = F.struct(*[name for name in filed.columns if name not in ("status", "ts_completed")])
+    is_pending = F.coalesce(F.col("status").isin(*PENDING), F.lit(False))
+    known = stored.select("request_id", content.alias("known_content"), is_pending.alias("is_served"))
+    is_news = ~content.eqNullSafe(F.col("known_content")) | (F.col("is_served") & ~is_pending)
+    return filed.join(known, "request_id", "left").where(is_news).select(*filed.columns)
 
 
 def open_dates_of(items: DataFrame) -> DataFrame:

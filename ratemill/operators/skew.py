@@ -34,7 +34,7 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 
 def look_up_in_large(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left :func:`look_up` in an aggregate that is too large to shuffle afresh unless a key really is hot."""
-    if not fits_one_task(rows) and find_crowded(rows, keys, MAX_GROUP_ROWS):
+    if not fits_one_task(rows) and find_crowded(rows, keys):
         return look_up(rows, per_key.hint("merge"), keys)
     return rows.join(per_key.hint("merge"), list(keys), "left")
 
@@ -58,9 +58,9 @@ class CrowdedGroups:
         return look_up(rows, self.for_join(self.keys), self.keys.columns, "left_anti")
 
 
-def find_crowded(rows: DataFrame, keys: Sequence[str], max_rows: int) -> CrowdedGroups | None:
-    """Count the groups now, and return those above ``max_rows`` if there are any."""
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > max_rows)
+def find_crowded(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> CrowdedGroups | None:
+    """Count the groups now, and return those above ``max_rows``, by default ``MAX_GROUP_ROWS``, if there are any."""
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > (MAX_GROUP_ROWS if max_rows is None else max_rows))
     count, largest = crowded.agg(F.count("*"), F.max("count")).first()
     return CrowdedGroups(crowded.drop("count"), count, largest) if count else None
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.dates import days_spanned, instant
 from ratemill.operators.ranges import unusable, usable
 from ratemill.schemas import COMPLETED, FAILED, FAILURE, RATE_KEY, REQUESTED, SUCCESS, TRACKING_KEY
+from ratemill.sizing import fits_broadcast
 
 
 def calls_for(days: DataFrame) -> DataFrame:
@@ -67,32 +68,26 @@ def request_results(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     return served.unionByName(refused, allowMissingColumns=True).fillna(0)
 
 
-def apply_statuses(requests: DataFrame, results: DataFrame) -> DataFrame:
-    """The request table with the results' statuses; other requests are unchanged."""
-    joined = requests.join(results.select("request_id", F.col("status").alias("outcome")), "request_id", "left")
-    return joined.withColumn("status", F.coalesce("outcome", "status")).select(*requests.columns)
+def settled_requests(requests: DataFrame, results: DataFrame) -> DataFrame:
+    """The requests to which the results give another status, with that status."""
+    joined = requests.join(results.select("request_id", F.col("status").alias("outcome")), "request_id")
+    return joined.where("status != outcome").withColumn("status", F.col("outcome")).select(*requests.columns)
 
 
 def progress(tracking: DataFrame, requests: DataFrame) -> DataFrame:
     """How far each request has come, by the tracked days within its range. Also works on a stream.
 
-    A day's success outweighs any failure. Tries are first reduced to two sets of days per request, which
-    the calendar bounds however often a day is tried.
+    A day's success outweighs any failure. Tries of unknown requests and of other days are dropped first, and the
+    rest is reduced to two sets of days per request, which its range bounds however often a day is tried.
     """
-    tracked = tracking.groupBy("request_id").agg(
-        F.collect_set("rate_date").alias("tried"),
-        F.collect_set(F.when(F.col("status") == SUCCESS, F.col("rate_date"))).alias("succeeded"),
-    )
-    tried, succeeded = (
-        F.expr(f"bigint(size(filter({days}, day -> day >= start_date AND day <= end_date)))")
-        for days in ("tried", "succeeded")
-    )
-    counted = tracked.join(usable(requests), "request_id").select(
-        "request_id",
-        "start_date",
-        days_spanned("start_date", "end_date").alias("days_wanted"),
-        succeeded.alias("days_succeeded"),
-        (tried - succeeded).alias("days_failed"),
+    ranges = usable(requests).select("request_id", "start_date", "end_date")
+    tries = tracking.join(F.broadcast(ranges) if fits_broadcast(ranges.count()) else ranges, "request_id")
+    tried = F.size(F.collect_set("rate_date")).cast("long")
+    succeeded = F.size(F.collect_set(F.when(F.col("status") == SUCCESS, F.col("rate_date")))).cast("long")
+    counted = (
+        tries.where("rate_date BETWEEN start_date AND end_date")
+        .groupBy("request_id", days_spanned("start_date", "end_date").alias("days_wanted"))
+        .agg(succeeded.alias("days_succeeded"), (tried - succeeded).alias("days_failed"))
     )
     settled_days = F.col("days_succeeded") + F.col("days_failed")
     status = (
@@ -100,4 +95,4 @@ def progress(tracking: DataFrame, requests: DataFrame) -> DataFrame:
         .when(F.col("days_failed") > 0, FAILED)
         .otherwise(COMPLETED)
     )
-    return counted.where(settled_days > 0).withColumn("status", status)
+    return counted.withColumn("status", status)

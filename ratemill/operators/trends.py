@@ -12,8 +12,6 @@ from ratemill.operators.skew import aggregate_with_median
 from ratemill.schemas import SERIES
 from ratemill.scratch import materialize
 
-# A weekly log return beyond this is far likelier a slipped decimal or an inverted quote than a move.
-_PLAUSIBLE_RETURN = 0.25
 _FORECAST_FEATURES = ["last_return", "return_before", "drift"]
 
 # A young series is taken to move by 1% a week, and to have gone nowhere for the last quarter.
@@ -39,15 +37,18 @@ def fit_trends(rates: DataFrame, min_days: int = 3, horizon_days: int = 7) -> Da
     return fitted.where(F.col("n_days") >= min_days)
 
 
-def forecast_closes(closes: DataFrame, first_test_week: date) -> DataFrame:
+def forecast_closes(closes: DataFrame, first_test_week: date, max_return: float = 0.25) -> DataFrame:
     """Forecast each positive close from ``first_test_week`` on, with a model of the weeks before.
 
     One linear model for all series predicts a week's log return from the series' earlier returns. Errors
     count relative to a series' usual move, so that wild series do not dictate the fit, and there is no
     intercept, so that a pegged rate stays where it is. The model is used only if, on the training weeks,
     it beats repeating the last close.
+
+    A weekly log return beyond ``max_return`` is far likelier a slipped decimal or an inverted quote than a move,
+    and counts as none, in training and in forecasts. Pass ``math.inf`` to take every return as it is.
     """
-    cases = materialize(_forecast_cases(closes))
+    cases = materialize(_forecast_cases(closes, max_return))
     training = cases.where(F.col("first_week_day") < first_test_week)
     predicted = F.col("prev_close")
     if not training.where("drift != 0 AND log_return != 0").isEmpty():
@@ -55,7 +56,7 @@ def forecast_closes(closes: DataFrame, first_test_week: date) -> DataFrame:
         model = learner.fit(training.withColumn("features", array_to_vector(F.array(*_FORECAST_FEATURES))))
         weights = zip(_FORECAST_FEATURES, model.coefficients.toArray().tolist(), strict=True)
         expected_return = sum(F.col(name) * weight for name, weight in weights)
-        candidate = predicted * F.exp(_plausible(expected_return))
+        candidate = predicted * F.exp(_plausible(expected_return, max_return))
         errors = forecast_errors(training.withColumn("predicted_close", candidate)).first()
         if errors.model_error < errors.last_close_error:
             predicted = candidate
@@ -97,7 +98,7 @@ def cluster_regimes(profiles: DataFrame, regimes: int = 4) -> DataFrame:
     return profiles.withColumn("cluster", nearest)
 
 
-def _forecast_cases(closes: DataFrame) -> DataFrame:
+def _forecast_cases(closes: DataFrame, max_return: float) -> DataFrame:
     in_order = Window.partitionBy(*SERIES).orderBy("first_week_day")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     n_earlier = F.count("*").over(earlier)
@@ -109,7 +110,7 @@ def _forecast_cases(closes: DataFrame) -> DataFrame:
     return (
         closes.where("last_val > 0 AND prev_last_val > 0")
         .withColumnsRenamed({"prev_last_val": "prev_close", "last_val": "actual_close"})
-        .withColumn("log_return", _plausible(F.log("actual_close") - F.log("prev_close")))
+        .withColumn("log_return", _plausible(F.log("actual_close") - F.log("prev_close"), max_return))
         .withColumns(
             {
                 "last_return": F.lag("log_return", 1, 0.0).over(in_order),
@@ -121,8 +122,8 @@ def _forecast_cases(closes: DataFrame) -> DataFrame:
     )
 
 
-def _plausible(log_return: Column) -> Column:
-    return F.when(F.abs(log_return) <= _PLAUSIBLE_RETURN, log_return).otherwise(0.0)
+def _plausible(log_return: Column, max_return: float) -> Column:
+    return F.when(F.abs(log_return) <= max_return, log_return).otherwise(0.0)
 
 
 def _regime_centres(profiles: DataFrame, regimes: int) -> list[tuple[float, float]]:

@@ -4,13 +4,14 @@ Per series and date the latest ``updated_at`` wins, then the highest rate; null
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.functions.dates import DAYS_PER_WEEK, time_slot, week_start
-from ratemill.operators.merge import missing_rows, with_keys_of, without_keys_of
-from ratemill.operators.skew import MAX_GROUP_ROWS, find_crowded, first_per_group
+from ratemill.functions.dates import DAYS_PER_WEEK, instant, time_slot, week_start
+from ratemill.operators.merge import missing_rows, with_keys_of
+from ratemill.operators.skew import find_crowded, first_per_group
 from ratemill.schemas import RATE_KEY, SERIES
 
 NEWEST_FIRST = "updated_at DESC NULLS LAST, rate DESC NULLS LAST"
@@ -80,16 +81,47 @@ def unseen_versions(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return missing_rows(batch.withColumn("version", version), candidates, [*RATE_KEY, "version"]).drop("version")
 
 
-def merge_newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rates with the winning version under each of the batch's keys; other keys pass through."""
-    contested = with_keys_of(stored, batch, RATE_KEY).unionByName(batch, allowMissingColumns=True)
-    untouched = without_keys_of(stored, batch, RATE_KEY)
-    return untouched.unionByName(latest_versions(contested), allowMissingColumns=True)
+def contested_winners(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The winning version, stored or incoming, under each of the batch's keys."""
+    return latest_versions(with_keys_of(stored, batch, RATE_KEY).unionByName(batch, allowMissingColumns=True))
 
 
-def revision_history(
-    versions: DataFrame, max_group_rows: int = MAX_GROUP_ROWS, slot_seconds: int = 60
-) -> DataFrame:
+def consolidated(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row per key, the batch's latest version or else the stored one, from a single shuffle of both.
+
+    ``action`` tells whether the key was ``updated``, ``inserted`` or ``kept``.
+    """
+    pooled = stored.drop("action").withColumn("is_incoming", F.lit(False))
+    pooled = pooled.unionByName(batch.withColumn("is_incoming", F.lit(True)), allowMissingColumns=True)
+    values = [name for name in pooled.columns if name not in (*RATE_KEY, "is_incoming")]
+    ranked = F.struct(*dict.fromkeys(["is_incoming", "updated_at", "rate", *values]))
+    action = F.when(F.col("is_new"), "inserted").when(F.col("winner.is_incoming"), "updated").otherwise("kept")
+    return (
+        pooled.groupBy(*RATE_KEY)
+        .agg(F.max(ranked).alias("winner"), F.bool_and("is_incoming").alias("is_new"))
+        .select(*RATE_KEY, *[f"winner.{name}" for name in values], action.alias("action"))
+    )
+
+
+def overruling_versions(quotes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The versions to add so that ``quotes``, which has one row per key, is in force against the stored rates.
+
+    Each is stamped no earlier than just after the version that it overrules, so no history has to be dropped.
+    """
+    current = latest_versions(with_keys_of(stored, quotes, RATE_KEY))
+    current = current.select(*RATE_KEY, F.col("rate").alias("current_rate"), F.col("updated_at").alias("current_since"))
+    differing = quotes.join(current, RATE_KEY, "left").where("current_since IS NULL OR NOT rate <=> current_rate")
+    stamp = F.greatest("updated_at", F.timestamp_micros(F.unix_micros("current_since") + 1))
+    return differing.withColumn("updated_at", stamp).select(*quotes.columns)
+
+
+def superseded_before(versions: DataFrame, cutoff: datetime) -> DataFrame:
+    """The rows from before ``cutoff`` but for one of each key, the version in force then. Its repeats are included."""
+    old = versions.where(F.col("updated_at") < instant(cutoff))
+    return old.exceptAll(latest_versions(old))
+
+
+def revision_history(versions: DataFrame, max_group_rows: int | None = None, slot_seconds: int = 60) -> DataFrame:
     """Every value that each daily rate has had, numbered, from ``valid_from`` until before ``valid_to``.
 
     A version that repeats the value before it is no revision. A rate with more than ``max_group_rows``

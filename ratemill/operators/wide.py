@@ -12,8 +12,10 @@ from ratemill.operators.periods import compare_weeks, weekly_stats_of_rows
 from ratemill.operators.skew import first_per_group, look_up
 from ratemill.operators.versions import latest_versions
 from ratemill.schemas import SERIES
+from ratemill.sizing import MEGABYTE, size_in_bytes
 
 _DAY_KEY = ["process_name", "date_val"]
+_PARTITION_BYTES = 32 * MEGABYTE
 
 
 def unpivot(wide: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) -> DataFrame:
@@ -33,6 +35,32 @@ def pivot(rates: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) -> Data
     return days.selectExpr("xxhash64(process_name, date_val) AS id", *_DAY_KEY, *cells, "updated_at")
 
 
+def with_long_rates(wide: DataFrame, versions: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) -> DataFrame:
+    """A wide table with one row per process and date, in which every cell holds the newer of the two sides' rates.
+
+    A null cell of a wide row counts as a version. ``id`` is as in :func:`pivot`, and undated rows are left out.
+    """
+    entry = F.struct("quote", F.struct("updated_at", "rate"))
+    long_days = (
+        latest_versions(versions.where(_has_column(currencies)))
+        .groupBy("process_name", "rate_date")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("versions"), F.max("updated_at").alias("loaded_at"))
+    )
+
+    def winner(code: Column, position: Column) -> Column:
+        cell = F.struct("updated_at", F.get("cells", position).alias("rate"))
+        return F.greatest(cell, F.try_element_at("versions", code))["rate"]
+
+    merged = latest_days(wide, currencies).join(long_days, ["process_name", "rate_date"], "full")
+    return merged.withColumn("cells", F.transform(_texts(currencies), winner)).selectExpr(
+        "xxhash64(process_name, rate_date) AS id",
+        "process_name",
+        "rate_date AS date_val",
+        *[f"cells[{position}] AS {wide_column(code)}" for position, code in enumerate(currencies)],
+        "greatest(updated_at, loaded_at) AS updated_at",
+    )
+
+
 def latest_days(wide: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) -> DataFrame:
     """One row per process and ``rate_date``, with every currency's winning rate in the array ``cells``.
 
@@ -46,6 +74,11 @@ def latest_days(wide: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) ->
     return latest.withColumnRenamed("date_val", "rate_date")
 
 
+def partitions_for(days: DataFrame) -> int:
+    """More than Spark would choose for stored days, as it does not see that each unfolds into a row per currency."""
+    return max(days.sparkSession.sparkContext.defaultParallelism, size_in_bytes(days) // _PARTITION_BYTES)
+
+
 def day_over_day(days: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) -> DataFrame:
     """The day-over-day table of all currencies, from :func:`latest_days`."""
     paired = _each_currency(with_previous_day(days, ["process_name"], ["cells", "updated_at"]), currencies)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratemill.operators import quality
 from ratemill.operators.quality import ColumnRule, FreshnessLimits
+from ratemill.scratch import staged
 from ratemill.session import side_by_side
 from ratemill.sources.warehouse import Warehouse
 
@@ -58,8 +59,9 @@ def quarantine_source_rows(warehouse: Warehouse, rules: Sequence[ColumnRule] = S
     """Split the wide source: rows that break a rule go whole to quarantine, others to ``clean_rates_wide``."""
     flagged, flags = quality.with_violation_flags(warehouse.read("rates_wide"), rules)
     broken = F.array_contains(F.array(*flags), True)
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.quarantine("rates_wide").replace(flagged.where(broken)),
-        lambda: warehouse.table("clean_rates_wide").replace(flagged.where(~broken).drop(*flags)),
-    )
+    with staged(flagged) as rows:
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.quarantine("rates_wide").replace(rows.where(broken)),
+            lambda: warehouse.table("clean_rates_wide").replace(rows.where(~broken).drop(*flags)),
+        )

@@ -2,20 +2,49 @@
 
 from datetime import datetime
 
-from ratemill.plans.extract import run_extract
+from pyspark.sql import DataFrame
+
+from ratemill.functions.dates import instant
+from ratemill.operators.quotes import accepted_quotes, split_quotes
+from ratemill.operators.replies import payload_files
+from ratemill.operators.versions import overruling_versions
+from ratemill.plans.extract import Extract
 from ratemill.plans.load import run_load
-from ratemill.plans.rates import replace_rates
-from ratemill.plans.refresh import refresh_weekly
+from ratemill.plans.publishing import publish
+from ratemill.plans.rates import merge_versions
+from ratemill.plans.refresh import carry_into_weekly, refresh_weekly
+from ratemill.scratch import materialize
 from ratemill.sources.api import Source
 from ratemill.sources.warehouse import Warehouse
 
+STATUS_COLUMNS = ["request_id", "process_name", "status", "ts_completed"]
+
 
-def requests_to_report(warehouse: Warehouse, source: Source, run_time: datetime) -> None:
+def requests_to_report(warehouse: Warehouse, source: Source, run_time: datetime, target: str | None = None) -> None:
     """Extract, load, and refresh the weekly comparison. A restart goes on from the stage that stopped.
 
-    What was just fetched is the source's word on its date, so it replaces whatever rate was stored.
+    What this run fetched is the source's word on its date, so it comes into force even against a stored version
+    with a later time. Other landed files count by their own times. At the end, the statuses of all requests are
+    published to ``target``, if there is one.
     """
-    run = warehouse.run("requests_to_report", run_time)
-    run.once("extract", lambda: run_extract(warehouse, source, run_time))
-    run.once("load", lambda: run_load(warehouse, merge=replace_rates))
+    run, extract = warehouse.run("requests_to_report", run_time), Extract(warehouse, source, run_time)
+
+    def put_fetched_in_force() -> None:
+        rates = warehouse.table("rates")
+        versions = run.keep("overruling", lambda: overruling_versions(_fetched_quotes(extract), rates.read()))
+        if not versions.isEmpty():
+            merge_versions(rates, versions)
+            carry_into_weekly(warehouse, versions, run_time)
+
+    run.once("extract", extract.run)
+    run.once("load", lambda: run_load(warehouse, run_time=run_time))
+    if extract.has_started():
+        run.once("overrule", put_fetched_in_force)
     run.once("models", lambda: refresh_weekly(warehouse, run_time))
+    if target:
+        run.once("publish", lambda: publish(warehouse.read("requests").select(*STATUS_COLUMNS), target))
+
+
+def _fetched_quotes(extract: Extract) -> DataFrame:
+    documents = payload_files(extract.replies).withColumnRenamed("file_text", "data")
+    return materialize(accepted_quotes(split_quotes(documents.withColumn("last_modified", instant(extract.run_time)))))

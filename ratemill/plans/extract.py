@@ -1,7 +1,7 @@
 """The daily extract: fetch the unfinished dates of pending requests, and record what happened."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import cached_property
 
@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 
 from ratemill.operators import ledger as ledger_ops
 from ratemill.operators import requests as request_ops
+from ratemill.operators.merge import with_keys_of
 from ratemill.operators.replies import classify, error_entries, payload_files
-from ratemill.schemas import CALL_KEY
+from ratemill.schemas import CALL_KEY, TABLES
+from ratemill.scratch import staged
 from ratemill.session import side_by_side
 from ratemill.sources.api import Source
 from ratemill.sources.warehouse import Warehouse
@@ -37,14 +39,15 @@ class Extract:
     @cached_property
     def requests(self) -> DataFrame:
         """The pending requests with their checked date lists."""
-        return self._run.keep("requests", lambda: request_ops.check_requests(self._pending()))
+        return self._run.keep("requests", lambda: request_ops.check_requests(self._pending))
 
     @cached_property
     def replies(self) -> DataFrame:
         """One classified reply for each process and date that was not completed yet."""
 
         def fetch() -> DataFrame:
-            ledger = self.warehouse.table("extract_ledger").read_around(request_ops.request_dates(self.requests))
+            wanted = request_ops.request_dates(self.requests)
+            ledger = with_keys_of(self.warehouse.read("extract_ledger"), wanted, CALL_KEY)
             return classify(self.source.fetch(request_ops.unfinished_calls(self.requests, ledger)))
 
         return self._run.keep("replies", fetch)
@@ -54,10 +57,14 @@ class Extract:
         """The failed requests with their dates and causes, stored for the caller to deliver."""
         return self._run.keep("failure_digest", lambda: request_ops.failure_digest(self.requests, self.replies))
 
+    def has_started(self) -> bool:
+        """Whether the run has settled which requests it serves."""
+        return self._run.has_kept("requests")
+
     def run(self, stop_after: str = STAGES[-1]) -> bool:
         """Do the stages that are left, up to ``stop_after``. False means that nothing was pending."""
         stages = STAGES[: STAGES.index(stop_after) + 1]
-        if not self._run.has_kept("requests") and self._pending().isEmpty():
+        if not self.has_started() and self._pending.isEmpty():
             logger.info("No request is pending")
             return False
         steps = (self._store_replies, self._update_ledger, self._settle_requests)
@@ -65,8 +72,10 @@ class Extract:
             self._run.once(stage, step)
         return True
 
+    @cached_property
     def _pending(self) -> DataFrame:
-        return request_ops.feed_requests(self.warehouse.read("requests"), self.warehouse.read("feeds"))
+        take_in_requests(self.warehouse, ["requests"])
+        return request_ops.feed_requests(self.warehouse.read("requests"), self.warehouse.reopen("feeds").read())
 
     def _store_replies(self) -> None:
         replies = self.replies
@@ -79,12 +88,12 @@ class Extract:
 
     def _update_ledger(self) -> None:
         ledger = self.warehouse.table("extract_ledger")
-        ledger.rewrite(self.replies, lambda rows: ledger_ops.record_fetches(rows, self.replies, self.run_time))
+        ledger.upsert(ledger_ops.changed_entries(ledger.read(), self.replies, self.run_time), CALL_KEY)
 
     def _settle_requests(self) -> None:
-        outcomes = request_ops.request_outcomes(self.requests, self.failure_digest)
-        table = self.warehouse.table("requests")
-        table.rewrite(self.requests, lambda rows: request_ops.finalize_requests(rows, outcomes, self.run_time))
+        served = self.requests.select(*TABLES["requests"].names)
+        changed = request_ops.finalized_requests(served, self.failure_digest, self.run_time)
+        self.warehouse.table("requests").upsert(changed, ["request_id"])
 
 
 def run_extract(warehouse: Warehouse, source: Source, run_time: datetime) -> bool:
@@ -117,11 +126,17 @@ def keep_errors(warehouse: Warehouse, replies: DataFrame) -> None:
     warehouse.table("errors").upsert(error_entries(replies), CALL_KEY)
 
 
-def take_in_requests(warehouse: Warehouse) -> None:
-    """Add the requests of both kinds that have been filed at the inputs since the warehouse took over."""
-    for name in ("requests", "range_requests"):
-        if (filed := warehouse.read_input(name)) is not None:
-            warehouse.table(name).insert_missing(filed, ["request_id"])
+def take_in_requests(warehouse: Warehouse, tables: Sequence[str] = ("requests", "range_requests")) -> None:
+    """Read the requesters' tables afresh, and let new, edited and withdrawn requests replace what is stored.
+
+    Every run that serves requests starts with this.
+    """
+    for name in tables:
+        table = warehouse.reopen(name)
+        if table.is_written() and (filed := warehouse.read_input(name)) is not None:
+            with staged(request_ops.new_or_edited(filed, table.read())) as news:
+                if not news.isEmpty():
+                    table.upsert(news, ["request_id"])
 
 
 def validate_requests(warehouse: Warehouse, run_time: datetime) -> DataFrame:

@@ -1,6 +1,7 @@
 """From the landing folder to the raw table and the rates, and clearing the folder afterwards."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from ratemill.functions.locations import is_document_name
 from ratemill.operators.merge import missing_rows, shared_keys
 from ratemill.operators.quotes import accepted_quotes, inspect_files, rejected_quotes, split_quotes
-from ratemill.plans.rates import merge_newest
+from ratemill.plans.rates import merge_versions
+from ratemill.plans.refresh import carry_into_weekly
 from ratemill.schemas import FILE_KEY
 from ratemill.scratch import materialize, staged
 from ratemill.session import side_by_side
@@ -25,14 +27,14 @@ def load_raw(warehouse: Warehouse) -> None:
             store_documents(warehouse, files)
 
 
-def run_load(warehouse: Warehouse, merge: RateMerge = merge_newest) -> None:
-    """Take newly landed files all the way to the rates table.
+def run_load(warehouse: Warehouse, merge: RateMerge = merge_versions, run_time: datetime | None = None) -> None:
+    """Take newly landed files all the way to the rates table, which by default keeps every earlier version.
 
     The raw table marks a file as loaded, so it is written last: a load that stops is simply done again.
     """
     with staged(_new_files(warehouse)) as files:
         if not files.isEmpty():
-            store_quotes(warehouse, files.where("is_json"), merge)
+            store_quotes(warehouse, files.where("is_json"), merge, run_time)
             store_documents(warehouse, files)
 
 
@@ -53,14 +55,17 @@ def set_malformed_aside(warehouse: Warehouse, files: DataFrame) -> None:
     warehouse.quarantine("files").insert_missing(malformed, FILE_KEY)
 
 
-def store_quotes(warehouse: Warehouse, documents: DataFrame, merge: RateMerge = merge_newest) -> None:
-    """Merge the documents' quotes into the rates table, and quarantine what cannot become a rate."""
+def store_quotes(
+    warehouse: Warehouse, documents: DataFrame, merge: RateMerge = merge_versions, run_time: datetime | None = None
+) -> None:
+    """Merge the documents' quotes into the rates and any weekly table, and quarantine what cannot become a rate."""
     with staged(split_quotes(documents)) as entries:
         side_by_side(
             warehouse.spark,
             lambda: merge(warehouse.table("rates"), accepted_quotes(entries)),
             lambda: quarantine_quotes(warehouse, entries),
         )
+        carry_into_weekly(warehouse, accepted_quotes(entries), run_time or datetime.now(UTC))
 
 
 def quarantine_quotes(warehouse: Warehouse, entries: DataFrame) -> None:
@@ -74,8 +79,7 @@ def archive_loaded(warehouse: Warehouse) -> None:
     Nothing else is touched. A file's time becomes part of its name, so versions never replace each other.
     """
     with staged(_landed_documents(warehouse)) as landed:
-        raw = warehouse.table("raw_rates").read_around(landed)
-        loaded = shared_keys(raw, landed, FILE_KEY)
+        loaded = shared_keys(warehouse.read("raw_rates"), landed, FILE_KEY)
         new_name = F.concat_ws("@", "filename", F.unix_millis("last_modified").cast("string"))
         warehouse.landing.move_to(warehouse.backup, loaded.withColumn("new_name", new_name))
 
@@ -100,7 +104,7 @@ def read_landed(warehouse: Warehouse) -> DataFrame:
 
 
 def _landed_documents(warehouse: Warehouse) -> DataFrame:
-    return warehouse.landing.list_files().where(is_document_name("filename")).select(*FILE_KEY)
+    return warehouse.landing.list_files(recursive=False).where(is_document_name("filename")).select(*FILE_KEY)
 
 
 def _new_files(warehouse: Warehouse) -> DataFrame:
@@ -108,5 +112,5 @@ def _new_files(warehouse: Warehouse) -> DataFrame:
     files = materialize(_landed_documents(warehouse))
     for table in (warehouse.table("raw_rates"), warehouse.quarantine("files")):
         if table.exists():
-            files = missing_rows(files, table.read_around(files), FILE_KEY)
+            files = missing_rows(files, table.read(), FILE_KEY)
     return inspect_files(warehouse.landing.with_content(files))

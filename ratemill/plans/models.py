@@ -3,12 +3,12 @@
     rates_wide -> staged_rates_wide -+-> wide_daily_change
                                      +-> wide_weekly_comparison -> wide_weekly_report
 
-Staging and the report are views. Daily tables are rebuilt in every run. Weekly tables are built once and
-then kept current from their high-water mark; rows that were deleted, back-dated or given no time at all
-reach them only through a ``rebuild``.
+Staging and the report are views. Daily tables are rebuilt in every run. A weekly table can instead be kept current
+from its high-water mark, in which case rows without a time always count as changed. Rows that were deleted or
+back-dated reach it only through a full build.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,18 +16,18 @@ from pyspark.sql import DataFrame
 
 from ratemill.currencies import wide_column
 from ratemill.functions.changes import register_sql_functions
-from ratemill.operators import incremental, periods, quality, wide
+from ratemill.operators import periods, quality, wide
+from ratemill.operators.incremental import changed_since, changed_weeks, high_watermark, known_before, recompare_weeks
+from ratemill.operators.merge import upsert
 from ratemill.plans.checks import SOURCE_RULES, WIDE_SOURCE_FRESHNESS, CheckReport, run_checks, weekly_rule
-from ratemill.schemas import SERIES
-from ratemill.scratch import staged
+from ratemill.plans.load import run_load
+from ratemill.schemas import SERIES, TABLES, WEEKLY_KEY
+from ratemill.scratch import materialize, staged
 from ratemill.session import side_by_side
-from ratemill.sizing import MEGABYTE, size_in_bytes
-from ratemill.sources.stored import StoredTable
+from ratemill.sources.tables import empty_table
 from ratemill.sources.warehouse import Warehouse
 
 _PROCESS = ["process_name"]
-_WEEK = "curr_first_week_day"
-_PARTITION_BYTES = 32 * MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -38,25 +38,36 @@ class ModelRun:
     checks: CheckReport
     freshness: DataFrame
 
+    @property
+    def passed(self) -> bool:
+        """Whether every check passed and no feed is stale."""
+        return self.checks.passed and quality.all_fresh(self.freshness)
 
-def run_models(warehouse: Warehouse, run_time: datetime, rebuild: bool = False) -> ModelRun:
+
+def run_models(warehouse: Warehouse, run_time: datetime, incremental: bool = False) -> ModelRun:
     """Build every model for all currencies in dependency order, then run the checks."""
     register_sql_functions(warehouse.spark)
     source = staging_view(warehouse)
-    weekly = warehouse.table("wide_weekly_comparison", date_column=_WEEK)
+    weekly = warehouse.table("wide_weekly_comparison")
 
     with staged(wide.latest_days(source)) as days:
         # A process has one row per day here, so this one shuffle is even and serves a whole model.
-        partitions = _partitions_for(days)
+        partitions = wide.partitions_for(days)
 
         def compare(rows: DataFrame) -> DataFrame:
             return periods.with_run_time(wide.weekly_comparison(rows.repartition(partitions, *_PROCESS)), run_time)
 
+        def write_weekly() -> None:
+            if incremental and weekly.exists():
+                weekly.upsert(_recompared(weekly.read(), days, compare), WEEKLY_KEY)
+            else:
+                weekly.replace(compare(days))
+
         daily = wide.day_over_day(days.repartition(partitions, *_PROCESS))
         side_by_side(
             warehouse.spark,
             lambda: warehouse.table("wide_daily_change").replace(daily),
-            lambda: _keep_weekly(weekly, SERIES, days, compare, rebuild),
+            write_weekly,
             lambda: warehouse.table("freshness").replace(quality.freshness(source, run_time, WIDE_SOURCE_FRESHNESS)),
         )
 
@@ -68,6 +79,23 @@ def run_models(warehouse: Warehouse, run_time: datetime, rebuild: bool = False)
     )
 
 
+def load_to_models(warehouse: Warehouse, run_time: datetime) -> ModelRun:
+    """Load the landed files, carry all dollar rates into the wide source, and run the models on it."""
+    run_load(warehouse, run_time=run_time)
+    merge_into_wide_source(warehouse)
+    return run_models(warehouse, run_time)
+
+
+def merge_into_wide_source(warehouse: Warehouse) -> None:
+    """Store as ``rates_wide`` the wide input and the stored dollar rates together, the newer winning each cell.
+
+    A merged row has only one time for all its cells, so each merge starts again from the input.
+    """
+    given = warehouse.read_input("rates_wide")
+    source = empty_table(warehouse.spark, TABLES["rates_wide"]) if given is None else given
+    warehouse.table("rates_wide").replace(wide.with_long_rates(source, warehouse.read("rates")))
+
+
 def staging_view(warehouse: Warehouse) -> DataFrame:
     """The wide source's declared columns with their values untouched. A missing column is an error."""
     return _as_view(warehouse.read("rates_wide"), "staged_rates_wide")
@@ -90,12 +118,16 @@ def build_currency_weekly(
 
     def compare(rates: DataFrame) -> DataFrame:
         stats = periods.weekly_stats_of_rows(rates, _PROCESS, repeated_dates=True)
-        comparison = periods.with_run_time(periods.compare_weeks(stats, _PROCESS), run_time)
-        return comparison.orderBy("prev_first_week_day", "process_name")
+        return periods.with_run_time(periods.compare_weeks(stats, _PROCESS), run_time)
 
-    table = warehouse.table(f"weekly_comparison_{wide_column(code)}", date_column=_WEEK)
-    rates = incremental.known_before(wide.currency_rates(staging_view(warehouse), code), until)
-    _keep_weekly(table, _PROCESS, rates, compare, rebuild)
+    table = warehouse.table(f"weekly_comparison_{wide_column(code)}")
+    rates = known_before(wide.currency_rates(staging_view(warehouse), code), until)
+    if rebuild or not table.exists():
+        rows = compare(rates)
+    else:
+        changed = materialize(_recompared(table.read(), rates, compare))
+        rows = upsert(table.read(), changed, [*_PROCESS, "curr_first_week_day"])
+    table.replace(rows.orderBy("prev_first_week_day", "process_name"))
     return table.read()
 
 
@@ -105,25 +137,12 @@ def check_currency_models(warehouse: Warehouse, code: str, run_time: datetime) -
     return run_checks(warehouse, tables, [*SOURCE_RULES, weekly_rule(_PROCESS)])
 
 
-def _keep_weekly(
-    table: StoredTable, series: Sequence[str], days: DataFrame, compare: Callable[[DataFrame], DataFrame], rebuild: bool
-) -> None:
-    if rebuild or not table.exists():
-        table.replace(compare(days))
-        return
-    changes = incremental.changed_since(days, incremental.high_watermark(table.read()))
-    with (
-        staged(incremental.changed_weeks(changes, _PROCESS)) as weeks,
-        staged(incremental.recompare_weeks(days, weeks, compare)) as rows,
-    ):
-        table.upsert(rows, [*series, _WEEK])
+def _recompared(stored: DataFrame, days: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of a stored weekly table that are affected by the days since its mark, or without a time."""
+    changes = changed_since(days, high_watermark(stored)).union(days.where("updated_at IS NULL"))
+    return recompare_weeks(days, materialize(changed_weeks(changes, _PROCESS)), compare)
 
 
 def _as_view(rows: DataFrame, name: str) -> DataFrame:
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
-
-
-def _partitions_for(days: DataFrame) -> int:
-    """More than Spark would choose, because it does not see that each row unfolds into one per currency."""
-    return max(days.sparkSession.sparkContext.defaultParallelism, size_in_bytes(days) // _PARTITION_BYTES)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.dates import in_utc, instant, with_each_day
 from ratemill.operators import gaps, ranges, tracking
+from ratemill.operators.merge import missing_rows
 from ratemill.operators.replies import classify_with_quotes
-from ratemill.plans.refresh import refresh_weeks_of
+from ratemill.plans.extract import take_in_requests
+from ratemill.plans.refresh import carry_into_weekly
 from ratemill.schemas import CALL_KEY, COMPLETED, RATE_KEY, TRACKING_KEY
 from ratemill.scratch import materialize
 from ratemill.session import side_by_side
@@ -34,13 +36,17 @@ class RangeRun:
 
     @cached_property
     def requests(self) -> DataFrame:
-        return self._run.keep("requests", lambda: ranges.pending(self.warehouse.read("range_requests")))
+        def pending() -> DataFrame:
+            take_in_requests(self.warehouse, ["range_requests"])
+            return ranges.pending(self.warehouse.read("range_requests"))
+
+        return self._run.keep("requests", pending)
 
     @cached_property
     def days(self) -> DataFrame:
         """Every day of every usable request, and whether its rate was stored before the run."""
         wanted, rates = ranges.wanted_days(self.requests), self.warehouse.table("rates")
-        return self._run.keep("days", lambda: gaps.with_stored_flag(wanted, rates.read_around(wanted)))
+        return self._run.keep("days", lambda: gaps.with_stored_flag(wanted, rates.read()))
 
     @cached_property
     def replies(self) -> DataFrame:
@@ -77,8 +83,8 @@ class RangeRun:
         self.warehouse.table("date_tracking").upsert(tracking.tracking_rows(self.outcomes), TRACKING_KEY)
 
     def _settle_requests(self) -> None:
-        table = self.warehouse.table("range_requests")
-        table.rewrite(self.requests, lambda rows: tracking.apply_statuses(rows, self.results))
+        changed = tracking.settled_requests(self.requests, self.results)
+        self.warehouse.table("range_requests").upsert(changed, ["request_id"])
 
 
 def run_range_requests(warehouse: Warehouse, source: Source, run_time: datetime) -> DataFrame:
@@ -96,7 +102,8 @@ def quarantine_unusable(warehouse: Warehouse, requests: DataFrame) -> None:
 def plan_backfill(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """File a range request for each stretch that a configured pair lacks, and return the stretches."""
     stretches = materialize(_missing_ranges(warehouse, run_time))
-    warehouse.table("range_requests").insert_missing(gaps.as_range_requests(stretches), ["request_id"])
+    requests = warehouse.table("range_requests")
+    requests.upsert(missing_rows(gaps.as_range_requests(stretches), requests.read(), ["request_id"]), ["request_id"])
     return stretches
 
 
@@ -134,10 +141,8 @@ def _fetch(source: Source, days: DataFrame) -> DataFrame:
 
 
 def _insert_rates(warehouse: Warehouse, rates: DataFrame, run_time: datetime) -> None:
-    """Insert fetched rates. Their time may lie before the weekly table's mark, so it is told of them."""
     warehouse.table("rates").insert_missing(rates, RATE_KEY)
-    if warehouse.table("weekly_comparison").exists():
-        refresh_weeks_of(warehouse, rates, run_time)
+    carry_into_weekly(warehouse, rates, run_time)
 
 
 def _keep_payloads(warehouse: Warehouse, replies: DataFrame, run_time: datetime) -> None:

@@ -13,9 +13,9 @@ function               a key that is stored already                earlier versi
 from pyspark.sql import DataFrame
 
 from ratemill.operators import versions as version_ops
-from ratemill.operators.merge import has_null, missing_rows, upsert, with_merge_action
+from ratemill.operators.merge import has_null, missing_rows
 from ratemill.schemas import RATE_KEY
-from ratemill.scratch import materialize, staged
+from ratemill.scratch import materialize
 from ratemill.sources.stored import StoredTable
 from ratemill.sources.warehouse import Warehouse
 
@@ -31,23 +31,22 @@ def with_complete_keys(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
 def merge_versions(table: StoredTable, batch: DataFrame) -> None:
     """Merge a batch into a table that keeps every version. Only new versions are written."""
-    table.append(version_ops.unseen_versions(batch, table.read_around(batch)))
+    table.append(version_ops.unseen_versions(batch, table.read()))
 
 
 def merge_newest(table: StoredTable, batch: DataFrame) -> None:
     """Leave one row under each of the batch's keys: the newest of the stored and the incoming versions."""
-    table.rewrite(batch, lambda stored: version_ops.merge_newest(stored, batch))
+    table.upsert(version_ops.contested_winners(table.read(), batch), RATE_KEY)
 
 
 def replace_rates(table: StoredTable, batch: DataFrame) -> None:
     """Put the batch's latest version in place of whatever is stored under its key."""
-    with staged(version_ops.latest_versions(batch)) as latest:
-        table.upsert(latest, RATE_KEY)
+    table.upsert(version_ops.latest_versions(batch), RATE_KEY)
 
 
 def insert_new_rates(table: StoredTable, batch: DataFrame) -> DataFrame:
     """Append the latest version of each key that is not stored yet, and return the appended rows."""
-    new = materialize(version_ops.latest_versions(missing_rows(batch, table.read_around(batch), RATE_KEY)))
+    new = materialize(version_ops.latest_versions(missing_rows(batch, table.read(), RATE_KEY)))
     if not new.isEmpty():
         table.append(new)
     return new
@@ -56,9 +55,7 @@ def insert_new_rates(table: StoredTable, batch: DataFrame) -> DataFrame:
 def consolidate_and_upsert(table: StoredTable, batch: DataFrame) -> DataFrame:
     """Rewrite the whole table with one row per key, the batch replacing what it matches.
 
-    Returns the new table, with the ``action`` taken on each key: ``updated``, ``inserted`` or ``kept``.
+    Returns the new table, which records the ``action`` taken on each key: ``updated``, ``inserted`` or ``kept``.
     """
-    stored = table.read()
-    changes = materialize(with_merge_action(version_ops.latest_versions(batch), stored, RATE_KEY))
-    table.replace(upsert(version_ops.latest_versions(stored), changes.drop("action"), RATE_KEY))
-    return table.read().join(changes.select(*RATE_KEY, "action"), RATE_KEY, "left").fillna({"action": "kept"})
+    table.replace(version_ops.consolidated(table.read(), batch))
+    return table.read()

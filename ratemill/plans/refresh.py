@@ -14,7 +14,6 @@ from ratemill.operators.incremental import (
     affected_weekly_stats,
     changed_since,
     changed_weeks,
-    dates_around,
     high_watermark,
     known_before,
 )
@@ -66,16 +65,18 @@ def refresh_weekly_stats(
     With ``since``, only weeks with a version from then on are computed again. A measure that is new to
     the table is then null in all other rows.
     """
-    rates, table = warehouse.table("rates"), warehouse.table("weekly_stats")
-    versions = known_before(rates.read(), until)
+    versions, table = known_before(warehouse.read("rates"), until), warehouse.table("weekly_stats")
     if since is None or not table.exists():
         table.replace(weekly_stats(pack_weeks(versions)).select(*_STATS_KEY, *measures))
         return
     with staged(changed_weeks(changed_since(versions, since))) as weeks:
-        nearby = known_before(rates.read_around(dates_around(weeks)), until)
-        stats = affected_weekly_stats(nearby, weeks)
-        with staged(stats.select(*_STATS_KEY, *measures)) as rows:
-            table.upsert(rows, _STATS_KEY)
+        table.upsert(affected_weekly_stats(versions, weeks).select(*_STATS_KEY, *measures), _STATS_KEY)
+
+
+def carry_into_weekly(warehouse: Warehouse, added: DataFrame, run_time: datetime) -> None:
+    """Tell the weekly table, if there is one, of versions just stored, since their times may lie before its mark."""
+    if warehouse.has("weekly_comparison"):
+        refresh_weeks_of(warehouse, added, run_time)
 
 
 def refresh_weeks_of(
@@ -83,6 +84,5 @@ def refresh_weeks_of(
 ) -> None:
     """Rewrite the stored weekly rows that are affected by ``changes``, which the rates table holds already."""
     with staged(changed_weeks(changes)) as weeks:
-        versions = known_before(warehouse.table("rates").read_around(dates_around(weeks)), until)
-        with staged(with_run_time(affected_weekly_rows(versions, weeks), run_time)) as rows:
-            warehouse.table("weekly_comparison").upsert(rows, WEEKLY_KEY)
+        rows = affected_weekly_rows(known_before(warehouse.read("rates"), until), weeks)
+        warehouse.table("weekly_comparison").upsert(with_run_time(rows, run_time), WEEKLY_KEY)

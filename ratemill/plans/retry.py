@@ -9,12 +9,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.operators.ledger import failed_dates, update_entries
+from ratemill.functions.dates import instant
+from ratemill.operators.ledger import failed_dates, updated_entries
+from ratemill.operators.merge import with_keys_of
 from ratemill.operators.replies import classify
 from ratemill.plans.extract import keep_errors, land_payloads
 from ratemill.schemas import CALL_KEY, COMPLETED
-from ratemill.sources.api import Source
-from ratemill.sources.warehouse import Warehouse
+from ratemill.sources.api import REPLY_COLUMNS, Source
+from ratemill.sources.warehouse import Run, Warehouse
 
 
 @dataclass(frozen=True)
@@ -51,38 +53,84 @@ def fetch_with_retry(
     All open dates are called together, so no executor is held during a wait. Each attempt's replies are
     stored: neither reading the result nor restarting the run calls anything again.
     """
-    run = warehouse.run("retry", run_time)
+    return _last_replies(_attempts(warehouse.run("retry", run_time), dates, source, policy, sleep))
 
-    def call_source(open_dates: DataFrame, call: int) -> DataFrame:
-        if call > 1:
-            sleep(policy.wait_before(call))
-        waited = sum(map(policy.wait_before, range(1, call + 1)))
-        replies = classify(source.fetch(open_dates.select(*CALL_KEY), call))
-        return replies.withColumns({"calls": F.lit(call), "wait_seconds": F.lit(waited).cast("long")})
 
-    settled = []
-    for call in range(1, policy.max_calls + 1):
-        replies = run.keep(f"attempt_{call}", partial(call_source, dates, call))
-        settled.append(replies.where(F.col("status") == COMPLETED))
-        dates = replies.where(F.col("status") != COMPLETED)
-        if dates.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, [*settled, dates])
+@dataclass(frozen=True)
+class RetryingSource:
+    """Gives the run of any ``job`` retries, and adds a row to ``call_audit`` for every call that is made."""
+
+    warehouse: Warehouse
+    source: Source
+    job: str
+    run_time: datetime
+    policy: RetryPolicy = DEFAULT_POLICY
+    sleep: Callable[[float], object] = time.sleep
+
+    def fetch(self, calls: DataFrame, attempt: int = 1) -> DataFrame:
+        run = self.warehouse.run(f"calls_of_{self.job}", self.run_time)
+        kept_calls = run.keep("calls", lambda: calls)
+        attempts = _attempts(run, kept_calls, self.source, self.policy, self.sleep)
+        run.once("audit", lambda: self._audit(reduce(DataFrame.unionByName, attempts)))
+        return kept_calls.join(_last_replies(attempts).select(*CALL_KEY, *REPLY_COLUMNS), CALL_KEY)
+
+    def _audit(self, replies: DataFrame) -> None:
+        audit = replies.select(
+            F.lit(self.job).alias("job"),
+            instant(self.run_time).alias("run_time"),
+            *CALL_KEY,
+            F.col("calls").alias("attempt"),
+            "url" if "url" in replies.columns else F.lit(None).cast("string").alias("url"),
+            "http_status",
+            F.octet_length("body").cast("long").alias("body_bytes"),
+            (F.col("status") == COMPLETED).alias("succeeded"),
+        )
+        self.warehouse.table("call_audit").insert_missing(audit, ["job", "run_time", *CALL_KEY, "attempt"])
 
 
 def retry_failed_dates(
-    warehouse: Warehouse, source: Source, run_time: datetime, policy: RetryPolicy = DEFAULT_POLICY
+    warehouse: Warehouse,
+    source: Source,
+    run_time: datetime,
+    policy: RetryPolicy = DEFAULT_POLICY,
+    sleep: Callable[[float], object] = time.sleep,
 ) -> None:
     """Fetch the ledger's failed dates again with backoff, land what comes back, and update the ledger.
 
     The next extract finds those dates completed, and settles the requests that were waiting for them.
     """
     ledger = warehouse.table("extract_ledger")
-    replies = fetch_with_retry(warehouse, failed_dates(ledger.read()), source, policy, run_time)
+    replies = fetch_with_retry(warehouse, failed_dates(ledger.read()), source, policy, run_time, sleep)
 
     def record() -> None:
         land_payloads(warehouse, replies)
         keep_errors(warehouse, replies)
-        ledger.rewrite(replies, lambda rows: update_entries(rows, replies, run_time))
+        ledger.upsert(updated_entries(with_keys_of(ledger.read(), replies, CALL_KEY), replies, run_time), CALL_KEY)
 
     warehouse.run("retry", run_time).once("record", record)
+
+
+def _attempts(
+    run: Run, dates: DataFrame, source: Source, policy: RetryPolicy, sleep: Callable[[float], object]
+) -> list[DataFrame]:
+    """The stored replies to each attempt. An attempt calls the dates on which the one before it failed."""
+
+    def call_source(open_dates: DataFrame, call: int) -> DataFrame:
+        if call > 1:
+            sleep(policy.wait_before(call))
+        waited = sum(map(policy.wait_before, range(1, call + 1)))
+        replies = classify(source.fetch(open_dates.select(*CALL_KEY), call))
+        return replies.withColumns({"calls": F.lit(call), "wait_seconds": F.lit(waited).cast("long")})
+
+    attempts = []
+    for call in range(1, policy.max_calls + 1):
+        attempts.append(run.keep(f"attempt_{call}", partial(call_source, dates, call)))
+        dates = attempts[-1].where(F.col("status") != COMPLETED)
+        if dates.isEmpty():
+            break
+    return attempts
+
+
+def _last_replies(attempts: list[DataFrame]) -> DataFrame:
+    successes = [replies.where(F.col("status") == COMPLETED) for replies in attempts[:-1]]
+    return reduce(DataFrame.unionByName, [*successes, attempts[-1]])

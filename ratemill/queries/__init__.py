@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.operators.versions import rates_by_series
 from ratemill.sources.api import RecordedSource
-from ratemill.sources.tables import read_table
+from ratemill.sources.tables import Location, read_table
 
 # The daily run that queries stand for unless they are given another time.
 RUN_TIME = datetime(2025, 7, 16, tzinfo=UTC)
@@ -20,10 +20,10 @@ MAIN_FEED = "usd_history"
 MAIN_CURRENCY = "MXN"
 
 
-def recorded_source(spark: SparkSession, inputs: str) -> RecordedSource:
+def recorded_source(spark: SparkSession, inputs: Location) -> RecordedSource:
     return RecordedSource(read_table(spark, inputs, "api_responses"))
 
 
-def series_rates(spark: SparkSession, inputs: str) -> DataFrame:
+def series_rates(spark: SparkSession, inputs: Location) -> DataFrame:
     """The rates in force, partitioned for work on whole series."""
     return rates_by_series(read_table(spark, inputs, "rates"))

@@ -13,72 +13,72 @@ from ratemill.plans.extract import Extract
 from ratemill.queries import MAIN_FEED, RUN_TIME, recorded_source
 from ratemill.schemas import CALL_KEY, COMPLETED, PENDING, WEEKLY_KEY
 from ratemill.sources.api import RecordedSource
-from ratemill.sources.tables import read_table
+from ratemill.sources.tables import Location, read_table
 from ratemill.sources.warehouse import Warehouse
 
 
-def pending_requests(spark: SparkSession, inputs: str, process_name: str = MAIN_FEED) -> DataFrame:
+def pending_requests(spark: SparkSession, inputs: Location, process_name: str = MAIN_FEED) -> DataFrame:
     """One process's open requests, with the dates that each lists."""
     return request_ops.listed_dates(read_table(spark, inputs, "requests"), process_name)
 
 
-def validate_requests(spark: SparkSession, inputs: str) -> DataFrame:
+def validate_requests(spark: SparkSession, inputs: Location) -> DataFrame:
     """Whether each pending request's date list can be used, and if not, why."""
     checked = extract.validate_requests(Warehouse.temporary(spark, inputs), RUN_TIME)
     return checked.select("request_id", "process_name", "verdict", "n_elements", "n_bad", "n_dates")
 
 
-def flatten_request_dates(spark: SparkSession, inputs: str) -> DataFrame:
+def flatten_request_dates(spark: SparkSession, inputs: Location) -> DataFrame:
     """One row for each date that a valid pending request asks for."""
     return request_ops.request_dates(_checked_requests(spark, inputs))
 
 
-def lookup_date_status(spark: SparkSession, inputs: str) -> DataFrame:
+def lookup_date_status(spark: SparkSession, inputs: Location) -> DataFrame:
     """Each date of each valid pending request, marked as completed, failed or untracked so far."""
     return request_ops.work_items(_checked_requests(spark, inputs), read_table(spark, inputs, "extract_ledger"))
 
 
-def plan_fetches(spark: SparkSession, inputs: str) -> DataFrame:
+def plan_fetches(spark: SparkSession, inputs: Location) -> DataFrame:
     """The calls of the next run, each with its URL, its landing name and its minute within the budget."""
     return request_ops.schedule_calls(unfinished_calls(spark, inputs), read_table(spark, inputs, "feeds"))
 
 
-def unfinished_calls(spark: SparkSession, inputs: str) -> DataFrame:
+def unfinished_calls(spark: SparkSession, inputs: Location) -> DataFrame:
     """The requested dates that are left once the completed ones are skipped, each with its owner."""
     ledger = read_table(spark, inputs, "extract_ledger")
     return request_ops.unfinished_calls(_checked_requests(spark, inputs), ledger)
 
 
-def fetch_rates(spark: SparkSession, inputs: str) -> DataFrame:
+def fetch_rates(spark: SparkSession, inputs: Location) -> DataFrame:
     """Make the calls of the next run; returns the stored reply to each."""
     return _trial_extract(spark, inputs).replies.select(*CALL_KEY, "http_status", "body", "error", "status")
 
 
-def request_status_rollup(spark: SparkSession, inputs: str) -> DataFrame:
+def request_status_rollup(spark: SparkSession, inputs: Location) -> DataFrame:
     """Each valid request's dates by status before and after the fetch, and the status that results."""
     job = _trial_extract(spark, inputs)
     return request_ops.status_rollup(job.requests, job.replies)
 
 
-def failure_digest(spark: SparkSession, inputs: str) -> DataFrame:
+def failure_digest(spark: SparkSession, inputs: Location) -> DataFrame:
     """The failure notice of the next run: which requests fail, on which dates and why."""
     return _trial_extract(spark, inputs).failure_digest
 
 
-def new_ledger_entries(spark: SparkSession, inputs: str) -> DataFrame:
+def new_ledger_entries(spark: SparkSession, inputs: Location) -> DataFrame:
     """The rows that the next run adds to the ledger, for dates that it fetches for the first time."""
     job = _trial_extract(spark, inputs)
     return ledger_ops.new_entries(job.warehouse.read("extract_ledger"), job.replies, job.run_time)
 
 
-def run_extract(spark: SparkSession, inputs: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def run_extract(spark: SparkSession, inputs: Location, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the daily extract; returns the request table afterwards."""
     warehouse = Warehouse.temporary(spark, inputs)
     extract.run_extract(warehouse, recorded_source(spark, inputs), run_time)
     return warehouse.read("requests")
 
 
-def resume_extract(spark: SparkSession, inputs: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def resume_extract(spark: SparkSession, inputs: Location, run_time: datetime = RUN_TIME) -> DataFrame:
     """A recovery drill: restart the extract after each stage and replay it once more; returns the ledger."""
     warehouse, source = Warehouse.temporary(spark, inputs), recorded_source(spark, inputs)
     for stage in extract.STAGES:
@@ -87,7 +87,9 @@ def resume_extract(spark: SparkSession, inputs: str, run_time: datetime = RUN_TI
     return warehouse.read("extract_ledger")
 
 
-def extract_daily_reruns(spark: SparkSession, inputs: str, first_run: datetime = RUN_TIME, days: int = 7) -> DataFrame:
+def extract_daily_reruns(
+    spark: SparkSession, inputs: Location, first_run: datetime = RUN_TIME, days: int = 7
+) -> DataFrame:
     """Run the extract for a week; returns how each initially pending request ended, and in how many runs."""
     warehouse = Warehouse.temporary(spark, inputs)
     pending = request_ops.feed_requests(warehouse.read("requests"), warehouse.read("feeds"))
@@ -100,30 +102,30 @@ def extract_daily_reruns(spark: SparkSession, inputs: str, first_run: datetime =
     return served.select("request_id", "status", runs.alias("runs"), "ts_completed")
 
 
-def requests_to_report(spark: SparkSession, inputs: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def requests_to_report(spark: SparkSession, inputs: Location, run_time: datetime = RUN_TIME) -> DataFrame:
     """Extract, load and model in one run; returns the weekly closes."""
     warehouse = Warehouse.temporary(spark, inputs)
     daily_run.requests_to_report(warehouse, recorded_source(spark, inputs), run_time)
     return warehouse.read("weekly_comparison").select(*WEEKLY_KEY, "curr_last_val", "prev_last_val", "slope")
 
 
-def compact_ledger(spark: SparkSession, inputs: str) -> DataFrame:
+def compact_ledger(spark: SparkSession, inputs: Location) -> DataFrame:
     """Repair the ledger to one row per process and date, and return it."""
     warehouse = Warehouse.temporary(spark, inputs)
     extract.compact_ledger(warehouse)
     return warehouse.read("extract_ledger")
 
 
-def audit_completed_requests(spark: SparkSession, inputs: str) -> DataFrame:
+def audit_completed_requests(spark: SparkSession, inputs: Location) -> DataFrame:
     """Requests that are marked as completed although the ledger does not show all their dates so."""
     completed = _checked_requests(spark, inputs, (COMPLETED,))
     return request_ops.open_dates_of(request_ops.work_items(completed, read_table(spark, inputs, "extract_ledger")))
 
 
-def _checked_requests(spark: SparkSession, inputs: str, statuses: tuple[str, ...] = PENDING) -> DataFrame:
+def _checked_requests(spark: SparkSession, inputs: Location, statuses: tuple[str, ...] = PENDING) -> DataFrame:
     requests, feeds = read_table(spark, inputs, "requests"), read_table(spark, inputs, "feeds")
     return request_ops.check_requests(request_ops.feed_requests(requests, feeds, statuses))
 
 
-def _trial_extract(spark: SparkSession, inputs: str) -> Extract:
+def _trial_extract(spark: SparkSession, inputs: Location) -> Extract:
     return Extract(Warehouse.temporary(spark, inputs), recorded_source(spark, inputs), RUN_TIME)

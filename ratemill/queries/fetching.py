@@ -1,5 +1,6 @@
 """Calls to the sources, and what becomes of their replies."""
 
+import secrets
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,43 +11,55 @@ from ratemill.operators.ledger import failed_dates
 from ratemill.operators.quotes import with_quote_summary
 from ratemill.operators.replies import classify, latest_per_outcome
 from ratemill.plans import extract, load, retry
+from ratemill.plans.retry import DEFAULT_POLICY, RetryingSource, RetryPolicy
 from ratemill.queries import RUN_TIME, recorded_source
 from ratemill.queries.extraction import unfinished_calls
 from ratemill.schemas import CALL_KEY, COMPLETED
 from ratemill.scratch import materialize
+from ratemill.sources.api import HttpClient, ReplayedHttpSource
 from ratemill.sources.pacing import Pacing
-from ratemill.sources.tables import read_table
+from ratemill.sources.tables import Location, read_table
 from ratemill.sources.warehouse import Warehouse
 
 
-def classify_responses(spark: SparkSession, inputs: str) -> DataFrame:
+def classify_responses(spark: SparkSession, inputs: Location) -> DataFrame:
     """Whether each recorded reply counts as a completed fetch, and if not, why."""
     return _classified_responses(spark, inputs).select("response_id", *CALL_KEY, "status", "reason")
 
 
-def fetch_with_retry(spark: SparkSession, inputs: str, policy: retry.RetryPolicy = retry.DEFAULT_POLICY) -> DataFrame:
+def fetch_with_retry(spark: SparkSession, inputs: Location, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
     """Fetch the ledger's failed dates again with backoff; the waits are reported, not slept."""
     dates = failed_dates(read_table(spark, inputs, "extract_ledger"))
-    outcomes = retry.fetch_with_retry(
-        Warehouse.temporary(spark),
-        dates,
-        recorded_source(spark, inputs),
-        policy,
-        RUN_TIME,
-        sleep=lambda seconds: None,
-    )
+    source = recorded_source(spark, inputs)
+    outcomes = retry.fetch_with_retry(Warehouse.temporary(spark), dates, source, policy, RUN_TIME, _skip_wait)
     successful_reply = F.when(F.col("status") == COMPLETED, F.col("response_id"))
     return outcomes.select(*CALL_KEY, "status", "calls", "wait_seconds", successful_reply.alias("response_id"))
 
 
-def fetch_rate_limited(spark: SparkSession, inputs: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def retry_failed_dates(spark: SparkSession, inputs: Location, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Fetch the ledger's failed dates again and land what comes back; returns the ledger afterwards."""
+    warehouse = Warehouse.temporary(spark, inputs)
+    retry.retry_failed_dates(warehouse, recorded_source(spark, inputs), RUN_TIME, policy, _skip_wait)
+    return warehouse.read("extract_ledger")
+
+
+def extract_over_http(spark: SparkSession, inputs: Location, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Run the extract with retries through the HTTP source, on recorded replies; returns the audit of its calls."""
+    warehouse = Warehouse.temporary(spark, inputs)
+    client = HttpClient(default_key=secrets.token_hex())
+    http = ReplayedHttpSource(warehouse.read("feeds"), client, recorded_source(spark, inputs), RUN_TIME)
+    extract.run_extract(warehouse, RetryingSource(warehouse, http, "extract", RUN_TIME, policy, _skip_wait), RUN_TIME)
+    return warehouse.read("call_audit").drop("job", "run_time")
+
+
+def fetch_rate_limited(spark: SparkSession, inputs: Location, run_time: datetime = RUN_TIME) -> DataFrame:
     """Pace the next run's calls by each feed's budget and push-backs; returns the log of every attempt."""
     feeds = read_table(spark, inputs, "feeds")
     log = recorded_source(spark, inputs).rehearse(unfinished_calls(spark, inputs), feeds, run_time, Pacing())
-    return materialize(classify(log)).drop("body", "error")
+    return materialize(classify(log)).drop("url", "body", "error")
 
 
-def land_raw_json(spark: SparkSession, inputs: str) -> DataFrame:
+def land_raw_json(spark: SparkSession, inputs: Location) -> DataFrame:
     """Land every good payload as a file; returns the landing folder as the load reads it."""
     warehouse = Warehouse.temporary(spark)
     extract.land_payloads(warehouse, latest_per_outcome(_classified_responses(spark, inputs)))
@@ -58,12 +71,16 @@ def land_raw_json(spark: SparkSession, inputs: str) -> DataFrame:
     return with_quote_summary(payloads, "payload")
 
 
-def dead_letter_errors(spark: SparkSession, inputs: str) -> DataFrame:
+def dead_letter_errors(spark: SparkSession, inputs: Location) -> DataFrame:
     """Keep the latest failed reply of each process and date; returns the error folder."""
     warehouse = Warehouse.temporary(spark)
     extract.keep_errors(warehouse, latest_per_outcome(_classified_responses(spark, inputs)))
     return warehouse.read("errors")
 
 
-def _classified_responses(spark: SparkSession, inputs: str) -> DataFrame:
+def _classified_responses(spark: SparkSession, inputs: Location) -> DataFrame:
     return classify(read_table(spark, inputs, "api_responses"))
+
+
+def _skip_wait(seconds: float) -> None:
+    """A trial run does not sleep between attempts."""

@@ -11,7 +11,7 @@ from ratemill.operators.failure_risk import predict_failures
 from ratemill.operators.periods import consecutive_closes
 from ratemill.operators.replies import classify
 from ratemill.queries import series_rates
-from ratemill.sources.tables import read_table
+from ratemill.sources.tables import Location, read_table
 
 FIRST_FORECAST_WEEK = date(2025, 4, 7)
 FIRST_PREDICTED_CALL = datetime(2025, 5, 1, tzinfo=UTC)
@@ -19,12 +19,12 @@ FIRST_PREDICTED_CALL = datetime(2025, 5, 1, tzinfo=UTC)
 logger = logging.getLogger(__name__)
 
 
-def fit_rate_trends(spark: SparkSession, inputs: str) -> DataFrame:
+def fit_rate_trends(spark: SparkSession, inputs: Location) -> DataFrame:
     """Each series' daily growth, how well that explains it, and a projection one week ahead."""
     return trends.fit_trends(series_rates(spark, inputs))
 
 
-def forecast_weekly_close(spark: SparkSession, inputs: str, first_week: date = FIRST_FORECAST_WEEK) -> DataFrame:
+def forecast_weekly_close(spark: SparkSession, inputs: Location, first_week: date = FIRST_FORECAST_WEEK) -> DataFrame:
     """Forecasts of weekly closes for held-out weeks. Their error is logged beside that of the last close."""
     forecasts = trends.forecast_closes(consecutive_closes(read_table(spark, inputs, "rates")), first_week)
     logger.info(
@@ -34,12 +34,14 @@ def forecast_weekly_close(spark: SparkSession, inputs: str, first_week: date = F
     return forecasts
 
 
-def predict_fetch_failure(spark: SparkSession, inputs: str, first_call: datetime = FIRST_PREDICTED_CALL) -> DataFrame:
+def predict_fetch_failure(
+    spark: SparkSession, inputs: Location, first_call: datetime = FIRST_PREDICTED_CALL
+) -> DataFrame:
     """The chance that each held-out call fails, beside whether it did."""
     classified = classify(read_table(spark, inputs, "api_responses"))
     return predict_failures(classified, read_table(spark, inputs, "feeds"), first_call)
 
 
-def cluster_rate_regimes(spark: SparkSession, inputs: str) -> DataFrame:
+def cluster_rate_regimes(spark: SparkSession, inputs: Location) -> DataFrame:
     """The series grouped by how they move, from pegged to floating, so each group can have its own limits."""
     return trends.cluster_regimes(trends.movement_profiles(daily_changes(series_rates(spark, inputs))))

@@ -9,37 +9,37 @@ from ratemill.operators.correlations import correlate_series
 from ratemill.operators.daily import daily_changes
 from ratemill.operators.triangulation import triangulate
 from ratemill.queries import MAIN_CURRENCY, MAIN_FEED, series_rates
-from ratemill.sources.tables import read_table
+from ratemill.sources.tables import Location, read_table
 
 
-def consensus_rates(spark: SparkSession, inputs: str) -> DataFrame:
+def consensus_rates(spark: SparkSession, inputs: Location) -> DataFrame:
     """One rate per pair and day on which all feeds vote, and how far apart they are."""
     return market.consensus(read_table(spark, inputs, "rates"))
 
 
-def off_market_rates(spark: SparkSession, inputs: str) -> DataFrame:
+def off_market_rates(spark: SparkSession, inputs: Location) -> DataFrame:
     """Rates far from what other feeds quote for the same pair and day, such as slipped decimals."""
     return market.off_market(read_table(spark, inputs, "rates"))
 
 
-def approx_change_quantiles(spark: SparkSession, inputs: str) -> DataFrame:
+def approx_change_quantiles(spark: SparkSession, inputs: Location) -> DataFrame:
     """Each pair's typical and extreme daily change, over all feeds and all history."""
     return market.change_quantiles(daily_changes(series_rates(spark, inputs)))
 
 
-def currency_correlations(spark: SparkSession, inputs: str) -> DataFrame:
+def currency_correlations(spark: SparkSession, inputs: Location) -> DataFrame:
     """Which currencies of a feed move together from day to day."""
     return correlate_series(daily_changes(series_rates(spark, inputs)))
 
 
-def triangulate_usd_rates(spark: SparkSession, inputs: str) -> DataFrame:
+def triangulate_usd_rates(spark: SparkSession, inputs: Location) -> DataFrame:
     """A dollar rate for every currency that a provider's feeds can reach, by the shortest chain of pairs."""
     chains = triangulate(read_table(spark, inputs, "rates"), read_table(spark, inputs, "feeds"), DOLLAR)
     return chains.withColumnRenamed("rate", "usd_rate")
 
 
 def convert_event_values(
-    spark: SparkSession, inputs: str, process_name: str = MAIN_FEED, currency: str = MAIN_CURRENCY
+    spark: SparkSession, inputs: Location, process_name: str = MAIN_FEED, currency: str = MAIN_CURRENCY
 ) -> DataFrame:
     """Each event's dollar amount in another currency, at the rate that was known when it happened."""
     series = {"process_name": F.lit(process_name), "base": F.lit(DOLLAR), "quote": F.lit(currency)}

@@ -6,47 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.operators import incremental, wide
 from ratemill.operators.versions import latest_versions
-from ratemill.plans import models, refresh
+from ratemill.plans import models, publishing, refresh
 from ratemill.queries import MAIN_CURRENCY, RUN_TIME
-from ratemill.sources.tables import read_checked, read_table
+from ratemill.sources.tables import Location, read_checked, read_table
 from ratemill.sources.warehouse import Warehouse
 
 # When the incremental tables of the trial runs are first built.
 FIRST_BUILD = datetime(2025, 7, 1, tzinfo=UTC)
 
 
-def stage_rates(spark: SparkSession, inputs: str) -> DataFrame:
+def stage_rates(spark: SparkSession, inputs: Location) -> DataFrame:
     """The staging view: the wide source's declared columns, checked and otherwise untouched."""
     return models.staging_view(Warehouse.temporary(spark, inputs))
 
 
-def unpivot_rates(spark: SparkSession, inputs: str) -> DataFrame:
+def unpivot_rates(spark: SparkSession, inputs: Location) -> DataFrame:
     """The wide source as long rates, one row per cell."""
     return wide.unpivot(read_checked(spark, inputs, "rates_wide"))
 
 
-def pivot_rates(spark: SparkSession, inputs: str) -> DataFrame:
+def pivot_rates(spark: SparkSession, inputs: Location) -> DataFrame:
     """The dollar rates in force in the layout of the wide source, for readers that expect it."""
     return wide.pivot(latest_versions(read_table(spark, inputs, "rates")))
 
 
-def run_models(spark: SparkSession, inputs: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def run_models(spark: SparkSession, inputs: Location, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build and check all models for all currencies; returns the weekly report."""
     return models.run_models(Warehouse.temporary(spark, inputs), run_time).report
 
 
-def daily_change_usdmxn(spark: SparkSession, inputs: str) -> DataFrame:
+def publish_fresh_models(spark: SparkSession, inputs: Location, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Publish the models of the feeds that are not stale; returns each feed's grade and what was published of it."""
+    return publishing.publish_fresh_models(Warehouse.temporary(spark, inputs), run_time).summary
+
+
+def daily_change_usdmxn(spark: SparkSession, inputs: Location) -> DataFrame:
     """Build the peso's day-over-day table straight from the wide source."""
     return models.build_currency_daily(Warehouse.temporary(spark, inputs), MAIN_CURRENCY)
 
 
-def weekly_comparison_usdmxn(spark: SparkSession, inputs: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def weekly_comparison_usdmxn(spark: SparkSession, inputs: Location, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build the peso's weekly comparison straight from the wide source."""
     return models.build_currency_weekly(Warehouse.temporary(spark, inputs), MAIN_CURRENCY, run_time)
 
 
 def refresh_weekly_usdmxn(
-    spark: SparkSession, inputs: str, first_build: datetime = FIRST_BUILD, run_time: datetime = RUN_TIME
+    spark: SparkSession, inputs: Location, first_build: datetime = FIRST_BUILD, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Build the peso's weekly comparison as of ``first_build``, refresh it incrementally, and return it."""
     warehouse = Warehouse.temporary(spark, inputs)
@@ -54,7 +59,7 @@ def refresh_weekly_usdmxn(
     return models.build_currency_weekly(warehouse, MAIN_CURRENCY, run_time)
 
 
-def changed_since_watermark(spark: SparkSession, inputs: str, first_build: datetime = FIRST_BUILD) -> DataFrame:
+def changed_since_watermark(spark: SparkSession, inputs: Location, first_build: datetime = FIRST_BUILD) -> DataFrame:
     """Build the weekly table as of ``first_build``; returns the versions its next refresh would pick up."""
     warehouse = Warehouse.temporary(spark, inputs)
     refresh.rebuild_weekly(warehouse, first_build, until=first_build)
@@ -63,7 +68,7 @@ def changed_since_watermark(spark: SparkSession, inputs: str, first_build: datet
 
 
 def refresh_weekly(
-    spark: SparkSession, inputs: str, first_build: datetime = FIRST_BUILD, run_time: datetime = RUN_TIME
+    spark: SparkSession, inputs: Location, first_build: datetime = FIRST_BUILD, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Build the weekly table as of ``first_build``, refresh it from its high-water mark, and return it."""
     warehouse = Warehouse.temporary(spark, inputs)
@@ -72,7 +77,7 @@ def refresh_weekly(
     return warehouse.read("weekly_comparison")
 
 
-def refresh_weekly_from_changes(spark: SparkSession, inputs: str) -> DataFrame:
+def refresh_weekly_from_changes(spark: SparkSession, inputs: Location) -> DataFrame:
     """Build the weekly table, then apply ``rate_updates`` to it; returns the rows that were rewritten."""
     warehouse = Warehouse.temporary(spark, inputs)
     refresh.rebuild_weekly(warehouse, FIRST_BUILD)
@@ -81,7 +86,7 @@ def refresh_weekly_from_changes(spark: SparkSession, inputs: str) -> DataFrame:
     return weekly.where(weekly.run_timestamp == RUN_TIME).drop("run_timestamp")
 
 
-def append_new_columns(spark: SparkSession, inputs: str, first_build: datetime = FIRST_BUILD) -> DataFrame:
+def append_new_columns(spark: SparkSession, inputs: Location, first_build: datetime = FIRST_BUILD) -> DataFrame:
     """Build a table of weekly measures, refresh it with two more, and return the widened table."""
     warehouse = Warehouse.temporary(spark, inputs)
     measures = ["last_val", "max_val", "avg_val"]

@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.operators import monitoring
-from ratemill.sources.tables import read_table
+from ratemill.sources.tables import Location, read_table
 
 
-def request_turnaround(spark: SparkSession, inputs: str) -> DataFrame:
+def request_turnaround(spark: SparkSession, inputs: Location) -> DataFrame:
     """Each feed's requests by month: how many are done or open, and how long they took."""
     return monitoring.request_turnaround(read_table(spark, inputs, "requests"), read_table(spark, inputs, "feeds"))
 
 
-def failure_reasons(spark: SparkSession, inputs: str) -> DataFrame:
+def failure_reasons(spark: SparkSession, inputs: Location) -> DataFrame:
     """The tracking table's error messages grouped into reasons, and how often a retry overcame each."""
     return monitoring.failure_reasons(read_table(spark, inputs, "date_tracking"))
 
 
-def approx_arrival_delay(spark: SparkSession, inputs: str) -> DataFrame:
+def approx_arrival_delay(spark: SparkSession, inputs: Location) -> DataFrame:
     """How late rates and corrections arrive, as a guide for freshness limits."""
     return monitoring.arrival_delay(read_table(spark, inputs, "rates"))
 
 
-def approx_load_coverage(spark: SparkSession, inputs: str) -> DataFrame:
+def approx_load_coverage(spark: SparkSession, inputs: Location) -> DataFrame:
     """How many series and daily rates each week's loads touched, which shows thin loads and restating."""
     return monitoring.load_coverage(read_table(spark, inputs, "rates"))

@@ -5,54 +5,54 @@ from pyspark.sql import DataFrame, SparkSession
 from ratemill.operators import daily, periods
 from ratemill.operators.versions import pack_weeks
 from ratemill.queries import series_rates
-from ratemill.sources.tables import read_table
+from ratemill.sources.tables import Location, read_table
 
 
-def day_over_day(spark: SparkSession, inputs: str) -> DataFrame:
+def day_over_day(spark: SparkSession, inputs: Location) -> DataFrame:
     """Every series' percent change against the previous calendar day."""
     return daily.day_over_day(series_rates(spark, inputs)).drop("last_update")
 
 
-def weekly_last_value(spark: SparkSession, inputs: str) -> DataFrame:
+def weekly_last_value(spark: SparkSession, inputs: Location) -> DataFrame:
     """Every daily rate beside the closing rate of its week."""
     return periods.with_weekly_close(pack_weeks(read_table(spark, inputs, "rates")))
 
 
-def weekly_stats(spark: SparkSession, inputs: str) -> DataFrame:
+def weekly_stats(spark: SparkSession, inputs: Location) -> DataFrame:
     """Closing, peak and average rate of every series and week."""
     return periods.weekly_stats(pack_weeks(read_table(spark, inputs, "rates"))).drop("min_val")
 
 
-def week_over_week(spark: SparkSession, inputs: str) -> DataFrame:
+def week_over_week(spark: SparkSession, inputs: Location) -> DataFrame:
     """The unrounded weekly comparison of every series, with the time of each week's latest update."""
     return periods.weekly_comparison(read_table(spark, inputs, "rates"))
 
 
-def weekly_report(spark: SparkSession, inputs: str) -> DataFrame:
+def weekly_report(spark: SparkSession, inputs: Location) -> DataFrame:
     """How each series' closing, peak and average rate moved from week to week, rounded for reading."""
     return periods.weekly_report(week_over_week(spark, inputs))
 
 
-def month_over_month(spark: SparkSession, inputs: str) -> DataFrame:
+def month_over_month(spark: SparkSession, inputs: Location) -> DataFrame:
     """The same comparison by calendar month, with signs that follow the rate."""
     return periods.compare_months(series_rates(spark, inputs))
 
 
-def top_weekly_movers(spark: SparkSession, inputs: str) -> DataFrame:
+def top_weekly_movers(spark: SparkSession, inputs: Location) -> DataFrame:
     """For each feed and week, the five pairs whose close moved most."""
     return periods.top_movers(periods.consecutive_closes(read_table(spark, inputs, "rates")))
 
 
-def slope_streaks(spark: SparkSession, inputs: str) -> DataFrame:
+def slope_streaks(spark: SparkSession, inputs: Location) -> DataFrame:
     """For how many weeks in a row each series kept its direction."""
     return periods.slope_streaks(periods.consecutive_closes(read_table(spark, inputs, "rates")))
 
 
-def rolling_volatility(spark: SparkSession, inputs: str) -> DataFrame:
+def rolling_volatility(spark: SparkSession, inputs: Location) -> DataFrame:
     """How unsettled each series was over the 30 days up to each date."""
     return daily.rolling_volatility(daily.daily_changes(series_rates(spark, inputs)))
 
 
-def fill_rate_calendar(spark: SparkSession, inputs: str) -> DataFrame:
+def fill_rate_calendar(spark: SparkSession, inputs: Location) -> DataFrame:
     """A rate for every calendar day, with the last good one carried over weekends and gaps."""
     return daily.fill_calendar(series_rates(spark, inputs))

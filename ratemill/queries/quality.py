@@ -8,44 +8,44 @@ from ratemill.currencies import WIDE_CURRENCIES, wide_column
 from ratemill.operators import daily, ledger, quality, quotes, wide
 from ratemill.plans import checks, models
 from ratemill.queries import MAIN_CURRENCY, RUN_TIME, series_rates
-from ratemill.sources.tables import read_checked, read_table
+from ratemill.sources.tables import Location, read_checked, read_table
 from ratemill.sources.warehouse import Warehouse
 
 
-def run_data_checks(spark: SparkSession, inputs: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def run_data_checks(spark: SparkSession, inputs: Location, run_time: datetime = RUN_TIME) -> DataFrame:
     """The outcome of each declared check on the wide source and on the peso's weekly comparison."""
     return models.check_currency_models(Warehouse.temporary(spark, inputs), MAIN_CURRENCY, run_time).results
 
 
-def repeated_source_values(spark: SparkSession, inputs: str) -> DataFrame:
+def repeated_source_values(spark: SparkSession, inputs: Location) -> DataFrame:
     """The ids and dates that make the wide source fail its uniqueness checks."""
     return quality.uniqueness_violations(read_table(spark, inputs, "rates_wide"), checks.SOURCE_RULES)
 
 
-def missing_source_values(spark: SparkSession, inputs: str) -> DataFrame:
+def missing_source_values(spark: SparkSession, inputs: Location) -> DataFrame:
     """The feeds that make the wide source fail its not-null checks, with their number of null rows."""
     return quality.null_violations(read_table(spark, inputs, "rates_wide"), checks.SOURCE_RULES)
 
 
-def source_freshness(spark: SparkSession, inputs: str, now: datetime = RUN_TIME) -> DataFrame:
+def source_freshness(spark: SparkSession, inputs: Location, now: datetime = RUN_TIME) -> DataFrame:
     """How stale each feed's data is, graded as pass, warn or error."""
     tables = (read_table(spark, inputs, name) for name in ("rates", "rates_wide", "feeds"))
     return checks.source_freshness(*tables, now)
 
 
-def quarantine_source_rows(spark: SparkSession, inputs: str) -> DataFrame:
+def quarantine_source_rows(spark: SparkSession, inputs: Location) -> DataFrame:
     """Split off the wide source's rows that break its rules; returns their keys and what each breaks."""
     warehouse = Warehouse.temporary(spark, inputs)
     checks.quarantine_source_rows(warehouse)
     return warehouse.quarantine("rates_wide").read().drop(*map(wide_column, WIDE_CURRENCIES))
 
 
-def profile_wide_columns(spark: SparkSession, inputs: str) -> DataFrame:
+def profile_wide_columns(spark: SparkSession, inputs: Location) -> DataFrame:
     """A profile of every currency column, which shows the empty, retired and implausible ones."""
     return wide.profile_columns(read_checked(spark, inputs, "rates_wide"))
 
 
-def unlisted_currencies(spark: SparkSession, inputs: str) -> DataFrame:
+def unlisted_currencies(spark: SparkSession, inputs: Location) -> DataFrame:
     """Codes that are quoted or requested but not listed, and that the wide layout would silently drop."""
     currencies = read_table(spark, inputs, "currencies")
     columns = {"rates": ["base", "quote"], "range_requests": ["base_currency", "target_currency"]}
@@ -54,22 +54,22 @@ def unlisted_currencies(spark: SparkSession, inputs: str) -> DataFrame:
     )
 
 
-def payload_field_drift(spark: SparkSession, inputs: str) -> DataFrame:
+def payload_field_drift(spark: SparkSession, inputs: Location) -> DataFrame:
     """The fields and types that the raw documents really carry, and when each came and went."""
     return quotes.field_drift(read_table(spark, inputs, "raw_rates"))
 
 
-def reconcile_ledger_raw(spark: SparkSession, inputs: str) -> DataFrame:
+def reconcile_ledger_raw(spark: SparkSession, inputs: Location) -> DataFrame:
     """Dates on which the ledger and the raw table tell different stories."""
     raw = read_table(spark, inputs, "raw_rates")
     return ledger.reconcile_with_raw(read_table(spark, inputs, "extract_ledger"), raw)
 
 
-def reconcile_wide_long(spark: SparkSession, inputs: str) -> DataFrame:
+def reconcile_wide_long(spark: SparkSession, inputs: Location) -> DataFrame:
     """The cells on which the wide source and the long rates disagree."""
     return wide.disagreements(read_checked(spark, inputs, "rates_wide"), read_table(spark, inputs, "rates"))
 
 
-def stale_rate_runs(spark: SparkSession, inputs: str) -> DataFrame:
+def stale_rate_runs(spark: SparkSession, inputs: Location) -> DataFrame:
     """Stretches in which a feed kept delivering the very same rate, which freshness cannot see."""
     return daily.stale_runs(series_rates(spark, inputs))

@@ -7,59 +7,59 @@ from pyspark.sql import DataFrame, SparkSession
 from ratemill.operators import ranges
 from ratemill.plans import ranges as jobs
 from ratemill.queries import RUN_TIME, recorded_source
-from ratemill.sources.tables import read_table
+from ratemill.sources.tables import Location, read_table
 from ratemill.sources.warehouse import Warehouse
 
 
-def expand_date_ranges(spark: SparkSession, inputs: str) -> DataFrame:
+def expand_date_ranges(spark: SparkSession, inputs: Location) -> DataFrame:
     """One work item per day of each pending range request; unusable requests are quarantined."""
     pending = ranges.pending(_requests(spark, inputs))
     jobs.quarantine_unusable(Warehouse.temporary(spark), pending)
     return ranges.expand_days(pending)
 
 
-def merge_request_ranges(spark: SparkSession, inputs: str) -> DataFrame:
+def merge_request_ranges(spark: SparkSession, inputs: Location) -> DataFrame:
     """The pending requests of each pair combined into the fewest ranges, so no day is asked for twice."""
     return ranges.merge_overlaps(ranges.pending(_requests(spark, inputs)))
 
 
-def requested_pair_rates(spark: SparkSession, inputs: str) -> DataFrame:
+def requested_pair_rates(spark: SparkSession, inputs: Location) -> DataFrame:
     """The daily rates that each request asks for, and the days that are still missing."""
     return ranges.pair_rates(_requests(spark, inputs), read_table(spark, inputs, "rates"))
 
 
-def requested_cross_rates(spark: SparkSession, inputs: str) -> DataFrame:
+def requested_cross_rates(spark: SparkSession, inputs: Location) -> DataFrame:
     """The requested rates for any pair, inverse and cross pairs too, through the feed's base currency."""
     feeds = read_table(spark, inputs, "feeds")
     return ranges.cross_rates(_requests(spark, inputs), feeds, read_table(spark, inputs, "rates"))
 
 
-def requested_range_summary(spark: SparkSession, inputs: str) -> DataFrame:
+def requested_range_summary(spark: SparkSession, inputs: Location) -> DataFrame:
     """Opening, closing, peak and average rate of each requested period, and how much of it is covered."""
     return ranges.summarize(_requests(spark, inputs), read_table(spark, inputs, "rates"))
 
 
-def run_range_requests(spark: SparkSession, inputs: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def run_range_requests(spark: SparkSession, inputs: Location, run_time: datetime = RUN_TIME) -> DataFrame:
     """Serve the pending range requests; returns each one's status and its days by outcome."""
     return jobs.run_range_requests(Warehouse.temporary(spark, inputs), recorded_source(spark, inputs), run_time)
 
 
-def request_date_tracking(spark: SparkSession, inputs: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def request_date_tracking(spark: SparkSession, inputs: Location, run_time: datetime = RUN_TIME) -> DataFrame:
     """Serve the pending range requests up to recording each day's outcome; returns the tracking table."""
     warehouse = Warehouse.temporary(spark, inputs)
     jobs.RangeRun(warehouse, recorded_source(spark, inputs), run_time).run(stop_after="tracking")
     return warehouse.read("date_tracking")
 
 
-def plan_backfill(spark: SparkSession, inputs: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def plan_backfill(spark: SparkSession, inputs: Location, run_time: datetime = RUN_TIME) -> DataFrame:
     """File a request for each stretch of history that a configured pair lacks; returns the stretches."""
     return jobs.plan_backfill(Warehouse.temporary(spark, inputs), run_time)
 
 
-def run_backfill(spark: SparkSession, inputs: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def run_backfill(spark: SparkSession, inputs: Location, run_time: datetime = RUN_TIME) -> DataFrame:
     """Fetch the missing days of every configured pair; returns the rates that were inserted."""
     return jobs.run_backfill(Warehouse.temporary(spark, inputs), recorded_source(spark, inputs), run_time)
 
 
-def _requests(spark: SparkSession, inputs: str) -> DataFrame:
+def _requests(spark: SparkSession, inputs: Location) -> DataFrame:
     return read_table(spark, inputs, "range_requests")

@@ -4,51 +4,67 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemill.operators import periods, quotes, versions
+from ratemill.operators import lineage, periods, quotes, versions
+from ratemill.plans import retention
 from ratemill.plans.load import quarantine_quotes
 from ratemill.plans.rates import consolidate_and_upsert, insert_new_rates, with_complete_keys
-from ratemill.sources.tables import read_table
+from ratemill.queries import RUN_TIME
+from ratemill.schemas import RATES
+from ratemill.sources.tables import Location, read_table
 from ratemill.sources.warehouse import Warehouse
 
 EARLIER_REPORT = datetime(2025, 6, 2, tzinfo=UTC)
 
 
-def parse_quotes(spark: SparkSession, inputs: str) -> DataFrame:
+def parse_quotes(spark: SparkSession, inputs: Location) -> DataFrame:
     """One rate for each good quote in the raw documents, with the file it came from."""
     return quotes.accepted_quotes(quotes.split_quotes(read_table(spark, inputs, "raw_rates")))
 
 
-def reject_bad_quotes(spark: SparkSession, inputs: str) -> DataFrame:
+def reject_bad_quotes(spark: SparkSession, inputs: Location) -> DataFrame:
     """Quarantine the raw documents and entries that cannot become rates; returns them with their reasons."""
     warehouse = Warehouse.temporary(spark)
     quarantine_quotes(warehouse, quotes.split_quotes(read_table(spark, inputs, "raw_rates")))
     return warehouse.quarantine("quotes").read().drop("data")
 
 
-def latest_rate_per_date(spark: SparkSession, inputs: str) -> DataFrame:
+def latest_rate_per_date(spark: SparkSession, inputs: Location) -> DataFrame:
     """The rate in force for each series and date, and the number of its versions."""
     return versions.latest_with_counts(read_table(spark, inputs, "rates"))
 
 
-def rate_revision_history(spark: SparkSession, inputs: str) -> DataFrame:
+def rate_revision_history(spark: SparkSession, inputs: Location) -> DataFrame:
     """The audit trail of each daily rate: every value it has had, and from when to when."""
     return versions.revision_history(read_table(spark, inputs, "rates"))
 
 
-def weekly_restatements(spark: SparkSession, inputs: str, reported_at: datetime = EARLIER_REPORT) -> DataFrame:
+def weekly_restatements(spark: SparkSession, inputs: Location, reported_at: datetime = EARLIER_REPORT) -> DataFrame:
     """The weekly closes of an earlier report that late rows and corrections have changed since."""
     return periods.restated_closes(read_table(spark, inputs, "rates"), reported_at)
 
 
-def merge_upsert(spark: SparkSession, inputs: str) -> DataFrame:
+def merge_upsert(spark: SparkSession, inputs: Location) -> DataFrame:
     """Merge ``rate_updates`` into the rates by key; returns the table and what happened to each key."""
     warehouse = Warehouse.temporary(spark, inputs)
     batch = with_complete_keys(warehouse, read_table(spark, inputs, "rate_updates"))
     return consolidate_and_upsert(warehouse.table("rates"), batch)
 
 
-def insert_missing_rates(spark: SparkSession, inputs: str) -> DataFrame:
+def insert_missing_rates(spark: SparkSession, inputs: Location) -> DataFrame:
     """Append those ``rate_updates`` whose key is not stored yet; returns the appended rows."""
     warehouse = Warehouse.temporary(spark, inputs)
     batch = with_complete_keys(warehouse, read_table(spark, inputs, "rate_updates"))
     return insert_new_rates(warehouse.table("rates"), batch)
+
+
+def archive_old_versions(spark: SparkSession, inputs: Location, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Move long superseded versions to the archive; returns every version with the table that it is stored in."""
+    warehouse = Warehouse.temporary(spark, inputs)
+    archived = retention.archive_old_versions(warehouse, run_time).read()
+    kept = warehouse.read("rates").selectExpr(*RATES.names, "'rates' AS stored_in")
+    return kept.union(archived.selectExpr(*RATES.names, "'archive' AS stored_in"))
+
+
+def trace_rate_lineage(spark: SparkSession, inputs: Location) -> DataFrame:
+    """Each rate in force, with what the raw documents say about it and the request that fetched its day."""
+    return lineage.trace_rates(*(read_table(spark, inputs, name) for name in ("rates", "raw_rates", "extract_ledger")))

@@ -7,7 +7,7 @@ WITH early_weeks AS (
     GROUP BY ALL
 ), changes AS (
     SELECT process_name, date_val FROM rates_wide
-    WHERE updated_at >= (
+    WHERE updated_at IS NULL OR updated_at >= (
         SELECT coalesce(max(c.latest), TIMESTAMPTZ '1990-01-01 00:00:00+00')
         FROM early_weeks c JOIN early_weeks p USING (process_name)
         WHERE p.monday = c.monday - 7

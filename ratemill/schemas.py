@@ -77,6 +77,17 @@ TABLES = {
         body=_TEXT,
         error=_TEXT,
     ),
+    "call_audit": _table(
+        job=_TEXT,
+        run_time=_TIME,
+        process_name=_TEXT,
+        extract_date=_DATE,
+        attempt=_INT,
+        url=_TEXT,
+        http_status=_INT,
+        body_bytes=_LONG,
+        succeeded=T.BooleanType(),
+    ),
     "raw_rates": _table(filename=_TEXT, last_modified=_TIME, data=_TEXT),
     "rates": RATES,
     "rate_updates": RATES,

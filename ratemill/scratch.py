@@ -27,11 +27,11 @@ class _Scratch(Folder):
 
     @contextmanager
     def borrowed_path(self) -> Iterator[str]:
-        path = self.new_path()
+        name = uuid.uuid4().hex
         try:
-            yield path
+            yield f"{self.path}/{name}"
         finally:
-            self._fs.delete(self._to_path(path), True)
+            self.delete(name)
 
 
 def shared_folder(spark: SparkSession) -> str:

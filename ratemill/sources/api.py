@@ -4,8 +4,9 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from http import HTTPStatus
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Window
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.dates import MICROS_PER_SECOND, in_utc
 from ratemill.functions.locations import request_url
+from ratemill.operators.merge import with_keys_of
 from ratemill.schemas import CALL_KEY
-from ratemill.sources.pacing import Pacing, Reply, make_calls
+from ratemill.scratch import materialize
+from ratemill.sources.pacing import Caller, Pacing, Reply, make_calls, wait_until
 
 REPLY_COLUMNS = ["response_id", "http_status", "body", "error"]
 
@@ -46,16 +49,20 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
 
 @dataclass(frozen=True)
 class HttpClient:
-    """Makes single calls. Each provider is sent its own access key, which is masked in whatever returns."""
+    """Makes single calls. Each provider is sent its own access key, which is masked in whatever returns.
+
+    Providers that are not in ``access_keys`` are sent ``default_key``, if there is one.
+    """
 
     access_keys: Mapping[str, str] = field(default_factory=dict, repr=False)
     transport: Transport = http_get
     timeout_seconds: float = 30.0
+    default_key: str = field(default="", repr=False)
 
     def __call__(self, call: dict, attempt: int) -> Reply:
         if call["url"] is None:
             return Reply(error="The process is not a configured feed")
-        key = self.access_keys.get(call["provider"], "")
+        key = self.access_keys.get(call["provider"], self.default_key)
         url = f"{call['url']}&access_key={urllib.parse.quote_plus(key)}" if key else call["url"]
         try:
             status, body = self.transport(url, self.timeout_seconds)
@@ -70,56 +77,99 @@ def _masked(text: str, key: str) -> str:
 
 @dataclass(frozen=True)
 class HttpSource:
-    """Calls each feed's endpoint from the executors, within the feed's budget."""
+    """Calls each feed's endpoint from the executors, within the feed's budget, and also adds the ``url``.
+
+    Every date is called exactly once. A push-back slows the feed down, but calling again is left to the caller.
+    """
 
     feeds: DataFrame
-    client: HttpClient = field(default_factory=HttpClient)
+    client: Caller = field(default_factory=HttpClient)
     pacing: Pacing = field(default_factory=Pacing)
+    wait: Callable[[int], int] = wait_until
 
     def fetch(self, calls: DataFrame, attempt: int = 1) -> DataFrame:
-        addressed = (
-            calls.select(*CALL_KEY)
-            .join(self.feeds, "process_name", "left")
-            .select(*CALL_KEY, "provider", request_url("endpoint", "extract_date").alias("url"))
-        )
-        replies = (
-            make_calls(addressed, self.feeds, self.client, self.pacing)
-            .where("is_last_attempt")
-            .withColumn("response_id", F.unix_micros("called_at"))
-        )
-        return calls.join(replies.select(*CALL_KEY, *REPLY_COLUMNS), CALL_KEY, "left")
+        addressed = calls.join(self.feeds.select("process_name", "provider", "endpoint"), "process_name", "left")
+        addressed = addressed.withColumn("url", request_url("endpoint", "extract_date")).drop("endpoint")
+        log = make_calls(addressed, self.feeds, self.client, replace(self.pacing, attempts=1), self.wait)
+        replies = log.withColumn("response_id", F.unix_micros("called_at"))
+        return calls.join(replies.select(*CALL_KEY, "url", *REPLY_COLUMNS), CALL_KEY, "left")
 
 
 @dataclass(frozen=True)
 class RecordedSource:
     """Answers from a table of recorded replies, for trial runs and for reprocessing.
 
-    The n-th call for a process and date gets its n-th recorded reply. ``used`` is the number of replies
-    that earlier runs have had.
+    The n-th call for a process and date gets its n-th recorded reply. Earlier runs have had ``used`` replies for
+    every date, and one more for each row of ``earlier_calls``.
     """
 
     responses: DataFrame
     used: int = 0
+    earlier_calls: DataFrame | None = None
 
     def fetch(self, calls: DataFrame, attempt: int = 1) -> DataFrame:
-        replies = self._numbered().where(F.col("turn") == self.used + attempt)
+        calls = materialize(calls)
+        replies = self._numbered(calls).where(F.col("turn") == self.used + attempt)
         return calls.join(replies.select(*CALL_KEY, *REPLY_COLUMNS), CALL_KEY, "left")
 
     def rehearse(self, calls: DataFrame, feeds: DataFrame, start: datetime, pacing: Pacing) -> DataFrame:
         """The call log that a paced run beginning at ``start`` would give; pauses are counted, not slept."""
+        calls = materialize(calls.select(*CALL_KEY))
         recorded = (
-            self._numbered()
+            self._numbered(calls)
             .where(F.col("turn").between(self.used + 1, self.used + pacing.attempts))
             .groupBy(*CALL_KEY)
             .agg(F.sort_array(F.collect_list(F.struct(*REPLY_COLUMNS))).alias("recorded"))
         )
-        first_call = round(in_utc(start).timestamp() * MICROS_PER_SECOND)
-        scripted = calls.select(*CALL_KEY).join(recorded, CALL_KEY, "left")
-        return make_calls(scripted, feeds, _play_back, pacing, wait=lambda due: max(due, first_call))
+        return make_calls(calls.join(recorded, CALL_KEY, "left"), feeds, _play_back, pacing, _clock_from(start))
 
-    def _numbered(self) -> DataFrame:
+    def _numbered(self, calls: DataFrame) -> DataFrame:
         in_turn = Window.partitionBy(*CALL_KEY).orderBy("response_id")
-        return self.responses.withColumn("turn", F.row_number().over(in_turn))
+        replies = with_keys_of(self.responses, calls, CALL_KEY).withColumn("turn", F.row_number().over(in_turn))
+        if self.earlier_calls is None:
+            return replies
+        counted = replies.join(self.earlier_calls.groupBy(*CALL_KEY).count(), CALL_KEY, "left")
+        return counted.withColumn("turn", F.col("turn") - F.coalesce("count", F.lit(0)))
+
+
+@dataclass(frozen=True)
+class ReplayedHttpSource:
+    """:class:`HttpSource` and its client, with recorded replies for a network and a clock that never sleeps.
+
+    Like a real source, that network refuses a call without an access key.
+    """
+
+    feeds: DataFrame
+    client: HttpClient
+    recorded: RecordedSource
+    start: datetime
+
+    def fetch(self, calls: DataFrame, attempt: int = 1) -> DataFrame:
+        client = self.client
+
+        def call_over_recording(call: dict, attempt: int) -> Reply:
+            return replace(client, transport=_answering_with(**call["recorded"]))(call, attempt)
+
+        recorded = F.struct("http_status", "body").alias("recorded")
+        scripted = materialize(self.recorded.fetch(calls, attempt).select(*calls.columns, recorded))
+        live = HttpSource(self.feeds, call_over_recording, wait=_clock_from(self.start))
+        return live.fetch(scripted, attempt).drop("recorded")
+
+
+def _answering_with(http_status: int | None, body: str | None) -> Transport:
+    def transport(url: str, timeout_seconds: float) -> tuple[int, str]:
+        if "&access_key=" not in url:
+            return HTTPStatus.UNAUTHORIZED.value, ""
+        if http_status is None:
+            raise ConnectionError(f"No answer from {url}")
+        return http_status, body or ""
+
+    return transport
+
+
+def _clock_from(start: datetime) -> Callable[[int], int]:
+    first_call = round(in_utc(start).timestamp() * MICROS_PER_SECOND)
+    return lambda due: max(due, first_call)
 
 
 def _play_back(call: dict, attempt: int) -> Reply:

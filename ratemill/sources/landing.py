@@ -7,7 +7,8 @@ and would have to open every file before a join could tell which are new.
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,6 +21,7 @@ from ratemill.storage import Folder, connect
 Batches = Iterable[pa.RecordBatch]
 
 _ENTRY_COLUMNS = "filename string, is_folder boolean, modified_millis long, size_bytes long"
+_ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 256
 
 
@@ -31,12 +33,15 @@ class LandingFolder:
         self.path = path
         self.uri = Folder(spark, path).uri()
 
-    def list_files(self) -> DataFrame:
-        """``filename``, ``last_modified`` and ``size_bytes`` of every file, at any depth."""
+    def list_files(self, *, recursive: bool = True, ticks: DataFrame | None = None) -> DataFrame:
+        """``filename``, ``last_modified`` and ``size_bytes`` of the files at any depth, or down to the feeds' folders.
+
+        Given a stream of ``ticks``, the result is a stream too, with a whole listing for each of its batches.
+        """
         uri = self.uri
-        root = self.spark.range(1, numPartitions=1).select(F.lit("").alias("filename"))
-        top_level = root.mapInArrow(lambda _: _list_top_level(uri), _ENTRY_COLUMNS)
-        entries = _spread(top_level).mapInArrow(lambda batches: _list_below(uri, batches), _ENTRY_COLUMNS)
+        ticks = self.spark.range(1, numPartitions=1) if ticks is None else ticks
+        top_level = _spread(ticks.mapInArrow(lambda batches: _list_top_level(uri, batches), _ENTRY_COLUMNS))
+        entries = top_level.mapInArrow(lambda batches: _list_below(uri, batches, recursive), _ENTRY_COLUMNS)
         return entries.where(~F.col("is_folder")).select(
             "filename", F.timestamp_millis("modified_millis").alias("last_modified"), "size_bytes"
         )
@@ -57,21 +62,25 @@ class LandingFolder:
         self._for_each(files.select(filename.alias("filename"), F.encode("file_text", "UTF-8")), _write_file)
 
     def move_to(self, target: "LandingFolder", files: DataFrame) -> None:
-        """Move each ``filename`` to its ``new_name`` in ``target``, which must be on the same storage."""
+        """Move each ``filename`` to its ``new_name`` in ``target``, which must be on the same storage.
+
+        A file whose time is no longer its ``last_modified`` has been landed anew, and stays.
+        """
         (storage, _), (target_storage, target_root) = connect(self.uri), connect(target.uri)
         if not storage.equals(target_storage):
             raise ValueError(f"{target.path} is not on the same storage as {self.path}")
-        self._for_each(files.select("filename", F.concat(F.lit(f"{target_root}/"), "new_name")), _move_file)
+        new_path = F.concat(F.lit(f"{target_root}/"), "new_name")
+        self._for_each(files.select("filename", new_path, F.unix_millis("last_modified")), _move_file)
 
-    def _for_each(self, files: DataFrame, action: Callable[[fs.FileSystem, str, object], None]) -> None:
-        """Call ``action`` with the path in each row's first column and the value in its second."""
+    def _for_each(self, files: DataFrame, action: Callable[..., None]) -> None:
+        """Call ``action`` with the storage, the path in each row's first column, and its other values."""
         uri = self.uri
 
         def run(batches: Batches) -> Iterator[pa.RecordBatch]:
             storage, root = connect(uri)
             for batch in batches:
-                for filename, value in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
-                    action(storage, _inside(root, filename), value)
+                for filename, *values in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                    action(storage, _inside(root, filename), *values)
                 yield batch.select(["filename"])
 
         _spread(files).mapInArrow(run, "filename string").write.format("noop").mode("append").save()
@@ -88,12 +97,14 @@ def _inside(root: str, filename: str) -> str:
     return f"{root}/{filename}"
 
 
-def _list(storage: fs.FileSystem, root: str, folders: list[str], recursive: bool) -> pa.RecordBatch:
-    found = [
-        entry
-        for folder in folders
-        for entry in storage.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive))
-    ]
+def _list(storage: fs.FileSystem, root: str, folders: Iterable[str], recursive: bool) -> Iterator[pa.RecordBatch]:
+    """List one folder at a time."""
+    selectors = (fs.FileSelector(folder, allow_not_found=True, recursive=recursive) for folder in folders)
+    entries = (entry for selector in selectors for entry in storage.get_file_info(selector))
+    return (_describe(root, found) for found in batched(entries, _ENTRIES_PER_BATCH))
+
+
+def _describe(root: str, found: Sequence[fs.FileInfo]) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "filename": pa.array([entry.path[len(root) + 1 :] for entry in found], pa.string()),
@@ -104,17 +115,17 @@ def _list(storage: fs.FileSystem, root: str, folders: list[str], recursive: bool
     )
 
 
-def _list_top_level(uri: str) -> Iterator[pa.RecordBatch]:
+def _list_top_level(uri: str, ticks: Batches) -> Iterator[pa.RecordBatch]:
     storage, root = connect(uri)
-    yield _list(storage, root, [root], recursive=False)
+    return _list(storage, root, (root for _ in ticks), recursive=False)
 
 
-def _list_below(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _list_below(uri: str, batches: Batches, recursive: bool) -> Iterator[pa.RecordBatch]:
     storage, root = connect(uri)
-    for batch in _in_slices(batches):
+    for batch in batches:
         yield batch
         folders = batch.filter(batch["is_folder"])["filename"].to_pylist()
-        yield _list(storage, root, [f"{root}/{folder}" for folder in folders], recursive=True)
+        yield from _list(storage, root, [f"{root}/{folder}" for folder in folders], recursive)
 
 
 def _read_files(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -147,8 +158,9 @@ def _write_file(storage: fs.FileSystem, path: str, content: bytes) -> None:
     storage.move(draft, path)
 
 
-def _move_file(storage: fs.FileSystem, path: str, new_path: str) -> None:
+def _move_file(storage: fs.FileSystem, path: str, new_path: str, modified_millis: int) -> None:
     # A retried task finds that its earlier attempt has moved some files already.
-    if storage.get_file_info(path).is_file:
+    found = storage.get_file_info(path)
+    if found.is_file and found.mtime_ns // 1_000_000 == modified_millis:
         storage.create_dir(posixpath.dirname(new_path))
         storage.move(path, new_path)

@@ -8,9 +8,9 @@ asked for. Spark may retry a task, so a call is made at least once; callers stor
 import math
 import time
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent import futures
 from dataclasses import dataclass
-from itertools import batched
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,10 +23,14 @@ from ratemill.functions.dates import MICROS_PER_SECOND
 # HTTP statuses by which a source asks for fewer calls: Too Many Requests and Service Unavailable.
 PUSH_BACK_STATUSES = (429, 503)
 
+# The most replies that a thread holds before it hands them on.
+REPLIES_PER_BATCH = 64
+
 _CALL_LOG = pa.schema(
     {
         "process_name": pa.string(),
         "extract_date": pa.date32(),
+        "url": pa.string(),
         "attempt": pa.int32(),
         "is_last_attempt": pa.bool_(),
         "called_at": pa.timestamp("us", "UTC"),
@@ -80,12 +84,11 @@ class Pacing:
         return max(budget_pause, min(slowed, self.max_push_back_seconds))
 
 
-def call_feed(feed: dict, caller: Caller, pacing: Pacing, wait: Callable[[int], int]) -> list[dict]:
+def call_feed(feed: dict, caller: Caller, pacing: Pacing, wait: Callable[[int], int]) -> Iterator[dict]:
     """Make one feed's calls in turn, and log each attempt. A feed without a positive budget has no limit."""
     budget = feed["calls_per_minute"] or 0
     pause = budget_pause = 60 / budget if budget > 0 else 0.0
     due = 0
-    log = []
     for call in feed["calls"]:
         for attempt in range(1, pacing.attempts + 1):
             called_at = wait(due)
@@ -93,20 +96,34 @@ def call_feed(feed: dict, caller: Caller, pacing: Pacing, wait: Callable[[int],
             pushed_back = reply.http_status in PUSH_BACK_STATUSES
             pause = pacing.next_pause(pause, budget_pause, pushed_back)
             due = called_at + math.ceil(pause * MICROS_PER_SECOND)
-            log.append(
-                {
-                    "process_name": feed["process_name"],
-                    "extract_date": call["extract_date"],
-                    "attempt": attempt,
-                    "is_last_attempt": not pushed_back or attempt == pacing.attempts,
-                    "called_at": called_at,
-                    "pause_seconds": pause,
-                    **reply._asdict(),
-                }
-            )
+            yield {
+                "process_name": feed["process_name"],
+                "extract_date": call["extract_date"],
+                "url": call.get("url"),
+                "attempt": attempt,
+                "is_last_attempt": not pushed_back or attempt == pacing.attempts,
+                "called_at": called_at,
+                "pause_seconds": pause,
+                **reply._asdict(),
+            }
             if not pushed_back:
                 break
-    return log
+
+
+def drain_in_threads(logs: Iterator[Iterator[dict]], n_threads: int) -> Iterator[list[dict]]:
+    """Work through several feeds at once, and start the next whenever one ends, so a slow feed holds up no other."""
+
+    def advance(log: Iterator[dict]) -> tuple[Iterator[dict], list[dict]]:
+        return log, list(islice(log, REPLIES_PER_BATCH))
+
+    with futures.ThreadPoolExecutor(n_threads) as pool:
+        running = {pool.submit(advance, log) for log in islice(logs, n_threads)}
+        while running:
+            done, running = futures.wait(running, return_when=futures.FIRST_COMPLETED)
+            for log, entries in (step.result() for step in done):
+                following = [log] if len(entries) == REPLIES_PER_BATCH else islice(logs, 1)
+                running |= {pool.submit(advance, log) for log in following}
+                yield entries
 
 
 def make_calls(
@@ -130,9 +147,8 @@ def make_calls(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        with ThreadPoolExecutor(pacing.feeds_per_task) as pool:
-            for group in batched(rows, pacing.feeds_per_task):
-                logs = pool.map(lambda feed: call_feed(feed, caller, pacing, wait), group)
-                yield pa.RecordBatch.from_pylist([entry for log in logs for entry in log], _CALL_LOG)
+        logs = (call_feed(feed, caller, pacing, wait) for feed in rows)
+        for entries in drain_in_threads(logs, pacing.feeds_per_task):
+            yield pa.RecordBatch.from_pylist(entries, _CALL_LOG)
 
     return by_feed.mapInArrow(run, from_arrow_schema(_CALL_LOG))

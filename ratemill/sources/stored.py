@@ -1,238 +1,205 @@
 """Parquet tables that jobs can change safely.
 
-Parquet files cannot be updated, and overwriting a folder destroys it if the job stops. So every write
-goes to a new numbered folder, which counts once its marker file is in place::
+Parquet files cannot be updated, and overwriting a folder destroys it if the job stops. So a write puts just its own
+rows into a new folder, and then publishes which folders are current::
 
-    rates/000001-full-3f2a/             replaces everything before it
-    rates/000002-append-9c41/           adds rows
-    rates/000003-months-77be/month=N/   replaces the months that it holds
+    rates/000001-3f2a/          the whole table, unless it starts from an input
+    rates/000002-9c41/          rows that are added, or that replace those with their key
+    rates/current/000002.json   the list of current folders; only the latest list is ever read
 
-Readers see the table before or after a write, never in between. Nothing is deleted or overwritten, and a
-table has one writer at a time.
+Readers see the table before or after a write, never in between. A table has one writer at a time.
 """
 
 import json
 import logging
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructType
 
-from ratemill.functions.dates import utc_date
-from ratemill.operators.merge import missing_rows, upsert
-from ratemill.sizing import MEGABYTE, PARQUET_OPTIONS, size_in_bytes
+from ratemill.operators.merge import missing_rows, without_keys_of
+from ratemill.operators.skew import look_up
+from ratemill.sizing import PARQUET_OPTIONS
 from ratemill.sources.tables import empty_table
 from ratemill.storage import Folder
 
-# A table below this size is rewritten whole, which is cheaper than keeping a small file for each month.
-SPLIT_FROM_BYTES = 128 * MEGABYTE
-
-_FULL, _APPEND, _MONTHS = "full", "append", "months"
-_MARKER = "_written.json"
-_UNDATED = 0
-
-Months = frozenset[int]
+# So many changes are combined into one folder, then so many of those, and so on, which keeps the folders few.
+COMBINE_EVERY = 8
 
 logger = logging.getLogger(__name__)
 
 
 class ConcurrentWrite(RuntimeError):
-    """Two jobs wrote to one table at the same time. The later one can simply be run again."""
+    """Another job wrote to the table meanwhile. This is noticed as a courtesy only: it is no lock."""
 
 
-@dataclass(frozen=True)
-class _Write:
-    folder: str
+class _Change(NamedTuple):
     number: int
-    kind: str
-    tag: str
+    folder: str
+    key: list[str]
+
 
-    @classmethod
-    def named(cls, folder: str) -> "_Write":
-        number, kind, _, *tag = folder.split("-", 3)
-        return cls(folder, int(number), kind, "".join(tag))
+class _Contents(NamedTuple):
+    number: int
+    schema: dict | None
+    needs_origin: bool = False
+    base: str | None = None
+    changes: Sequence[_Change] = ()
+    tag: str = ""
 
 
 class StoredTable:
     """A table at ``path``.
 
-    ``origin`` is an existing table to start from, which is read where it lies and never changed.
-    ``date_column`` lets a large table be changed month by month; a row's month must never change.
-    ``schema`` makes the table readable, as empty, before its first write.
+    ``origin`` is an existing table to start from. It is read where it lies, with the changes on top of it, until
+    the table is replaced as a whole. ``schema`` makes a table without an origin readable before its first write.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        origin: DataFrame | None = None,
-        date_column: str | None = None,
-        schema: StructType | None = None,
-        split_from_bytes: int = SPLIT_FROM_BYTES,
+        self, spark: SparkSession, path: str, *, origin: DataFrame | None = None, schema: StructType | None = None
     ) -> None:
         self.spark = spark
         self.path = path
-        self.date_column = date_column
         self._folder = Folder(spark, path)
         self._origin = origin
-        self._first_schema = schema if origin is None else origin.schema
-        self._split_from_bytes = split_from_bytes
+        schema = schema if origin is None else origin.schema
+        self._known = _Contents(0, schema and schema.jsonValue(), needs_origin=origin is not None)
+        self._last_read: tuple[int, DataFrame] | None = None
+        self._own_folders: set[str] = set()
 
     def exists(self) -> bool:
-        return self._origin is not None or bool(self._writes())
+        return self._origin is not None or self.is_written()
+
+    def is_written(self) -> bool:
+        return self._contents().number > 0
 
     def last_tag(self) -> str:
-        """The tag of the latest write, by which a restarted job knows what it has already applied."""
-        writes = self._writes()
-        return writes[0].tag if writes else ""
+        """The latest tag that a write was given, by which a restarted job knows what it has already applied."""
+        return self._contents().tag
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not alter the returned rows."""
-        return self._read(None)
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows that share a month with any of ``rows``."""
-        return self._narrowed_to(rows)[0]
+        contents, read = self._contents(), self._last_read
+        if not read or read[0] != contents.number:
+            read = self._last_read = contents.number, self._assemble(contents)
+        return read[1]
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
-        self._write(rows, _FULL, tag)
+        before = self._contents()
+        number = before.number + 1
+        self._publish(_Contents(number, rows.schema.jsonValue(), base=self._write(rows, number), tag=tag or before.tag))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows. Columns that the table lacks are added at its end."""
-        schema = self._state(self._writes())[0] or rows.schema
-        self._write(empty_table(self.spark, schema).unionByName(rows, allowMissingColumns=True), _APPEND)
+        self._change(rows, [], tag)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], tag: str = "") -> None:
+        """Like :meth:`append`, but the rows take the place of all stored rows that share a key with them."""
+        self._change(rows, list(key), tag)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, so that a repeated call adds nothing."""
         if not self.exists():
             self.append(rows)
         elif not rows.isEmpty():
-            self.append(missing_rows(rows, self.read_around(rows), key))
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replace the stored rows that share a key with ``rows``, and insert the rest."""
-        if self.exists():
-            self.rewrite(rows, lambda stored: upsert(stored, rows, key))
-        else:
-            self.replace(rows)
-
-    def rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], tag: str = "") -> None:
-        """Replace ``read_around(touched)`` by ``change`` of it. Other months are not read or written."""
-        stored, months = self._narrowed_to(touched)
-        if months is None:
-            self._write(change(stored), _FULL, tag)
-        elif months:
-            self._write(change(stored), _MONTHS, tag, months)
+            self.append(missing_rows(rows, self.read(), key))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for the storage's retention policy to clear."""
-        writes = self._writes()
-        live = self._live(writes)
-        folders = [write.folder for write in writes[len(live) :]]
-        seen = set()
-        for write in live:
-            held = self._months_in(write)
-            folders += [folder for month, folder in held.items() if month in seen]
-            seen |= held.keys()
-        return [f"{self.path}/{folder}" for folder in sorted(folders)]
-
-    def _writes(self) -> list[_Write]:
-        """The finished writes, latest first."""
-        writes = [_Write.named(marker.partition("/")[0]) for marker in self._folder.glob(f"*/{_MARKER}")]
-        return sorted(writes, key=lambda write: write.number, reverse=True)
-
-    @staticmethod
-    def _live(writes: list[_Write]) -> list[_Write]:
-        kinds = [write.kind for write in writes]
-        return writes[: kinds.index(_FULL) + 1] if _FULL in kinds else writes
-
-    def _months_in(self, write: _Write) -> dict[int, str]:
-        folders = self._folder.glob(f"{write.folder}/month=*") if write.kind == _MONTHS else []
-        return {int(folder.rpartition("=")[2]): folder for folder in folders}
-
-    def _state(self, writes: list[_Write]) -> tuple[StructType | None, bool]:
-        """The schema after the writes, and whether some rows still lie in the origin."""
-        if not writes:
-            return self._first_schema, self._origin is not None
-        marker = json.loads(self._folder.read_text(f"{writes[0].folder}/{_MARKER}"))
-        return StructType.fromJson(marker["schema"]), marker["needs_origin"]
-
-    def _read(self, wanted: Months | None) -> DataFrame:
-        writes = self._live(self._writes())
-        schema, needs_origin = self._state(writes)
-        if schema is None:
+        contents = self._contents()
+        current = {contents.base, *(change.folder for change in contents.changes)}
+        earlier = [name for name in self._folder.glob("[0-9]*-*") if int(name.partition("-")[0]) <= contents.number]
+        return [f"{self.path}/{name}" for name in earlier if name not in current]
+
+    def free_own_superseded(self) -> None:
+        """Delete those superseded folders that this very object wrote. Rows read from them become unreadable."""
+        superseded = self.superseded_folders()
+        for name in [name for name in self._own_folders if f"{self.path}/{name}" in superseded]:
+            self._folder.delete(name)
+            self._own_folders.remove(name)
+
+    def _contents(self) -> _Contents:
+        """Find the latest list by doubling and halving steps, which takes no listing however many there are."""
+        known = self._known
+        number, step = known.number, 1
+        while step:
+            if self._folder.has(_list_name(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > known.number:
+            listed = _Contents(**json.loads(self._folder.read_text(_list_name(number))))
+            known = self._known = listed._replace(changes=[_Change(*change) for change in listed.changes])
+        return known
+
+    def _assemble(self, contents: _Contents) -> DataFrame:
+        if contents.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        if needs_origin and self._origin is None:
+        if contents.needs_origin and self._origin is None:
             raise FileNotFoundError(f"{self.path} continues an input table, so it needs the same inputs")
-
-        def scan(folders: list[str]) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
-
-        by_month = {}
-        unsplit = defaultdict(list)
-        for write in writes:
-            if write.kind == _MONTHS:
-                by_month = self._months_in(write) | by_month
-            else:
-                unsplit[frozenset(by_month)].append(write.folder)
-
-        parts = [self._visible(scan(folders), wanted, gone) for gone, folders in unsplit.items()]
-        if folders := [folder for month, folder in by_month.items() if wanted is None or month in wanted]:
-            parts.append(scan(folders))
-        if needs_origin:
-            parts.append(self._visible(self._origin, wanted, frozenset(by_month)))
-        if not parts:
-            return empty_table(self.spark, schema)
-        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-
-    def _month_of(self, rows: DataFrame) -> Column:
-        """A row's UTC month as the number ``yyyyMM``."""
-        is_time = isinstance(rows.schema[self.date_column].dataType, TimestampType)
-        day = utc_date(self.date_column) if is_time else F.col(self.date_column)
-        return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(_UNDATED))
-
-    def _visible(self, rows: DataFrame, wanted: Months | None, replaced: Months) -> DataFrame:
-        """The rows to take from a folder that is not split by month."""
-        if wanted is None:
-            return rows.where(~self._month_of(rows).isin(*replaced)) if replaced else rows
-        months = wanted - replaced
-        if not months:
-            return rows.limit(0)
-        if _UNDATED not in months:
-            # Plain bounds reach the Parquet scan, which skips row groups by them. They are a little wide,
-            # so that they hold in any time zone.
-            first, last = (F.expr(f"make_date({m // 100}, {m % 100}, 1)") for m in (min(months), max(months)))
-            rows = rows.where(F.col(self.date_column).between(F.date_sub(first, 1), F.date_add(last, 32)))
-        return rows.where(self._month_of(rows).isin(*months))
-
-    def _narrowed_to(self, rows: DataFrame) -> tuple[DataFrame, Months | None]:
-        stored = self.read()
-        if self.date_column is None or size_in_bytes(stored) < self._split_from_bytes:
-            return stored, None
-        months = frozenset(month for (month,) in rows.select(self._month_of(rows)).distinct().collect())
-        return self._read(months), months
-
-    def _write(self, rows: DataFrame, kind: str, tag: str = "", months: Months = frozenset()) -> None:
-        earlier = self._writes()
-        number = earlier[0].number + 1 if earlier else 1
-        folder = "-".join(filter(None, [f"{number:06d}", kind, uuid.uuid4().hex[:8], tag]))
-        if kind == _MONTHS:
-            # Rebalancing gives evenly sized files, and spreads a heavy month over several tasks.
-            by_month = rows.withColumn("month", self._month_of(rows)).hint("rebalance", "month")
-            writer = by_month.write.partitionBy("month")
+        if contents.base:
+            rows = self._scan(contents, contents.base)
         else:
-            writer = rows.write
-        writer.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{folder}")
-        for month in months:
-            self._folder.create(f"{folder}/month={month}")
-        if self._writes()[:1] != earlier[:1]:
+            rows = self._origin if contents.needs_origin else self._scan(contents)
+        for key, changes in _runs(contents.changes):
+            written = self._scan(contents, *[change.folder for change in changes])
+            earlier = without_keys_of(rows, written, key) if key else rows
+            rows = earlier.unionByName(self._net_rows(contents, changes), allowMissingColumns=True)
+        return rows
+
+    def _net_rows(self, contents: _Contents, changes: list[_Change]) -> DataFrame:
+        """What changes of one kind amount to: all their rows, or for each key those of the latest change."""
+        key = changes[0].key
+        if not key or len(changes) == 1:
+            return self._scan(contents, *[change.folder for change in changes])
+        numbered = [self._scan(contents, folder).withColumn("_write", F.lit(number)) for number, folder, _ in changes]
+        rows = reduce(DataFrame.union, numbered)
+        latest = look_up(rows, rows.groupBy(*key).agg(F.max("_write").alias("_latest")), key, "inner")
+        return latest.where("_write = _latest").select(*rows.columns[:-1])
+
+    def _scan(self, contents: _Contents, *folders: str) -> DataFrame:
+        schema, paths = StructType.fromJson(contents.schema), [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+
+    def _change(self, rows: DataFrame, key: list[str], tag: str) -> None:
+        before = self._contents()
+        if before.schema:
+            rows = self._scan(before).unionByName(rows, allowMissingColumns=True)
+        if not self.exists():
+            self.replace(rows, tag)
+            return
+        number, span = before.number + 1, 1
+        after = before._replace(number=number, schema=rows.schema.jsonValue(), tag=tag or before.tag)
+        while number % (span * COMBINE_EVERY) == 0:
+            span *= COMBINE_EVERY
+        changes = [change for change in before.changes if change.number <= number - span]
+        for _, run in _runs([*before.changes[len(changes) :], _Change(number, self._write(rows, number), key)]):
+            folder = self._write(self._net_rows(after, run), number) if len(run) > 1 else run[0].folder
+            changes.append(run[-1]._replace(folder=folder))
+        self._publish(after._replace(changes=changes))
+
+    def _write(self, rows: DataFrame, number: int) -> str:
+        folder = f"{number:06d}-{uuid.uuid4().hex[:8]}"
+        rows.write.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{folder}")
+        self._own_folders.add(folder)
+        return folder
+
+    def _publish(self, contents: _Contents) -> None:
+        if self._folder.has(_list_name(contents.number)):
             raise ConcurrentWrite(f"Another job wrote to {self.path} meanwhile; this write was not applied")
-        marker = {"schema": rows.schema.jsonValue(), "needs_origin": kind != _FULL and self._state(earlier)[1]}
-        self._folder.publish_text(f"{folder}/{_MARKER}", json.dumps(marker))
-        logger.info("Wrote %s/%s", self.path, folder)
+        self._folder.publish_text(_list_name(contents.number), json.dumps(contents._asdict()))
+        logger.info("Published write %d of %s", contents.number, self.path)
+
+
+def _list_name(number: int) -> str:
+    return f"current/{number:06d}.json"
+
+
+def _runs(changes: Sequence[_Change]) -> list[tuple[list[str], list[_Change]]]:
+    """Consecutive changes with the same key. Additions have none."""
+    return [(key, list(run)) for key, run in groupby(changes, lambda change: change.key)]

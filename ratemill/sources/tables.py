@@ -1,9 +1,12 @@
 """Reading input tables against their declared columns.
 
 A *location* is a folder that holds ``<name>.parquet`` for each table, or ``catalog:<namespace>`` for the
-tables of a Spark catalog, which includes any SQL warehouse registered as a JDBC catalog.
+tables of a Spark catalog, which includes any SQL warehouse registered as a JDBC catalog. A warehouse of
+this library is a location too, which is how reports read what the jobs have stored.
 """
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -16,12 +19,23 @@ _CATALOG = "catalog:"
 _TYPE_FAMILIES = (T.NumericType, (T.TimestampType, T.TimestampNTZType))
 
 
+class TableSet(Protocol):
+    def has(self, name: str) -> bool: ...
+
+    def read(self, name: str) -> DataFrame: ...
+
+
+Location = str | TableSet
+
+
 class SchemaMismatch(ValueError):
     """A table lacks a declared column, or holds it with an unrelated type."""
 
 
-def has_table(spark: SparkSession, location: str, name: str) -> bool:
+def has_table(spark: SparkSession, location: Location, name: str) -> bool:
     """Whether a table is at the location. A folder that does not exist is an error, not an empty one."""
+    if not isinstance(location, str):
+        return location.has(name)
     if location.startswith(_CATALOG):
         return spark.catalog.tableExists(_catalog_name(location, name))
     folder = Folder(spark, location)
@@ -30,16 +44,18 @@ def has_table(spark: SparkSession, location: str, name: str) -> bool:
     return folder.has(f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, location: Location, name: str) -> DataFrame:
     """Read an input table with its declared schema. No Parquet file is opened before the query runs."""
-    if location.startswith(_CATALOG):
+    if not isinstance(location, str) or location.startswith(_CATALOG):
         return read_checked(spark, location, name)
     return spark.read.schema(TABLES[name]).parquet(f"{location}/{name}.parquet")
 
 
-def read_checked(spark: SparkSession, location: str, name: str) -> DataFrame:
+def read_checked(spark: SparkSession, location: Location, name: str) -> DataFrame:
     """Read an input table, and fail at once unless it really has the declared columns."""
-    if location.startswith(_CATALOG):
+    if not isinstance(location, str):
+        rows = location.read(name)
+    elif location.startswith(_CATALOG):
         rows = spark.read.table(_catalog_name(location, name))
     else:
         rows = spark.read.parquet(f"{location}/{name}.parquet")

@@ -11,57 +11,38 @@ from ratemill.functions.dates import in_utc
 from ratemill.schemas import TABLES
 from ratemill.scratch import scratch_path
 from ratemill.sources.landing import LandingFolder
-from ratemill.sources.stored import SPLIT_FROM_BYTES, StoredTable
-from ratemill.sources.tables import has_table, read_checked
+from ratemill.sources.stored import StoredTable
+from ratemill.sources.tables import Location, has_table, read_checked
 from ratemill.storage import Folder
 
-# The column by whose month each growing table is merged.
-_DATE_COLUMNS = {
-    "requests": "ts_requested",
-    "extract_ledger": "extract_date",
-    "errors": "extract_date",
-    "fetched_payloads": "fetched_at",
-    "raw_rates": "last_modified",
-    "rates": "rate_date",
-    "range_requests": "start_date",
-    "date_tracking": "rate_date",
-    "request_progress": "start_date",
-    "daily_change": "rate_date",
-    "weekly_stats": "first_week_day",
-    "weekly_comparison": "curr_first_week_day",
-    "failure_incidents": "last_failure",
-}
-
 logger = logging.getLogger(__name__)
 
 
 class Warehouse:
     """Everything that jobs write, under one ``root``.
 
-    A table that also exists at the ``inputs`` location starts out as that table. The inputs are read in
-    place and never changed; from the first write on, the warehouse holds the table's current state.
+    A table that also exists at the ``inputs`` location is that table with the jobs' changes on top of it. The
+    inputs are read in place and never changed.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        inputs: str | None = None,
+        inputs: Location | None = None,
         *,
         landing_path: str | None = None,
         backup_path: str | None = None,
-        split_from_bytes: int = SPLIT_FROM_BYTES,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.inputs = inputs
         self._landing_path = landing_path or f"{self.root}/landing"
         self._backup_path = backup_path or f"{self.root}/backup"
-        self._split_from_bytes = split_from_bytes
         self._tables: dict[str, StoredTable] = {}
 
     @classmethod
-    def temporary(cls, spark: SparkSession, inputs: str | None = None) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, inputs: Location | None = None) -> "Warehouse":
         """A fresh warehouse for a trial run, which lasts until the process ends."""
         return cls(spark, scratch_path(spark), inputs)
 
@@ -73,19 +54,20 @@ class Warehouse:
     def backup(self) -> LandingFolder:
         return LandingFolder(self.spark, self._backup_path)
 
-    def table(self, name: str, date_column: str | None = None) -> StoredTable:
-        """The table of that name. Give the ``date_column`` to merge by, unless it is a standard table."""
+    def table(self, name: str) -> StoredTable:
         if name not in self._tables:
-            self._tables[name] = StoredTable(
-                self.spark,
-                f"{self.root}/{name}",
-                origin=self.read_input(name),
-                date_column=date_column or _DATE_COLUMNS.get(name),
-                schema=TABLES.get(name),
-                split_from_bytes=self._split_from_bytes,
-            )
+            origin = self.read_input(name)
+            self._tables[name] = StoredTable(self.spark, f"{self.root}/{name}", origin=origin, schema=TABLES.get(name))
         return self._tables[name]
 
+    def reopen(self, name: str) -> StoredTable:
+        """The table, with its input looked at afresh."""
+        self._tables.pop(name, None)
+        return self.table(name)
+
+    def has(self, name: str) -> bool:
+        return self.table(name).exists()
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 

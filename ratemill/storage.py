@@ -59,5 +59,9 @@ class Folder:
         if not self._fs.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
+    def delete(self, name: str) -> None:
+        """Delete a subfolder. Only for one that this process has made itself."""
+        self._fs.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._to_path(self._root, name)

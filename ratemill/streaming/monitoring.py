@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ratemill.operators.monitoring import INCIDENT_GAP_SECONDS, failure_bursts, merge_incidents
+from ratemill.operators.merge import with_keys_of
+from ratemill.operators.monitoring import failure_bursts, merge_incidents
 from ratemill.operators.replies import classify
 from ratemill.operators.tracking import progress
 from ratemill.schemas import CALL_KEY, FAILED
@@ -24,6 +25,7 @@ def failure_alerts(warehouse: Warehouse, replies: DataFrame) -> DataStreamWriter
     """Keep ``failure_incidents``: one row per burst of a feed's failed calls, for the caller to alert on.
 
     An incident is stored at its first failure and grows from there; a late failure can join two into one.
+    Only the feeds that a batch has failures of are written.
     """
     table = warehouse.table("failure_incidents")
 
@@ -31,18 +33,10 @@ def failure_alerts(warehouse: Warehouse, replies: DataFrame) -> DataStreamWriter
         tag = f"batch{batch_id}"
         if table.last_tag() == tag:
             return
-        bursts = failure_bursts(failures)
+        parts = failure_bursts(failures)
         if table.exists():
-            touched = _within_reach(table.read(), bursts).unionByName(bursts)
-            table.rewrite(touched, lambda stored: merge_incidents(stored.unionByName(bursts)), tag)
-        else:
-            table.replace(merge_incidents(bursts), tag)
+            parts = with_keys_of(table.read(), failures, ["process_name"]).unionByName(parts)
+        table.upsert(merge_incidents(parts), ["process_name"], tag)
 
     failures = classify(replies).where(F.col("status") == FAILED).select(*CALL_KEY, "called_at")
     return for_each_batch(warehouse, "failure_alerts", failures, store)
-
-
-def _within_reach(incidents: DataFrame, bursts: DataFrame) -> DataFrame:
-    """The incidents that did not end too long before the earliest of the new failures to be joined."""
-    earliest = bursts.agg(F.min("first_failure") - F.make_dt_interval(secs=F.lit(INCIDENT_GAP_SECONDS)))
-    return incidents.where(F.col("last_failure") >= earliest.scalar())

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ratemill.operators.incremental import affected_daily_rows, changed_weeks, dates_around
+from ratemill.operators.daily import day_over_day
+from ratemill.operators.incremental import affected_daily_rows, changed_weeks
+from ratemill.operators.versions import rates_by_series
 from ratemill.plans.rates import merge_versions, with_complete_keys
 from ratemill.plans.refresh import apply_changes
 from ratemill.schemas import RATE_KEY, SERIES
@@ -24,18 +26,23 @@ def refresh_weekly(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter
 
 
 def refresh_daily(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
-    """Merge each batch into the rates, and its days and the days after them into ``daily_change``."""
+    """Merge each batch into the rates, and its days and the days after them into ``daily_change``.
+
+    The first batch builds that table from all the rates, those that were stored before included.
+    """
     rates, daily = warehouse.table("rates"), warehouse.table("daily_change")
 
     def repair_days(changes: DataFrame) -> None:
         with staged(changed_weeks(changes)) as weeks:
-            stored = rates.read_around(dates_around(weeks))
-            with staged(affected_daily_rows(stored, changes, weeks)) as rows:
-                daily.upsert(rows, RATE_KEY)
+            daily.upsert(affected_daily_rows(rates.read(), changes, weeks), RATE_KEY)
 
     def store(batch: DataFrame, _: int) -> None:
         changes = with_complete_keys(warehouse, batch)
-        side_by_side(warehouse.spark, lambda: merge_versions(rates, changes), lambda: repair_days(changes))
+        if daily.exists():
+            side_by_side(warehouse.spark, lambda: merge_versions(rates, changes), lambda: repair_days(changes))
+        else:
+            merge_versions(rates, changes)
+            daily.replace(day_over_day(rates_by_series(rates.read())))
 
     return for_each_batch(warehouse, "daily_refresh", updates, store)
 

@@ -3,41 +3,36 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ratemill.functions.locations import is_document_name
-from ratemill.schemas import TABLES
+from ratemill.schemas import FILE_KEY, TABLES
 from ratemill.scratch import staged
 from ratemill.sources.landing import LandingFolder
 from ratemill.sources.warehouse import Warehouse
-from ratemill.storage import Folder
 
 # By default Spark skips files that are a week older than the newest it has seen.
 _WATCH_ALL_FILES = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
-_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
-    """The Parquet files that appear in ``folder``, read with the declared schema of table ``name``."""
-    return spark.readStream.schema(TABLES[name]).options(**_WATCH_ALL_FILES, **options).parquet(folder)
+def table_stream(spark: SparkSession, folder: str, name: str, max_batch_bytes: int = 8 * 1024**3) -> DataFrame:
+    """The Parquet files that appear in ``folder``, read with the declared schema of table ``name``.
+
+    A backlog is worked off in batches of about ``max_batch_bytes``.
+    """
+    reader = spark.readStream.schema(TABLES[name]).options(**_WATCH_ALL_FILES, maxBytesPerTrigger=max_batch_bytes)
+    return reader.parquet(folder)
 
 
-def document_stream(landing: LandingFolder, **options: str) -> DataFrame:
-    """``filename``, ``last_modified`` and ``content`` of each document that lands.
+def document_stream(landing: LandingFolder) -> DataFrame:
+    """``filename``, ``last_modified`` and ``content`` of each document that lands, or lands again.
 
-    Spark reads a name only once. A file that is replaced under its name is left to the batch load.
+    Spark's file source reads a name only once, and overlooks empty files and some valid names. So at every trigger
+    the executors list the folder as the batch load does, and the stream's state tells which files are new.
     """
-    Folder(landing.spark, landing.path).create()
-    reader = landing.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
-    files = reader.load(landing.path, pathGlobFilter="*.json", **_WATCH_ALL_FILES, **options)
-    folder_depth = len([part for part in landing.uri.split("/") if part])
-    named = files.select(
-        F.regexp_replace("path", rf"\A([^/]+/+){{{folder_depth}}}", "").alias("filename"),
-        F.col("modificationTime").alias("last_modified"),
-        "content",
-    )
-    return named.where(is_document_name("filename"))
+    ticks = landing.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    listed = landing.list_files(recursive=False, ticks=ticks).where(is_document_name("filename"))
+    return landing.with_content(listed.select(*FILE_KEY).dropDuplicates())
 
 
 def for_each_batch(

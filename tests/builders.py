@@ -75,6 +75,15 @@ def files_in(folder: str | Path) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def rows_written(folder: str) -> int:
+    """The rows in all Parquet files below a folder, current or not."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
+def plan_text(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with dates and UTC times as ISO text and nulls first."""
     table = (rows.select(*columns) if columns else rows).toArrow()

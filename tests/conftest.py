@@ -5,7 +5,7 @@ import pytest
 
 from ratemill import sizing
 from ratemill.session import build_session
-from ratemill.sources.stored import SPLIT_FROM_BYTES, StoredTable
+from ratemill.sources.stored import StoredTable
 from ratemill.sources.warehouse import Warehouse
 from ratemill.storage import Folder
 from tests.builders import Stopped, write_tables
@@ -29,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The location of realistic input tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -43,12 +45,6 @@ def inputs(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(params=[SPLIT_FROM_BYTES, 0], ids=["whole", "by_month"])
-def split_from_bytes(request) -> int:
-    """Runs a test with tables that are rewritten whole, and with tables that are changed month by month."""
-    return request.param
-
-
 @pytest.fixture(params=[sizing.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
 def either_join(request, monkeypatch) -> None:
     """Runs a test with batches that are small enough to broadcast, and as if they were too large."""
@@ -57,11 +53,11 @@ def either_join(request, monkeypatch) -> None:
 
 @pytest.fixture
 def warehouse_with(spark, tmp_path):
-    """Makes a warehouse that starts from the given rows, and treats its tables as large ones."""
+    """Makes a warehouse that starts from the given rows."""
 
     def make(**tables) -> Warehouse:
         location = write_tables(tmp_path / "inputs", **tables)
-        return Warehouse(spark, str(tmp_path / "the warehouse"), location, split_from_bytes=0)
+        return Warehouse(spark, str(tmp_path / "the warehouse"), location)
 
     return make
 

@@ -1,6 +1,7 @@
 """Calling sources over a stand-in transport, within their budgets."""
 
 import io
+import threading
 import time
 import urllib.error
 import urllib.request
@@ -10,11 +11,20 @@ from itertools import groupby, pairwise
 import pytest
 
 from ratemill.plans.extract import run_extract
+from ratemill.plans.retry import DEFAULT_POLICY, RetryingSource, fetch_with_retry
 from ratemill.queries.extraction import unfinished_calls
 from ratemill.queries.fetching import fetch_rate_limited
 from ratemill.schemas import CALL_KEY
 from ratemill.sources.api import HttpClient, HttpSource, http_get
-from ratemill.sources.pacing import PUSH_BACK_STATUSES, Pacing, Reply, call_feed, wait_until
+from ratemill.sources.pacing import (
+    PUSH_BACK_STATUSES,
+    REPLIES_PER_BATCH,
+    Pacing,
+    Reply,
+    call_feed,
+    drain_in_threads,
+    wait_until,
+)
 from ratemill.sources.tables import read_table
 from tests.builders import files_in, moment, rows_of, wanting
 
@@ -60,6 +70,45 @@ def test_each_date_is_called_once_and_the_key_is_stored_nowhere(warehouse_with,
     assert ACCESS_KEY not in repr(source)
 
 
+def test_a_source_that_pushes_back_receives_exactly_the_calls_that_are_reported(warehouse_with, tmp_path):
+    warehouse = warehouse_with(
+        feeds=[("feed", "seller", "USD", [], None, "https://busy.example", None)],
+        extract_ledger=[(1, "feed", "2025-01-06", "Failed", 1)],
+        requests=[(1, "feed", wanting("2025-01-06"), "Failed"), (2, "feed", wanting("2025-01-06"), "Requested")],
+    )
+    call_log, run_time, waits = tmp_path / "calls.txt", moment("2025-07-16"), []
+
+    def transport(url, timeout_seconds):
+        with call_log.open("a") as log:
+            log.write(f"{url}\n")
+        return 503, "busy"
+
+    source = HttpSource(warehouse.read("feeds"), HttpClient(transport=transport))
+    dates = warehouse.read("extract_ledger")
+    outcome = fetch_with_retry(warehouse, dates, source, DEFAULT_POLICY, run_time, waits.append)
+    assert rows_of(outcome, "calls") == [(len(call_log.read_text().split()),)] == [(4,)]
+
+    run_extract(warehouse, RetryingSource(warehouse, source, "extract", run_time, sleep=waits.append), run_time)
+    audit = rows_of(warehouse.read("call_audit"), "attempt", "url", "http_status", "body_bytes", "succeeded")
+    assert audit == [(attempt, url, 503, 4, False) for attempt, url in enumerate(call_log.read_text().split()[4:], 1)]
+    assert waits == [300, 600, 1200] * 2
+
+
+def test_a_slow_feed_holds_up_no_other_and_batches_are_bounded():
+    last_feed_done = threading.Event()
+
+    def slow_feed():
+        yield {"others_went_ahead": last_feed_done.wait(timeout=30)}
+
+    def last_feed():
+        yield from [{}] * (3 * REPLIES_PER_BATCH)
+        last_feed_done.set()
+
+    batches = list(drain_in_threads(iter([slow_feed(), iter([{}]), iter([{}]), last_feed()]), n_threads=2))
+    assert [{"others_went_ahead": True}] in batches
+    assert (max(map(len, batches)), sum(map(len, batches))) == (REPLIES_PER_BATCH, 3 * REPLIES_PER_BATCH + 3)
+
+
 def test_an_error_status_is_a_reply(monkeypatch):
     def refuse(url, timeout):
         raise urllib.error.HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO("más tarde".encode()))
@@ -79,21 +128,21 @@ def feed_with(n_calls, budget):
 
 def test_a_push_back_slows_the_feed_until_it_recovers():
     answers = iter([200, 429, 503, 200, 200, 200, 200])
-    log = call_feed(feed_with(5, 6), lambda *_: Reply(next(answers)), Pacing(recovery=0.5), wait=lambda due: due)
+    log = list(call_feed(feed_with(5, 6), lambda *_: Reply(next(answers)), Pacing(recovery=0.5), wait=lambda due: due))
     assert [entry["called_at"] / 1e6 for entry in log] == [0, 10, 30, 70, 90, 100, 110]
     assert [entry["extract_date"] for entry in log] == [0, 1, 1, 1, 2, 3, 4]
 
 
 def test_a_feed_without_a_budget_still_yields_to_push_backs():
     pacing = Pacing(attempts=4, max_push_back_seconds=3)
-    log = call_feed(feed_with(1, None), lambda *_: Reply(429), pacing, wait=lambda due: due)
+    log = list(call_feed(feed_with(1, None), lambda *_: Reply(429), pacing, wait=lambda due: due))
     assert [entry["called_at"] / 1e6 for entry in log] == [0, 1, 3, 6]
     assert [entry["is_last_attempt"] for entry in log] == [False, False, False, True]
 
 
 def test_pauses_are_really_slept():
     started = time.monotonic()
-    call_feed(feed_with(4, 1200), lambda *_: Reply(200), Pacing(), wait_until)
+    list(call_feed(feed_with(4, 1200), lambda *_: Reply(200), Pacing(), wait_until))
     assert time.monotonic() - started >= 0.149
 
 

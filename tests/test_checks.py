@@ -72,7 +72,7 @@ def test_a_second_model_run_merges_only_the_changed_weeks(spark, warehouse_with)
     warehouse = warehouse_with(rates_wide=[row(day, 20.0, day) for day in mondays])
     run_models(warehouse, moment("2025-03-01"))
     warehouse.table("rates_wide").append(frame(spark, "rates_wide", [row("2025-01-27", 22.0, "2025-07-01")]))
-    run_models(warehouse, NOW)
+    run_models(warehouse, NOW, incremental=True)
 
     merged = warehouse.read("wide_weekly_comparison")
     assert rows_of(merged.where("quote = 'MXN'"), "curr_first_week_day", "diff_last_val", "run_timestamp") == [
@@ -81,7 +81,7 @@ def test_a_second_model_run_merges_only_the_changed_weeks(spark, warehouse_with)
         ("2025-02-10", 0.0, "2025-03-01"),
         ("2025-02-17", 0.0, "2025-07-16"),
     ]
-    run_models(warehouse, NOW, rebuild=True)
+    run_models(warehouse, NOW)
     assert_same_rows(merged, warehouse.read("wide_weekly_comparison").drop("run_timestamp"))
 
 

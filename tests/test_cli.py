@@ -1,9 +1,10 @@
 import pytest
 
 from ratemill.cli import CHECKS_FAILED, main
+from ratemill.plans.publishing import read_published
 from ratemill.queries.statements import statement
 from ratemill.sources.warehouse import Warehouse
-from tests.builders import payload, put_file, rows_of
+from tests.builders import payload, put_file, rows_of, wanting, write_tables
 from tests.comparison import assert_matches_sql
 
 
@@ -23,7 +24,7 @@ def test_a_query_can_be_saved(spark, hostile, tmp_path):
 def test_a_job_can_run_on_recorded_replies(spark, hostile, tmp_path):
     locations = ["--inputs", hostile, "--warehouse", str(tmp_path)]
     assert main(["job", "extract", *locations, "--recorded", "--run-time", "2025-07-16"]) == 0
-    assert_matches_sql(Warehouse(spark, str(tmp_path)).read("requests"), hostile, statement("run_extract"))
+    assert_matches_sql(Warehouse(spark, str(tmp_path), hostile).read("requests"), hostile, statement("run_extract"))
 
 
 def test_failed_checks_show_in_the_exit_code(spark, hostile, tmp_path):
@@ -35,3 +36,34 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path):
     put_file(landing, "feed/2025-01-06.json", payload(USDMXN=21))
     assert main(["stream", "load-rates", "--warehouse", root, "--landing", landing]) == 0
     assert rows_of(Warehouse(spark, root).read("rates"), "quote", "rate") == [("MXN", 21.0)]
+
+
+def test_a_request_is_followed_into_the_report_and_the_models(spark, tmp_path):
+    inputs = write_tables(
+        tmp_path / "inputs",
+        feeds=[("feed", "seller", "USD", ["MXN"], None, "https://rates.example", None)],
+        requests=[(1, "feed", wanting("2025-01-13"), "Requested")],
+        api_responses=[(1, "feed", "2025-01-13", "2025-01-14", 200, payload(USDMXN=22))],
+        rates=[("feed", "USD", "MXN", "2025-01-06", 20.0, "2025-01-07")],
+    )
+    root, report, statuses = (str(tmp_path / name) for name in ("warehouse", "report", "statuses"))
+    locations = ["--inputs", inputs, "--warehouse", root]
+    assert main(["query", "weekly_report", *locations, "--publish", report]) == 0
+    assert read_published(spark, report).isEmpty()
+
+    assert main(["job", "daily", *locations, "--recorded", "--max-calls", "2", "--target", statuses]) == 0
+    assert main(["query", "weekly_report", *locations, "--publish", report]) == 0
+    assert rows_of(read_published(spark, statuses), "request_id", "status") == [(1, "Completed")]
+    assert rows_of(read_published(spark, report), "prev_last_val", "curr_last_val") == [(20.0, 22.0)]
+
+    assert main(["job", "load-to-models", *locations]) == 0
+    modelled = Warehouse(spark, root).read("wide_weekly_comparison").where("quote = 'MXN'")
+    assert rows_of(modelled, "prev_last_val", "curr_last_val") == [(20.0, 22.0)]
+
+
+@pytest.mark.parametrize("job", ["models", "publish-models"])
+def test_stale_data_fails_the_run_and_a_warning_does_not(spark, tmp_path, job):
+    row = {"id": 1, "process_name": "feed", "date_val": "2025-07-01", "updated_at": "2025-07-01"}
+    locations = ["--inputs", write_tables(tmp_path / "inputs", rates_wide=[row]), "--warehouse", str(tmp_path / "out")]
+    assert main(["job", job, *locations, "--run-time", "2025-07-08"]) == 0
+    assert main(["job", job, *locations, "--run-time", "2025-07-08 00:00:01"]) == CHECKS_FAILED

@@ -2,7 +2,9 @@ from pathlib import Path
 
 import pytest
 
+from ratemill.operators.periods import weekly_comparison
 from ratemill.operators.replies import classify
+from ratemill.operators.versions import latest_versions
 from ratemill.plans.daily_run import requests_to_report
 from ratemill.plans.extract import (
     Extract,
@@ -13,10 +15,23 @@ from ratemill.plans.extract import (
     take_in_requests,
     validate_requests,
 )
+from ratemill.plans.refresh import refresh_weekly
 from ratemill.plans.retry import RetryPolicy, fetch_with_retry, retry_failed_dates
 from ratemill.sources.api import RecordedSource
 from ratemill.sources.warehouse import Warehouse
-from tests.builders import Stopped, files_in, frame, moment, payload, rows_of, wanting, write_tables
+from tests.builders import (
+    Stopped,
+    assert_same_rows,
+    files_in,
+    frame,
+    moment,
+    payload,
+    put_file,
+    rows_of,
+    rows_written,
+    wanting,
+    write_tables,
+)
 
 RUN_TIME = moment("2025-07-16")
 DONE, RETRIED, SHARED, REFUSED = "2025-01-06", "2025-01-07", "2025-02-03", "2025-02-04"
@@ -130,12 +145,42 @@ def test_requests_filed_at_the_inputs_are_taken_in_once(warehouse, source):
     new = [(7, "feed", wanting(), "Requested", "2025-07-16"), (8, "feed", wanting(), "Requested", "2025-08-01")]
     inputs = write_tables(Path(warehouse.inputs), requests=[*TABLES["requests"], *new])
 
-    next_day = Warehouse(warehouse.spark, warehouse.root, inputs, split_from_bytes=0)
+    next_day = Warehouse(warehouse.spark, warehouse.root, inputs)
     for _ in range(2):
         take_in_requests(next_day)
     assert statuses(next_day) == [*settled, (7, "Requested", None), (8, "Requested", None)]
 
 
+@pytest.mark.usefixtures("either_join")
+def test_the_next_run_serves_new_and_corrected_requests_and_drops_withdrawn_ones(warehouse, source):
+    run_extract(warehouse, source, RUN_TIME)
+    done, refused, invalid, *others = TABLES["requests"]
+    edited = [(*refused[:3], "Cancelled", refused[4]), (4, "feed", wanting(SHARED), *invalid[3:])]
+    new = [(7, "feed", wanting(DONE), "Requested", "2025-06-03"), (8, "feed", wanting(DONE), "Requested", "2025-08-01")]
+    write_tables(Path(warehouse.inputs), requests=[done, *edited, *others, *new])
+
+    run_extract(warehouse, source, moment("2025-08-02"))
+    assert statuses(warehouse) == [
+        (2, "Completed", "2025-07-16"),
+        (3, "Cancelled", None),
+        (4, "Completed", "2025-08-02"),
+        (5, "Completed", "2025-07-16"),
+        (6, "Requested", None),
+        (7, "Completed", "2025-08-02"),
+        (8, "Completed", "2025-08-02"),
+    ]
+
+
+def test_what_fails_again_is_not_written_again(warehouse, source):
+    def written():
+        return [rows_written(warehouse.table(name).path) for name in ("extract_ledger", "requests")]
+
+    run_extract(warehouse, source, RUN_TIME)
+    assert written() == [3, 3]
+    run_extract(warehouse, source, moment("2025-07-17"))
+    assert written() == [3, 3]
+
+
 def test_nothing_is_written_when_no_request_is_pending(warehouse_with):
     warehouse = warehouse_with(**{**TABLES, "requests": TABLES["requests"][-1:]})
     assert not run_extract(warehouse, NoMoreCalls(), RUN_TIME)
@@ -208,3 +253,21 @@ def test_requests_reach_the_weekly_figures_across_stops(warehouse, source, stop_
     assert warehouse.read("raw_rates").count() == 2
     weekly = rows_of(warehouse.read("weekly_comparison"), "curr_first_week_day", "prev_last_val", "curr_last_val")
     assert weekly == [(SHARED, 20.0, 22.0)]
+
+
+def test_a_daily_run_on_a_warehouse_in_use_equals_a_rebuild(warehouse_with):
+    future = [("other", "USD", "MXN", day, 1.0, "2099-06-01") for day in ("2025-01-06", "2025-01-13")]
+    warehouse = warehouse_with(**{**TABLES, "rates": [*TABLES["rates"], *future]})
+    refresh_weekly(warehouse, moment("2025-07-15"))
+    put_file(warehouse.landing.path, "feed/2025-01-31.json", payload(USDMXN=5), "2025-01-31")
+    put_file(warehouse.landing.path, "feed/2025-01-20.json", payload(USDMXN=19), "2025-01-21")
+
+    requests_to_report(warehouse, RecordedSource(warehouse.read("api_responses")), RUN_TIME)
+    in_force = latest_versions(warehouse.read("rates")).where("process_name = 'feed'")
+    assert rows_of(in_force, "rate_date", "rate") == [
+        (RETRIED, 21.0),
+        ("2025-01-20", 19.0),
+        ("2025-01-31", 20.0),
+        (SHARED, 22.0),
+    ]
+    assert_same_rows(warehouse.read("weekly_comparison"), weekly_comparison(warehouse.read("rates")))

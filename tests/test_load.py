@@ -52,7 +52,9 @@ def assert_load_is_complete(warehouse):
     assert rows_of(warehouse.read("rates"), "process_name", "quote", "rate_date", "rate", "filename") == [
         ("_año 1+%41=[x]", "MXN", "2025-01-07", 23.0, "_año 1+%41=[x]/2025-01-07.json"),
         ("feed", "EUR", "2025-01-07", None, "feed/2025-01-07.json"),
+        ("feed", "MXN", "2025-01-07", 20.0, None),
         ("feed", "MXN", "2025-01-07", 21.0, "feed/2025-01-07.json"),
+        ("feed", "MXN", "2025-02-03", 5.0, "feed/2025-02-03.json"),
         ("feed", "MXN", "2025-02-03", 22.0, None),
     ]
 
@@ -107,6 +109,18 @@ def test_only_loaded_files_are_archived_and_none_is_lost(warehouse):
     )
 
 
+def test_a_file_that_is_replaced_after_the_listing_is_not_archived(warehouse, monkeypatch):
+    move = warehouse.landing.move_to
+
+    def land_anew_and_move(target, files):
+        put_file(warehouse.landing.path, LOADED_BEFORE, "[2]", "2025-07-16")
+        move(target, files)
+
+    monkeypatch.setattr(warehouse.landing, "move_to", land_anew_and_move)
+    load.archive_loaded(warehouse)
+    assert files_in(warehouse.landing.path)[LOADED_BEFORE] == b"[2]"
+
+
 def test_landing_again_replaces_only_what_changed(spark, warehouse):
     files = [(LOADED_BEFORE, "[1]"), ("feed/notes.json", DOCUMENTS["feed/notes.json"])]
     before = files_in(warehouse.landing.path)

@@ -6,6 +6,11 @@ import pytest
 
 from ratemill import sizing
 from ratemill.cli import available_queries
+from ratemill.operators.incremental import affected_weekly_rows, changed_weeks
+from ratemill.operators.versions import consolidated
+from ratemill.queries import recorded_source
+from ratemill.sources.tables import read_table
+from tests.builders import plan_text
 
 QUERIES = available_queries()
 
@@ -40,11 +45,16 @@ SHUFFLE_BUDGETS = {
 
 
 @pytest.fixture(scope="module")
-def plan_of(spark, sample):
+def session(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    return lambda name: QUERIES[name](session, sample)._jdf.queryExecution().executedPlan().toString()
+    return session
+
+
+@pytest.fixture(scope="module")
+def plan_of(session, sample):
+    return lambda name: plan_text(QUERIES[name](session, sample))
 
 
 @pytest.mark.parametrize(("name", "budget"), SHUFFLE_BUDGETS.items())
@@ -68,3 +78,21 @@ def test_filters_reach_the_scan(plan_of):
 def test_unused_columns_are_not_read(plan_of):
     assert "usdmxn" not in plan_of("source_freshness")
     assert "additional_info" not in plan_of("request_turnaround")
+
+
+def test_a_refresh_narrows_the_versions_before_it_aggregates_them_even_for_many_changes(session, sample, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
+    weeks = changed_weeks(read_table(session, sample, "rate_updates"))
+    plan = plan_text(affected_weekly_rows(read_table(session, sample, "rates"), weeks))
+    above_the_scan = plan.partition("/rates.parquet")[0].rpartition("partial_max")[2]
+    assert re.search("SortMergeJoin.*Exchange .*BroadcastHashJoin.*LeftSemi", above_the_scan, re.DOTALL)
+
+
+def test_a_merge_reads_and_shuffles_its_target_once(session, sample):
+    plan = plan_text(consolidated(read_table(session, sample, "rates"), read_table(session, sample, "rate_updates")))
+    assert (plan.count("/rates.parquet"), plan.count("Exchange ")) == (1, 1)
+
+
+def test_recorded_replies_are_narrowed_to_the_calls_before_they_are_ranked(session, sample):
+    plan = plan_text(recorded_source(session, sample).fetch(QUERIES["unfinished_calls"](session, sample)))
+    assert "LeftSemi" in plan.partition("/api_responses.parquet")[0].rpartition("WindowGroupLimit")[2]

@@ -4,10 +4,11 @@ import pytest
 
 from ratemill.operators.incremental import FIRST_WATERMARK, high_watermark
 from ratemill.operators.periods import weekly_comparison
+from ratemill.plans.models import build_currency_weekly, run_models
 from ratemill.plans.refresh import apply_changes, rebuild_weekly, refresh_weekly, refresh_weekly_stats
 from ratemill.schemas import RATE_KEY
 from ratemill.sources.warehouse import Warehouse
-from tests.builders import Stopped, assert_same_rows, frame, moment, rows_of
+from tests.builders import Stopped, assert_same_rows, frame, moment, rows_of, rows_written
 
 FIRST_RUN, SECOND_RUN = moment("2025-07-01"), moment("2025-07-16")
 MONDAYS = ["2025-01-20", "2025-01-27", "2025-02-03", "2025-02-10", "2025-02-17"]
@@ -54,8 +55,8 @@ def test_an_empty_table_has_the_first_mark(warehouse):
 
 
 @pytest.mark.usefixtures("either_join")
-def test_refreshes_and_batches_of_any_age_add_up_to_a_rebuild(spark, hostile, tmp_path, split_from_bytes):
-    warehouse = Warehouse(spark, str(tmp_path), hostile, split_from_bytes=split_from_bytes)
+def test_refreshes_and_batches_of_any_age_add_up_to_a_rebuild(spark, hostile, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), hostile)
     versions, updates = warehouse.read("rates"), warehouse.read("rate_updates")
     rebuild_weekly(warehouse, FIRST_RUN, until=moment("2025-06-02"))
     refresh_weekly(warehouse, FIRST_RUN)
@@ -73,3 +74,33 @@ def test_a_new_measure_is_null_in_untouched_weeks(warehouse):
     stats = warehouse.read("weekly_stats")
     assert stats.columns[-2:] == ["last_val", "n_days"]
     assert [row[-2:] for row in rows_of(stats)] == [(20.0, None)] * 4 + [(20.0, 1)]
+
+
+def test_a_correction_writes_its_two_weekly_rows_and_no_more(spark, warehouse):
+    table = warehouse.table("weekly_comparison")
+    before = rows_written(table.path)
+    apply_changes(warehouse, frame(spark, "rate_updates", [peso(MONDAYS[1], 22.0, "2025-03-01")]), SECOND_RUN)
+    assert rows_written(table.path) - before == 2
+    assert rows_written(warehouse.table("rates").path) == 1
+
+
+def wide_peso(day, rate, updated_at):
+    return {"process_name": "feed", "date_val": day, "usdmxn": rate, "updated_at": updated_at}
+
+
+@pytest.mark.parametrize("incremental", [False, True])
+def test_a_wide_row_without_a_time_reaches_the_weekly_model(spark, warehouse_with, incremental):
+    warehouse = warehouse_with(rates_wide=[wide_peso(day, 20.0, day) for day in MONDAYS])
+    run_models(warehouse, FIRST_RUN)
+    warehouse.table("rates_wide").append(frame(spark, "rates_wide", [wide_peso("2025-01-28", 30.0, None)]))
+    report = run_models(warehouse, SECOND_RUN, incremental).report.where("quote = 'MXN'")
+    assert [close for _, close in rows_of(report, "curr_first_week_day", "curr_last_val")] == [30.0, 20.0, 20.0, 20.0]
+
+
+def test_a_currencys_weekly_table_is_stored_in_order_of_week_also_after_a_refresh(spark, warehouse_with):
+    warehouse = warehouse_with(rates_wide=[wide_peso(day, 20.0, day) for day in reversed(MONDAYS)])
+    for run_time in (FIRST_RUN, SECOND_RUN):
+        table = build_currency_weekly(warehouse, "MXN", run_time)
+        as_stored = rows_of(table, "_metadata.file_path", "_metadata.row_index", "curr_first_week_day")
+        assert [week for *_, week in as_stored] == MONDAYS[1:]
+        warehouse.table("rates_wide").append(frame(spark, "rates_wide", [wide_peso("2025-01-21", 30.0, "2025-03-01")]))

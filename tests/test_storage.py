@@ -8,19 +8,20 @@ from pyspark.sql import DataFrameWriter
 
 from ratemill.schemas import TABLES, TRACKING_KEY
 from ratemill.scratch import materialize, shared_folder, staged
+from ratemill.sources import stored
 from ratemill.sources.stored import ConcurrentWrite, StoredTable
 from ratemill.sources.tables import SchemaMismatch, conform, has_table, read_table
-from tests.builders import Stopped, files_in, frame, rows_of, write_tables
+from ratemill.storage import Folder
+from tests.builders import Stopped, files_in, frame, rows_of, rows_written, write_tables
 
 JANUARY, FEBRUARY, MARCH = "2025-01-31", "2025-02-01", "2025-03-15"
 FIRST_ROWS = [("a", None, "old"), ("a", JANUARY, "old"), ("a", FEBRUARY, "old"), ("b", FEBRUARY, "old")]
 
 
 @pytest.fixture
-def table(spark, tmp_path, split_from_bytes):
+def table(spark, tmp_path):
     origin = read_table(spark, write_tables(tmp_path / "inputs", date_tracking=FIRST_ROWS), "date_tracking")
-    path = str(tmp_path / "table")
-    return StoredTable(spark, path, origin=origin, date_column="rate_date", split_from_bytes=split_from_bytes)
+    return StoredTable(spark, str(tmp_path / "table"), origin=origin)
 
 
 def batch(table, *rows):
@@ -31,6 +32,7 @@ def content(table):
     return rows_of(table.read(), *TRACKING_KEY, "status")
 
 
+@pytest.mark.usefixtures("either_join")
 def test_writes_of_every_kind_build_on_each_other(table, tmp_path):
     inputs_before = files_in(tmp_path / "inputs")
     table.upsert(batch(table, ("a", FEBRUARY, "one"), ("a", MARCH, "one")), TRACKING_KEY)
@@ -47,12 +49,13 @@ def test_writes_of_every_kind_build_on_each_other(table, tmp_path):
         ("c", FEBRUARY, "three"),
         ("d", MARCH, "four"),
     ]
-    superseded = table.superseded_folders()
-    assert superseded
-    assert not [file for file in table.read().inputFiles() for folder in superseded if f"{folder}/" in file]
+    assert not table.superseded_folders()
 
     table.replace(batch(table, ("z", JANUARY, "five")))
     assert content(table) == [("z", JANUARY, "five")]
+    superseded = table.superseded_folders()
+    assert len(superseded) == 4
+    assert not [file for file in table.read().inputFiles() for folder in superseded if f"{folder}/" in file]
     assert files_in(tmp_path / "inputs") == inputs_before
 
 
@@ -99,27 +102,43 @@ def test_new_columns_go_to_the_end_and_stay(table):
     assert [tries for *_, tries in rows_of(table.read())] == [None, 7, None, None, None]
 
 
-def test_a_rewrite_can_empty_a_month_or_touch_undated_rows(table):
-    table.rewrite(batch(table, ("", JANUARY), ("", None)), lambda rows: rows.where(f"rate_date = '{FEBRUARY}'"))
-    assert content(table) == FIRST_ROWS[2:]
+def test_a_change_writes_only_its_own_rows_and_finds_its_key_under_any_date(table):
+    table.upsert(batch(table, ("b", MARCH, "moved")), ["request_id"])
+    assert content(table) == [*FIRST_ROWS[:3], ("b", MARCH, "moved")]
+    assert rows_written(table.path) == 1
+
+
+def test_many_changes_stay_few_folders_and_are_found_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "COMBINE_EVERY", 2)
+    table = StoredTable(spark, str(tmp_path))
+    for number in range(1, 10):
+        table.upsert(batch(table, (f"r{number % 3}", JANUARY, f"write {number}")), TRACKING_KEY)
+
+    monkeypatch.delattr(Folder, "glob")
+    reopened = StoredTable(spark, str(tmp_path))
+    assert [status for *_, status in content(reopened)] == ["write 9", "write 7", "write 8"]
+    assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 3
 
 
-@pytest.mark.parametrize("split_from_bytes", [0])
-def test_a_large_table_has_only_the_touched_months_rewritten(table):
-    table.upsert(batch(table, ("a", FEBRUARY, "new")), TRACKING_KEY)
-    assert [folder.name for folder in Path(table.path).glob("*/month=*")] == ["month=202502"]
-    assert rows_of(table.read_around(batch(table, ("", "2025-01-02"))), "rate_date") == [(JANUARY,)]
+def test_only_folders_of_the_same_writer_are_ever_freed(spark, table):
+    table.replace(batch(table, ("a", JANUARY, "earlier run")))
+    later = StoredTable(spark, table.path)
+    for status in ("outdated", "current"):
+        later.replace(batch(table, ("a", JANUARY, status)))
+    later.free_own_superseded()
+    assert [Path(folder).name[:6] for folder in later.superseded_folders()] == ["000001"]
+    assert content(later) == [("a", JANUARY, "current")]
 
 
-def test_months_of_timestamps_are_whole_and_the_same_in_every_time_zone(spark, tmp_path):
-    times = ["2025-01-01", "2025-01-31 23:59:59", "2025-02-01"]
-    StoredTable(spark, str(tmp_path)).replace(frame(spark, "events", [(n, time, 0.0) for n, time in enumerate(times)]))
-    for event_id, zone in ((0, "America/Mexico_City"), (2, "Asia/Tokyo")):
+@pytest.mark.usefixtures("either_join")
+def test_keys_with_times_are_found_in_every_time_zone(spark, tmp_path):
+    events = list(enumerate(["2025-01-01", "2025-01-31 23:59:59.999999", "2025-02-01"]))
+    for n_events, zone in enumerate(["UTC", "America/Mexico_City", "Asia/Tokyo"], start=1):
         session = spark.newSession()
         session.conf.set("spark.sql.session.timeZone", zone)
-        table = StoredTable(session, str(tmp_path), date_column="ts", split_from_bytes=0)
-        table.upsert(frame(session, "events", [(event_id, times[event_id], 1.0)]), ["event_id"])
-    assert rows_of(table.read(), "event_id", "value") == [(0, 1.0), (1, 0.0), (2, 1.0)]
+        table = StoredTable(session, str(tmp_path))
+        table.insert_missing(frame(session, "events", events[:n_events]), ["event_id", "ts"])
+    assert rows_of(table.read(), "event_id", "ts") == events
 
 
 def test_an_unwritten_table_is_empty_if_its_columns_are_declared(spark, tmp_path):

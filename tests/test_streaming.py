@@ -1,7 +1,6 @@
 """Streams end with what a batch job gives, however the rows are dealt, stopped and replayed."""
 
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +15,7 @@ from ratemill.sources.stored import StoredTable
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming import files, monitoring, rates
 from ratemill.streaming.runner import catch_up, document_stream, table_stream
-from tests.builders import Stopped, assert_same_rows, frame, payload, put_file, rows_of, write_tables
+from tests.builders import Stopped, assert_same_rows, frame, moment, payload, put_file, rows_of, write_tables
 from tests.hostile import HostileTables
 
 TABLES = HostileTables(seed=11).all()
@@ -30,19 +29,19 @@ def dealt(rows, n_batches=2):
 @pytest.fixture
 def run_batches(monkeypatch):
     """Delivers batches with a restart after each. The last is stopped once it is stored, and replayed."""
-    write = StoredTable._write
+    write = StoredTable._publish
 
     def run(batches, deliver, start, result: StoredTable):
         def write_and_stop(table, *arguments):
             write(table, *arguments)
             if table.path == result.path:
-                monkeypatch.setattr(StoredTable, "_write", write)
+                monkeypatch.setattr(StoredTable, "_publish", write)
                 raise Stopped
 
         for number, batch in enumerate(batches, start=1):
             deliver(number, batch)
             if number == len(batches):
-                monkeypatch.setattr(StoredTable, "_write", write_and_stop)
+                monkeypatch.setattr(StoredTable, "_publish", write_and_stop)
                 with pytest.raises(StreamingQueryException, match="Stopped"):
                     catch_up(start())
             catch_up(start())
@@ -73,26 +72,33 @@ def test_streamed_files_load_like_a_batch(spark, warehouse_with, run_batches, tm
     warehouse = warehouse_with()
     documents = list({filename: (filename, time, text) for filename, time, text in TABLES["raw_rates"]}.values())
 
-    def land(_, batch):
-        for filename, time, text in batch:
+    odd_names = ["_feed/2025-01-06.json", ".feed/2025-01-06.json", "feed/_a.json", "feed/.b.json", "feed/06 10:00.json"]
+    documents += [(name, moment("2025-01-07"), payload(USDMXN=1)) for name in odd_names]
+    first, second = dealt([*documents, ("feed/empty.json", moment("2025-01-07"), "")])
+    first.append(("feed/2025-01-06.json", moment("2025-01-07"), payload(USDMXN=20)))
+    second.append(("feed/2025-01-06.json", moment("2025-01-08"), payload(USDMXN=25)))
+    batch = Warehouse(spark, str(tmp_path / "batch"), landing_path=warehouse.landing.path)
+
+    def land(_, arrivals):
+        for filename, time, text in arrivals:
             put_file(warehouse.landing.path, filename, text, time.isoformat())
+        run_load(batch)
 
     def start():
         return job(warehouse, document_stream(warehouse.landing))
 
-    run_batches(dealt(documents), land, start, warehouse.table(tables[0]))
+    run_batches([first, second], land, start, warehouse.table(tables[0]))
 
-    batch = Warehouse(spark, str(tmp_path / "batch"), landing_path=warehouse.landing.path)
-    run_load(batch)
+    assert rows_of(batch.read("rates").where("process_name = 'feed'"), "rate") == [(20.0,), (25.0,)]
     for table in tables:
         assert_same_rows(warehouse.read(table), batch.read(table))
-    assert_same_rows(warehouse.quarantine("files").read(), batch.quarantine("files").read().where("data != ''"))
+    assert_same_rows(warehouse.quarantine("files").read(), batch.quarantine("files").read())
 
 
 def test_a_stream_can_start_before_any_file_has_landed(warehouse_with):
     warehouse = warehouse_with()
     catch_up(files.ingest_raw(warehouse, document_stream(warehouse.landing)))
-    assert not Path(warehouse.table("raw_rates").path).exists()
+    assert warehouse.read("raw_rates").isEmpty()
 
 
 def test_the_weekly_table_equals_a_rebuild(spark, warehouse_with, stream_rows):
@@ -111,6 +117,12 @@ def test_the_daily_table_equals_a_rebuild(spark, warehouse_with, stream_rows):
     assert_same_rows(daily, day_over_day(latest_versions(frame(spark, "rates", TABLES["rates"]))))
 
 
+def test_the_daily_table_includes_the_rates_stored_before_the_stream(spark, warehouse_with, stream_rows):
+    stored, *batches = dealt(TABLES["rates"])
+    daily = stream_rows(warehouse_with(rates=stored), rates.refresh_daily, "rates", batches, "daily_change")
+    assert_same_rows(daily, day_over_day(latest_versions(frame(spark, "rates", TABLES["rates"]))))
+
+
 def test_the_board_keeps_the_newest_usable_rate_and_counts_each_row_once(warehouse_with, stream_rows):
     newest = ("a", "USD", "MXN", "2025-01-07", 21.0, "2025-01-08")
     correction = ("a", "USD", "MXN", "2025-01-06", 25.0, "2025-03-01")
