@@ -7,19 +7,16 @@ if the document is long enough and has room on both sides, the words there are c
 """
 
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill import sizing
 from ratemill.llm.frames import document_key, stored, without_documents
+from ratemill.operators.merge import sift
 
 MAX_BROADCAST_BYTES = 32 * sizing.MEGABYTE
 
-# The rows of 64 bits in the filter that stands in for a table too large to broadcast.
-SIEVE_ROWS = 500_000
-
 # The ASCII characters other than letters and digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
@@ -85,7 +82,8 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         raise ValueError("A window needs at least one word")
     items = benchmark.select("item_id", _words("text").alias("words"))
     placed = items.select("item_id", "words", F.explode(_positions("words", window_words)).alias("start"))
-    return stored(placed.select("item_id", F.slice("words", F.col("start") + 1, window_words).alias("window")).distinct())
+    window = F.slice("words", F.col("start") + 1, window_words)
+    return stored(placed.select("item_id", window.alias("window")).distinct())
 
 
 def _occurrences(documents: DataFrame, windows: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
@@ -96,7 +94,7 @@ def _occurrences(documents: DataFrame, windows: DataFrame, window_words: int, sh
     corpus = _document_shingles(documents, [shingle_words, *(row.width for row in narrow.collect())], window_words)
     prefixes = stored(_rarest_shingles(window_shingles, corpus))
 
-    candidates = _narrow_to(corpus, prefixes).join(_broadcast_if_light(prefixes), "shingle")
+    candidates = sift(corpus, prefixes, F.col("shingle")).join(_broadcast_if_light(prefixes), "shingle")
     start, length = F.col("position") - F.col("offset"), F.size("window")
     fits = (length <= F.col("n_words")) & start.between(0, F.col("n_words") - length)
     is_contained = F.when(fits, F.slice("nearby", start - F.col("reach") + 1, length) == F.col("window"))
@@ -122,23 +120,13 @@ def _document_shingles(documents: DataFrame, widths: list[int], window_words: in
 
 def _rarest_shingles(window_shingles: DataFrame, corpus: DataFrame) -> DataFrame:
     """Each window's prefix. A window with a shingle that the corpus lacks cannot occur, and has none."""
-    frequencies = stored(_narrow_to(corpus, window_shingles).groupBy("shingle").agg(F.count("*").alias("frequency")))
+    wanted = sift(corpus, window_shingles, F.col("shingle"))
+    frequencies = stored(wanted.groupBy("shingle").agg(F.count("*").alias("frequency")))
     ranked = window_shingles.join(frequencies, "shingle", "left").fillna({"frequency": 0})
     rarest = ranked.groupBy("window").agg(F.min(F.struct("frequency", "shingle", "offset")).alias("rarest"))
     return rarest.where("rarest.frequency > 0").select("window", "rarest.shingle", "rarest.offset")
 
 
-def _narrow_to(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop, before any shuffle, nearly all of the corpus's shingles that are not wanted, and none that are.
-
-    The filter is a bitmap of at most ``SIEVE_ROWS`` rows, so it can be broadcast for a benchmark of any size.
-    """
-    row, bit = F.pmod(F.shiftright("shingle", 6), F.lit(SIEVE_ROWS)), F.expr("shiftleft(1L, int(shingle & 63))")
-    sieve = wanted.groupBy(row.alias("sieve_row")).agg(F.bit_or(bit).alias("sieve_bits"))
-    is_set = (row == F.col("sieve_row")) & (F.col("sieve_bits").bitwiseAND(bit) != 0)
-    return corpus.join(F.broadcast(sieve), is_set).drop("sieve_row", "sieve_bits")
-
-
 def _broadcast_if_light(prefixes: DataFrame) -> DataFrame:
     row_bytes = F.octet_length(F.array_join("window", "")) + 16 * F.size("window") + 64
     n_bytes = prefixes.agg(F.sum(row_bytes)).first()[0] or 0

@@ -72,8 +72,10 @@ class TemplateIndex:
         self._templates = list(templates)
         texts = Lists.from_binary(pa.array([template.text for template in templates], pa.string()))
         self._words = split_words(texts, ASCII_NON_ALPHANUMERIC).hashes
-        if len(texts.values) > MAX_TEMPLATE_BYTES or (self._words.lengths < SHINGLE_WORDS).any():
-            raise ValueError(f"Templates need {SHINGLE_WORDS} words each, and may have {MAX_TEMPLATE_BYTES} bytes in all")
+        if len(texts.values) > MAX_TEMPLATE_BYTES:
+            raise ValueError(f"The templates may have {MAX_TEMPLATE_BYTES} bytes in all")
+        if (self._words.lengths < SHINGLE_WORDS).any():
+            raise ValueError(f"A template needs at least {SHINGLE_WORDS} words")
         self._postings = defaultdict(list)
         shingles = Lists(ngram_hashes(self._words, SHINGLE_WORDS), self._words.offsets)
         for template in range(len(shingles)):
@@ -149,4 +151,5 @@ class TemplateIndex:
 
 def _bands(diagonals: set[int]) -> set[tuple[int, int]]:
     """Bands of bounded width that reach at least ``BAND_WORDS`` to either side of every diagonal."""
-    return {((diagonal // BAND_WORDS - 1) * BAND_WORDS, (diagonal // BAND_WORDS + 2) * BAND_WORDS) for diagonal in diagonals}
+    rounded = {diagonal - diagonal % BAND_WORDS for diagonal in diagonals}
+    return {(diagonal - BAND_WORDS, diagonal + 2 * BAND_WORDS) for diagonal in rounded}

@@ -65,8 +65,8 @@ def schedule_sources(
     buckets = stored(rows.groupBy("source", "bucket").agg(F.sum("size").alias("size")))
     buckets_before = _size_before(Window.partitionBy("source").orderBy("bucket"))
     rows = rows.join(buckets.select("source", "bucket", buckets_before.alias("before")), ["source", "bucket"])
-    rows = rows.withColumn("before", F.col("before") + _size_before(Window.partitionBy("source", "bucket").orderBy("lot")))
-    placed = _with_slots(rows.withColumn("block", _divide(F.col("before"), F.lit(block_size))), timetable)
+    before = F.col("before") + _size_before(Window.partitionBy("source", "bucket").orderBy("lot"))
+    placed = _with_slots(rows.withColumn("block", _divide(before, F.lit(block_size))), timetable)
 
     supplies = timetable.select("source", F.lit(0).alias("size")).union(buckets.select("source", "size"))
     lacking = supplies.groupBy("source").agg(_divide(F.sum("size") + block_size - 1, F.lit(block_size)).alias("block"))
@@ -102,9 +102,9 @@ def pfair_timetable(spark: SparkSession, weights: Weights) -> DataFrame:
         # Passing the choice through an array of one has it worked out once, not at each of its uses.
         return F.transform(F.array(earliest), give_to)[0]
 
-    start = F.struct(F.array_repeat(F.lit(0), len(turns)), F.array()).cast("struct<served: array<long>, order: array<int>>")
+    start = F.struct(F.array_repeat(F.lit(0), len(turns)), F.array())
     slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    order = F.aggregate(slots, start, serve)["order"]
+    order = F.aggregate(slots, start.cast("struct<served: array<long>, order: array<int>>"), serve)["order"]
     served = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("offset", "index"))
     return served.select(
         _source_key(names[F.col("index")]).alias("source"),

@@ -69,7 +69,8 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     n_rows = rows.count()
     n_partitions = math.isqrt(n_rows) + 1
     # Spark does not hash maps, which a row may hold, but it does hash their text.
-    hashed = rows.select(F.struct("*").alias("row")).withColumn("lot", F.xxhash64(F.lit(seed), F.col("row").cast("string")))
+    lot = F.xxhash64(F.lit(seed), F.col("row").cast("string"))
+    hashed = rows.select(F.struct("*").alias("row")).withColumn("lot", lot)
     partitioned = hashed.withColumn("partition", F.pmod(F.xxhash64("lot"), F.lit(n_partitions)))
 
     counted = partitioned.groupBy("partition").count().toArrow()

@@ -106,11 +106,11 @@ def _search(distinct: DataFrame, radius: int, key_blocks: int) -> DataFrame:
     bucket = ["table", "key"]
     entries = distinct.select("*", F.posexplode(key_masks).alias("table", "key"))
     entries = entries.withColumn("key", F.col("key").bitwiseAND(F.col("fingerprint")))
-    shared = with_group_totals(entries, bucket, F.count("*").alias("n"), spread_by=["fingerprint"], having=F.col("n") > 1)
+    size = F.count("*").alias("n")
+    shared = stored(with_group_totals(entries, bucket, size, spread_by=["fingerprint"], having=F.col("n") > 1))
 
     # A crowded bucket is cut into stripes. Each fingerprint visits every stripe, which it sees as one array.
     n_stripes = F.ceil(F.col("n") / STRIPE_FINGERPRINTS)
-    shared = stored(shared)
     stripes = shared.groupBy(*bucket, F.pmod(F.xxhash64("fingerprint"), n_stripes).alias("stripe"))
     stripes = stripes.agg(F.collect_list(F.struct(*distinct.columns)).alias("members"))
     visits = shared.select(*bucket, "fingerprint", F.explode(F.sequence(F.lit(0), n_stripes - 1)).alias("stripe"))

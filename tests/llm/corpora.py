@@ -48,7 +48,8 @@ def odd_documents(first_id: int) -> list[tuple]:
     texts = [None, None, "", " \t\n", "One", "one", "two words", "ÉCOLE école Straße 語 🙂 x", "x" * 700, "\x00 \x00"]
     numbered = list(enumerate(texts, first_id))
     twice = (first_id + 100, "this row is there twice over")
-    return [*numbered, twice, twice, (first_id + 100, "same id, another text"), (None, "no id at all here"), (None, None)]
+    odd_ids = [(first_id + 100, "same id, another text"), (None, "no id at all here"), (None, None)]
+    return [*numbered, twice, twice, *odd_ids]
 
 
 def runs_python(rows: DataFrame) -> bool:

@@ -6,6 +6,7 @@ import pytest
 
 from ratemill.llm import decontamination, queries
 from ratemill.llm.decontamination import drop_contaminated, find_contamination
+from ratemill.operators import merge
 from tests.llm.corpora import bag, odd_documents, prose, runs_python, table, words_of
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -37,7 +38,8 @@ def report(spark, documents: list[tuple], items: list[tuple], **settings) -> lis
 
 def test_edges_of_the_definition(spark):
     twelve = "one two three four five six seven eight nine ten eleven twelve"
-    items = [(1, twelve), (1, twelve), (2, "École"), (3, "two WORDS"), (4, "?!"), (5, None), (None, "same id"), (6, twelve)]
+    items = [(1, twelve), (1, twelve), (2, "École"), (3, "two WORDS"), (6, twelve)]
+    items += [(4, "?!"), (5, None), (None, "same id")]
     documents = [
         (1, twelve.upper().replace(" ", "_-")),
         (2, "one two three four five six seven eight nine"),
@@ -54,7 +56,7 @@ def test_edges_of_the_definition(spark):
 @pytest.mark.parametrize("shingle_words", [1, 3])
 def test_a_benchmark_too_large_to_broadcast(spark, monkeypatch, shingle_words):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(decontamination, "SIEVE_ROWS", 1)
+    monkeypatch.setattr(merge, "SIEVE_ROWS", 1)
     chance = random.Random(shingle_words)
     documents = [(n, prose(chance, chance.randrange(40), vocabulary=4)) for n in range(80)]
     items = [(n, prose(chance, chance.randrange(2, 9), vocabulary=5)) for n in range(25)]

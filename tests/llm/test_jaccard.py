@@ -79,8 +79,8 @@ def test_groups_and_pairs_equal_brute_force(spark, monkeypatch, families, stripe
     assert bag(join.groups().drop("set_id").collect()) == bag(brute_force_groups(families, 3, 80))
 
     sets = [shingle_set(text, 3) for _, text in families]
-    links = all_links(sets, 80).items()
-    expected = [(i, j, similarity) for (i, j), similarity in links if (sets.index(sets[i]), sets.index(sets[j])) == (i, j)]
+    set_ids = set(map(sets.index, sets))
+    expected = [(*pair, similarity) for pair, similarity in all_links(sets, 80).items() if set_ids.issuperset(pair)]
     assert bag(join.pairs().collect()) == bag(expected)
 
 
@@ -109,7 +109,8 @@ def test_components_of_a_long_path_a_star_and_loops(spark):
     path = random.Random(5).sample(range(100, 160), 60)
     links = [*itertools.pairwise(path), *((9, leaf) for leaf in range(1, 20)), (50, 50), (2, 9)]
     roots = component_roots(table(spark, links, "left long, right long"))
-    assert bag(roots.collect()) == bag([*((node, 100) for node in range(101, 160)), *((node, 1) for node in range(2, 20))])
+    expected = dict.fromkeys(range(101, 160), 100) | dict.fromkeys(range(2, 20), 1)
+    assert bag(roots.collect()) == bag(expected.items())
 
 
 def test_query(spark, sample, sample_documents):

@@ -14,6 +14,7 @@ from tests.llm.corpora import table
 
 # Made-up languages, two of which share a script.
 SYLLABLES = {"ka": "ka ki ku ta to ri".split(), "lo": "lo el mé an ou se".split(), "ру": "ру да ни ко ве".split()}
+PENALTIES = st.sampled_from([0, 5, 40, 3000])
 LABELLED = "text string, lang string"
 
 
@@ -34,7 +35,7 @@ def verdicts(spark, identifier: LanguageIdentifier, texts: list) -> list:
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 400), max_size=5), st.integers(1, 4), st.sampled_from([0, 5, 40, 3000]), st.integers(0, 99))
+@given(st.lists(st.integers(0, 400), max_size=5), st.integers(1, 4), PENALTIES, st.integers(0, 99))
 def test_viterbi_reaches_the_optimum_of_the_plain_recursion(lengths, n_labels, penalty, seed):
     chance = np.random.default_rng(seed)
     scores = chance.integers(-20, 1, (n_labels, 30), np.int32)

@@ -66,7 +66,8 @@ def test_the_mixture_keeps_columns_and_ignores_partitioning(spark):
     documents = [(n, "ab"[n % 2], "text") for n in range(200)]
     elsewhere = spark.newSession()
     elsewhere.conf.set("spark.sql.shuffle.partitions", "3")
-    first, second = (mix_sources(table(session, documents, SOURCED), {"a": 4, "b": 1}) for session in (spark, elsewhere))
+    weights = {"a": 4, "b": 1}
+    first, second = (mix_sources(table(session, documents, SOURCED), weights) for session in (spark, elsewhere))
     assert first.columns == table(spark, [], SOURCED).columns
     assert bag(first.collect()) == bag(second.collect())
     assert Counter(row.source for row in first.collect()) == {"a": 100, "b": 25}

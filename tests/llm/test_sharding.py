@@ -68,6 +68,7 @@ def test_written_parts_are_in_order_of_slot(spark, tmp_path):
 
 def test_query(spark, sample, sample_documents):
     rows = queries.shuffled_shards(spark, sample).collect()
-    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows") for doc_id, text in sample_documents]
+    encoded = [(doc_id, text.encode()) for doc_id, text in sample_documents]
+    expected = [(doc_id, len(data) + 1, zlib.crc32(data), "rows") for doc_id, data in encoded]
     assert bag(row[:4] for row in rows) == bag(expected)
     assert_even_and_gapless(rows, 16)

@@ -38,8 +38,10 @@ def test_fingerprints_equal_a_vote_bit_by_bit(spark):
 def test_likeness_falls_with_the_number_of_edits(spark):
     chance = random.Random(2)
     texts = [prose(chance, 500) for _ in range(10)]
-    pairs = table(spark, [(n, t, edited(chance, t, n)) for t in texts for n in (0, 2, 50, 5000)], "edits int, a string, b string")
-    averages = pairs.withColumn("likeness", likeness(fingerprint("a"), fingerprint("b"))).groupBy("edits").avg("likeness")
+    rows = [(n_edits, text, edited(chance, text, n_edits)) for text in texts for n_edits in (0, 2, 50, 5000)]
+    pairs = table(spark, rows, "edits int, before string, after string")
+    compared = pairs.withColumn("likeness", likeness(fingerprint("before"), fingerprint("after")))
+    averages = compared.groupBy("edits").avg("likeness")
     same, close, edited_much, unrelated = (average for _, average in sorted(averages.collect()))
     assert same == 1 and close > 0.9 > edited_much > 0.6 > unrelated > 0.4
 

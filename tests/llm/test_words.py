@@ -7,7 +7,8 @@ from ratemill.llm.arrays import Lists, slices_by_size, sliding_minimum
 from ratemill.llm.words import shingles, split_words
 from tests.llm.corpora import words_of
 
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from([*"aAb \n\x00é", "long" * 5, "huge" * 70])).map("".join), max_size=6)
+PIECES = st.sampled_from([*"aAb \n\x00é", "long" * 5, "huge" * 70])
+TEXTS = st.lists(st.none() | st.lists(PIECES).map("".join), max_size=6)
 
 
 @given(TEXTS, st.integers(1, 4))
