@@ -27,16 +27,26 @@ MAX_PERIOD = 20_000
 _MAX_BUCKET_BITS = 20
 
 
-def temperature_weights(documents: DataFrame, exponent: float = 0.5, resolution: int = 1000) -> dict[str | None, int]:
-    """Weights in proportion to each ``source``'s number of rows to the power ``exponent``, which tames large sources.
-
-    They are whole numbers of at least 1 that add up to about ``resolution``. A null is a source like any other.
+def temperature_weights(
+    documents: DataFrame, exponent: float = 0.5, min_share: float = 0.5, resolution: int = 10_000
+) -> dict[str | None, int]:
+    """Weights in proportion to each ``source``'s number of rows to a power from 0 to 1, which tames large sources.
+
+    A mixture ends when its first source runs out. So no source gets more weight than it can keep up in a mixture of
+    ``min_share`` of all rows. The weights are parts of ``resolution``, rounded down, which leaves none for a source
+    with a few stray rows. A null is a source like any other.
     """
     sizes = dict(documents.groupBy(F.col("source").cast("string")).count().limit(MAX_SOURCES + 1).collect())
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"There are more than {MAX_SOURCES} sources; group them before mixing")
-    total = math.fsum(size**exponent for size in sizes.values())
-    return {source: max(1, round(resolution * size**exponent / total)) for source, size in sizes.items()}
+    open_rows = mixture_rows = min_share * sum(sizes.values())
+    open_claims, weights = math.fsum(size**exponent for size in sizes.values()), {}
+    for source in sorted(sizes, key=sizes.get):
+        claim = sizes[source] ** exponent
+        quota = min(sizes[source], open_rows * claim / open_claims)
+        weights[source] = math.floor(round(resolution * quota / mixture_rows, 6))
+        open_rows, open_claims = open_rows - quota, open_claims - claim
+    return weights
 
 
 def schedule_sources(

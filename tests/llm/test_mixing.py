@@ -73,6 +73,13 @@ def test_the_mixture_keeps_columns_and_ignores_partitioning(spark):
     assert Counter(row.source for row in first.collect()) == {"a": 100, "b": 25}
 
 
+def test_a_small_source_does_not_cut_the_mixture_short(spark):
+    sizes = {"large": 1600, "middle": 390, None: 9, "stray": 1}
+    documents = table(spark, [(1, source, "") for source in Counter(sizes).elements()], SOURCED)
+    assert temperature_weights(documents, resolution=500) == {"large": 331, "middle": 163, None: 4, "stray": 0}
+    assert mix_sources(documents, temperature_weights(documents)).count() >= 1000
+
+
 def test_no_rows_or_no_weights(spark):
     nothing = table(spark, [], SOURCED)
     assert schedule_sources(nothing, temperature_weights(nothing)).count() == 0
