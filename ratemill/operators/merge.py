@@ -1,6 +1,6 @@
 """Merging a batch of rows into a table's rows, by key. As in any join, a null in a key matches nothing.
 
-The batch is counted to choose the kind of join, and read more than once, so it should be cheap to read.
+Unless both sides are tiny, the batch is counted to choose the kind of join, so it should be cheap to read.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
 from ratemill.operators.skew import look_up
-from ratemill.sizing import fits_broadcast
+from ratemill.sizing import fits_broadcast, fits_one_task
 
 # The rows of 64 bits in the bitmap that stands in for keys that are too many to broadcast.
 SIEVE_ROWS = 500_000
@@ -42,19 +42,23 @@ def with_keys_of(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataF
     The scan skips what lies outside the batch's span of days or times. Few keys are broadcast. For many, the rows
     are sifted first, so that little more than the matches is shuffled, and Spark splits the join for a hot key.
     """
-    keys, are_few, in_span = _survey(batch, key)
+    if fits_one_task(rows) and fits_one_task(batch):
+        return rows.join(batch, list(key), "left_semi").to(rows.schema)
+    keys, are_few, in_span = _measure(batch, key)
     if are_few:
-        return rows.where(in_span).join(F.broadcast(keys), list(key), "left_semi").select(*rows.columns)
+        return rows.where(in_span).join(F.broadcast(keys), list(key), "left_semi").to(rows.schema)
     hashed = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in key])
-    return look_up(sift(rows.where(in_span), keys, hashed), keys.hint("merge"), key, "inner").select(*rows.columns)
+    return look_up(sift(rows.where(in_span), keys, hashed), keys.hint("merge"), key, "inner").to(rows.schema)
 
 
 def without_keys_of(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in the batch. If it has few keys, they are not shuffled."""
-    keys, are_few, _ = _survey(batch, key)
+    if fits_one_task(rows) and fits_one_task(batch):
+        return rows.join(batch, list(key), "left_anti").to(rows.schema)
+    keys, are_few, _ = _measure(batch, key)
     if are_few:
-        return rows.join(F.broadcast(keys), list(key), "left_anti").select(*rows.columns)
-    return look_up(rows, keys.hint("merge"), key, "left_anti").select(*rows.columns)
+        return rows.join(F.broadcast(keys), list(key), "left_anti").to(rows.schema)
+    return look_up(rows, keys.hint("merge"), key, "left_anti").to(rows.schema)
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -76,7 +80,7 @@ def missing_rows(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> Dat
     return look_up(batch, shared_keys(target, batch, key), key, "left_anti").to(batch.schema)
 
 
-def _survey(batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, bool, Column]:
+def _measure(batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, bool, Column]:
     """A batch's keys, whether they are few enough to broadcast, and the bounds of their days and times.
 
     Keys that are too many are distinct.

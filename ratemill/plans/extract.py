@@ -133,8 +133,8 @@ def take_in_requests(warehouse: Warehouse, tables: Sequence[str] = ("requests",
     """
     for name in tables:
         table = warehouse.reopen(name)
-        if table.is_written() and (filed := warehouse.read_input(name)) is not None:
-            with staged(request_ops.new_or_edited(filed, table.read())) as news:
+        if table.is_written() and table.origin is not None:
+            with staged(request_ops.new_or_edited(table.origin, table.read())) as news:
                 if not news.isEmpty():
                     table.upsert(news, ["request_id"])
 

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratemill.operators.merge import missing_rows, without_keys_of
-from ratemill.operators.skew import look_up
 from ratemill.sizing import PARQUET_OPTIONS
 from ratemill.sources.tables import empty_table
 from ratemill.storage import Folder
@@ -66,14 +65,14 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self._folder = Folder(spark, path)
-        self._origin = origin
+        self.origin = origin
         schema = schema if origin is None else origin.schema
         self._known = _Contents(0, schema and schema.jsonValue(), needs_origin=origin is not None)
         self._last_read: tuple[int, DataFrame] | None = None
         self._own_folders: set[str] = set()
 
     def exists(self) -> bool:
-        return self._origin is not None or self.is_written()
+        return self.origin is not None or self.is_written()
 
     def is_written(self) -> bool:
         return self._contents().number > 0
@@ -140,12 +139,12 @@ class StoredTable:
     def _assemble(self, contents: _Contents) -> DataFrame:
         if contents.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        if contents.needs_origin and self._origin is None:
+        if contents.needs_origin and self.origin is None:
             raise FileNotFoundError(f"{self.path} continues an input table, so it needs the same inputs")
         if contents.base:
             rows = self._scan(contents, contents.base)
         else:
-            rows = self._origin if contents.needs_origin else self._scan(contents)
+            rows = self.origin if contents.needs_origin else self._scan(contents)
         for key, changes in _runs(contents.changes):
             written = self._scan(contents, *[change.folder for change in changes])
             earlier = without_keys_of(rows, written, key) if key else rows
@@ -154,13 +153,14 @@ class StoredTable:
 
     def _net_rows(self, contents: _Contents, changes: list[_Change]) -> DataFrame:
         """What changes of one kind amount to: all their rows, or for each key those of the latest change."""
-        key = changes[0].key
-        if not key or len(changes) == 1:
-            return self._scan(contents, *[change.folder for change in changes])
-        numbered = [self._scan(contents, folder).withColumn("_write", F.lit(number)) for number, folder, _ in changes]
-        rows = reduce(DataFrame.union, numbered)
-        latest = look_up(rows, rows.groupBy(*key).agg(F.max("_write").alias("_latest")), key, "inner")
-        return latest.where("_write = _latest").select(*rows.columns[:-1])
+        key, folders = changes[0].key, [change.folder for change in changes]
+        rows = self._scan(contents, *folders)
+        if not key or len(folders) == 1:
+            return rows
+        number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1).cast("long")
+        numbered = rows.withColumn("_write", number)
+        latest = numbered.groupBy(*key).agg(F.max("_write").alias("_write"))
+        return numbered.join(latest, [*key, "_write"], "left_semi").to(rows.schema)
 
     def _scan(self, contents: _Contents, *folders: str) -> DataFrame:
         schema, paths = StructType.fromJson(contents.schema), [f"{self.path}/{folder}" for folder in folders]
