@@ -38,7 +38,9 @@ from ratemill.llm.frames import (
 from ratemill.llm.tiles import Tile, size_bands
 from ratemill.llm.words import distinct_sorted, shingles
 
+# A stripe is small at first. Where nodes must visit every stripe, wider ones mean fewer copies of them.
 STRIPE_SETS = 256
+WIDE_STRIPE_SETS = 2048
 STRIPE_SHINGLES = 1_000_000
 
 _CELL = ["leader", "band"]
@@ -47,6 +49,7 @@ _SETS = pa.schema(
         ("doc", DOCUMENT_KEY),
         ("n_shingles", pa.int64()),
         ("band", pa.int64()),
+        ("largest_partner", pa.int64()),
         ("digest", pa.binary()),
         ("typicality", pa.float64()),
         ("prefix", pa.list_(pa.int64())),
@@ -153,6 +156,8 @@ def _shingle_sets(documents: DataFrame, width: int, threshold: Fraction) -> Data
         frequencies = Lists(totals[0][np.unique(sets.values, return_inverse=True)[1]], sets.offsets)
         n_unique = sets.sums(frequencies.values == 1)
         may_lack = sets.lengths * (threshold.denominator - threshold.numerator) // threshold.denominator
+        # The union with a partner holds all of that partner and the unique shingles, and the overlap none of these.
+        largest_partner = (sets.lengths - n_unique) * threshold.denominator // threshold.numerator - n_unique
         typicality, prefix, elements = ([None] * len(sets) for _ in range(3))
         for doc in np.flatnonzero((n_unique <= may_lack) & (sets.lengths > 0)):
             rarest = np.argsort(frequencies[doc], kind="stable")[n_unique[doc] : may_lack[doc] + 1]
@@ -163,6 +168,7 @@ def _shingle_sets(documents: DataFrame, width: int, threshold: Fraction) -> Data
             "doc": block.labels,
             "n_shingles": sets.lengths,
             "band": size_bands(sets.lengths, threshold),
+            "largest_partner": largest_partner,
             "digest": [hashlib.sha256(sets[doc]).digest()[:16] for doc in range(len(sets))],
             "typicality": typicality,
             "prefix": prefix,
@@ -175,8 +181,8 @@ def _shingle_sets(documents: DataFrame, width: int, threshold: Fraction) -> Data
             return stored(map_with_totals(blocks, [frequencies], describe, _SETS))
 
 
-def _n_stripes() -> Column:
-    stripes = F.greatest(F.count("*") / STRIPE_SETS, F.sum("n_shingles") / STRIPE_SHINGLES)
+def _n_stripes(max_sets: int) -> Column:
+    stripes = F.greatest(F.count("*") / max_sets, F.sum("n_shingles") / STRIPE_SHINGLES)
     return F.least(F.ceil(stripes), F.count("*"))
 
 
@@ -193,18 +199,22 @@ def _cell_members(nodes: DataFrame) -> DataFrame:
     postings = nodes.select("node", F.explode("prefix").alias("shingle"))
     elected = [F.min(F.xxhash64("node")).alias("leader"), F.count("*").alias("n")]
     led = with_group_totals(postings, ["shingle"], *elected, spread_by=["node"], having=F.col("n") > 1)
-    led = led.select("leader", "node").distinct().join(nodes.select("node", "n_shingles", "band", "typicality"), "node")
-    bands = F.posexplode(F.array("band", F.col("band") + 1)).alias("step", "band")
-    placed = led.select("leader", "node", "n_shingles", "typicality", bands)
-    return with_group_totals(
-        stored(placed.withColumn("is_home", F.col("step") == 0)),
+    traits = nodes.select("node", "n_shingles", "largest_partner", "typicality", F.col("band").alias("home"))
+    placed = led.select("leader", "node").distinct().join(traits, "node")
+    placed = placed.withColumn("band", F.explode(F.array("home", F.col("home") + 1)))
+    members = with_group_totals(
+        stored(placed.withColumn("is_home", F.col("band") == F.col("home"))),
         _CELL,
-        _n_stripes().alias("n_stripes"),
+        _n_stripes(STRIPE_SETS).alias("n_stripes"),
+        _n_stripes(WIDE_STRIPE_SETS).alias("n_wide_stripes"),
         F.max(F.struct("typicality", "node"))["node"].alias("pivot"),
+        F.min("n_shingles").alias("smallest"),
         (F.bool_or("is_home") & (F.count("*") > 1)).alias("has_pairs"),
         spread_by=["node"],
         having=F.col("has_pairs"),
-    ).select(*_CELL, "node", "n_shingles", "is_home", "n_stripes", (F.col("node") == F.col("pivot")).alias("is_pivot"))
+    ).withColumn("is_pivot", F.col("node") == F.col("pivot"))
+    hopeful = members.where("is_pivot OR largest_partner >= smallest")
+    return hopeful.select(*_CELL, "node", "n_shingles", "is_home", "is_pivot", "n_stripes", "n_wide_stripes")
 
 
 def _tile_rows(rows: DataFrame, is_probe: Column | bool, is_target: bool, is_pivot: Column | bool = False) -> DataFrame:
@@ -220,12 +230,12 @@ def _stripe_tiles(members: DataFrame) -> DataFrame:
 
 
 def _crossing_tiles(members: DataFrame, loose: DataFrame) -> DataFrame:
-    """The loose nodes of crowded cells, in rows of a stripe's size, against every stripe."""
+    """The loose nodes of crowded cells, in rows of a wide stripe's size, against every wide stripe."""
     loose = stored(members.join(loose, [*_CELL, "node"], "left_semi"))
-    rows = broadcast_if_small(stored(loose.groupBy(*_CELL).agg(_n_stripes().alias("n_rows"))))
+    rows = broadcast_if_small(stored(loose.groupBy(*_CELL).agg(_n_stripes(WIDE_STRIPE_SETS).alias("n_rows"))))
     probes = loose.join(rows, _CELL).withColumn("row", _stripe_of_node("n_rows"))
-    probes = probes.withColumn("stripe", F.explode(_every_stripe("n_stripes")))
-    targets = members.join(rows, _CELL).withColumn("stripe", _stripe_of_node("n_stripes"))
+    probes = probes.withColumn("stripe", F.explode(_every_stripe("n_wide_stripes")))
+    targets = members.join(rows, _CELL).withColumn("stripe", _stripe_of_node("n_wide_stripes"))
     targets = targets.withColumn("row", F.explode(_every_stripe("n_rows")))
     return _tile_rows(probes, is_probe=True, is_target=False).union(_tile_rows(targets, is_probe=False, is_target=True))
 

@@ -1,9 +1,9 @@
 """A uniform shuffle into shards of equal size, through a hypergeometric communication matrix (Gustedt, 2003).
 
 The rows are divided into partitions and every shard into segments, about the square root of the rows of each, so
-neither the driver nor any task holds more than that many things. How many rows go from each partition to each
-segment is drawn exactly as a uniform permutation would have it. Each partition is permuted and dealt out by these
-counts, and after the exchange each segment is permuted again.
+no process ever holds more than that many rows or counts. How many rows go from each partition to each segment is
+drawn exactly as a uniform permutation would have it. Each partition is permuted and dealt out by these counts, and
+after the exchange each segment is permuted again.
 """
 
 import math
@@ -61,7 +61,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
 
     Shards differ by at most one row, and the lower ones are the larger. The result depends only on the rows' contents
     and the non-negative ``seed``, not on their order or partitioning. Nulls are values like any other, and repeated
-    rows get a slot each. The rows are read twice, and must be the same both times.
+    rows get a slot each. The rows are read more than once, and must be the same each time.
     """
     if n_shards < 1 or seed < 0:
         raise ValueError("There must be at least one shard, and the seed must not be negative")

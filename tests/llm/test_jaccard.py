@@ -74,6 +74,7 @@ def test_partners_are_at_most_one_band_apart(size, threshold):
 @pytest.mark.parametrize("stripe_sets", [256, 4], ids=["one_tile", "crowded"])
 def test_groups_and_pairs_equal_brute_force(spark, monkeypatch, families, stripe_sets):
     monkeypatch.setattr(jaccard, "STRIPE_SETS", stripe_sets)
+    monkeypatch.setattr(jaccard, "WIDE_STRIPE_SETS", stripe_sets + 2)
     monkeypatch.setattr(counting, "BLOCK_BYTES", 5000)
     join = JaccardJoin(table(spark, families), shingle_words=3, threshold=0.8)
     assert bag(join.groups().drop("set_id").collect()) == bag(brute_force_groups(families, 3, 80))
