@@ -77,8 +77,13 @@ def affected_daily_rows(stored: DataFrame, changes: DataFrame, weeks: DataFrame)
 
 
 def _dated_near(rows: DataFrame, changed: DataFrame, days: Sequence[int]) -> DataFrame:
-    """:func:`_near` for rows with a ``rate_date``, so that only these go into an aggregate."""
-    dated = rows.withColumn("first_week_day", week_start("rate_date"))
+    """:func:`_near` for rows with a ``rate_date``, so that only these go into an aggregate.
+
+    Plain bounds on the date reach the Parquet scan, which skips row groups by them.
+    """
+    first = changed.agg(F.date_add(F.min("first_week_day"), min(days))).scalar()
+    last = changed.agg(F.date_add(F.max("first_week_day"), max(days) + DAYS_PER_WEEK - 1)).scalar()
+    dated = rows.where(F.col("rate_date").between(first, last)).withColumn("first_week_day", week_start("rate_date"))
     return _near(dated, "first_week_day", changed, days).drop("first_week_day")
 
 

@@ -141,6 +141,7 @@ def take_in_requests(warehouse: Warehouse, tables: Sequence[str] = ("requests",
 
 def validate_requests(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Check every pending request's date list, and list the unusable ones in quarantine with their text."""
+    take_in_requests(warehouse, ["requests"])
     pending = request_ops.feed_requests(warehouse.read("requests"), warehouse.read("feeds"))
     checked = warehouse.run("validate", run_time).keep("requests", lambda: request_ops.check_requests(pending))
     invalid = request_ops.invalid_requests(checked)

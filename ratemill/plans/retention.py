@@ -1,6 +1,5 @@
 """Keeping the rates table small by moving long superseded versions to an archive."""
 
-import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -20,24 +19,28 @@ def archive_old_versions(
     """Move the versions that were in force at no time within ``retention`` to an archive, and return that table.
 
     The archive lies at ``target``, by default in the warehouse as ``rates_archive``, and serves this warehouse alone.
-    Rows are stored there before they leave the rates. Both writes carry the id of the move, so a move that was
-    stopped in between is recognised and finished first, whatever has been loaded since.
+    Rows are stored there before they leave the rates. Both writes carry the number of the move, so a move that
+    was stopped in between is recognised and finished first, whatever has been loaded since.
     """
     rates = warehouse.table("rates")
     archive = StoredTable(warehouse.spark, target or f"{warehouse.root}/rates_archive", schema=RATES)
     _finish_move(rates, archive)
     with staged(superseded_before(rates.read(), run_time - retention)) as superseded:
         if not superseded.isEmpty():
-            move_id = uuid.uuid4().hex
+            move_id = _next_move(rates)
             archive.append(superseded.withColumn("move_id", F.lit(move_id)), move_id)
     _finish_move(rates, archive)
     rates.free_own_superseded()
     return archive
 
 
+def _next_move(rates: StoredTable) -> str:
+    return str(int(rates.last_tag() or 0) + 1)
+
+
 def _finish_move(rates: StoredTable, archive: StoredTable) -> None:
-    move_id = archive.last_tag()
-    if move_id and move_id != rates.last_tag():
+    move_id = _next_move(rates)
+    if archive.last_tag() == move_id:
         stored = rates.read()
         moved = stored.limit(0).unionByName(archive.read().where(F.col("move_id") == move_id), allowMissingColumns=True)
         rates.replace(stored.exceptAll(moved.select(*stored.columns)).sortWithinPartitions("updated_at"), move_id)

@@ -21,6 +21,8 @@ def load_rates(warehouse: Warehouse, documents: DataFrame) -> DataStreamWriter:
     """Merge each landed document's quotes into the rates table, with the name of their file."""
 
     def store(files: DataFrame, _: int) -> None:
+        if files.isEmpty():
+            return
         side_by_side(
             warehouse.spark,
             lambda: load.store_quotes(warehouse, files.where("is_json")),

@@ -85,7 +85,7 @@ def test_a_refresh_narrows_the_versions_before_it_aggregates_them_even_for_many_
     monkeypatch.setattr(sizing, "ONE_TASK_BYTES", 0)
     weeks = changed_weeks(read_table(session, sample, "rate_updates"))
     plan = plan_text(affected_weekly_rows(read_table(session, sample, "rates"), weeks))
-    above_the_scan = plan.partition("/rates.parquet")[0].rpartition("partial_max")[2]
+    above_the_scan = plan.partition("/rates.parquet")[0].rpartition("partial_max(struct")[2]
     assert re.search("SortMergeJoin.*Exchange .*BroadcastHashJoin.*LeftSemi", above_the_scan, re.DOTALL)
 
 
