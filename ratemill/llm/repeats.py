@@ -8,8 +8,8 @@ many times the corpus, so the array is built only where it can have such neighbo
 2. A stretch whose anchor occurs nowhere else cannot repeat, and its bytes never move.
 3. The other stretches are dealt by anchor into small piles. A task sorts the suffixes of each pile by
    bucket-pointer refinement, and those that still share a bucket at depth ``length`` are the repeats.
-4. An anchor with too many stretches is spread over several piles. What is distinct in each of them goes through
-   the same steps again, with all ``length`` bytes as the anchor, to find the repeats between these piles.
+4. An anchor with too many stretches is spread over several piles. One suffix of each of their buckets goes through
+   the same steps again, with ever longer anchors, to find the repeats between these piles.
 
 Hashes only route the suffixes; whether two strings are equal is decided on their bytes.
 """
@@ -25,14 +25,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.llm.arrays import Lists, changes, hash_ranges, ranges, slices_by_size
+from ratemill.llm.arrays import Lists, changes, hash_ranges, offsets_of, ranges, slices_by_size
 from ratemill.llm.frames import shuffle_partitions, stored, stored_briefly, utf8, with_group_totals
-from ratemill.llm.suffixes import anchored_runs, tied_suffixes
+from ratemill.llm.suffixes import anchored_runs, tied_suffixes, window_starts
 
 PIECE_BYTES = 256 * 1024
 PILE_BYTES = 128 * 1024
 MAX_ANCHOR_STRETCHES = 1024
 
+# The first anchors have half the length. At each further level, what they lack shrinks by this factor.
+_SLACK_SHRINKS_BY = 8
+
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -71,7 +74,7 @@ def _pieces(texts: DataFrame, length: int) -> DataFrame:
 def _repeated_spans(pieces: DataFrame, length: int) -> DataFrame:
     spans = []
     for level in itertools.count():
-        anchor_length = length if level else math.ceil(length / 2)
+        anchor_length = length - length // 2 // _SLACK_SHRINKS_BY**level
         with stored_briefly(_anchored_stretches(pieces, length, anchor_length, seed=level)) as stretches:
             shared = stored(_shared_stretches(stretches))
         found = stored(_sort_piles(_piles(pieces, shared), length))
@@ -133,40 +136,51 @@ def _piles(pieces: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def _sort_piles(piles: DataFrame, length: int) -> DataFrame:
-    """The repeated spans of each pile, and, with their ``bytes``, the distinct stretches of split anchors."""
+    """The repeated spans of each pile, and, with their ``bytes``, the stretches that other piles have yet to meet."""
 
     def sort_pile(pile: pa.Table) -> pa.Table:
         coded = pc.dictionary_encode(pile["bytes"].combine_chunks())
-        codes, starts = coded.indices.to_numpy(), pile["start"].to_numpy()
-        stretches = Lists.from_binary(coded.dictionary)
-        occurrences = np.bincount(codes, 1 + pile["has_copy"].to_numpy())
-        firsts, ends = _repeats_within(stretches, occurrences > 1, length)
-
-        n_spans = firsts.lengths[codes]
-        rows, spans = np.repeat(np.arange(len(pile)), n_spans), ranges(firsts.offsets[codes], n_spans)
-        shift = (starts - stretches.offsets[codes])[rows]
-        repeated = {
-            "text_key": pile["text_key"].take(rows),
-            "start": (firsts.values[spans] + shift).astype(np.int32),
-            "end": (ends[spans] + shift).astype(np.int32),
-        }
+        codes, stretches = coded.indices.to_numpy(), Lists.from_binary(coded.dictionary)
         distinct = pile.take(np.unique(codes, return_index=True)[1])
-        undecided = distinct.filter(distinct["is_split"]).select(["text_key", "start", "bytes"])
-        return pa.concat_tables([pa.table(repeated), undecided], promote_options="default")
+        tied, first_of_bucket = tied_suffixes(stretches, length)
+
+        windows, n_windows = window_starts(stretches, length), stretches.lengths - length + 1
+        repeats, goes_on = np.zeros((2, len(stretches.values)), bool)
+        repeats[windows] = np.repeat(np.bincount(codes, 1 + pile["has_copy"].to_numpy()) > 1, n_windows)
+        repeats[tied] = True
+        goes_on[windows] = np.repeat(distinct["is_split"].to_numpy(), n_windows)
+        goes_on[tied[tied != first_of_bucket]] = False
+        found = [_spans(pile, codes, stretches, repeats, length), _cuttings(distinct, stretches, goes_on, length)]
+        return pa.concat_tables(found, promote_options="default")
 
     return piles.groupBy("pile").applyInArrow(sort_pile, "text_key binary, start int, end int, bytes binary")
 
 
-def _repeats_within(stretches: Lists, is_copied: np.ndarray, length: int) -> tuple[Lists, np.ndarray]:
-    """Where the runs of repeated windows start in each distinct stretch, and where their bytes end."""
-    repeats = np.zeros(len(stretches.values), bool)
-    repeats[tied_suffixes(stretches, length)] = True
-    repeats[ranges(stretches.offsets[:-1][is_copied], stretches.lengths[is_copied] - length + 1)] = True
-    is_edge = changes(repeats)
+def _runs(stretches: Lists, is_chosen: np.ndarray, length: int) -> tuple[Lists, np.ndarray]:
+    """Where each run of chosen windows starts, by stretch, and how many bytes it covers."""
+    is_edge = changes(is_chosen)
     is_edge[stretches.offsets[:-1]] = True
     edges = np.flatnonzero(is_edge)
-    firsts, stops = edges[repeats[edges]], np.append(edges[1:], len(repeats))[repeats[edges]]
-    return Lists(firsts, np.searchsorted(firsts, stretches.offsets)), stops + length - 1
+    firsts, n_windows = edges[is_chosen[edges]], np.diff(edges, append=len(is_chosen))[is_chosen[edges]]
+    return Lists(firsts, np.searchsorted(firsts, stretches.offsets)), n_windows + length - 1
+
+
+def _spans(pile: pa.Table, codes: np.ndarray, stretches: Lists, is_chosen: np.ndarray, length: int) -> pa.Table:
+    """The chosen runs of the distinct stretches, placed in the text of every row that has that stretch."""
+    firsts, sizes = _runs(stretches, is_chosen, length)
+    n_runs = firsts.lengths[codes]
+    rows, runs = np.repeat(np.arange(len(pile)), n_runs), ranges(firsts.offsets[codes], n_runs)
+    starts = (firsts.values[runs] + (pile["start"].to_numpy() - stretches.offsets[codes])[rows]).astype(np.int32)
+    return pa.table({"text_key": pile["text_key"].take(rows), "start": starts, "end": starts + np.int32(sizes[runs])})
+
+
+def _cuttings(distinct: pa.Table, stretches: Lists, is_chosen: np.ndarray, length: int) -> pa.Table:
+    """The chosen runs of the distinct stretches as stretches of their own."""
+    firsts, sizes = _runs(stretches, is_chosen, length)
+    rows = firsts.owners()
+    starts = (firsts.values + (distinct["start"].to_numpy() - stretches.offsets[:-1])[rows]).astype(np.int32)
+    cut = Lists(stretches.values[ranges(firsts.values, sizes)], offsets_of(sizes))
+    return pa.table({"text_key": distinct["text_key"].take(rows), "start": starts, "bytes": cut.to_binary()})
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

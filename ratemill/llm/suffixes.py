@@ -29,8 +29,8 @@ def anchored_runs(texts: Lists, length: int, anchor_length: int) -> tuple[np.nda
     return windows[firsts], np.diff(firsts, append=len(windows)), anchors[firsts].astype(np.int64)
 
 
-def tied_suffixes(texts: Lists, depth: int) -> np.ndarray:
-    """The positions of the suffixes whose first ``depth`` bytes also begin another suffix.
+def tied_suffixes(texts: Lists, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the suffixes whose first ``depth`` bytes also begin another, and of the first that they begin.
 
     This is bucket-pointer refinement (Schürmann and Stoye, 2007), stopped at ``depth``. Suffixes are first put
     into buckets by their leading q-gram, and each points to its bucket. A bucket is then split by sorting it on
@@ -48,10 +48,10 @@ def tied_suffixes(texts: Lists, depth: int) -> np.ndarray:
         tied = tied[by_key]
         heads = np.flatnonzero(changes(keys[by_key]))
         sizes = np.diff(heads, append=len(tied))
-        pointers[tied] = np.repeat(tied[heads], sizes)
+        pointers[tied] = np.repeat(np.minimum.reduceat(tied, heads), sizes)
         tied = tied[np.repeat(sizes > 1, sizes)]
         if sorted_to == depth or not len(tied):
-            return tied
+            return tied, pointers[tied]
         offset = min(sorted_to, depth - sorted_to)
         sorted_to += offset
         tied = tied[room[tied] >= sorted_to]

@@ -44,7 +44,9 @@ def test_refinement_ties_exactly_the_suffixes_with_equal_beginnings(texts, depth
         for at in range(len(text) - depth + 1)
     }
     counts = Counter(starts.values())
-    assert sorted(tied_suffixes(packed, depth)) == [at for at, start in starts.items() if counts[start] > 1]
+    first = {start: at for at, start in reversed(starts.items())}
+    expected = [(at, first[start]) for at, start in starts.items() if counts[start] > 1]
+    assert sorted(zip(*tied_suffixes(packed, depth))) == expected
 
 
 def test_edges_of_the_definition(spark):
