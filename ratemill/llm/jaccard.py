@@ -39,7 +39,7 @@ from ratemill.llm.tiles import Tile, size_bands
 from ratemill.llm.words import distinct_sorted, shingles
 
 # A stripe is small at first. Where nodes must visit every stripe, wider ones mean fewer copies of them.
-STRIPE_SETS = 256
+STRIPE_SETS = 48
 WIDE_STRIPE_SETS = 2048
 STRIPE_SHINGLES = 1_000_000
 
