@@ -2,8 +2,11 @@
 
 A row for each occurrence would shuffle many times the corpus. So the documents are stored once as *blocks* of
 hashed words. Each block sends its distinct keys and their counts, packed into one row for each *slice* of the
-hash space. A slice adds them up and answers each row with the totals alone, in the order asked. However
-frequent a key is, a block asks for it once, and the number of slices grows with the corpus.
+hash space. A slice adds them up and answers each row with the totals alone, in the order asked.
+
+Blocks and slices both grow in number with the corpus. If all met directly, a common word's slice would hear from
+every block, and rows would shrink to single keys. So the questions go up a tree of bounded fan-out: a *relay* adds
+up what a team of blocks asks of a wide slice, asks the narrower slices as one block would, and hands the totals back.
 """
 
 import math
@@ -20,13 +23,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratemill.llm.arrays import Lists, changes, offsets_of, slices_by_size
-from ratemill.llm.frames import shuffle_partitions
+from ratemill.llm.frames import shuffle_partitions, stored
 from ratemill.llm.words import split_words
 from ratemill.sizing import MEGABYTE
 
 BLOCK_BYTES = 3 * MEGABYTE
 KEYS_PER_SLICE = 250_000
 
+# The most slices that one block or relay asks. One level serves two billion words, and two levels 16 trillion.
+MAX_FAN_OUT = 8192
+
+_QUESTIONS = "block long, slice long, keys binary, small binary, large binary"
+_ANSWERS = "block long, slice long, small binary, large binary, n_counted long"
+
 # Most counts fit one byte. This value stands for one that does not, and is listed apart.
 _LARGE = 255
 
@@ -84,32 +93,17 @@ def corpus_totals(blocks: DataFrame, count: Callable[[Block], tuple[np.ndarray,
     """
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     n_slices = max(math.ceil(n_words / KEYS_PER_SLICE), 2 * shuffle_partitions(blocks.sparkSession))
-    slice_width = np.uint64(2**64 // n_slices + 1)
+    n_levels = math.ceil(math.log(n_slices, MAX_FAN_OUT))
+    fan_out = math.ceil(n_slices ** (1 / n_levels))
+    narrowest = 2**64 // fan_out**n_levels + 1
+    slice_widths = [narrowest * fan_out**level for level in reversed(range(n_levels))]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for index, block in enumerate(rows["block"].to_pylist()):
-                keys, counts = count(Block.read(rows, index))
-                slices = (keys // slice_width).astype(np.int64)
-                firsts = np.flatnonzero(changes(slices))
-                offsets = np.append(firsts, len(keys))
-                address = {"block": np.full(len(firsts), block), "slice": slices[firsts]}
-                yield pa.record_batch({**address, "keys": Lists(keys, offsets).to_binary(), **_pack(counts, offsets)})
-
-    def answer(asked: pa.Table) -> pa.Table:
-        keys = Lists.from_binary(asked["keys"], np.uint64)
-        codes = pc.dictionary_encode(pa.array(keys.values)).indices.to_numpy()
-        totals = np.bincount(codes, _unpack(asked)).astype(np.int64)
-        n_counted = np.zeros(len(asked), np.int64)
-        n_counted[0] = np.count_nonzero(totals)
-        address = {"block": asked["block"], "slice": asked["slice"]}
-        return pa.table({**address, **_pack(totals[codes], keys.offsets), "n_counted": n_counted})
-
-    return (
-        blocks.mapInArrow(ask, "block long, slice long, keys binary, small binary, large binary")
-        .groupBy("slice")
-        .applyInArrow(answer, "block long, slice long, small binary, large binary, n_counted long")
-    )
+                yield _questions(block, *count(Block.read(rows, index)), slice_widths[0])
+
+    return _answers(blocks.mapInArrow(ask, _QUESTIONS), slice_widths)
 
 
 def map_with_totals(
@@ -131,6 +125,58 @@ def map_with_totals(
     return blocks.groupBy("block").cogroup(by_block).applyInArrow(apply, from_arrow_schema(schema))
 
 
+def _questions(block: int, keys: np.ndarray, counts: np.ndarray, slice_width: int) -> pa.RecordBatch:
+    """One row for each slice that some of the ascending ``keys`` fall into."""
+    slices = (keys // np.uint64(slice_width)).astype(np.int64)
+    firsts = np.flatnonzero(changes(slices))
+    offsets = np.append(firsts, len(keys))
+    address = {"block": np.full(len(firsts), block), "slice": slices[firsts]}
+    return pa.record_batch({**address, "keys": Lists(keys, offsets).to_binary(), **_pack(counts, offsets)})
+
+
+def _answers(questions: DataFrame, slice_widths: list[int]) -> DataFrame:
+    """Answer questions to slices of the first width, through one level of relays for each further width."""
+    width, *narrower = slice_widths
+    if not narrower:
+        return questions.groupBy("slice").applyInArrow(_answer_slice, _ANSWERS)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        keys, codes = np.unique(_keys(asked).values, return_inverse=True)
+        return pa.table(_questions(asked["relay"][0].as_py(), keys, _added_up(asked, codes), narrower[0]))
+
+    def hand_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+        codes = np.unique(_keys(asked).values, return_inverse=True)[1]
+        return _replies(asked, _unpack(answered.sort_by("slice"))[codes], pc.sum(answered["n_counted"]).as_py())
+
+    n_teams = F.lit(width // narrower[-1])
+    relay = F.col("slice") * n_teams + F.pmod(F.xxhash64("block"), n_teams)
+    by_relay = questions.withColumn("relay", relay).groupBy("relay")
+    answers = stored(_answers(by_relay.applyInArrow(pass_on, _QUESTIONS), narrower))
+    return by_relay.cogroup(answers.groupBy("block")).applyInArrow(hand_back, _ANSWERS)
+
+
+def _answer_slice(asked: pa.Table) -> pa.Table:
+    codes = pc.dictionary_encode(pa.array(_keys(asked).values)).indices.to_numpy()
+    totals = _added_up(asked, codes)
+    return _replies(asked, totals[codes], np.count_nonzero(totals))
+
+
+def _keys(asked: pa.Table) -> Lists:
+    return Lists.from_binary(asked["keys"], np.uint64)
+
+
+def _added_up(asked: pa.Table, codes: np.ndarray) -> np.ndarray:
+    return np.bincount(codes, _unpack(asked)).astype(np.int64)
+
+
+def _replies(asked: pa.Table, totals: np.ndarray, n_counted: int) -> pa.Table:
+    """Deal the ``totals`` of all the asked keys back to their rows. The first row carries ``n_counted``."""
+    counted = np.zeros(len(asked), np.int64)
+    counted[0] = n_counted
+    address = {"block": asked["block"], "slice": asked["slice"]}
+    return pa.table({**address, **_pack(totals, _keys(asked).offsets), "n_counted": counted})
+
+
 def _pack(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
     small = Lists(np.minimum(counts, _LARGE).astype(np.uint8), offsets)
     large = Lists(counts.astype(np.int64, copy=False), offsets).select(np.flatnonzero(counts >= _LARGE))
