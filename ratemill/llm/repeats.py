@@ -196,6 +196,11 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
 def _kept() -> Column:
     starts = F.array_prepend(F.col("removed.end"), 0).cast("array<int>")
     ends = F.array_append(F.col("removed.start").cast("array<int>"), F.length("bytes"))
-    # Casts between bytes and strings leave the bytes as they are, valid UTF-8 or not.
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substring("bytes", start + 1, end - start).cast("string"))
-    return F.concat_ws("", gaps).cast("binary")
+
+    def join_gaps(text: Column) -> Column:
+        # Casts between bytes and strings leave the bytes as they are, valid UTF-8 or not.
+        gaps = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start).cast("string"))
+        return F.concat_ws("", gaps).cast("binary")
+
+    # Reading a binary column copies it. Passed through an array of one, it is read once and not for every gap.
+    return F.transform(F.array("bytes"), join_gaps)[0]
