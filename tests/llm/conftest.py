@@ -1,7 +1,14 @@
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 
+@pytest.fixture(scope="session", autouse=True)
+def warm_arrow() -> None:
+    """PyArrow imports pandas for its first array, which takes longer than Hypothesis allows one example."""
+    pa.array([""])
+
+
 @pytest.fixture(scope="session")
 def sample_documents(sample) -> list[tuple]:
     """``doc_id`` and ``text`` of the realistic documents."""
