@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.llm.frames import shuffle_partitions, stored
+from ratemill.llm.lots import Draw, draw_lots
 
 Weights = Mapping[str | None, float]
 
@@ -63,16 +64,16 @@ def schedule_sources(
     is ``None``, is last. A block is ``block_size`` rows, or as many units of ``size`` such as tokens. A row belongs to
     the block in which it starts, and its size is at least 1, also if null.
 
-    A source's order depends only on the rows' contents and ``seed``. Repeated rows each take their own place.
-    The rows are read twice, and must be the same both times.
+    A source's order depends only on the rows' contents and ``seed``. Repeated rows are placed independently of each
+    other. The rows are read more than once, and must be the same each time.
     """
     if block_size < 1:
         raise ValueError("A block must have a size of at least 1")
     timetable = F.broadcast(stored(pfair_timetable(documents.sparkSession, weights)))
-    rows = _in_buckets(documents, F.lit(1) if size is None else size, seed)
+    rows, stubs = _in_buckets(documents, F.lit(1) if size is None else size, seed)
 
     # A source is summed up bucket by bucket, so that no task has to sort all of it.
-    buckets = stored(rows.groupBy("source", "bucket").agg(F.sum("size").alias("size")))
+    buckets = stored(stubs.groupBy("source", "bucket").agg(F.sum("size").alias("size")))
     buckets_before = _size_before(Window.partitionBy("source").orderBy("bucket"))
     rows = rows.join(buckets.select("source", "bucket", buckets_before.alias("before")), ["source", "bucket"])
     before = F.col("before") + _size_before(Window.partitionBy("source", "bucket").orderBy("lot"))
@@ -151,7 +152,7 @@ def _size_before(in_order: Window) -> Column:
     return F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
 
-def _in_buckets(documents: DataFrame, size: Column, seed: int) -> DataFrame:
+def _in_buckets(documents: DataFrame, size: Column, seed: int) -> Draw:
     """Draw a ``lot`` for each row. A ``bucket`` is a range of lots, so their number does not affect the order."""
     own = documents.drop("block", "mix_slot", "in_mixture")
     rows = documents.select(
@@ -160,8 +161,8 @@ def _in_buckets(documents: DataFrame, size: Column, seed: int) -> DataFrame:
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
     )
     bucket_bits = min(shuffle_partitions(documents.sparkSession).bit_length() + 1, _MAX_BUCKET_BITS)
-    lot = F.xxhash64(F.lit("mix"), F.lit(seed), F.col("row").cast("string"))
-    return rows.withColumn("lot", lot).withColumn("bucket", F.shiftright("lot", 64 - bucket_bits))
+    bucket = F.shiftright("lot", 64 - bucket_bits)
+    return Draw(*(drawn.withColumn("bucket", bucket) for drawn in draw_lots(rows, "mix", seed)))
 
 
 def _with_slots(blocks: DataFrame, timetable: DataFrame) -> DataFrame:

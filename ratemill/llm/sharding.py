@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.llm.arrays import offsets_of
+from ratemill.llm.lots import draw_lots
 
 
 @dataclass(frozen=True)
@@ -61,19 +62,16 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
 
     Shards differ by at most one row, and the lower ones are the larger. The result depends only on the rows' contents
     and the non-negative ``seed``, not on their order or partitioning. Nulls are values like any other, and repeated
-    rows get a slot each. The rows are read more than once, and must be the same each time.
+    rows are placed independently of each other. The rows are read more than once, and must be the same each time.
     """
     if n_shards < 1 or seed < 0:
         raise ValueError("There must be at least one shard, and the seed must not be negative")
-    rows = rows.drop("shard", "slot")
-    n_rows = rows.count()
-    n_partitions = math.isqrt(n_rows) + 1
-    # Spark does not hash maps, which a row may hold, but it does hash their text.
-    lot = F.xxhash64(F.lit(seed), F.col("row").cast("string"))
-    hashed = rows.select(F.struct("*").alias("row")).withColumn("lot", lot)
-    partitioned = hashed.withColumn("partition", F.pmod(F.xxhash64("lot"), F.lit(n_partitions)))
-
-    counted = partitioned.groupBy("partition").count().toArrow()
+    draw = draw_lots(rows.drop("shard", "slot").select(F.struct("*").alias("row")), "shard", seed)
+    n_partitions = math.isqrt(draw.stubs.count()) + 1
+    partition_of_lot = F.pmod(F.xxhash64("lot"), F.lit(n_partitions)).alias("partition")
+    partitioned = draw.rows.select("*", partition_of_lot)
+
+    counted = draw.stubs.groupBy(partition_of_lot).count().toArrow()
     sent = np.zeros(n_partitions, np.int64)
     sent[counted["partition"].to_numpy()] = counted["count"].to_numpy()
     per_shard = math.ceil(n_partitions / n_shards)

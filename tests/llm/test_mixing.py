@@ -73,6 +73,13 @@ def test_the_mixture_keeps_columns_and_ignores_partitioning(spark):
     assert Counter(row.source for row in first.collect()) == {"a": 100, "b": 25}
 
 
+def test_copies_of_a_row_are_spread_through_their_source(spark):
+    documents = [(n, "a", "text") for n in range(600)] + [(None, "a", "copy")] * 300
+    rows = schedule_sources(table(spark, documents, SOURCED), {"a": 1}).collect()
+    copies_by_third = Counter(row.mix_slot // 300 for row in rows if row.text == "copy")
+    assert all(75 < copies_by_third[third] < 125 for third in range(3))
+
+
 def test_a_small_source_does_not_cut_the_mixture_short(spark):
     sizes = {"large": 1600, "middle": 390, None: 9, "stray": 1}
     documents = table(spark, [(1, source, "") for source in Counter(sizes).elements()], SOURCED)

@@ -56,6 +56,12 @@ def test_only_the_rows_and_the_seed_decide(spark):
     assert abs(np.corrcoef(first[:, 1], np.arange(4000))[0, 1]) < 0.06
 
 
+def test_repeated_rows_meet_no_more_often_than_any_others(spark):
+    twice = spark.range(2000).union(spark.range(2000))
+    shards = np.array([row.shard for row in sorted(shuffle_into_shards(twice, 4).collect())])
+    assert 0.2 < (shards[::2] == shards[1::2]).mean() < 0.3
+
+
 def test_no_rows(spark):
     assert shuffle_into_shards(table(spark, []), 3).count() == 0
 
