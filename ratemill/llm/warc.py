@@ -3,16 +3,21 @@
 A *record* is a row with a ``header``, the exact bytes of its WARC and HTTP headers, and a ``payload``. An archive is
 a folder with two Parquet tables: ``payloads`` holds each distinct payload once under its SHA-256, and ``headers``
 holds every header with the address of its payload. Reading joins them again and verifies each payload.
+
+Each crawl adds a *part* to both tables, with only those payloads that no earlier part holds.
 """
 
 import re
+import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import in_utc
 from ratemill.llm.frames import releasing_shuffles, stored, utf8, with_group_totals
+from ratemill.llm.lots import draw_lots
+from ratemill.storage import Folder
 
 END_OF_RECORD = b"\r\n\r\n"
 PAGE_ID_FIELD = "Page-ID"
@@ -20,6 +25,8 @@ PAGE_ID_FIELD = "Page-ID"
 # The standard's name for a revisit that found the same payload again.
 IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_PART_IS_COMPLETE = "complete"
+
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -38,11 +45,11 @@ def sha1_base32(sha1_hex: str) -> Column:
 
 
 class Archive:
-    """The archive at ``path``. It is written once, and counts when its ``headers``, which come last, are there."""
+    """The archive at ``path``, which has one writer at a time. A write that stops leaves it as it was."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self.path = path
+        self._folder = Folder(spark, path)
 
     def store_records(self, records: DataFrame) -> None:
         """Store records as they are. A null payload is empty, and repeated records stay repeated."""
@@ -54,15 +61,16 @@ class Archive:
 
         Of the pages with one payload of at least ``min_revisit_bytes``, that with the largest id is a response, and
         the others are revisits that refer to it. A null id is the smallest, and among equal ids the largest URL wins,
-        so repeated rows also have one response. Null HTML is empty, and a null URL becomes ``about:blank``. Spaces,
-        tabs and line breaks in a URL are escaped. Other columns are ignored.
+        so repeated rows also have one response. No record refers to an earlier crawl. Null HTML is empty, and a null
+        URL becomes ``about:blank``. Spaces, tabs and line breaks in a URL are escaped. Other columns are ignored.
         """
         rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", utf8("html").alias("payload"))
         digests = [_address(), F.sha1("payload").alias("sha1"), F.length("payload").alias("n_bytes")]
-        repeat = F.row_number().over(Window.partitionBy("address", "page_id", "url").orderBy("n_bytes"))
-        captures = rows.select("page_id", "url", *digests).withColumn("repeat", repeat)
+        described = stored(rows.select(F.struct("page_id", "url", *digests).alias("row")))
+        # Their lots tell repeated rows apart.
+        captures = draw_lots(described, "capture").rows.select("row.*", "lot")
         date = f"{in_utc(captured_at):%Y-%m-%dT%H:%M:%SZ}"
-        identity = F.to_json(F.struct("page_id", "url", "repeat", "sha1", F.lit(date).alias("date")))
+        identity = F.to_json(F.struct("page_id", "url", "lot", "sha1", F.lit(date).alias("date")))
         captures = stored(captures.withColumn("record_id", _record_id(identity)))
 
         original = F.max(F.struct("page_id", "url", "record_id")).alias("original")
@@ -72,16 +80,20 @@ class Archive:
         headers = captures.select(_page_header(is_revisit, date).alias("header"), own_address.alias("address"))
         self._store(headers, rows.select("payload"))
 
+    def payloads(self) -> DataFrame:
+        """Each distinct ``payload`` with its ``address``, unverified."""
+        return self._table("payloads")
+
     def records(self) -> DataFrame:
         """Every record exactly as it was stored. Reading fails if a payload is missing or damaged."""
-        return self._with_payloads(self._headers())
+        return self._with_payloads(self._table("headers"))
 
     def captures(self) -> DataFrame:
         """Every record, with a revisit given the ``payload`` and the ``original_header`` of the record it refers to.
 
         Both are null if that record is not in the archive. ``original_header`` is null for all other records.
         """
-        headers = self._headers().withColumn("is_revisit", header_field("WARC-Type").eqNullSafe("revisit"))
+        headers = self._table("headers").withColumn("is_revisit", header_field("WARC-Type").eqNullSafe("revisit"))
         originals = headers.where("NOT is_revisit").drop("is_revisit")
         revisits = headers.where("is_revisit").select("header", header_field("WARC-Refers-To").alias("record_id"))
         named = originals.withColumn("record_id", header_field("WARC-Record-ID"))
@@ -95,15 +107,24 @@ class Archive:
 
     def _store(self, headers: DataFrame, payloads: DataFrame) -> None:
         distinct = payloads.groupBy(_address()).agg(F.first("payload").alias("payload"))
+        if self._parts():
+            distinct = distinct.join(self.payloads().select("address").hint("merge"), "address", "left_anti")
+        part = f"part-{uuid.uuid4().hex}"
         with releasing_shuffles(self._spark):
-            distinct.write.parquet(f"{self.path}/payloads", compression="zstd")
-            headers.write.parquet(f"{self.path}/headers", compression="zstd")
+            distinct.write.parquet(f"{self._folder.path}/{part}/payloads", compression="zstd")
+            headers.write.parquet(f"{self._folder.path}/{part}/headers", compression="zstd")
+        self._folder.publish_text(f"{part}/{_PART_IS_COMPLETE}")
+
+    def _parts(self) -> list[str]:
+        return [marker.partition("/")[0] for marker in self._folder.glob(f"part-*/{_PART_IS_COMPLETE}")]
 
-    def _headers(self) -> DataFrame:
-        return self._spark.read.parquet(f"{self.path}/headers")
+    def _table(self, name: str) -> DataFrame:
+        if not (parts := self._parts()):
+            raise FileNotFoundError(f"Nothing has been archived in {self._folder.path}")
+        return self._spark.read.parquet(*[f"{self._folder.path}/{part}/{name}" for part in parts])
 
     def _with_payloads(self, headers: DataFrame) -> DataFrame:
-        joined = headers.join(self._spark.read.parquet(f"{self.path}/payloads"), "address", "left")
+        joined = headers.join(self.payloads(), "address", "left")
         # The empty payload needs no row: its address says all there is to know.
         payload = F.when(F.col("address").isNotNull(), F.coalesce("payload", F.lit(b"")))
         complaint = F.concat(F.lit("The payload is missing or damaged: "), F.hex("address"))

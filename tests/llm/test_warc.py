@@ -2,14 +2,15 @@ import base64
 import gzip
 import hashlib
 import io
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from ratemill.llm import queries
 from ratemill.llm.warc import END_OF_RECORD, Archive, header_field
 from ratemill.llm.warc_files import MalformedRecord, parse_records, read_warc_files, write_warc_files
+from ratemill.storage import Folder
+from tests.builders import Stopped
 from tests.llm.corpora import bag, table
 
 PAGES = "page_id long, url string, html string"
@@ -59,7 +60,7 @@ def test_small_payloads_are_not_revisited_and_exported_files_read_back(spark, tm
     archive.store_pages(table(spark, ODD_PAGES, PAGES), NOON, min_revisit_bytes=6)
     fields = archive.records().select(header_field("WARC-Type"), header_field("warc-record-id")).collect()
     assert [kind for kind, _ in fields].count("revisit") == 1 and len({name for _, name in fields}) == len(ODD_PAGES)
-    assert spark.read.parquet(f"{archive.path}/payloads").count() == 5
+    assert archive.payloads().count() == 5
 
     write_warc_files(archive.records(), str(tmp_path / "the export"))
     assert bag(read_warc_files(spark, str(tmp_path / "the export")).collect()) == bag(archive.records().collect())
@@ -81,19 +82,44 @@ def test_foreign_records_are_reconstructed_byte_for_byte(spark, tmp_path):
     archive.store_records(read_warc_files(spark, str(tmp_path)))
 
     assert sorted(row.header + row.payload + END_OF_RECORD for row in archive.records().collect()) == sorted(originals)
-    assert spark.read.parquet(f"{archive.path}/payloads").count() == 3
+    assert archive.payloads().count() == 3
     revisits = archive.captures().select(header_field("WARC-Refers-To").alias("to"), "payload").dropna(subset="to")
     assert dict(revisits.collect()) == {"<urn:x:2>": b"\x00\xff", "<urn:x:elsewhere>": None}
 
 
+def test_a_later_crawl_stores_only_its_new_payloads_and_nothing_if_it_stops(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise Stopped(tmp_path)
+
+    def captured() -> list:
+        return sorted(archive.captures().select(header_field("Page-ID"), "payload").collect())
+
+    archive = Archive(spark, str(tmp_path / "the archive"))
+    archive.store_pages(table(spark, [(1, None, "old"), (2, None, "kept")], PAGES), NOON)
+    later = table(spark, [(3, None, "kept"), (4, None, "new"), (5, None, "new")], PAGES), NOON + timedelta(days=1)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "publish_text", stop)
+        archive.store_pages(*later)
+    assert captured() == [("1", b"old"), ("2", b"kept")]
+
+    archive.store_pages(*later)
+    assert captured() == [("1", b"old"), ("2", b"kept"), ("3", b"kept"), ("4", b"new"), ("5", b"new")]
+    assert sorted(row.payload for row in archive.payloads().collect()) == [b"kept", b"new", b"old"]
+
+
+def test_an_archive_that_was_never_written_cannot_be_read(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Archive(spark, str(tmp_path / "archive")).records()
+
+
 def test_a_damaged_payload_fails_the_read(spark, tmp_path):
-    good, bad = (Archive(spark, str(tmp_path / name)) for name in ("good", "bad"))
-    good.store_pages(table(spark, ODD_PAGES[:1], PAGES), NOON)
-    spark.read.parquet(f"{good.path}/headers").write.parquet(f"{bad.path}/headers")
+    archive = Archive(spark, str(tmp_path))
+    archive.store_pages(table(spark, ODD_PAGES[:1], PAGES), NOON)
     # The damage is made up for the test.
-    spark.read.parquet(f"{good.path}/payloads").withColumn("payload", F.lit(b"?")).write.parquet(f"{bad.path}/payloads")
+    damaged = spark.createDataFrame([(archive.payloads().first().address, b"?")], archive.payloads().schema)
+    damaged.write.parquet(str(next(tmp_path.glob("*/payloads"))), mode="overwrite")
     with pytest.raises(Exception, match="missing or damaged"):
-        bad.records().collect()
+        archive.records().collect()
 
 
 @pytest.mark.parametrize("data", [b"<html>", b"WARC/1.1\r\nWARC-Type: response", record(b"A: b", b"cut short")[:-7]])
