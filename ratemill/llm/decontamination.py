@@ -47,7 +47,10 @@ def find_contamination(
 
     n_words = F.coalesce(F.regexp_count("text", F.lit(f"[^{_SEPARATORS}]+")), F.lit(0))
     lengths = documents.select(document_key().alias("doc"), n_words.cast("long").alias("n_words"))
-    report = lengths.join(words.join(items, "doc"), "doc", "left")
+    # Salted by the task that read them, the repeats of one row never meet in a single task.
+    lengths = stored(lengths.withColumn("salt", F.spark_partition_id()))
+    hits = lengths.select("doc", "salt").distinct().join(words.join(items, "doc"), "doc")
+    report = lengths.join(hits, ["doc", "salt"], "left")
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")]
     return report.select("doc.doc_id", "n_words", *lists)
 
