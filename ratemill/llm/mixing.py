@@ -4,8 +4,9 @@ Each source is shuffled and cut into blocks. For a source of weight ``w``, block
 ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Every slot goes to the released block with the earliest
 deadline. After any number of slots, each source is then less than one block away from its exact share.
 
-With rational weights the schedule repeats. So one period is worked out as a small timetable, and every block finds
-its slot by a join, without any pass over the blocks in order.
+With rational weights the schedule repeats. So one period is worked out as a timetable, and every block finds its slot
+by a join, without any pass over the blocks in order. A rare source makes the period as long as the mixture, so the
+timetable is cut into stretches, which are worked out side by side.
 """
 
 import math
@@ -15,37 +16,43 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratemill.llm.frames import shuffle_partitions, stored
+from ratemill.llm.frames import broadcast_if_small, shuffle_partitions, stored
 from ratemill.llm.lots import Draw, draw_lots
 
 Weights = Mapping[str | None, float]
 
-# These bound the timetable, which is made in one task and broadcast.
+# Every slot is a choice among all sources.
 MAX_SOURCES = 2_000
-MAX_PERIOD = 20_000
+
+# A period may have as many slots as the table has rows, or so many if that is more.
+SHORT_PERIOD = 20_000
+
+# So many slots of the timetable are given out one after the other. This does not affect the schedule.
+STRETCH_SLOTS = 1_024
 
 # The most buckets that a source is cut into. Only their totals meet in one task.
 _MAX_BUCKET_BITS = 20
 
+# A quota that exceeds a whole number by less than this share of it counts as that number.
+_FLOAT_NOISE = 1e-12
+
 
-def temperature_weights(
-    documents: DataFrame, exponent: float = 0.5, min_share: float = 0.5, resolution: int = 10_000
-) -> dict[str | None, int]:
+def temperature_weights(documents: DataFrame, exponent: float = 0.5, min_share: float = 0.5) -> dict[str | None, int]:
     """Weights in proportion to each ``source``'s number of rows to a power from 0 to 1, which tames large sources.
 
     A mixture ends when its first source runs out. So no source gets more weight than it can keep up in a mixture of
-    ``min_share`` of all rows. The weights are parts of ``resolution``, rounded down, which leaves none for a source
-    with a few stray rows. A null is a source like any other.
+    ``min_share`` of all rows. A weight is the source's quota of that mixture, rounded up to whole rows. It is at least
+    1 and at most the source's size, so the mixture holds every quota in full. A null is a source like any other.
     """
     sizes = dict(documents.groupBy(F.col("source").cast("string")).count().limit(MAX_SOURCES + 1).collect())
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"There are more than {MAX_SOURCES} sources; group them before mixing")
-    open_rows = mixture_rows = min_share * sum(sizes.values())
+    open_rows = min_share * sum(sizes.values())
     open_claims, weights = math.fsum(size**exponent for size in sizes.values()), {}
     for source in sorted(sizes, key=sizes.get):
         claim = sizes[source] ** exponent
         quota = min(sizes[source], open_rows * claim / open_claims)
-        weights[source] = math.floor(round(resolution * quota / mixture_rows, 6))
+        weights[source] = math.ceil(quota * (1 - _FLOAT_NOISE))
         open_rows, open_claims = open_rows - quota, open_claims - claim
     return weights
 
@@ -69,7 +76,10 @@ def schedule_sources(
     """
     if block_size < 1:
         raise ValueError("A block must have a size of at least 1")
-    timetable = F.broadcast(stored(pfair_timetable(documents.sparkSession, weights)))
+    period = sum(_turns_per_period(weights).values())
+    if period > SHORT_PERIOD and period > documents.count():
+        raise ValueError(f"Round the weights so that they repeat within {SHORT_PERIOD} blocks, or one for each row")
+    timetable = stored(pfair_timetable(documents.sparkSession, weights))
     rows, stubs = _in_buckets(documents, F.lit(1) if size is None else size, seed)
 
     # A source is summed up bucket by bucket, so that no task has to sort all of it.
@@ -79,7 +89,7 @@ def schedule_sources(
     before = F.col("before") + _size_before(Window.partitionBy("source", "bucket").orderBy("lot"))
     placed = _with_slots(rows.withColumn("block", _divide(before, F.lit(block_size))), timetable)
 
-    supplies = timetable.select("source", F.lit(0).alias("size")).union(buckets.select("source", "size"))
+    supplies = buckets.select("source", "size").union(timetable.where("turn = 0").select("source", F.lit(0)))
     lacking = supplies.groupBy("source").agg(_divide(F.sum("size") + block_size - 1, F.lit(block_size)).alias("block"))
     first_empty_slot = _with_slots(lacking, timetable).agg(F.min("mix_slot")).first()[0]
     in_mixture = F.coalesce(F.col("mix_slot") < F.lit(first_empty_slot), F.lit(False))
@@ -93,39 +103,99 @@ def mix_sources(documents: DataFrame, weights: Weights, seed: int = 0) -> DataFr
 
 
 def pfair_timetable(spark: SparkSession, weights: Weights) -> DataFrame:
-    """One period of the schedule: the ``offset`` at which each ``source`` has each ``turn`` of its ``n_turns``."""
+    """One period of the schedule: the ``offset`` at which each ``source`` has each ``turn`` of its ``n_turns``.
+
+    ``index`` numbers the sources.
+    """
     turns = _turns_per_period(weights)
-    period = sum(turns.values())
-    n_turns = F.lit(list(turns.values())).cast("array<long>")
+    period = F.lit(sum(turns.values())).cast("long")
     names = F.lit(list(turns)).cast("array<string>")
+    sources = F.col("sources")
 
+    # Slots and blocks are counted from the start of the stretch, so that their products cannot overflow.
     def serve(state: Column, slot: Column) -> Column:
         def urgency(served: Column, source: Column) -> Column:
-            release = _divide(served * period, n_turns[source])
-            deadline = _divide((served + 1) * period + n_turns[source] - 1, n_turns[source])
-            return F.when(release <= slot, F.struct(deadline.alias("deadline"), source.alias("source")))
+            is_released = served * period < source["phase"] + (slot + 1) * source["n_turns"]
+            deadline = _divide_up((served + 1) * period - source["phase"], source["n_turns"])
+            return F.when(is_released, F.struct(deadline.alias("deadline"), source["index"].alias("index")))
 
         def give_to(chosen: Column) -> Column:
-            served = F.transform(state["served"], lambda n, source: n + (source == chosen).cast("long"))
-            return F.struct(served.alias("served"), F.array_append(state["order"], chosen).alias("order"))
+            served = F.transform(state["served"], lambda n, index: n + (index == chosen).cast("long"))
+            given = F.struct(chosen.alias("index"), (sources[chosen]["turn"] + state["served"][chosen]).alias("turn"))
+            return F.struct(served.alias("served"), F.array_append(state["order"], given).alias("order"))
 
-        earliest = F.array_min(F.transform(state["served"], urgency))["source"]
+        earliest = F.array_min(F.zip_with(state["served"], sources, urgency))["index"]
         # Passing the choice through an array of one has it worked out once, not at each of its uses.
         return F.transform(F.array(earliest), give_to)[0]
 
-    start = F.struct(F.array_repeat(F.lit(0), len(turns)), F.array())
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    order = F.aggregate(slots, start.cast("struct<served: array<long>, order: array<int>>"), serve)["order"]
-    served = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("offset", "index"))
-    return served.select(
-        _source_key(names[F.col("index")]).alias("source"),
-        (F.row_number().over(Window.partitionBy("index").orderBy("offset")) - 1).alias("turn"),
-        n_turns[F.col("index")].alias("n_turns"),
-        "offset",
-        F.lit(period).alias("period"),
+    start = F.struct("served", F.array().cast("array<struct<index: int, turn: long>>").alias("order"))
+    slots = F.sequence(F.lit(0), F.least(F.lit(STRETCH_SLOTS), period - F.col("start")) - 1)
+    order = F.aggregate(slots, start, serve)["order"]
+    n_turns = F.lit(list(turns.values())).cast("array<long>")
+    stretches = _stretches(spark, n_turns, sum(turns.values()))
+    return stretches.select("start", F.posexplode(order).alias("slot", "given")).select(
+        _source_key(names[F.col("given.index")]).alias("source"),
+        "given.*",
+        n_turns[F.col("given.index")].alias("n_turns"),
+        (F.col("start") + F.col("slot")).alias("offset"),
+        period.alias("period"),
     )
 
 
+def _stretches(spark: SparkSession, n_turns: Column, period: int) -> DataFrame:
+    """How the schedule stands at the ``start`` of each stretch, found without giving out the slots before it.
+
+    The exact share of each of the ``sources`` is then ``turn + phase / period`` blocks. The whole ones were due, so
+    they have had their slots. With a phase, one more block is open: released, but not due. ``served`` is 1 for the
+    sources whose open block has had its slot too, and 0 for the others.
+
+    The open blocks are the least urgent so far, so they take only slots for which no other block waits. How many
+    blocks wait in all, the backlog, follows from the weights alone. So whenever the backlog is too small to hold the
+    open blocks, the most urgent of them have been served.
+    """
+    n_tasks = max(min(shuffle_partitions(spark), period // STRETCH_SLOTS), 1)
+
+    def share(n: Column, index: Column) -> Column:
+        owed = F.col("start").cast("decimal(19, 0)") * n
+        turn, phase = _divide(owed, F.lit(period)), (owed % period).cast("long")
+        return F.struct(index.alias("index"), n.alias("n_turns"), turn.alias("turn"), phase.alias("phase"))
+
+    def backlog(slots_ago: Column) -> Column:
+        def add_lead(total: Column, source: Column) -> Column:
+            return total + F.pmod(slots_ago * source["n_turns"] - source["phase"], F.lit(period))
+
+        return _divide(F.aggregate("sources", F.lit(0).cast("long"), add_lead), F.lit(period))
+
+    starts = spark.range(0, period, STRETCH_SLOTS, n_tasks).toDF("start")
+    starts = starts.withColumn("sources", F.transform(n_turns, share))
+    starts = starts.withColumn("backlogs", F.transform(F.sequence(F.lit(0), F.lit(STRETCH_SLOTS - 1)), backlog))
+    blocks = starts.select("start", "backlogs", F.inline_outer("sources"))
+
+    # An open block's room is the least backlog since its release, which can lie many stretches back.
+    age = _divide_up(F.col("phase"), F.col("n_turns"))
+    room_lately = F.array_min(F.slice("backlogs", 1, F.least(age, F.lit(STRETCH_SLOTS)).cast("int")))
+    blocks = blocks.withColumn("room", F.min(room_lately).over(Window.partitionBy("index", "turn").orderBy("start")))
+    urgency = F.struct(_divide_up(period - F.col("phase"), F.col("n_turns")).alias("deadline"), "index")
+    open_block = F.when(F.col("phase") > 0, F.struct((-age).alias("release"), "room", urgency.alias("urgency")))
+    by_start = blocks.repartition(n_tasks, "start").groupBy("start")
+    stretches = by_start.agg(
+        F.sort_array(F.collect_list(F.struct("index", "n_turns", "turn", "phase"))).alias("sources"),
+        F.sort_array(F.collect_list(open_block)).alias("open"),
+    )
+
+    def release(waiting: Column, block: Column) -> Column:
+        return F.slice(F.sort_array(F.array_append(waiting, block["urgency"]), asc=False), 1, block["room"].cast("int"))
+
+    def served(waiting: Column) -> Column:
+        def is_served(source: Column) -> Column:
+            return (source["phase"] > 0) & ~F.array_contains(waiting["index"], source["index"])
+
+        return F.transform("sources", is_served).cast("array<long>")
+
+    nothing = F.array().cast("array<struct<deadline: long, index: int>>")
+    return stretches.select("start", "sources", F.aggregate("open", nothing, release, served).alias("served"))
+
+
 def _turns_per_period(weights: Weights) -> dict[str | None, int]:
     """The smallest whole numbers with the ratios of the positive weights, in the order that breaks ties."""
     if any(weight < 0 for weight in weights.values()):
@@ -134,8 +204,8 @@ def _turns_per_period(weights: Weights) -> dict[str | None, int]:
     exact = [Fraction(weights[source]).limit_denominator(10**9) for source in sources]
     unit = Fraction(math.gcd(*(w.numerator for w in exact)), math.lcm(*(w.denominator for w in exact)))
     turns = {source: int(weight / unit) for source, weight in zip(sources, exact)}
-    if len(turns) > MAX_SOURCES or sum(turns.values()) > MAX_PERIOD:
-        raise ValueError(f"Give at most {MAX_SOURCES} weights, rounded so that they repeat within {MAX_PERIOD} blocks")
+    if len(turns) > MAX_SOURCES:
+        raise ValueError(f"Give at most {MAX_SOURCES} weights")
     return turns
 
 
@@ -148,6 +218,10 @@ def _divide(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def _divide_up(dividend: Column, divisor: Column) -> Column:
+    return _divide(dividend + divisor - 1, divisor)
+
+
 def _size_before(in_order: Window) -> Column:
     return F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
@@ -166,7 +240,9 @@ def _in_buckets(documents: DataFrame, size: Column, seed: int) -> Draw:
 
 
 def _with_slots(blocks: DataFrame, timetable: DataFrame) -> DataFrame:
-    paces = F.broadcast(timetable.where("turn = 0").select("source", "n_turns"))
-    turns = blocks.join(paces, "source", "left").withColumn("turn", F.col("block") % F.col("n_turns"))
+    paces = F.broadcast(timetable.where("turn = 0").select("source", "index", "n_turns", "period"))
+    offsets = broadcast_if_small(timetable.select("index", "turn", "offset"))
+    # The blocks of a source without a weight match nothing, and keep their numbers so as not to crowd one task.
+    turns = blocks.join(paces, "source", "left").withColumn("turn", F.expr("coalesce(block % n_turns, block)"))
     slot = _divide(F.col("block"), F.col("n_turns")) * F.col("period") + F.col("offset")
-    return turns.join(timetable.drop("n_turns"), ["source", "turn"], "left").withColumn("mix_slot", slot)
+    return turns.join(offsets, ["index", "turn"], "left").withColumn("mix_slot", slot)

@@ -6,8 +6,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from ratemill.llm import queries
-from ratemill.llm.mixing import mix_sources, schedule_sources, temperature_weights
+from ratemill.llm import mixing, queries
+from ratemill.llm.mixing import mix_sources, pfair_timetable, schedule_sources, temperature_weights
 from tests.llm.corpora import bag, runs_python, table
 
 SOURCED = "doc_id long, source string, text string"
@@ -83,10 +83,33 @@ def test_copies_of_a_row_are_spread_through_their_source(spark):
 def test_a_small_source_does_not_cut_the_mixture_short(spark):
     sizes = {"large": 1600, "middle": 390, None: 9, "stray": 1}
     documents = table(spark, [(1, source, "") for source in Counter(sizes).elements()], SOURCED)
-    assert temperature_weights(documents, resolution=500) == {"large": 331, "middle": 163, None: 4, "stray": 0}
+    assert temperature_weights(documents) == {"large": 663, "middle": 328, None: 9, "stray": 1}
     assert mix_sources(documents, temperature_weights(documents)).count() >= 1000
 
 
+@pytest.mark.usefixtures("either_join")
+def test_rare_sources_are_in_the_mixture_with_all_their_rows(spark):
+    sizes = {"large": 40_000, "middle": 9_993, "few": 4, None: 2, "single": 1}
+    documents = table(spark, [(n, source, "") for n, source in enumerate(Counter(sizes).elements())], SOURCED)
+    weights = temperature_weights(documents)
+    rows = schedule_sources(documents, weights).collect()
+    assert len({row.mix_slot for row in rows} - {None}) == len(rows) == 50_000
+    order = mixture(rows)
+    assert [order.count(source) for source in ("few", None, "single")] == [4, 2, 1]
+    assert len(order) >= 25_000 and order == slot_by_slot(weights, Counter(sizes))
+    assert_within_one_block(order, weights)
+
+
+@pytest.mark.parametrize("stretch", [1, 7, 64])
+def test_the_timetable_is_the_same_however_it_is_cut(spark, monkeypatch, stretch):
+    monkeypatch.setattr(mixing, "STRETCH_SLOTS", stretch)
+    chance = random.Random(stretch)
+    weights = {"single": 1} | {f"s{n}": chance.randint(1, chance.choice([3, 20, 300])) for n in range(15)}
+    rows = pfair_timetable(spark, weights).orderBy("offset").collect()
+    assert [(row.offset, row.source.name) for row in rows] == list(enumerate(slot_by_slot(weights, Counter(weights))))
+    assert all([row.turn for row in rows if row.source.name == s] == list(range(n)) for s, n in weights.items())
+
+
 def test_no_rows_or_no_weights(spark):
     nothing = table(spark, [], SOURCED)
     assert schedule_sources(nothing, temperature_weights(nothing)).count() == 0
