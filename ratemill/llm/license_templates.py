@@ -4,11 +4,16 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A text that declares a license, and the share of its words that a match must have."""
+    """A text that declares a license, and the share of its words that a match must have.
+
+    A ``short_form`` is a part of the text that declares the license by itself. A match with that share of its words
+    counts too, but its coverage is still that of the whole text.
+    """
 
     license: str
     text: str
     min_coverage: float = 0.8
+    short_form: str = ""
 
 
 # Short notices. One other word can name another license, so they must match in full.
@@ -44,6 +49,13 @@ The above copyright notice and this permission notice shall be included in all c
 Software.
 """
 
+_MIT_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+
 _APACHE_2 = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
 License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
@@ -66,11 +78,31 @@ _BSD_THIRD_CLAUSE = """
 products derived from this software without specific prior written permission.
 """
 
+_BSD_THREE_CLAUSES = _BSD_TWO_CLAUSES + _BSD_THIRD_CLAUSE
+
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
 _ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
 provided that the above copyright notice and this permission notice appear in all copies.
 """
 
+_ISC_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE.
+"""
+
 _GNU_HEADER = """
 This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by
 the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
@@ -84,11 +116,11 @@ distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
 COMMON_TEMPLATES = (
-    Template("MIT", _MIT),
+    Template("MIT", _MIT + _MIT_DISCLAIMER, short_form=_MIT),
     Template("Apache-2.0", _APACHE_2),
-    Template("BSD-2-Clause", _BSD_TWO_CLAUSES),
-    Template("BSD-3-Clause", _BSD_TWO_CLAUSES + _BSD_THIRD_CLAUSE),
-    Template("ISC", _ISC),
+    Template("BSD-2-Clause", _BSD_TWO_CLAUSES + _BSD_DISCLAIMER, short_form=_BSD_TWO_CLAUSES),
+    Template("BSD-3-Clause", _BSD_THREE_CLAUSES + _BSD_DISCLAIMER, short_form=_BSD_THREE_CLAUSES),
+    Template("ISC", _ISC + _ISC_DISCLAIMER, short_form=_ISC),
     Template("GPL-2.0", _GNU_HEADER.format(name="GNU General Public License", version="2")),
     Template("GPL-3.0", _GNU_HEADER.format(name="GNU General Public License", version="3")),
     Template("LGPL-2.1", _GNU_HEADER.format(name="GNU Lesser General Public License", version="2.1")),

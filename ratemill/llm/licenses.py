@@ -66,11 +66,16 @@ def winnow(hashes: np.ndarray) -> np.ndarray:
 
 
 class TemplateIndex:
-    """Templates, and for each of their fingerprints the templates and positions at which it ends."""
+    """Templates, and for each of their fingerprints the templates and positions at which it ends.
+
+    A short form is looked for as a template of its own, and measured against the whole that it is part of.
+    """
 
     def __init__(self, templates: Sequence[Template]) -> None:
-        self._templates = list(templates)
-        texts = Lists.from_binary(pa.array([template.text for template in templates], pa.string()))
+        short = {n: whole._replace(text=whole.short_form) for n, whole in enumerate(templates) if whole.short_form}
+        self._templates = [*templates, *short.values()]
+        self._wholes = [*range(len(templates)), *short]
+        texts = Lists.from_binary(pa.array([template.text for template in self._templates], pa.string()))
         self._words = split_words(texts, ASCII_NON_ALPHANUMERIC).hashes
         if len(texts.values) > MAX_TEMPLATE_BYTES:
             raise ValueError(f"The templates may have {MAX_TEMPLATE_BYTES} bytes in all")
@@ -136,7 +141,7 @@ class TemplateIndex:
         return sorted(kept, key=lambda match: match[0].start)
 
     def _coverage(self, alignment: Alignment, template: int) -> float:
-        return alignment.matched / len(self._words[template])
+        return alignment.matched / len(self._words[self._wholes[template]])
 
     def _describe(self, kept: list[tuple[Alignment, int]], texts: Lists, words: Words, text: int) -> list[tuple]:
         code_points = texts.offsets[text] + np.flatnonzero(texts[text] & 0xC0 != 0x80)

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -47,6 +48,30 @@ def test_coverage_and_span_of_altered_texts(spark):
     assert scan(spark, texts, [Template("X", whole)]) == [[("X", 0.9, altered)], [], [("X", 1.0, whole)] * 2, []]
 
 
+@pytest.mark.parametrize(
+    "name, ending",
+    [
+        ("MIT", "DEALINGS IN THE SOFTWARE"),
+        ("BSD-2-Clause", "SUCH DAMAGE"),
+        ("BSD-3-Clause", "SUCH DAMAGE"),
+        ("ISC", "PERFORMANCE OF THIS SOFTWARE"),
+    ],
+)
+def test_span_and_coverage_take_in_the_warranty_disclaimer(spark, name, ending):
+    whole = " ".join(next(t.text for t in COMMON_TEMPLATES if t.license == name).split()).rstrip(".")
+    # The changed and the shortened license are made up for the test.
+    changed = whole.replace("IN NO EVENT", "IN EVERY EVENT")
+    opening, disclaimer = re.split(r"\. (?=TH\w+ SOFTWARE IS PROVIDED)", whole)
+    n_words, n_opening = (len(re.findall(r"\w+", text)) for text in (whole, opening))
+    assert whole.endswith(ending)
+    assert scan(spark, [f"Before. {text}. After." for text in (whole, changed, opening, disclaimer)]) == [
+        [(name, 1.0, whole)],
+        [(name, (n_words - 1) / n_words, changed)],
+        [(name, n_opening / n_words, opening)],
+        [],
+    ]
+
+
 def test_notices_must_match_in_full_and_may_stand_side_by_side(spark):
     texts = ["CC BY-XY 4.0", "all human rights reserved", "All rights reserved. all rights reserved, CC BY-NC 4.0"]
     spans = [[text for _, _, text in matches] for matches in scan(spark, texts)]
