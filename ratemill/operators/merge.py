@@ -4,6 +4,8 @@ Unless both sides are tiny, the batch is counted to choose the kind of join, so
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,9 @@ from ratemill.sizing import fits_broadcast, fits_one_task
 # The rows of 64 bits in the bitmap that stands in for keys that are too many to broadcast.
 SIEVE_ROWS = 500_000
 
+# Several bits a key let fewer strangers through, as long as they fill at most half of the bitmap.
+_MAX_BITS_PER_KEY = 3
+
 # Conversions of days and times to whole numbers and back, which no time zone can disturb.
 _AS_NUMBERS = {DateType(): (F.unix_date, F.date_from_unix_date), TimestampType(): (F.unix_micros, F.timestamp_micros)}
 
@@ -24,41 +29,49 @@ def has_null(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
 
 
-def sift(rows: DataFrame, wanted: DataFrame, hashed: Column) -> DataFrame:
+def sift(rows: DataFrame, wanted: DataFrame, hashed: Column, n_bits: int = 1, how: str = "left_semi") -> DataFrame:
     """Drop, without a shuffle, most rows whose 64-bit ``hashed`` does not occur in ``wanted``, and no others.
 
-    The filter is a bitmap of at most ``SIEVE_ROWS`` rows, so it can be broadcast however much is wanted.
+    The filter is a bitmap of at most ``SIEVE_ROWS`` rows, so it can be broadcast however much is wanted. Each hash
+    sets ``n_bits`` of one row. With ``how="left_anti"``, just the rows that would be dropped are returned.
     """
-    row = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_ROWS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    sieve = wanted.groupBy(row.alias("sieve_row")).agg(F.bit_or(bit).alias("sieve_bits"))
-    is_set = (row == F.col("sieve_row")) & (F.col("sieve_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(sieve), is_set, "left_semi")
+    row = F.pmod(F.shiftright(hashed, 6 * n_bits), F.lit(SIEVE_ROWS))
+    positions = [F.shiftright(hashed, 6 * index).bitwiseAND(63).cast("int") for index in range(n_bits)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), position) for position in positions]
+    sieve = wanted.groupBy(row.alias("sieve_row")).agg(F.bit_or(reduce(_either, bits)).alias("sieve_bits"))
+    is_set = [row == F.col("sieve_row"), *[F.col("sieve_bits").bitwiseAND(bit) != 0 for bit in bits]]
+    return rows.join(F.broadcast(sieve), is_set, how)
 
 
-def with_keys_of(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def with_keys_of(rows: DataFrame, batch: DataFrame, key: Sequence[str], *, exact: bool = True) -> DataFrame:
     """The rows whose key occurs in the batch.
 
     The scan skips what lies outside the batch's span of days or times. Few keys are broadcast. For many, the rows
     are sifted first, so that little more than the matches is shuffled, and Spark splits the join for a hot key.
+    Unless ``exact``, that join is left to the caller, who may then also get all rows of some other keys.
     """
     if fits_one_task(rows) and fits_one_task(batch):
         return rows.join(batch, list(key), "left_semi").to(rows.schema)
-    keys, are_few, in_span = _measure(batch, key)
-    if are_few:
-        return rows.where(in_span).join(F.broadcast(keys), list(key), "left_semi").to(rows.schema)
-    hashed = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in key])
-    return look_up(sift(rows.where(in_span), keys, hashed), keys.hint("merge"), key, "inner").to(rows.schema)
+    keys = _measure(batch, key)
+    narrowed = keys.narrow(rows)
+    if keys.are_few or not exact:
+        return narrowed.to(rows.schema)
+    return look_up(narrowed, keys.rows.hint("merge"), key, "inner").to(rows.schema)
+
 
+def without_keys_of(rows: DataFrame, batch: DataFrame, key: Sequence[str], *, reread: bool = False) -> DataFrame:
+    """The rows whose key does not occur in the batch. If it has few keys, they are not shuffled.
 
-def without_keys_of(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in the batch. If it has few keys, they are not shuffled."""
+    If it has many, rows that are cheap to ``reread`` are sifted, and only those that may match are shuffled.
+    """
     if fits_one_task(rows) and fits_one_task(batch):
         return rows.join(batch, list(key), "left_anti").to(rows.schema)
-    keys, are_few, _ = _measure(batch, key)
-    if are_few:
-        return rows.join(F.broadcast(keys), list(key), "left_anti").to(rows.schema)
-    return look_up(rows, keys.hint("merge"), key, "left_anti").to(rows.schema)
+    keys = _measure(batch, key)
+    if keys.are_few:
+        return rows.join(F.broadcast(keys.rows), list(key), "left_anti").to(rows.schema)
+    doubtful = keys.sift(rows) if reread else rows
+    cleared = look_up(doubtful, keys.rows.hint("merge"), key, "left_anti").to(rows.schema)
+    return keys.sift(rows, "left_anti").unionByName(cleared) if reread else cleared
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -80,11 +93,34 @@ def missing_rows(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> Dat
     return look_up(batch, shared_keys(target, batch, key), key, "left_anti").to(batch.schema)
 
 
-def _measure(batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, bool, Column]:
-    """A batch's keys, whether they are few enough to broadcast, and the bounds of their days and times.
+class _Keys(NamedTuple):
+    """A batch's keys, about how many they are, and the bounds of their days and times. Many keys are distinct."""
 
-    Keys that are too many are distinct.
-    """
+    rows: DataFrame
+    number: int
+    in_span: Column
+
+    @property
+    def are_few(self) -> bool:
+        return fits_broadcast(self.number)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Without a shuffle, the rows with these keys. Unless the keys are few, those of some others come too."""
+        near = rows.where(self.in_span)
+        return near.join(F.broadcast(self.rows), self.rows.columns, "left_semi") if self.are_few else self.sift(near)
+
+    def sift(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        typed = [F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in self.rows.columns]
+        n_bits = max(1, min(_MAX_BITS_PER_KEY, 32 * SIEVE_ROWS // self.number))
+        return sift(rows, self.rows, F.xxhash64(*typed), n_bits, how)
+
+
+def _either(first: Column, second: Column) -> Column:
+    return first.bitwiseOR(second)
+
+
+def _measure(batch: DataFrame, key: Sequence[str]) -> _Keys:
+    """Many keys are counted by a sketch, as an exact count would shuffle them all just to choose a join."""
     keys = batch.select(*key)
     timed = {field.name: _AS_NUMBERS[field.dataType] for field in keys.schema if field.dataType in _AS_NUMBERS}
     spans = [F.array(to_number(F.min(name)), to_number(F.max(name))) for name, (to_number, _) in timed.items()]
@@ -93,5 +129,5 @@ def _measure(batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, bool, Col
     for (name, (_, from_number)), span in zip(timed.items(), bounds, strict=True):
         in_span &= F.col(name).between(*[from_number(F.lit(bound)) for bound in span])
     if fits_broadcast(n_rows):
-        return keys, True, in_span
-    return keys.distinct(), fits_broadcast(keys.distinct().count()), in_span
+        return _Keys(keys, n_rows, in_span)
+    return _Keys(keys.distinct(), keys.agg(F.approx_count_distinct(F.xxhash64(*key))).first()[0], in_span)

@@ -175,7 +175,8 @@ def new_or_edited(filed: DataFrame, stored: DataFrame) -> DataFrame:
     is_pending = F.coalesce(F.col("status").isin(*PENDING), F.lit(False))
     known = stored.select("request_id", content.alias("known_content"), is_pending.alias("is_served"))
     is_news = ~content.eqNullSafe(F.col("known_content")) | (F.col("is_served") & ~is_pending)
-    return filed.join(known, "request_id", "left").where(is_news).select(*filed.columns)
+    # Date lists compress so well that Spark would broadcast far more of them than it expects.
+    return filed.join(known.hint("merge"), "request_id", "left").where(is_news).select(*filed.columns)
 
 
 def open_dates_of(items: DataFrame) -> DataFrame:

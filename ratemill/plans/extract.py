@@ -47,7 +47,7 @@ class Extract:
 
         def fetch() -> DataFrame:
             wanted = request_ops.request_dates(self.requests)
-            ledger = with_keys_of(self.warehouse.read("extract_ledger"), wanted, CALL_KEY)
+            ledger = with_keys_of(self.warehouse.read("extract_ledger"), wanted, CALL_KEY, exact=False)
             return classify(self.source.fetch(request_ops.unfinished_calls(self.requests, ledger)))
 
         return self._run.keep("replies", fetch)
@@ -88,7 +88,8 @@ class Extract:
 
     def _update_ledger(self) -> None:
         ledger = self.warehouse.table("extract_ledger")
-        ledger.upsert(ledger_ops.changed_entries(ledger.read(), self.replies, self.run_time), CALL_KEY)
+        with staged(with_keys_of(ledger.read(), self.replies, CALL_KEY, exact=False)) as entries:
+            ledger.upsert(ledger_ops.changed_entries(entries, self.replies, self.run_time), CALL_KEY)
 
     def _settle_requests(self) -> None:
         served = self.requests.select(*TABLES["requests"].names)
@@ -129,12 +130,17 @@ def keep_errors(warehouse: Warehouse, replies: DataFrame) -> None:
 def take_in_requests(warehouse: Warehouse, tables: Sequence[str] = ("requests", "range_requests")) -> None:
     """Read the requesters' tables afresh, and let new, edited and withdrawn requests replace what is stored.
 
-    Every run that serves requests starts with this.
+    Every run that serves requests starts with this. A request that no job has written is read from the requesters'
+    table as it is, so only the written ones can differ.
     """
     for name in tables:
         table = warehouse.reopen(name)
         if table.is_written() and table.origin is not None:
-            with staged(request_ops.new_or_edited(table.origin, table.read())) as news:
+            if (stored := table.upserted_rows(["request_id"])) is None:
+                filed, stored = table.origin, table.read()
+            else:
+                filed = with_keys_of(table.origin, stored, ["request_id"])
+            with staged(request_ops.new_or_edited(filed, stored)) as news:
                 if not news.isEmpty():
                     table.upsert(news, ["request_id"])
 

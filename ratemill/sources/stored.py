@@ -88,6 +88,14 @@ class StoredTable:
             read = self._last_read = contents.number, self._assemble(contents)
         return read[1]
 
+    def upserted_rows(self, key: Sequence[str]) -> DataFrame | None:
+        """The current rows that jobs wrote, if the table is just its origin with upserts by ``key`` on top."""
+        contents = self._contents()
+        runs = _runs(contents.changes)
+        if not contents.needs_origin or [run_key for run_key, _ in runs] != [list(key)]:
+            return None
+        return self._net_rows(contents, runs[0][1])
+
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         before = self._contents()
         number = before.number + 1
@@ -145,22 +153,28 @@ class StoredTable:
             rows = self._scan(contents, contents.base)
         else:
             rows = self.origin if contents.needs_origin else self._scan(contents)
-        for key, changes in _runs(contents.changes):
+        for index, (key, changes) in enumerate(_runs(contents.changes)):
             written = self._scan(contents, *[change.folder for change in changes])
-            earlier = without_keys_of(rows, written, key) if key else rows
+            earlier = without_keys_of(rows, written, key, reread=index == 0) if key else rows
             rows = earlier.unionByName(self._net_rows(contents, changes), allowMissingColumns=True)
         return rows
 
     def _net_rows(self, contents: _Contents, changes: list[_Change]) -> DataFrame:
-        """What changes of one kind amount to: all their rows, or for each key those of the latest change."""
+        """What changes of one kind amount to: all their rows, or for each key those of the latest change.
+
+        The oldest change replaces none of the others and tends to be the largest, so it is kept out of their shuffle.
+        """
         key, folders = changes[0].key, [change.folder for change in changes]
-        rows = self._scan(contents, *folders)
         if not key or len(folders) == 1:
-            return rows
+            return self._scan(contents, *folders)
+        rows = self._scan(contents, *folders[1:])
+        oldest = without_keys_of(self._scan(contents, folders[0]), rows, key, reread=True)
+        if len(folders) == 2:
+            return oldest.unionByName(rows)
         number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1).cast("long")
         numbered = rows.withColumn("_write", number)
         latest = numbered.groupBy(*key).agg(F.max("_write").alias("_write"))
-        return numbered.join(latest, [*key, "_write"], "left_semi").to(rows.schema)
+        return oldest.unionByName(numbered.join(latest, [*key, "_write"], "left_semi").to(rows.schema))
 
     def _scan(self, contents: _Contents, *folders: str) -> DataFrame:
         schema, paths = StructType.fromJson(contents.schema), [f"{self.path}/{folder}" for folder in folders]

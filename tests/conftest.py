@@ -52,6 +52,16 @@ def either_join(request, monkeypatch) -> None:
     monkeypatch.setattr(sizing, "ONE_TASK_BYTES", 0)
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """A session in which no table counts as small, and no keys are few enough to broadcast."""
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(sizing, "ONE_TASK_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture
 def warehouse_with(spark, tmp_path):
     """Makes a warehouse that starts from the given rows."""
