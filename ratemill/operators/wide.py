@@ -9,13 +9,12 @@ from ratemill.currencies import DOLLAR, WIDE_CURRENCIES, wide_column
 from ratemill.functions.changes import percent_change, round_measure
 from ratemill.operators.daily import daily_figures, with_previous_day
 from ratemill.operators.periods import compare_weeks, weekly_stats_of_rows
-from ratemill.operators.skew import first_per_group, look_up
+from ratemill.operators.skew import find_crowded, first_per_group, look_up
 from ratemill.operators.versions import latest_versions
 from ratemill.schemas import SERIES
-from ratemill.sizing import MEGABYTE, size_in_bytes
+from ratemill.sizing import fits_one_task, task_count
 
 _DAY_KEY = ["process_name", "date_val"]
-_PARTITION_BYTES = 32 * MEGABYTE
 
 
 def unpivot(wide: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) -> DataFrame:
@@ -69,14 +68,17 @@ def latest_days(wide: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) ->
     """
     highest = ", ".join(f"max({wide_column(code)})" for code in currencies)
     dated = wide.where("date_val IS NOT NULL")
+    # A crowded day has to be reduced before it is shuffled. Without one, a single even shuffle serves both steps.
+    if not fits_one_task(wide) and not find_crowded(dated, _DAY_KEY):
+        dated = dated.repartition(partitions_for(dated, currencies), *_DAY_KEY)
     per_time = dated.groupBy(*_DAY_KEY, "updated_at").agg(F.expr(f"array({highest}) AS cells"))
     latest = first_per_group(per_time, _DAY_KEY, "updated_at DESC NULLS LAST")
     return latest.withColumnRenamed("date_val", "rate_date")
 
 
-def partitions_for(days: DataFrame) -> int:
-    """More than Spark would choose for stored days, as it does not see that each unfolds into a row per currency."""
-    return max(days.sparkSession.sparkContext.defaultParallelism, size_in_bytes(days) // _PARTITION_BYTES)
+def partitions_for(days: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) -> int:
+    """Enough tasks for the days' cells. A null cell takes no room in a file, but as much as any other in a task."""
+    return task_count(days, len(currencies))
 
 
 def day_over_day(days: DataFrame, currencies: Sequence[str] = WIDE_CURRENCIES) -> DataFrame:

@@ -71,9 +71,10 @@ def run_models(warehouse: Warehouse, run_time: datetime, incremental: bool = Fal
             lambda: warehouse.table("freshness").replace(quality.freshness(source, run_time, WIDE_SOURCE_FRESHNESS)),
         )
 
-    tables = {"rates_wide": source, "weekly": weekly.read()}
+    # Checking uniqueness holds every key of a task in memory, so the weeks are spread as widely as they were built.
+    tables = {"rates_wide": source, "weekly": weekly.read().repartition(partitions, *SERIES)}
     return ModelRun(
-        report=_as_view(periods.weekly_report(tables["weekly"]), "wide_weekly_report"),
+        report=_as_view(periods.weekly_report(weekly.read()), "wide_weekly_report"),
         checks=run_checks(warehouse, tables, [*SOURCE_RULES, weekly_rule(SERIES)]),
         freshness=warehouse.read("freshness"),
     )

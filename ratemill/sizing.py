@@ -1,5 +1,7 @@
 """Decisions that depend on how large a table is."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 MEGABYTE = 1024 * 1024
@@ -10,6 +12,9 @@ MAX_BROADCAST_ROWS = 500_000
 # Well below what one task reads, which leaves room for rows that unfold into many.
 ONE_TASK_BYTES = 8 * MEGABYTE
 
+# The rates that one task sorts or groups, which takes some 100 to 200 MB.
+TASK_ROWS = 1_000_000
+
 # Rates compress so well that a default row group would hold millions, all for one task to read.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": "250000"}
 
@@ -32,6 +37,14 @@ def fits_one_task(rows: DataFrame) -> bool:
     return size_in_bytes(rows) < ONE_TASK_BYTES
 
 
+def task_count(rows: DataFrame, fan_out: int = 1) -> int:
+    """Count the rows, and return how many tasks give about ``TASK_ROWS`` each once a row has become ``fan_out``.
+
+    Spark goes by compressed bytes, and does not see what a row unfolds into after the shuffle.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() * fan_out / TASK_ROWS))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread rows before costly work on each, if they lie in too few Parquet row groups to use every core.
 
