@@ -16,6 +16,7 @@ from ratemill.operators.merge import with_keys_of
 from ratemill.operators.periods import compare_weeks, weekly_stats
 from ratemill.operators.versions import pack_weeks, unpack_weeks
 from ratemill.schemas import RATES, SERIES
+from ratemill.sizing import task_count
 
 # The mark of a table that has no rows yet.
 FIRST_WATERMARK = datetime(1990, 1, 1, tzinfo=UTC)
@@ -67,16 +68,18 @@ def recompare_weeks(days: DataFrame, weeks: DataFrame, compare: Callable[[DataFr
 def affected_daily_rows(stored: DataFrame, changes: DataFrame, weeks: DataFrame) -> DataFrame:
     """The day-over-day rows whose own or previous day takes its rate from the ``changes`` in ``weeks``.
 
-    It makes no difference whether the ``stored`` versions include the changes already.
+    It makes no difference whether the ``stored`` versions include the changes already. Weeks far from any change
+    give no rows, so they are only sifted out, and no version is shuffled before it is packed.
     """
     earlier = stored.selectExpr(*RATES.names, "false AS changed")
     pooled = earlier.unionByName(changes.selectExpr(*RATES.names, "true AS changed"))
-    needed = pack_weeks(_dated_near(pooled, weeks, _WITH_NEIGHBOURS), carried=["changed"])
-    paired = with_previous_day(unpack_weeks(needed.repartition(*SERIES)), SERIES, ["rate", "updated_at", "changed"])
+    needed = pack_weeks(_dated_near(pooled, weeks, _WITH_NEIGHBOURS, exact=False), carried=["changed"])
+    by_series = needed.repartition(task_count(weeks, len(_WITH_NEIGHBOURS) * DAYS_PER_WEEK), *SERIES)
+    paired = with_previous_day(unpack_weeks(by_series), SERIES, ["rate", "updated_at", "changed"])
     return daily_figures(paired.where("changed OR prev_changed"))
 
 
-def _dated_near(rows: DataFrame, changed: DataFrame, days: Sequence[int]) -> DataFrame:
+def _dated_near(rows: DataFrame, changed: DataFrame, days: Sequence[int], *, exact: bool = True) -> DataFrame:
     """:func:`_near` for rows with a ``rate_date``, so that only these go into an aggregate.
 
     Plain bounds on the date reach the Parquet scan, which skips row groups by them.
@@ -84,13 +87,13 @@ def _dated_near(rows: DataFrame, changed: DataFrame, days: Sequence[int]) -> Dat
     first = changed.agg(F.date_add(F.min("first_week_day"), min(days))).scalar()
     last = changed.agg(F.date_add(F.max("first_week_day"), max(days) + DAYS_PER_WEEK - 1)).scalar()
     dated = rows.where(F.col("rate_date").between(first, last)).withColumn("first_week_day", week_start("rate_date"))
-    return _near(dated, "first_week_day", changed, days).drop("first_week_day")
+    return _near(dated, "first_week_day", changed, days, exact=exact).drop("first_week_day")
 
 
-def _near(rows: DataFrame, week: str, changed: DataFrame, days: Sequence[int]) -> DataFrame:
-    """The rows whose ``week`` lies one of ``days`` from a changed week of their series."""
+def _near(rows: DataFrame, week: str, changed: DataFrame, days: Sequence[int], *, exact: bool = True) -> DataFrame:
+    """The rows whose ``week`` lies one of ``days`` from a changed week of their series; more unless ``exact``."""
     wanted = _shifted(changed, days, week)
-    return with_keys_of(rows, wanted, wanted.columns)
+    return with_keys_of(rows, wanted, wanted.columns, exact=exact)
 
 
 def _shifted(weeks: DataFrame, days: Sequence[int], name: str) -> DataFrame:

@@ -89,8 +89,17 @@ def shared_keys(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
 
 
 def missing_rows(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The batch's rows whose key the target lacks. Either side may repeat a key any number of times."""
-    return look_up(batch, shared_keys(target, batch, key), key, "left_anti").to(batch.schema)
+    """The batch's rows whose key the target lacks. Either side may repeat a key any number of times.
+
+    A large batch is not shuffled if few of the target's keys can match it.
+    """
+    if fits_one_task(target) and fits_one_task(batch):
+        return look_up(batch, shared_keys(target, batch, key), key, "left_anti").to(batch.schema)
+    keys = _measure(batch, key)
+    candidates = keys.narrow(target.select(*key))
+    if keys.are_few:
+        return look_up(batch, candidates.distinct(), key, "left_anti").to(batch.schema)
+    return without_keys_of(batch, candidates, key)
 
 
 class _Keys(NamedTuple):

@@ -1,11 +1,16 @@
 """Jobs that change part of a large table leave the rest of it out of their shuffles."""
 
+from datetime import date, timedelta
+
 from ratemill.operators import merge
 from ratemill.operators import requests as request_ops
+from ratemill.operators.daily import day_over_day
+from ratemill.operators.incremental import affected_daily_rows, changed_weeks
+from ratemill.operators.versions import unseen_versions
 from ratemill.plans.extract import take_in_requests
 from ratemill.sources.stored import StoredTable
 from ratemill.sources.warehouse import Warehouse
-from tests.builders import frame, rows_of, rows_shuffled, wanting, write_tables
+from tests.builders import assert_same_rows, frame, rows_of, rows_shuffled, wanting, write_tables
 
 
 def requests(ids, status="Requested", day="2025-01-06"):
@@ -48,3 +53,27 @@ def test_only_written_requests_are_compared_with_the_filed_ones(as_if_large, tmp
     assert shuffled[0] < 100
     statuses = ["Requested", "Cancelled", "Failed"] + ["Requested"] * 1998
     assert rows_of(warehouse.read("requests"), "request_id", "status") == list(enumerate(statuses))
+
+
+def versions(feed, n_days, rate=17.0, updated_at="2025-07-01"):
+    return [(feed, "USD", "MXN", date(2020, 1, 6) + timedelta(days=n), rate + n, updated_at) for n in range(n_days)]
+
+
+def test_a_large_batch_of_new_versions_is_merged_without_shuffling_it(as_if_large, monkeypatch):
+    monkeypatch.setattr(merge, "SIEVE_ROWS", 4)
+    old, new = versions("feed", 1400), versions("feed", 1400, updated_at="2025-07-02")
+    stored, batch = frame(as_if_large, "rates", old), frame(as_if_large, "rates", new)
+
+    assert rows_shuffled(unseen_versions(batch, stored)) < len(new) / 2
+    assert_same_rows(unseen_versions(batch, stored), batch)
+    assert_same_rows(unseen_versions(frame(as_if_large, "rates", new + old[:700]), stored), batch)
+
+
+def test_repairing_days_shuffles_packed_weeks_and_ignores_those_that_slip_through(as_if_large, monkeypatch):
+    monkeypatch.setattr(merge, "SIEVE_ROWS", 1)
+    changes = frame(as_if_large, "rates", versions("feed", 1400))
+    stored = frame(as_if_large, "rates", versions("unchanged", 70))
+    repaired = affected_daily_rows(stored, changes, changed_weeks(changes).localCheckpoint())
+
+    assert rows_shuffled(repaired) < 700
+    assert_same_rows(repaired, day_over_day(changes))
