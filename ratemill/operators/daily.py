@@ -45,12 +45,13 @@ def daily_changes(rates: DataFrame) -> DataFrame:
 
 
 def rolling_volatility(changes: DataFrame, days: int = 30) -> DataFrame:
-    """Add the number and the sample deviation of a series' daily changes in the last ``days`` days."""
-    trailing = Window.partitionBy(*SERIES).orderBy("day").rangeBetween(1 - days, 0)
-    return changes.withColumn("day", F.unix_date("rate_date")).select(
-        *changes.columns,
-        F.count("*").over(trailing).alias("n_changes"),
-        F.stddev_samp("change_pct").over(trailing).alias("volatility"),
+    """Add the number and the sample deviation of a series' daily changes in the last ``days`` days.
+
+    The window is ordered by the date itself, as :func:`daily_changes` leaves the rows, so they are not sorted again.
+    """
+    trailing = f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY rate_date RANGE {days - 1} PRECEDING)"
+    return changes.selectExpr(
+        "*", f"count(*) {trailing} AS n_changes", f"stddev_samp(change_pct) {trailing} AS volatility"
     )
 
 

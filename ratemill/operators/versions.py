@@ -13,6 +13,7 @@ from ratemill.functions.dates import DAYS_PER_WEEK, instant, time_slot, week_sta
 from ratemill.operators.merge import missing_rows, with_keys_of
 from ratemill.operators.skew import find_crowded, first_per_group
 from ratemill.schemas import RATE_KEY, SERIES
+from ratemill.sizing import fits_one_task, task_count
 
 NEWEST_FIRST = "updated_at DESC NULLS LAST, rate DESC NULLS LAST"
 
@@ -57,8 +58,13 @@ def unpack_weeks(weeks: DataFrame) -> DataFrame:
 
 
 def rates_by_series(versions: DataFrame) -> DataFrame:
-    """The rates in force with each series in one partition, so work per series needs no further shuffle."""
-    return unpack_weeks(pack_weeks(versions).repartition(*SERIES)).drop("first_week_day")
+    """The rates in force with each series in one partition, so work per series needs no further shuffle.
+
+    A large table is counted first, so that the number of partitions grows with it and their size does not.
+    """
+    weeks = pack_weeks(versions)
+    spread = weeks.repartition(*SERIES) if fits_one_task(versions) else weeks.repartition(task_count(versions), *SERIES)
+    return unpack_weeks(spread).drop("first_week_day")
 
 
 def latest_with_counts(versions: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratemill import sizing
-from ratemill.operators import wide
-from tests.builders import frame, rows_of
+from ratemill.operators import daily, wide
+from ratemill.operators.versions import rates_by_series
+from tests.builders import frame, plan_text, rows_of
 
 
 def days(count):
@@ -32,3 +33,17 @@ def test_wide_days_are_spread_by_their_cells_even_if_nearly_all_are_null(as_if_l
     assert wide.partitions_for(latest) == n_feeds
     assert largest_task(latest) < 50
     assert rows_of(latest.selectExpr("cells[0]", "cells[1]")) == [(3.5, None)] * len(rows)
+
+
+def test_series_are_spread_by_their_rows_and_sorted_once_for_the_volatility(as_if_large, task_rows):
+    n_series = 40 * as_if_large.sparkContext.defaultParallelism
+    task_rows(10 * 35)
+    rows = [(f"feed{n}", "USD", "MXN", day, 17.0, "2025-07-01") for n in range(n_series) for day in days(35)]
+    rates = rates_by_series(frame(as_if_large, "rates", rows))
+    changes = daily.daily_changes(rates)
+    volatility = daily.rolling_volatility(changes)
+
+    assert largest_task(rates) <= 25 * 35
+    assert plan_text(volatility).count("Sort [") == plan_text(changes).count("Sort [")
+    expected = [(1, None), *[(min(count, 30), 0.0) for count in range(2, 35)]]
+    assert rows_of(volatility.where("process_name = 'feed0'"), "n_changes", "volatility") == expected
