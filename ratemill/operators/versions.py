@@ -114,7 +114,7 @@ def overruling_versions(quotes: DataFrame, stored: DataFrame) -> DataFrame:
 
     Each is stamped no earlier than just after the version that it overrules, so no history has to be dropped.
     """
-    current = latest_versions(with_keys_of(stored, quotes, RATE_KEY))
+    current = latest_versions(with_keys_of(stored, quotes, RATE_KEY, exact=False))
     current = current.select(*RATE_KEY, F.col("rate").alias("current_rate"), F.col("updated_at").alias("current_since"))
     differing = quotes.join(current, RATE_KEY, "left").where("current_since IS NULL OR NOT rate <=> current_rate")
     stamp = F.greatest("updated_at", F.timestamp_micros(F.unix_micros("current_since") + 1))

@@ -125,7 +125,8 @@ class RecordedSource:
 
     def _numbered(self, calls: DataFrame) -> DataFrame:
         in_turn = Window.partitionBy(*CALL_KEY).orderBy("response_id")
-        replies = with_keys_of(self.responses, calls, CALL_KEY).withColumn("turn", F.row_number().over(in_turn))
+        candidates = with_keys_of(self.responses, calls, CALL_KEY, exact=False)
+        replies = candidates.withColumn("turn", F.row_number().over(in_turn))
         if self.earlier_calls is None:
             return replies
         counted = replies.join(self.earlier_calls.groupBy(*CALL_KEY).count(), CALL_KEY, "left")

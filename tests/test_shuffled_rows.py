@@ -6,7 +6,7 @@ from ratemill.operators import merge
 from ratemill.operators import requests as request_ops
 from ratemill.operators.daily import day_over_day
 from ratemill.operators.incremental import affected_daily_rows, changed_weeks
-from ratemill.operators.versions import unseen_versions
+from ratemill.operators.versions import overruling_versions, unseen_versions
 from ratemill.plans.extract import take_in_requests
 from ratemill.sources.stored import StoredTable
 from ratemill.sources.warehouse import Warehouse
@@ -77,3 +77,14 @@ def test_repairing_days_shuffles_packed_weeks_and_ignores_those_that_slip_throug
 
     assert rows_shuffled(repaired) < 700
     assert_same_rows(repaired, day_over_day(changes))
+
+
+def test_fetched_quotes_are_put_in_force_without_shuffling_every_restatement(as_if_large, monkeypatch):
+    monkeypatch.setattr(merge, "SIEVE_ROWS", 1)
+    restated = [row for rate in range(1000) for row in versions("feed", 2, float(rate))]
+    stored = frame(as_if_large, "rates", restated + versions("other", 100))
+    fetched = [("feed", "USD", "MXN", day, 999.0, "2025-07-16") for day in ("2020-01-06", "2020-01-07", "2020-01-08")]
+    added = overruling_versions(frame(as_if_large, "rates", fetched), stored)
+
+    assert rows_shuffled(added) < len(restated) / 4
+    assert rows_of(added) == fetched[1:]
