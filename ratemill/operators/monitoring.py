@@ -15,7 +15,7 @@ from ratemill.functions.dates import (
     week_start,
 )
 from ratemill.operators.skew import aggregate_with_median, find_crowded
-from ratemill.schemas import COMPLETED, FAILED, FAILURE, PENDING, RATE_KEY, REQUESTED, SERIES, SUCCESS, TRACKING_KEY
+from ratemill.schemas import COMPLETED, FAILED, FAILURE, PENDING, RATE_KEY, REQUESTED, SERIES, SUCCESS
 
 # Failures of one feed that are at most this far apart belong to one incident.
 INCIDENT_GAP_SECONDS = 300
@@ -52,19 +52,30 @@ def request_turnaround(requests: DataFrame, feeds: DataFrame, max_group_rows: in
 
 
 def failure_reasons(tracking: DataFrame) -> DataFrame:
-    """Error messages grouped without their numbers and case, and how many of their days also succeeded."""
+    """Error messages grouped without their numbers and case, and how many of their days also succeeded.
+
+    A request's days are packed into bitmaps of 64, so tasks hold one row per request, reason and such block of days.
+    """
     lowered = F.translate(F.trim("error_message"), string.ascii_uppercase, string.ascii_lowercase)
     reason = F.when(F.trim("error_message") != "", F.regexp_replace(lowered, "[0-9]+", "#")).otherwise("unknown")
-    failed_days = tracking.where(F.col("status") == FAILURE).groupBy(*TRACKING_KEY, reason.alias("reason")).count()
-    successes = tracking.where(F.col("status") == SUCCESS).select(*TRACKING_KEY, "status").distinct()
+    day = F.unix_date("rate_date")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.coalesce(day.bitwiseAND(63), F.lit(0)))
+    blocks = (
+        tracking.where(F.col("status").isin(FAILURE, SUCCESS))
+        .withColumns({"block": F.shiftright(day, 6), "reason": F.when(F.col("status") == FAILURE, reason)})
+        .groupBy("request_id", "block", "reason")
+        .agg(F.count("*").alias("count"), F.bit_or(bit).alias("days"))
+    )
+    successes = F.expr("if(reason IS NULL AND request_id IS NOT NULL AND block IS NOT NULL, days, 0)")
     return (
-        failed_days.join(successes, TRACKING_KEY, "left")
+        blocks.withColumn("succeeded", F.bit_or(successes).over(Window.partitionBy("request_id", "block")))
+        .where("reason IS NOT NULL")
         .groupBy("reason")
         .agg(
             F.sum("count").alias("n_rows"),
             F.count_distinct("request_id").alias("n_requests"),
-            F.count("*").alias("n_days"),
-            F.count("status").alias("n_recovered"),
+            F.sum(F.bit_count("days")).alias("n_days"),
+            F.sum(F.bit_count(F.expr("days & succeeded"))).alias("n_recovered"),
         )
     )
 

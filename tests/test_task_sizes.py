@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratemill import sizing
-from ratemill.operators import daily, wide
+from ratemill.operators import daily, monitoring, wide
 from ratemill.operators.versions import rates_by_series
-from tests.builders import frame, plan_text, rows_of
+from tests.builders import frame, plan_text, rows_of, rows_shuffled
 
 
 def days(count):
@@ -47,3 +47,14 @@ def test_series_are_spread_by_their_rows_and_sorted_once_for_the_volatility(as_i
     assert plan_text(volatility).count("Sort [") == plan_text(changes).count("Sort [")
     expected = [(1, None), *[(min(count, 30), 0.0) for count in range(2, 35)]]
     assert rows_of(volatility.where("process_name = 'feed0'"), "n_changes", "volatility") == expected
+
+
+def test_failure_reasons_packs_the_days_of_a_request(as_if_large):
+    span = [date(1969, 1, 1) + timedelta(days=offset) for offset in range(1000)]
+    failures = [("long", day, "failure", f"HTTP {day.day}") for day in span + span[:10]]
+    successes = [("long", day, "success") for day in span[::2]] + [("other", span[1], "success")]
+    keyless = [(*key, status) for key in ((None, span[0]), ("long", None)) for status in ("failure", "success")]
+    reasons = monitoring.failure_reasons(frame(as_if_large, "date_tracking", failures + successes + keyless))
+
+    assert rows_shuffled(reasons) < len(span) / 4
+    assert rows_of(reasons) == [("http #", 1010, 1, 1000, 500), ("unknown", 2, 1, 2, 0)]
