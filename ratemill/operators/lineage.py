@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from ratemill.functions.documents import json_number, json_type, quote_entries, reports_success, with_document
 from ratemill.functions.locations import landing_name
 from ratemill.operators.versions import latest_versions
-from ratemill.schemas import CALL_KEY, COMPLETED, RATE_KEY
+from ratemill.schemas import COMPLETED, RATE_KEY
 from ratemill.scratch import materialize
 
+_DAY_KEY = ["process_name", "rate_date"]
+
+# The groups are everything before a file's last slash, and its name without the extension.
+_FOLDER_AND_NAME = r"(?s)\A(.*)/([^/]*)\.json\z"
+
 
 def trace_rates(versions: DataFrame, raw: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each rate in force, with the ``evidence`` that the raw documents of its feed and day give for it.
@@ -20,20 +25,17 @@ def trace_rates(versions: DataFrame, raw: DataFrame, ledger: DataFrame) -> DataF
 
     ``request_id`` is the first request under which the ledger has the day as completed. Documents and ledger are
     reduced to one row per key before they are joined, so a day that was fetched very often is no hot key.
+    Their names are turned into the rates' own key, so the rates carry nothing extra through their shuffles.
     """
-    quoted = materialize(_quoted_values(raw))
-    completed = ledger.where(F.col("status") == COMPLETED).withColumn("filename", landing_name(*CALL_KEY))
+    documents = _with_day(raw)
+    quoted = materialize(_quoted_values(documents, versions.select("base", "quote").distinct()))
+    completed = ledger.where(F.col("status") == COMPLETED).withColumnRenamed("extract_date", "rate_date")
     days = (
-        raw.select("filename", F.lit(True).alias("is_document"))
-        .unionByName(completed.select("filename", "request_id"), allowMissingColumns=True)
-        .groupBy("filename")
+        documents.select(*_DAY_KEY, F.lit(True).alias("is_document"))
+        .unionByName(completed.select(*_DAY_KEY, "request_id"), allowMissingColumns=True)
+        .groupBy(*_DAY_KEY)
         .agg(F.count("is_document").alias("n_documents"), F.min("request_id").alias("request_id"))
     )
-    lookups = {
-        "filename": landing_name("process_name", "rate_date"),
-        "pair": F.concat("base", "quote"),
-        "value": F.struct("rate"),
-    }
     evidence = (
         F.when(F.col("n_documents") == 0, "no_document")
         .when(F.col("n_values").isNull(), "not_quoted")
@@ -42,22 +44,30 @@ def trace_rates(versions: DataFrame, raw: DataFrame, ledger: DataFrame) -> DataF
     )
     return (
         latest_versions(versions.select(*RATE_KEY, "rate", "updated_at"))
-        .withColumns(lookups)
-        .join(days, "filename", "left")
-        .join(quoted.groupBy("filename", "pair").agg(F.count("*").alias("n_values")), ["filename", "pair"], "left")
-        .join(quoted, list(lookups), "left")
+        .join(quoted.groupBy(*RATE_KEY).agg(F.count("*").alias("n_values")).hint("merge"), RATE_KEY, "left")
+        .withColumn("value", F.struct("rate"))
+        .join(quoted.hint("merge"), [*RATE_KEY, "value"], "left")
+        .join(days.hint("merge"), _DAY_KEY, "left")
         .fillna({"n_documents": 0})
         .select(*RATE_KEY, "rate", "n_documents", evidence.alias("evidence"), "confirmed_at", "request_id")
     )
 
 
-def _quoted_values(raw: DataFrame) -> DataFrame:
-    """When each file last quoted each ``value`` for a ``pair``. The value is a struct, so that a null rate joins."""
+def _with_day(raw: DataFrame) -> DataFrame:
+    """The documents whose file has exactly the landing name of a process and date, with those two added."""
+    folder, name = (F.regexp_extract("filename", _FOLDER_AND_NAME, group) for group in (1, 2))
+    named = raw.withColumns({"process_name": folder, "rate_date": name.try_cast("date")})
+    return named.where(landing_name(*_DAY_KEY) == F.col("filename"))
+
+
+def _quoted_values(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """When each day of one of the ``pairs`` was last quoted at each ``value``, a struct so that a null rate joins."""
     entries = F.explode_outer(F.when(reports_success("document"), quote_entries("document"))).alias("pair", "entry")
-    return (
-        with_document(raw, "data")
-        .select("filename", "last_modified", entries)
+    quotes = (
+        with_document(documents, "data")
+        .select(*_DAY_KEY, "last_modified", entries)
         .where(json_type("entry").isin("number", "null"))
-        .groupBy("filename", "pair", F.struct(json_number("entry").alias("rate")).alias("value"))
-        .agg(F.max("last_modified").alias("confirmed_at"))
+        .withColumn("value", F.struct(json_number("entry").alias("rate")))
     )
+    known = quotes.join(materialize(pairs.withColumn("pair", F.concat("base", "quote"))), "pair")
+    return known.groupBy(*RATE_KEY, "value").agg(F.max("last_modified").alias("confirmed_at"))

@@ -6,11 +6,12 @@ from ratemill.operators import merge
 from ratemill.operators import requests as request_ops
 from ratemill.operators.daily import day_over_day
 from ratemill.operators.incremental import affected_daily_rows, changed_weeks
+from ratemill.operators.lineage import trace_rates
 from ratemill.operators.versions import overruling_versions, unseen_versions
 from ratemill.plans.extract import take_in_requests
 from ratemill.sources.stored import StoredTable
 from ratemill.sources.warehouse import Warehouse
-from tests.builders import assert_same_rows, frame, rows_of, rows_shuffled, wanting, write_tables
+from tests.builders import assert_same_rows, frame, payload, rows_of, rows_shuffled, wanting, write_tables
 
 
 def requests(ids, status="Requested", day="2025-01-06"):
@@ -88,3 +89,18 @@ def test_fetched_quotes_are_put_in_force_without_shuffling_every_restatement(as_
 
     assert rows_shuffled(added) < len(restated) / 4
     assert rows_of(added) == fetched[1:]
+
+
+def test_tracing_shuffles_a_rate_three_times_and_takes_only_exact_file_names(as_if_large):
+    rates = versions("team/feed", 1000)
+    names = ["team/feed/2020-01-06.json", "team/feed/2020-01-07.json", "team/feed/2020-1-8.json", "2020-01-08.json"]
+    raw = frame(as_if_large, "raw_rates", [(name, "2025-07-01", payload(USDMXN=17.0)) for name in names])
+    ledger = frame(as_if_large, "extract_ledger", [(5, "team/feed", "2020-01-08", "Completed")])
+    traced = trace_rates(frame(as_if_large, "rates", rates), raw, ledger)
+
+    assert rows_shuffled(traced) < 3.1 * len(rates)
+    assert rows_of(traced, "rate_date", "n_documents", "evidence", "confirmed_at", "request_id")[:3] == [
+        ("2020-01-06", 1, "confirmed", "2025-07-01", None),
+        ("2020-01-07", 1, "differs", None, None),
+        ("2020-01-08", 0, "no_document", None, 5),
+    ]
